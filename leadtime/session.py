@@ -26,6 +26,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(
             map={
+                "spark.driver.memory": f"{local_cores}g",
                 "spark.sql.shuffle.partitions": local_cores,
                 "spark.ui.enabled": False,
                 "spark.ui.showConsoleProgress": False,
