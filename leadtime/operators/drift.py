@@ -16,6 +16,7 @@ method                chosen when                                 score
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -26,7 +27,7 @@ from leadtime.functions.columns import named
 from leadtime.functions.numbers import finite, is_floating
 from leadtime.functions.probability import chi_square_tail, kolmogorov_tail, normal_two_sided
 from leadtime.operators.frames import spread
-from leadtime.operators.running import SLICE, in_slices, with_running
+from leadtime.operators.running import with_running
 
 METHODS = ("wasserstein", "jensen_shannon", "ks", "chi_square", "z")
 LARGE_BASELINE = 1000
@@ -39,12 +40,26 @@ SUMMARY_POINTS = 500
 SUMMARY_ACCURACY = 2000
 
 
-def value_counts(
+def observations(
     rows: DataFrame, numerical: Sequence[str] = (), categorical: Sequence[str] = (), keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Count the finite values of some columns for each key: numbers as ``value``, categories as text in ``label``."""
-    cells = _cells(rows, numerical, categorical, keys)
-    return cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
+    """One row for each finite cell of some columns: numbers as ``value``, categories as text in ``label``.
+
+    ``n`` says how many cells a row stands for.
+    """
+
+    def cell(name: str) -> dict[str, Column]:
+        content = finite(name) if is_floating(rows.schema[name]) else F.col(name)
+        value, label = (content, F.lit(None)) if name in numerical else (F.lit(None), content)
+        return {"column_name": F.lit(name), "value": value.cast("double"), "label": label.cast("string")}
+
+    cells = rows.select(*keys, spread(*map(cell, [*numerical, *categorical])), F.lit(1).cast("long").alias("n"))
+    return cells.where("value IS NOT NULL OR label IS NOT NULL")
+
+
+def compacted(observed: DataFrame) -> DataFrame:
+    """The same ``observations`` with one row for each distinct value, for a baseline that is stored and reused."""
+    return observed.groupBy(*observed.drop("n").columns).agg(F.sum("n").alias("n"))
 
 
 def weekly_drift(
@@ -56,26 +71,26 @@ def weekly_drift(
     method: str | None = None,
     segments: Sequence[str] = (),
 ) -> DataFrame:
-    """Compare columns of ``current``, whose rows carry a ``week_start``, with ``baseline``. See ``compare_counts``."""
-    return compare_counts(
-        value_counts(baseline, numerical, categorical, segments),
-        value_counts(current, numerical, categorical, [*segments, "week_start"]),
+    """Compare columns of ``current``, whose rows carry a ``week_start``, with ``baseline``. See ``compare``."""
+    return compare(
+        observations(baseline, numerical, categorical, segments),
+        observations(current, numerical, categorical, [*segments, "week_start"]),
         weeks,
         method,
         segments,
     )
 
 
-def compare_counts(
+def compare(
     baseline: DataFrame,
     current: DataFrame,
     weeks: Sequence[date],
     method: str | None = None,
     segments: Sequence[str] = (),
 ) -> DataFrame:
-    """Compare weekly ``value_counts`` with those of the baseline, each segment with its own.
+    """Compare weekly ``observations`` with those of the baseline, each segment with its own.
 
-    Returns one row for each segment, week and column that has values on either side, with both sides' sizes, the
+    Returns one row for each week and each segment and column that has any values, with both sides' sizes, the
     number of distinct values, ``method``, ``statistic``, ``score`` and ``drifted``. The last four are null if a side
     is empty. Unless ``method`` is given, it is chosen for each row.
     """
@@ -95,7 +110,7 @@ def compare_counts(
 
 
 def drifted_columns() -> list[Column]:
-    """Aggregates over the rows of ``compare_counts``: how many columns were tested, and which of them drifted."""
+    """Aggregates over the rows of ``compare``: how many columns were tested, and which of them drifted."""
     tested = F.count("drifted")
     names = F.sort_array(F.collect_list(F.when(F.col("drifted"), F.col("column_name"))))
     return named(
@@ -113,14 +128,18 @@ def estimated_gaps(
     Each side is reduced to a quantile sketch, and stands in as ``SUMMARY_POINTS`` evenly ranked values. Only
     sketches are shuffled, however many distinct values there are.
     """
-    shares = F.expr("array(" + ", ".join(f"{(i + 0.5) / SUMMARY_POINTS}D" for i in range(SUMMARY_POINTS)) + ")")
+    shares = F.expr(f"array({', '.join(f'{(i + 0.5) / SUMMARY_POINTS}D' for i in range(SUMMARY_POINTS))})")
     sketches = (
-        _cells(current, numerical, (), ["week_start"])
-        .unionByName(_cells(baseline, numerical, (), ()), allowMissingColumns=True)
+        observations(current, numerical, keys=["week_start"])
+        .unionByName(observations(baseline, numerical), allowMissingColumns=True)
         .groupBy("week_start", "column_name")
-        .agg(*named(n=F.count("*"), points=F.percentile_approx("value", shares, SUMMARY_ACCURACY)))
+        .agg(
+            *named(baseline=F.count_if(F.isnull("week_start")), current=F.count("week_start")),
+            F.percentile_approx("value", shares, SUMMARY_ACCURACY).alias("points"),
+        )
     )
-    points = _by_side(sketches, weeks).withColumn("value", F.explode("points"))
+    its_weeks = F.when(F.isnull("week_start"), F.lit(list(weeks)).cast("array<date>")).otherwise(F.array("week_start"))
+    points = sketches.withColumn("week_start", F.explode(its_weeks)).withColumn("value", F.explode("points"))
     up_to_value = Window.partitionBy("week_start", "column_name").orderBy("value")
     lead = F.sum(F.signum("baseline") - F.signum("current")).over(up_to_value)
     baseline_count, current_count = F.max("baseline"), F.max("current")
@@ -132,36 +151,27 @@ def estimated_gaps(
     )
 
 
-def _cells(rows: DataFrame, numerical: Sequence[str], categorical: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    def cell(name: str) -> dict[str, Column]:
-        content = finite(name) if is_floating(rows.schema[name]) else F.col(name)
-        value, label = (content, F.lit(None)) if name in numerical else (F.lit(None), content)
-        return {"column_name": F.lit(name), "value": value.cast("double"), "label": label.cast("string")}
-
-    cells = rows.select(*keys, spread(*map(cell, [*numerical, *categorical])))
-    return cells.where("value IS NOT NULL OR label IS NOT NULL")
-
-
-def _by_side(counts: DataFrame, weeks: Sequence[date]) -> DataFrame:
-    """Move ``n`` into ``baseline`` or ``current``, and repeat the baseline's rows, which have no week, for each."""
-    in_baseline, n = F.isnull("week_start"), F.col("n")
-    its_weeks = F.when(in_baseline, F.lit(list(weeks)).cast("array<date>")).otherwise(F.array("week_start"))
-    sides = {"baseline": F.when(in_baseline, n).otherwise(0), "current": F.when(in_baseline, 0).otherwise(n)}
-    return counts.withColumns(sides).withColumn("week_start", F.explode(its_weeks))
-
-
 def _steps(baseline: DataFrame, current: DataFrame, weeks: Sequence[date], segments: Sequence[str]) -> DataFrame:
-    """One row for each comparison and value, with both sides' counts at that value, before it, and in total."""
-    keys, order = [*segments, "week_start", "column_name"], ["value", "label"]
-    # Slicing comes before the baseline is repeated for every week, so only one copy of it is sorted and stored.
-    sliced = in_slices(current.unionByName(baseline, allowMissingColumns=True), [*segments, "column_name", *order])
-    paired = (
-        _by_side(sliced, weeks)
-        .groupBy(SLICE, *keys, *order)
-        .agg(*named(baseline=F.sum("baseline"), current=F.sum("current")))
-        .withColumn("mass", F.col("value") * F.col("baseline"))
+    """One row for each week and value, with both sides' counts at that value, before it, and in total.
+
+    Until the last step a value is a single row with a count for the baseline and one for each week. So the baseline
+    is shuffled and sorted once, not once for every week that it is compared with.
+    """
+    keys, order = [*segments, "column_name"], ["value", "label"]
+    sides = {f"week{number}": f"DATE '{monday}'" for number, monday in enumerate(weeks or [date.min])}
+    counts = (
+        current.unionByName(baseline, allowMissingColumns=True)
+        .groupBy(*keys, *order)
+        .agg(
+            F.expr("sum(if(week_start IS NULL, n, 0)) AS baseline"),
+            *(F.expr(f"sum(if(week_start = {monday}, n, 0)) AS {side}") for side, monday in sides.items()),
+        )
     )
-    return with_running(paired, keys, order, sums=["baseline", "current", "mass"], highest=["value"])
+    counts = counts.withColumn("mass", F.col("value") * F.col("baseline"))
+    running = with_running(counts, keys, order, sums=["baseline", "mass", *sides], highest=["value"])
+    by_week = ", ".join(f"{monday}, {side}, {side}_before, {side}_total" for side, monday in sides.items())
+    week = F.expr(f"stack({len(sides)}, {by_week})").alias("week_start", "current", "current_before", "current_total")
+    return running.select("*", week).where(F.lit(bool(weeks)))
 
 
 def _summary() -> list[Column]:
@@ -171,21 +181,18 @@ def _summary() -> list[Column]:
     gap = F.abs(F.try_divide("baseline_before", "baseline_total") - F.try_divide("current_before", "current_total"))
     offset = value - F.try_divide("mass_total", "baseline_total")
     is_first = F.expr("baseline_before + current_before = 0")
-
-    def divergence_from_mixture(share: Column) -> Column:
-        return F.when(share > 0, share * F.log(2 * share / (p + q))).otherwise(0.0)
-
+    shared = p * F.log(2 * p / (p + q)) + q * F.log(2 * q / (p + q))
     return named(
         baseline_count=F.sum(baseline),
         current_count=F.sum(current),
-        distinct_count=F.count("*"),
+        distinct_count=F.count_if(baseline + current > 0),
         is_numerical=F.count(value) > 0,
         area=F.zeroifnull(F.sum(gap * (value - F.col("value_before")))),
         deviation=F.sqrt(F.sum(F.when(baseline > 0, p * offset * offset))),
         largest_gap=F.max(gap),
-        divergence=F.sum(divergence_from_mixture(p) + divergence_from_mixture(q)) / 2,
+        divergence=F.sum(F.when((baseline > 0) & (current > 0), shared).otherwise((p + q) * math.log(2))) / 2,
         misfit=F.sum(F.try_divide((q - p) * (q - p), p)),
-        has_new_value=F.min(baseline) == 0,
+        has_new_value=F.bool_or((baseline == 0) & (current > 0)),
         baseline_hits=F.sum(F.when(is_first, baseline)),
         current_hits=F.sum(F.when(is_first, current)),
     )

@@ -14,7 +14,7 @@ from leadtime.functions.aggregates import correlation, mean_absolute, missing_ce
 from leadtime.functions.columns import named
 from leadtime.functions.numbers import finite
 from leadtime.functions.times import week_end
-from leadtime.operators.drift import compare_counts, drifted_columns, value_counts
+from leadtime.operators.drift import compare, drifted_columns, observations
 from leadtime.operators.frames import complete
 from leadtime.operators.weeks import week_calendar
 from leadtime.sources.schemas import METRICS
@@ -62,22 +62,22 @@ def health() -> list[Column]:
     )
 
 
-def monitored_counts(scored: DataFrame, spec: FeatureSpec, keys: Sequence[str] = ()) -> DataFrame:
-    """Value counts of the columns that are watched for drift: the features and the prediction, but not the target."""
-    return value_counts(scored, [*spec.numerical, PREDICTION], spec.categorical, keys)
+def monitored_values(scored: DataFrame, spec: FeatureSpec, keys: Sequence[str] = ()) -> DataFrame:
+    """The ``observations`` of the columns that are watched for drift: features and prediction, but not the target."""
+    return observations(scored, [*spec.numerical, PREDICTION], spec.categorical, keys)
 
 
 def weekly_metrics(
-    baseline_counts: DataFrame, current: DataFrame, weeks: Sequence[date], spec: FeatureSpec = FeatureSpec()
+    baseline_values: DataFrame, current: DataFrame, weeks: Sequence[date], spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
     """One row of the metrics table for each week, with ``num_rows`` and ``mean_prediction`` beside it.
 
-    ``baseline_counts`` are the baseline's ``monitored_counts``, and the ``current`` rows carry their ``week_start``.
+    ``baseline_values`` are the baseline's ``monitored_values``, and the ``current`` rows carry their ``week_start``.
     A row is stamped with its week's Sunday. An empty week has no rows to measure, so its metrics are null.
     """
     prediction_drift = F.max(F.when(F.col("column_name") == PREDICTION, F.col("score")))
     drift = (
-        compare_counts(baseline_counts, monitored_counts(current, spec, ["week_start"]), weeks)
+        compare(baseline_values, monitored_values(current, spec, ["week_start"]), weeks)
         .groupBy("week_start")
         .agg(prediction_drift.alias("prediction_drift"), *drifted_columns())
     )

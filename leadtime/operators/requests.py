@@ -22,8 +22,8 @@ def decode(requests: DataFrame) -> DataFrame:
     """
     parsed = with_costly_columns(requests, {"_parsed": _parse_with_seal(F.col("body"))})
     texts, seal = (F.get("_parsed", position) for position in (0, 1))
-    values = {ZIP: _whole_number(texts[ZIP]), LAT: _coordinate(texts[LAT]), LNG: _coordinate(texts[LNG])}
-    typed = with_costly_columns(parsed, values)
+    typed = with_costly_columns(parsed, {ZIP: _zip_text(texts[ZIP])} | {name: _coordinate(texts[name]) for name in (LAT, LNG)})
+    typed = with_costly_columns(typed, {ZIP: _whole_number(F.col(ZIP))})
 
     one_object = texts.isNotNull() & seal["seal"].eqNullSafe(_seal(F.col("body")))
     error = (
@@ -68,19 +68,17 @@ def _coordinate(text: Column) -> Column:
     return F.when(text.rlike(JSON_NUMBER), finite(text.try_cast("double")))
 
 
-def _whole_number(text: Column) -> Column:
-    """The ZIP if it is a string of digits, or a JSON number without a fraction, and fits 64 bits.
+def _zip_text(text: Column) -> Column:
+    """The ZIP's text if it is all digits, and otherwise as JSON writes it, so that a string keeps its quotes.
 
-    ``9350.0`` is a ZIP but ``"9350.0"`` is not, and as text they look alike. Only such rare bodies are parsed a
-    second time, keeping the JSON type.
+    ``9350.0`` is a ZIP but ``"9350.0"`` is not, and parsed as text they look alike. Only such rare bodies are parsed
+    a second time.
     """
-    literal = F.to_json(F.from_json("body", f"{ZIP} variant", STANDARD_JSON)[ZIP])
+    as_json = F.to_json(F.from_json("body", f"{ZIP} variant", STANDARD_JSON)[ZIP])
+    return F.when(text.rlike(DIGITS), text).when(text.rlike(JSON_NUMBER), as_json)
 
-    def whole(number: Column) -> Column:
-        exact = number.try_cast("decimal(38, 18)")
-        value = exact.try_cast("long")
-        return F.when((value == exact) & (value == number.try_cast("double")), value)
 
-    return F.when(text.rlike(DIGITS), text.try_cast("long")).when(
-        text.rlike(JSON_NUMBER), F.transform(F.array(literal), whole)[0]
-    )
+def _whole_number(text: Column) -> Column:
+    exact = text.try_cast("decimal(38, 18)")
+    whole = exact.try_cast("long")
+    return F.coalesce(text.try_cast("long"), F.when((whole == exact) & (whole == text.try_cast("double")), whole))

@@ -1,63 +1,61 @@
 """Running totals over groups too large for one task.
 
-A plain window sorts a whole group in one task. Here the rows are first cut into slices of similar size along their
-order. Each slice runs its own window, and is told what came before it by a summary with one row for each slice.
+A plain window sorts a whole group in one task. Here all tasks sort the rows together, and cut them into slices of
+bounded size. Each slice runs its own window, and learns what came before it from a summary of the earlier slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadtime.sources.scratch import materialize
 
-SLICE = "_slice"
-
-
-def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add a slice number that never falls along ``order``. Rows that tie in ``order`` share their slice.
-
-    Spark picks range boundaries anew whenever a plan runs, so the result is stored to give all readers the same ones.
-    """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+SLICE_ROWS = 131_072
 
 
 def with_running(
-    sliced: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     sums: Sequence[str] = (),
     lowest: Sequence[str] = (),
     highest: Sequence[str] = (),
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add ``<name>_before``: the sum, lowest or highest value of a column over the group's earlier rows.
 
     A group's first row gets 0 for sums and null for the others. Each of ``sums`` also gets ``<name>_total``, its
-    sum over the whole group. ``sliced`` must come from ``in_slices`` along the keys and the order.
+    sum over the whole group. ``order`` should have no ties within a group.
     """
     aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(lowest, F.min) | dict.fromkeys(highest, F.max)
-
-    def earlier(partition: Sequence[str], along: Sequence[str]):
-        return Window.partitionBy(*partition).orderBy(*along).rowsBetween(Window.unboundedPreceding, -1)
-
+    # Spark picks range boundaries anew whenever a plan runs, so positions are stored to give both readers the same.
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    placed = materialize(ordered.withColumn("_position", F.monotonically_increasing_id()))
     # As one struct, keys match even when null, and the join and the window can share one shuffle.
-    rows = sliced.withColumn("_group", F.struct(*keys))
-    summaries = rows.groupBy("_group", SLICE).agg(*(reduce(name).alias(name) for name, reduce in aggregates.items()))
-    earlier_slices, earlier_rows = earlier(["_group"], [SLICE]), earlier(["_group", SLICE], order)
+    sliced = placed.withColumns({"_slice": F.expr(f"_position div {slice_rows}"), "_group": F.struct(*keys)})
+
+    part = ["_slice", "_group"]
+    earlier_rows, earlier_slices = _earlier(part, "_position"), _earlier(["_group"], "_slice")
+    all_slices = earlier_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summaries = sliced.groupBy(*part).agg(*(reduce(name).alias(name) for name, reduce in aggregates.items()))
     carried = summaries.select(
-        "_group",
-        SLICE,
+        *part,
         *(reduce(name).over(earlier_slices).alias(f"{name}_before") for name, reduce in aggregates.items()),
-        *(F.sum(name).over(Window.partitionBy("_group")).alias(f"{name}_total") for name in sums),
+        *(F.sum(name).over(all_slices).alias(f"{name}_total") for name in sums),
     )
 
     running = {}
     for name, reduce in aggregates.items():
-        parts = F.col(f"{name}_before"), reduce(name).over(earlier_rows)
+        outside, inside = F.col(f"{name}_before"), reduce(name).over(earlier_rows)
         if name in sums:
-            running[f"{name}_before"] = F.zeroifnull(parts[0]) + F.zeroifnull(parts[1])
+            running[f"{name}_before"] = F.coalesce(outside + inside, outside, inside, F.lit(0))
         else:
-            running[f"{name}_before"] = F.least(*parts) if name in lowest else F.greatest(*parts)
-    return rows.join(carried, ["_group", SLICE]).withColumns(running).drop("_group", SLICE)
+            running[f"{name}_before"] = (F.least if name in lowest else F.greatest)(outside, inside)
+    return sliced.join(carried, part).withColumns(running).drop(*part, "_position")
+
+
+def _earlier(partition: Sequence[str], along: str) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(along).rowsBetween(Window.unboundedPreceding, -1)

@@ -177,11 +177,11 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     measures = select_by_type(data.table("products"), NumericType).columns
     items = _delivered_items(data, _delivered(data).select("order_id", DAYS), measures)
-    rows = (
-        {"feature": F.lit(name), "pair_count": pair_count(name, DAYS), "correlation": correlation(name, DAYS)}
-        for name in ("price", "freight_value", *measures)
+    features = ["price", "freight_value", *measures]
+    found = items.unpivot(DAYS, features, "feature", "value").groupBy("feature").agg(
+        *named(pair_count=pair_count("value", DAYS), correlation=correlation("value", DAYS))
     )
-    return items.select(spread(*rows))
+    return complete(labels(spark, "feature", features), found, ["pair_count"])
 
 
 def _delivered(data: DataFolder, *other_times: str) -> DataFrame:

@@ -29,8 +29,8 @@ from leadtime.operators.quality import (
     MOST_DAYS,
     PREDICTION,
     in_range,
-    monitored_counts,
     monitored_fields,
+    monitored_values,
     share_in_range,
     weekly_metrics,
 )
@@ -195,8 +195,8 @@ def _by_week(scored: DataFrame, counts: dict[str, Column], **measures: Column) -
 
 
 def _measure(baseline: DataFrame, current: DataFrame, config: Config, baseline_range_share: bool) -> DataFrame:
-    counts = monitored_counts(baseline, config.features)
-    weeks = weekly_metrics(counts, current, config.backfill.mondays(), config.features)
+    baseline_values = monitored_values(baseline, config.features)
+    weeks = weekly_metrics(baseline_values, current, config.backfill.mondays(), config.features)
     if not baseline_range_share:
         return weeks
     share = F.when(F.col("num_rows") > 0, baseline.agg(share_in_range()).scalar())

@@ -27,9 +27,8 @@ from leadtime.sources.stored import (
     write_once,
     write_part,
     write_partitioned,
-    write_table,
 )
-from leadtime.streaming.runner import first_arrivals, start
+from leadtime.streaming.runner import first_arrivals, landed, start
 
 ITEM_FEATURES = StructType([*schema_of(order_id=TEXT, order_item_id=LONG), *FEATURES])
 CANDIDATES = StructType([*ITEM_FEATURES, *schema_of(batch=INT)])
@@ -48,7 +47,7 @@ def start_feature_refresh(orders: DataFrame, config: Config, folder: str, every:
     locations = write_once(centroids(data.table("geolocation")), child(folder, "zip_locations"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new_orders = write_table(batch, child(folder, "new_orders"))
+        new_orders = landed(batch, folder)
         write_part(day_counts(new_orders, [], DAYS), counts, batch=batch_id)
         kept_before, kept_now, seen_before = _kept_days(read_table(spark, counts, DAY_COUNTS), batch_id, config)
 

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadtime.config import BACKFILL, VALID, DateRange, FeatureSpec
 from leadtime.functions.times import week_start
-from leadtime.operators.quality import health, health_counters, monitored_counts, monitored_fields, weekly_metrics
+from leadtime.operators.drift import compacted
+from leadtime.operators.quality import health, health_counters, monitored_fields, monitored_values, weekly_metrics
 from leadtime.operators.weeks import during, in_weeks, with_week
 from leadtime.sources.files import child
 from leadtime.sources.schemas import DATE, DOUBLE, LONG, METRICS, schema_of
@@ -57,7 +58,7 @@ def start_weekly_drift(
     the weeks that it touched. The baseline is counted once, on the first start, and stays fixed from then on.
     """
     spark, history = scored.sparkSession, child(folder, "rows")
-    baseline_counts = write_once(monitored_counts(baseline, spec), child(folder, "baseline_counts"))
+    baseline_values = write_once(compacted(monitored_values(baseline, spec)), child(folder, "baseline_values"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         weeks = sorted(row.week_start for row in batch.select("week_start").distinct().collect())
@@ -65,7 +66,7 @@ def start_weekly_drift(
             return
         replace_partitions(batch.withColumn("batch", F.lit(batch_id)), history, "week_start", "batch")
         current = read_or_empty(spark, history, batch.schema).where(F.col("week_start").isin(weeks))
-        metrics = weekly_metrics(baseline_counts, current, weeks, spec).withColumn("week", week_start("timestamp"))
+        metrics = weekly_metrics(baseline_values, current, weeks, spec).withColumn("week", week_start("timestamp"))
         replace_partitions(metrics, child(folder, "model_metrics"), "week")
 
     monitored = scored.select(*(field.name for field in monitored_fields(scored, spec)))

@@ -17,7 +17,7 @@ from leadtime.sources.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema_of
 from leadtime.sources.scratch import scratch_path
 from leadtime.sources.stored import merge_batch, read_or_empty, write_part
 from leadtime.sources.tables import DataFolder
-from leadtime.streaming.runner import first_arrivals, held, start
+from leadtime.streaming.runner import first_arrivals, landed, start
 
 ANSWERS = schema_of(
     request_id=LONG,
@@ -36,9 +36,9 @@ def start_scoring(requests: DataFrame, model: DeliveryModel, folder: str, every:
     """Add one row to ``answers`` for each request, and copy the rejected ones, with their bodies, to ``rejected``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with held(batch):
-            write_part(answered(model, batch).select(*ANSWERS.names), child(folder, "answers"), batch=batch_id)
-            write_part(rejected(batch), child(folder, "rejected"), batch=batch_id)
+        new = landed(batch, folder)
+        write_part(answered(model, new).select(*ANSWERS.names), child(folder, "answers"), batch=batch_id)
+        write_part(rejected(new), child(folder, "rejected"), batch=batch_id)
 
     return start(first_arrivals(decode(requests), "request_id"), store, folder, every, large_state=True)
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadtime.functions.columns import named
 from leadtime.sources.files import child
+from leadtime.sources.stored import write_table
 
 # State that grows with the data is kept on disk, and checkpointed by its changes.
 DISK_STATE = {
@@ -51,13 +52,9 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return history.where("first_seen = last_seen").select(key, "row.*")
 
 
-@contextmanager
-def held(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that feeds several writes, so that its source and its state are visited once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
+def landed(batch: DataFrame, folder: str) -> DataFrame:
+    """Store a batch that feeds several writes, so that its source and its state are visited only once."""
+    return write_table(batch, child(folder, "current_batch"))
 
 
 @contextmanager
