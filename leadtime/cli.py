@@ -42,13 +42,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of ``(spark, data_dir)`` in ``leadtime.plans`` that returns a table."""
+    """Every public function of ``(spark, source)`` in ``leadtime.plans`` that returns a table."""
     found = {}
     for module in pkgutil.iter_modules(plans.__path__, "leadtime.plans."):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
             signature = inspect.signature(function)
-            takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-            if takes_folder and signature.return_annotation in (DataFrame, "DataFrame") and not name.startswith("_"):
+            takes_source = list(signature.parameters)[:2] == ["spark", "source"]
+            if takes_source and signature.return_annotation in (DataFrame, "DataFrame") and not name.startswith("_"):
                 found[name] = function
     return dict(sorted(found.items()))
 
@@ -120,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _explore(spark: SparkSession, config: Config) -> DataFrame:
-    return report.exploration_report(spark, config.data_dir, config.path("report"))
+    return report.exploration_report(spark, config, config.path("report"))
 
 
 def _series(spark: SparkSession, config: Config, start: datetime, end: datetime) -> DataFrame:
@@ -136,7 +136,7 @@ def _load_weeks(spark: SparkSession, config: Config, number: int, input_path: st
 
 
 def _report(spark: SparkSession, config: Config, name: str, output: str | None) -> DataFrame:
-    result = reports()[name](spark, config.data_dir)
+    result = reports()[name](spark, config)
     return write_table(result, output) if output else result
 
 
@@ -152,7 +152,8 @@ def _start_stream(spark: SparkSession, config: Config, name: str, every: str | N
         case "zip-locations":
             return start_zip_centroids(data.stream("geolocation"), folder, every)
         case "scoring":
-            return start_scoring(data.stream("delivery_requests"), tuning.production_model(spark, config), folder, every)
+            model = tuning.production_model(spark, config)
+            return start_scoring(data.stream("delivery_requests"), model, folder, every)
         case "request-counts":
             return start_request_counts(data.stream("delivery_requests"), folder, every)
         case "weekly-health":

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
@@ -52,12 +52,12 @@ class FeatureSpec:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Boosting parameters. ``leaf_regularization`` is the least number of training rows that a leaf must hold."""
+    """Boosting parameters. A leaf must hold ten training rows for each unit of ``leaf_regularization``."""
 
     iterations: int = 12
-    learning_rate: float = 0.4
+    learning_rate: float = 0.2
     depth: int = 4
-    leaf_regularization: float = 10.0
+    leaf_regularization: float = 3.0
     seed: int = 42
 
 
@@ -74,9 +74,8 @@ class Config:
     """Where the jobs read and write, and what they compute. ``config.example.toml`` explains every setting."""
 
     data_dir: str
-    work_dir: str
+    work_dir: str | None = None
     files: Mapping[str, str] = field(default_factory=dict)
-    multiline_csv: bool = True
     table_format: str = "parquet"
     purchases: DateRange = PURCHASES
     train: DateRange = TRAIN
@@ -92,6 +91,8 @@ class Config:
     def __post_init__(self) -> None:
         if self.table_format not in ("parquet", "csv"):
             raise ValueError(f"table_format must be 'parquet' or 'csv', not {self.table_format!r}")
+        if not 0 < self.kept_share <= 1:
+            raise ValueError(f"kept_share must lie above 0 and at most at 1, not at {self.kept_share}")
 
     @classmethod
     def load(cls, path: str) -> Config:
@@ -107,17 +108,31 @@ class Config:
             raise ValueError(f"bad configuration in {path}: {error}") from error
 
     @classmethod
-    def one_off(cls, spark: SparkSession, data_dir: str, **settings) -> Config:
-        """Settings for a single run, whose work folder is new and lasts as long as the application."""
-        return cls(data_dir, scratch_path(spark, "work"), **settings)
+    def of(cls, source: Source) -> Config:
+        return source if isinstance(source, Config) else cls(source)
+
+    @classmethod
+    def one_off(cls, spark: SparkSession, source: Source, **settings) -> Config:
+        """Settings for a run that leaves nothing behind: its work folder is new, and ends with the application."""
+        return replace(cls.of(source), work_dir=scratch_path(spark, "work"), metrics_jdbc={}, **settings)
 
     def data(self, spark: SparkSession) -> DataFolder:
-        return DataFolder(spark, self.data_dir, self.files, self.multiline_csv)
+        return DataFolder(spark, self.data_dir, self.files)
 
     def path(self, *names: str) -> str:
         """Where an output of that name is stored."""
+        if not self.work_dir:
+            raise ValueError("this job stores its outputs, so the configuration must name a work_dir")
         return child(self.work_dir, *names)
 
 
+# What a report reads: a data folder under the default settings, or the one that a configuration names.
+Source = str | Config
+
+
+def data_of(spark: SparkSession, source: Source) -> DataFolder:
+    return Config.of(source).data(spark)
+
+
 def _date_range(start: date | str, end: date | str) -> DateRange:
     return DateRange(date.fromisoformat(str(start)), date.fromisoformat(str(end)))

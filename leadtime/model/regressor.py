@@ -26,7 +26,10 @@ from leadtime.sources.scratch import materialize_if_large, materialize_observing
 from leadtime.sources.stored import read_table, write_table
 
 SPLIT_CANDIDATES = 64
-# With rows to watch, boosting stops at the first tree that lowers their squared error by less than this share.
+# Spark's trees have no L2 penalty on leaves, so leaves that it would shrink by over a tenth are ruled out instead.
+LEAF_ROWS_PER_PENALTY = 10
+# With rows to watch, boosting stops at the first tree that lowers their squared error by less than this share for
+# each unit of learning rate. Slow learners gain little from each tree, and are given more trees to do it with.
 LEAST_GAIN = 0.002
 
 
@@ -156,6 +159,7 @@ class TrainingSet:
         self._examples = examples.select("_features", label, "weight", "watched").checkpoint()
 
     def fit(self, settings: TreeSettings = TreeSettings()) -> DeliveryModel:
+        leaf_rows = settings.leaf_regularization * LEAF_ROWS_PER_PENALTY
         booster = GBTRegressor(
             featuresCol="_features",
             weightCol="weight",
@@ -163,12 +167,12 @@ class TrainingSet:
             maxIter=settings.iterations,
             stepSize=settings.learning_rate,
             maxDepth=settings.depth,
-            minWeightFractionPerNode=min(settings.leaf_regularization / self.row_count, 0.49),
+            minWeightFractionPerNode=min(leaf_rows / self.row_count, 0.49),
             maxBins=SPLIT_CANDIDATES,
             seed=settings.seed,
         )
         if self._stops_early:
-            booster.setParams(validationIndicatorCol="watched", validationTol=LEAST_GAIN)
+            booster.setParams(validationIndicatorCol="watched", validationTol=LEAST_GAIN * settings.learning_rate)
         return DeliveryModel(self.encoder, booster.fit(self._examples))
 
 

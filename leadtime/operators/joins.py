@@ -53,7 +53,7 @@ def _is_hot(fact_keys: DataFrame) -> Column:
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, nulls_match: bool) -> DataFrame:
-    if not nulls_match:
+    if not nulls_match or not any(left.schema[key].nullable for key in keys):
         return left.join(right, keys, how)
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

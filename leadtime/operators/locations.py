@@ -9,9 +9,10 @@ from leadtime.functions.numbers import finite
 from leadtime.functions.text import name_key
 from leadtime.operators.frames import first_per_key
 from leadtime.operators.joins import lookup_join
+from leadtime.sources.schemas import POINT_NUMBER
 from leadtime.sources.scratch import materialize_if_large
 
-ROW, ZIP = "geolocation_row", "geolocation_zip_code_prefix"
+ROW, ZIP = POINT_NUMBER, "geolocation_zip_code_prefix"
 LAT, LNG = "geolocation_lat", "geolocation_lng"
 CITY, STATE = "geolocation_city", "geolocation_state"
 

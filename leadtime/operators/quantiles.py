@@ -21,7 +21,7 @@ from leadtime.sources.scratch import materialize_observing
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SKETCH_ACCURACY = 10_000
-BANDS_PER_OCTAVE = 64
+BAND_GROWTH = 0.01
 CELL_FAN_OUT = 65_536
 
 
@@ -99,8 +99,8 @@ def _holds_wanted_rank(shares: Iterable[float]) -> Column:
 
 def _band(value: Column) -> Column:
     """A number shared by values of one sign and nearly equal magnitude. Doubles span fewer than 300,000 bands."""
-    octaves_above_smallest = F.log2(F.abs(value)) + 1076
-    return F.coalesce(F.signum(value).cast("long") * F.floor(octaves_above_smallest * BANDS_PER_OCTAVE), F.lit(0))
+    above_smallest = F.log(F.abs(value)) + 745
+    return F.zeroifnull((F.signum(value) * above_smallest / BAND_GROWTH).cast("int"))
 
 
 def _cell_summary() -> list[Column]:

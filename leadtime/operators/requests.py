@@ -22,7 +22,8 @@ def decode(requests: DataFrame) -> DataFrame:
     """
     parsed = with_costly_columns(requests, {"_parsed": _parse_with_seal(F.col("body"))})
     texts, seal = (F.get("_parsed", position) for position in (0, 1))
-    typed = with_costly_columns(parsed, {ZIP: _zip_text(texts[ZIP])} | {name: _coordinate(texts[name]) for name in (LAT, LNG)})
+    coordinates = {name: _coordinate(texts[name]) for name in (LAT, LNG)}
+    typed = with_costly_columns(parsed, {ZIP: _zip_text(texts[ZIP])} | coordinates)
     typed = with_costly_columns(typed, {ZIP: _whole_number(F.col(ZIP))})
 
     one_object = texts.isNotNull() & seal["seal"].eqNullSafe(_seal(F.col("body")))
@@ -60,8 +61,8 @@ def _parse_with_seal(body: Column) -> Column:
     it, comes second only if the body is one value and nothing more.
     """
     sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), _seal(body), F.lit('"}]'))
-    fields = ", ".join(f"{name}: string" for name in (*FIELDS, "seal"))
-    return F.from_json(sealed, f"array<struct<{fields}>>", STANDARD_JSON)
+    shape = f"array<struct<{ZIP}: string, {LAT}: string, {LNG}: string, seal: string>>"
+    return F.from_json(sealed, shape, STANDARD_JSON)
 
 
 def _coordinate(text: Column) -> Column:

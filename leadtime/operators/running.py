@@ -1,7 +1,8 @@
 """Running totals over groups too large for one task.
 
-A plain window sorts a whole group in one task. Here all tasks sort the rows together, and cut them into slices of
-bounded size. Each slice runs its own window, and learns what came before it from a summary of the earlier slices.
+A plain window sorts a whole group in one task. Here the rows are cut into ranges of equal size, one slice for each
+task, so a large group spans many slices. Each slice runs its own window, and learns what came before it from a
+summary of the earlier slices.
 """
 
 from __future__ import annotations
@@ -11,9 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leadtime.sources.scratch import materialize
-
-SLICE_ROWS = 131_072
+from leadtime.operators.joins import lookup_join
+from leadtime.sources.scratch import materialize_if_large, materialize_observing
 
 
 def with_running(
@@ -23,7 +23,6 @@ def with_running(
     sums: Sequence[str] = (),
     lowest: Sequence[str] = (),
     highest: Sequence[str] = (),
-    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add ``<name>_before``: the sum, lowest or highest value of a column over the group's earlier rows.
 
@@ -31,31 +30,33 @@ def with_running(
     sum over the whole group. ``order`` should have no ties within a group.
     """
     aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(lowest, F.min) | dict.fromkeys(highest, F.max)
-    # Spark picks range boundaries anew whenever a plan runs, so positions are stored to give both readers the same.
-    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = materialize(ordered.withColumn("_position", F.monotonically_increasing_id()))
-    # As one struct, keys match even when null, and the join and the window can share one shuffle.
-    sliced = placed.withColumns({"_slice": F.expr(f"_position div {slice_rows}"), "_group": F.struct(*keys)})
-
-    part = ["_slice", "_group"]
-    earlier_rows, earlier_slices = _earlier(part, "_position"), _earlier(["_group"], "_slice")
+    # Spark picks range boundaries anew whenever a plan runs, so the slices are stored to give both readers the same.
+    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, seen = materialize_observing(sliced, slices=F.zeroifnull(F.max("_slice")) + 1)
+
+    part = ["_slice", *keys]
+    earlier_rows, earlier_slices = _earlier(part, order), _earlier(keys, ["_slice"])
     all_slices = earlier_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summaries = sliced.groupBy(*part).agg(*(reduce(name).alias(name) for name, reduce in aggregates.items()))
     carried = summaries.select(
         *part,
-        *(reduce(name).over(earlier_slices).alias(f"{name}_before") for name, reduce in aggregates.items()),
+        *(reduce(name).over(earlier_slices).alias(f"{name}_carried") for name, reduce in aggregates.items()),
         *(F.sum(name).over(all_slices).alias(f"{name}_total") for name in sums),
     )
+    within = sliced.repartitionById(seen["slices"], "_slice").withColumns(
+        {f"{name}_before": reduce(name).over(earlier_rows) for name, reduce in aggregates.items()}
+    )
 
     running = {}
-    for name, reduce in aggregates.items():
-        outside, inside = F.col(f"{name}_before"), reduce(name).over(earlier_rows)
+    for name in aggregates:
+        outside, inside = f"{name}_carried", f"{name}_before"
         if name in sums:
-            running[f"{name}_before"] = F.coalesce(outside + inside, outside, inside, F.lit(0))
+            running[inside] = F.zeroifnull(outside) + F.zeroifnull(inside)
         else:
-            running[f"{name}_before"] = (F.least if name in lowest else F.greatest)(outside, inside)
-    return sliced.join(carried, part).withColumns(running).drop(*part, "_position")
+            running[inside] = (F.least if name in lowest else F.greatest)(outside, inside)
+    joined = lookup_join(within, materialize_if_large(carried), part, nulls_match=True, keys_from=sliced)
+    return joined.withColumns(running).drop("_slice", *(f"{name}_carried" for name in aggregates))
 
 
-def _earlier(partition: Sequence[str], along: str) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(along).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,6 +1,7 @@
 """Batch jobs and reports.
 
 Functions of ``(spark, config)`` are the jobs to schedule; they keep their outputs in the configured work folder.
-Functions of ``(spark, data_dir)`` answer one question about a data folder with the default settings, and keep
-whatever they store in a fresh scratch folder. Each ``*_sql`` module states the same results in plain DuckDB SQL.
+Functions of ``(spark, source)`` are reports. They answer one question about a data folder, given as a path or as a
+``Config``, and keep whatever they store in a fresh scratch folder. Each ``*_sql`` module states the results under the
+default settings in plain DuckDB SQL.
 """

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from leadtime.config import Source, data_of
 from leadtime.functions.aggregates import correlation, pair_count, weighted_mean
 from leadtime.functions.columns import named
 from leadtime.functions.geo import great_circle_km
@@ -38,9 +39,9 @@ from leadtime.sources.tables import DataFolder
 STAGES = {"approval": (PURCHASED, APPROVED), "handover": (APPROVED, HANDED_OVER), "transit": (HANDED_OVER, DELIVERED)}
 
 
-def estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """How well the promised dates matched the actual ones, for each purchase month. A positive miss is late."""
-    orders = _delivered(DataFolder(spark, data_dir), PROMISED).dropna(subset=[PROMISED])
+    orders = _delivered(data_of(spark, source), PROMISED).dropna(subset=[PROMISED])
     miss = days_late().cast("double")
     return orders.groupBy(F.trunc("purchase_dt", "month").alias("month_start")).agg(
         *named(order_count=F.count("*"), late_count=F.count_if(miss > 0), mean_days=F.avg(DAYS)),
@@ -48,10 +49,10 @@ def estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_durations(spark: SparkSession, source: Source) -> DataFrame:
     """Hours spent on payment approval, hand-over and transit, and how closely each follows the total."""
     stages = ({"stage": F.lit(name), "hours": elapsed_hours(*ends)} for name, ends in STAGES.items())
-    orders = _delivered(DataFolder(spark, data_dir), APPROVED, HANDED_OVER)
+    orders = _delivered(data_of(spark, source), APPROVED, HANDED_OVER)
     durations = materialize_if_large(orders.select(DAYS, spread(*stages)).dropna(subset=["hours"]))
     moments = durations.groupBy("stage").agg(
         *named(order_count=F.count("*"), negative_count=F.count_if(F.col("hours") < 0)),
@@ -63,9 +64,9 @@ def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("stage", *counts, "mean_hours", "median_hours", "p95_hours", "correlation")
 
 
-def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_by_state(spark: SparkSession, source: Source) -> DataFrame:
     """Delivery days and late orders on each route from seller state to customer state. An order counts once a route."""
-    data = DataFolder(spark, data_dir)
+    data = data_of(spark, source)
     sellers = data.table("sellers").select("seller_id", "seller_state")
     customers = data.table("shop_customers").select("customer_id", "customer_state")
     items = data.table("order_items").select("order_id", "seller_id")
@@ -76,9 +77,9 @@ def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lateness_report(routes, ["seller_state", "customer_state"], median_days=0.5, p95_days=0.95)
 
 
-def delivery_by_distance(spark: SparkSession, data_dir: str, band_km: int = 250) -> DataFrame:
+def delivery_by_distance(spark: SparkSession, source: Source, band_km: int = 250) -> DataFrame:
     """Items, delivery days and freight in bands of distance between the seller's and the customer's ZIP."""
-    data = DataFolder(spark, data_dir)
+    data = data_of(spark, source)
     locations = materialize_if_large(centroids(data.table("geolocation")).drop("point_count").dropna())
     orders = _delivered(data).select("order_id", "customer_id", DAYS)
     items = data.table("order_items").select("order_id", "seller_id", "freight_value")
@@ -89,9 +90,9 @@ def delivery_by_distance(spark: SparkSession, data_dir: str, band_km: int = 250)
     )
 
 
-def delivery_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Items, late items, delivery days and weight for each product category, by its English name if it has one."""
-    data = DataFolder(spark, data_dir)
+    data = data_of(spark, source)
     original = "product_category_name"
     weight = finite("product_weight_g")
     sums = _delivered_items(data, _with_lateness(data), [original, "product_weight_g"]).groupBy(original).agg(
@@ -105,9 +106,9 @@ def delivery_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delivery_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_by_payment(spark: SparkSession, source: Source) -> DataFrame:
     """Delivery days and approval hours by the type and the installments of each order's first payment."""
-    data = DataFolder(spark, data_dir)
+    data = data_of(spark, source)
     payments = first_per_key(data.table("order_payments").drop("payment_value"), ["order_id"], "payment_sequential")
     orders = _delivered(data, APPROVED).select("order_id", DAYS, elapsed_hours(PURCHASED, APPROVED).alias("approval"))
     return (
@@ -117,24 +118,25 @@ def delivery_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delivery_by_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_by_review_score(spark: SparkSession, source: Source) -> DataFrame:
     """Delivery days and late orders by the score of each order's last answered review.
 
     An unreadable answer time counts as the earliest, and of reviews answered at the same time the lowest counts.
     """
-    data = DataFolder(spark, data_dir)
+    data = data_of(spark, source)
     recency = F.struct(parse_time("review_answer_timestamp"), F.bitwise_not("review_score"))
-    scores = data.table("order_reviews").groupBy("order_id").agg(F.max_by("review_score", recency).alias("review_score"))
+    last_score = F.max_by("review_score", recency).alias("review_score")
+    scores = data.table("order_reviews").groupBy("order_id").agg(last_score)
     return _lateness_report(_with_lateness(data).join(scores, "order_id"), ["review_score"], median_days=0.5)
 
 
-def delivery_by_repeat_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_by_repeat_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Delivery days of each person's first order, against those of their later orders.
 
     A person's orders are first reduced to a histogram of whole days, so the window that finds the first order stays
     short even for an account with a large share of all orders.
     """
-    data, person = DataFolder(spark, data_dir), "customer_unique_id"
+    data, person = data_of(spark, source), "customer_unique_id"
     customers = data.table("shop_customers").select("customer_id", person)
     orders = _delivered(data).select("customer_id", "order_id", PURCHASED, DAYS)
     orders = lookup_join(orders, customers, "customer_id", keys_from=data.table("shop_orders"))
@@ -159,9 +161,9 @@ def delivery_by_repeat_customer(spark: SparkSession, data_dir: str) -> DataFrame
     return report.where(F.col("order_count") > 0)
 
 
-def seller_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_lateness(spark: SparkSession, source: Source) -> DataFrame:
     """Each seller's late orders, and those handed to the carrier after the earliest deadline of the seller's items."""
-    data = DataFolder(spark, data_dir)
+    data = data_of(spark, source)
     items = data.table("order_items")
     deadlines = items.groupBy("order_id", "seller_id").agg(F.min(parse_time("shipping_limit_date")).alias("deadline"))
     orders = _delivered(data, PROMISED, HANDED_OVER).select("order_id", DAYS, HANDED_OVER, _is_late())
@@ -172,9 +174,9 @@ def seller_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """The correlation of price, freight and each product measure with delivery days, over all items."""
-    data = DataFolder(spark, data_dir)
+    data = data_of(spark, source)
     measures = select_by_type(data.table("products"), NumericType).columns
     items = _delivered_items(data, _delivered(data).select("order_id", DAYS), measures)
     features = ["price", "freight_value", *measures]

@@ -7,96 +7,112 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.config import BACKFILL, VALID, Config, FeatureSpec
+from leadtime.config import Config, Source
 from leadtime.operators.drift import drifted_columns, estimated_gaps, weekly_drift
 from leadtime.operators.frames import complete
 from leadtime.operators.orders import PURCHASED, parse_times
 from leadtime.operators.quality import PREDICTION, in_range
-from leadtime.operators.requests import accepted, decode
+from leadtime.operators.requests import LAT, LNG, accepted, decode
 from leadtime.operators.weeks import during, in_weeks, week_calendar
 from leadtime.plans.preparation import SELLER_ZIP, feature_rows
-from leadtime.sources.tables import DataFolder
 
-COORDINATES = FeatureSpec().numerical
-NUMERICAL = (*COORDINATES, PREDICTION)
 
-
-def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Drift of each feature and of the prediction, by the method that suits the column and the baseline's size."""
-    return _compare(*_served(spark, data_dir), NUMERICAL, [SELLER_ZIP])
+    config = Config.of(source)
+    return _compare(config, *_served(spark, config), _numerical(config), config.features.categorical)
 
 
-def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_drift(spark: SparkSession, source: Source) -> DataFrame:
     """How many columns drifted in each week, and which."""
-    return column_drift(spark, data_dir).groupBy("week_start").agg(*drifted_columns())
+    return column_drift(spark, source).groupBy("week_start").agg(*drifted_columns())
 
 
-def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_wasserstein(spark: SparkSession, source: Source) -> DataFrame:
     """Drift of the numerical columns by the exact Wasserstein distance, in standard deviations of the baseline."""
-    return _compare(*_served(spark, data_dir), NUMERICAL, method="wasserstein")
+    config = Config.of(source)
+    return _compare(config, *_served(spark, config), _numerical(config), method="wasserstein")
 
 
-def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_ks(spark: SparkSession, source: Source) -> DataFrame:
     """Drift of the numerical columns by the two-sample Kolmogorov-Smirnov test."""
-    return _compare(*_served(spark, data_dir), NUMERICAL, method="ks")
+    config = Config.of(source)
+    return _compare(config, *_served(spark, config), _numerical(config), method="ks")
 
 
-def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_jensen_shannon(spark: SparkSession, source: Source) -> DataFrame:
     """Drift in the mix of seller ZIPs by the Jensen-Shannon distance."""
-    return _compare(*_served(spark, data_dir), categorical=[SELLER_ZIP], method="jensen_shannon").drop("column_name")
+    config = Config.of(source)
+    return _compare_mix(config, *_served(spark, config), SELLER_ZIP, "jensen_shannon")
 
 
-def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_chi_square(spark: SparkSession, source: Source) -> DataFrame:
     """Drift in the mix of order statuses by the chi-square test."""
-    orders = parse_times(DataFolder(spark, data_dir).table("shop_orders"), [PURCHASED])
-    sides = during(orders, VALID, PURCHASED), in_weeks(orders, BACKFILL, PURCHASED)
-    return _compare(*sides, categorical=["order_status"], method="chi_square").drop("column_name")
+    config = Config.of(source)
+    orders = parse_times(config.data(spark).table("shop_orders"), [PURCHASED])
+    sides = during(orders, config.valid, PURCHASED), in_weeks(orders, config.backfill, PURCHASED)
+    return _compare_mix(config, *sides, "order_status", "chi_square")
 
 
-def drift_z(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_z(spark: SparkSession, source: Source) -> DataFrame:
     """Drift in the share of predictions inside the expected range, by the two-proportion z test."""
-    sides = (side.withColumn("in_range", in_range()) for side in _served(spark, data_dir))
-    return _compare(*sides, categorical=["in_range"], method="z").drop("column_name")
+    config = Config.of(source)
+    sides = (side.withColumn("in_range", in_range()) for side in _served(spark, config))
+    return _compare_mix(config, *sides, "in_range", "z")
 
 
-def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Prediction drift of every seller ZIP against its own baseline, for the weeks in which both sides have rows."""
-    sides = (side.dropna(subset=[SELLER_ZIP]) for side in _served(spark, data_dir))
-    drift = weekly_drift(*sides, BACKFILL.mondays(), [PREDICTION], method="wasserstein", segments=[SELLER_ZIP])
+    config = Config.of(source)
+    sides = (side.dropna(subset=[SELLER_ZIP]) for side in _served(spark, config))
+    drift = weekly_drift(*sides, config.backfill.mondays(), [PREDICTION], method="wasserstein", segments=[SELLER_ZIP])
     return drift.dropna(subset=["method"]).drop("column_name", "distinct_count", "method")
 
 
-def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the locations in each week's accepted requests still look like those of the validation rows."""
-    config = Config.one_off(spark, data_dir)
-    requests = decode(in_weeks(config.data(spark).table("delivery_requests"), BACKFILL, "received_at"))
-    current = accepted(requests).select("request_id", "week_start", *COORDINATES).dropDuplicates(["request_id"])
-    return _compare(during(feature_rows(spark, config), VALID), current, COORDINATES, method="wasserstein")
+    config = Config.of(source)
+    baseline = during(feature_rows(spark, config), config.valid)
+    requests = decode(in_weeks(config.data(spark).table("delivery_requests"), config.backfill, "received_at"))
+    current = accepted(requests).select("request_id", "week_start", LAT, LNG).dropDuplicates(["request_id"])
+    return _compare(config, baseline, current, [LAT, LNG], method="wasserstein")
 
 
-def approx_weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weekly_drift(spark: SparkSession, source: Source) -> DataFrame:
     """The Kolmogorov-Smirnov statistic of the numerical columns, estimated from summaries of bounded size."""
-    return _for_every_week(estimated_gaps(*_served(spark, data_dir), BACKFILL.mondays(), NUMERICAL), NUMERICAL)
+    config = Config.of(source)
+    gaps = estimated_gaps(*_served(spark, config), config.backfill.mondays(), _numerical(config))
+    return _for_every_week(config, gaps, _numerical(config))
+
+
+def _numerical(config: Config) -> list[str]:
+    return [*config.features.numerical, PREDICTION]
 
 
-def _served(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _served(spark: SparkSession, config: Config) -> tuple[DataFrame, DataFrame]:
     """The baseline and the monitored weeks of the prediction log."""
-    served = DataFolder(spark, data_dir).table("prediction_log")
-    return during(served, VALID), in_weeks(served, BACKFILL)
+    served = config.data(spark).table("prediction_log")
+    return during(served, config.valid), in_weeks(served, config.backfill)
 
 
 def _compare(
+    config: Config,
     baseline: DataFrame,
     current: DataFrame,
     numerical: Sequence[str] = (),
     categorical: Sequence[str] = (),
     method: str | None = None,
 ) -> DataFrame:
-    drift = weekly_drift(baseline, current, BACKFILL.mondays(), numerical, categorical, method)
-    return _for_every_week(drift.drop("distinct_count", "method") if method else drift, [*numerical, *categorical])
+    drift = weekly_drift(baseline, current, config.backfill.mondays(), numerical, categorical, method)
+    found = drift.drop("distinct_count", "method") if method else drift
+    return _for_every_week(config, found, [*numerical, *categorical])
+
+
+def _compare_mix(config: Config, baseline: DataFrame, current: DataFrame, category: str, method: str) -> DataFrame:
+    return _compare(config, baseline, current, categorical=[category], method=method).drop("column_name")
 
 
-def _for_every_week(found: DataFrame, columns: Sequence[str]) -> DataFrame:
-    weeks = week_calendar(found.sparkSession, BACKFILL.mondays())
+def _for_every_week(config: Config, found: DataFrame, columns: Sequence[str]) -> DataFrame:
+    weeks = week_calendar(found.sparkSession, config.backfill.mondays())
     expected = weeks.withColumn("column_name", F.explode(F.lit(list(columns))))
     return complete(expected, found, [name for name in found.columns if name.endswith("_count")])

@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtime.config import Source, data_of
 from leadtime.functions.aggregates import total, weighted_mean
 from leadtime.functions.times import weekday_name
 from leadtime.operators.filters import at_most, not_above
@@ -24,15 +25,16 @@ from leadtime.sources.tables import DataFolder
 
 # Slower deliveries are treated as outliers throughout the exploration.
 SLOWEST_DAYS = 28.5
+FENCES = ("value_count", "q1", "q3", "lower_fence", "upper_fence", "below_count", "above_count")
 BOX = ("value_count", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_count")
 
 
-def exploration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def exploration_table(spark: SparkSession, source: Source) -> DataFrame:
     """The first item of each order delivered within 28 days, with its price, both ZIPs, a point and the weekday.
 
     The point is the first one exported for the customer's ZIP, whereas the feature table uses the ZIP's mean.
     """
-    data = DataFolder(spark, data_dir)
+    data = data_of(spark, source)
     orders = _typical_orders(data).select("order_id", "customer_id", PURCHASED, DAYS)
     items = _first_items(data).select("order_id", "seller_id", "price")
     return shipments(orders, items, data, first_points(data.table("geolocation"))).select(
@@ -47,13 +49,13 @@ def exploration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def exploration_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def exploration_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Rows left and mean delivery days after each of the eight steps that lead to the exploration table.
 
     The steps are: all orders, no slow outliers, known days, delivered, first items, known seller, known customer and
     known location. Each order is weighted by the rows that it has at every step, so one pass measures them all.
     """
-    data = DataFolder(spark, data_dir)
+    data = data_of(spark, source)
     orders = with_match_flags(data.table("shop_orders"), _first_items(data), data)
     days = F.col(DAYS)
     rules = [F.lit(True), days.isNull() | (days <= SLOWEST_DAYS), days.isNotNull()]
@@ -73,14 +75,14 @@ def exploration_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.select(spread(*(measured(step, weight) for step, weight in enumerate(weights, 1))))
 
 
-def fence_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+def fence_trim(spark: SparkSession, source: Source) -> DataFrame:
     """The orders that are not above the upper outlier fence of all delivery days. Undelivered orders stay."""
-    return trim_above_fence(_all_orders(DataFolder(spark, data_dir)).select("order_id", DAYS), DAYS)
+    return trim_above_fence(_all_orders(data_of(spark, source)).select("order_id", DAYS), DAYS)
 
 
-def iterated_fence_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+def iterated_fence_trim(spark: SparkSession, source: Source) -> DataFrame:
     """A stable slow-delivery cut-off for each customer state: the outlier trim, repeated until it removes nothing."""
-    data = DataFolder(spark, data_dir)
+    data = data_of(spark, source)
     customers = data.table("shop_customers").select("customer_id", "customer_state")
     orders = _all_orders(data).select("customer_id", DAYS).dropna(subset=[DAYS])
     orders = lookup_join(orders, customers, "customer_id", keys_from=data.table("shop_orders"))
@@ -88,38 +90,38 @@ def iterated_fence_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     return fences.withColumnsRenamed({"row_count": "order_count", "trims": "rounds"})
 
 
-def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def iqr_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """The outlier fences of delivery days, prices and freight, and how many values lie beyond each."""
-    data = DataFolder(spark, data_dir)
+    data = data_of(spark, source)
     items = data.table("order_items")
     measures = {DAYS: materialize_if_large(_all_orders(data).select(DAYS)), "price": items, "freight_value": items}
     boxes = for_every_measure(measures, box_summary(stack_measures(measures), ["measure"], "value"))
-    return boxes.select("measure", "value_count", "q1", "q3", "lower_fence", "upper_fence", "below_count", "above_count")
+    return boxes.select("measure", *FENCES)
 
 
-def histogram(spark: SparkSession, data_dir: str, bins: int = 80) -> DataFrame:
+def histogram(spark: SparkSession, source: Source, bins: int = 80) -> DataFrame:
     """Histograms of all delivery days, all item positions, and the prices of typical orders' first items."""
     return union_all(
         bin_counts(rows, name, bins).select(F.lit(name).alias("measure"), "*")
-        for name, rows in _plotted_measures(DataFolder(spark, data_dir)).items()
+        for name, rows in _plotted_measures(data_of(spark, source)).items()
     )
 
 
-def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Box-plot numbers for the three measures of ``histogram``."""
-    measures = _plotted_measures(DataFolder(spark, data_dir))
+    measures = _plotted_measures(data_of(spark, source))
     boxes = box_summary(stack_measures(measures), ["measure"], "value")
     return for_every_measure(measures, boxes).select("measure", *BOX)
 
 
-def grouped_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+def grouped_histogram(spark: SparkSession, source: Source, bins: int = 30) -> DataFrame:
     """Delivery days of each order status on shared bins, without the slow outliers."""
-    return bin_counts(_days_by_status(DataFolder(spark, data_dir)), DAYS, bins, ["order_status"])
+    return bin_counts(_days_by_status(data_of(spark, source)), DAYS, bins, ["order_status"])
 
 
-def grouped_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def grouped_box_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Box-plot numbers of delivery days for each order status, without the slow outliers."""
-    boxes = box_summary(_days_by_status(DataFolder(spark, data_dir)), ["order_status"], DAYS)
+    boxes = box_summary(_days_by_status(data_of(spark, source)), ["order_status"], DAYS)
     return boxes.select("order_status", *BOX)
 
 

@@ -3,42 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtime.config import Source, data_of
 from leadtime.operators.clustering import assign_clusters
 from leadtime.operators.joins import lookup_join
 from leadtime.operators.locations import ROW, ZIP, centroids, city_spellings, location_gaps
 from leadtime.sources.scratch import materialize, materialize_if_large
-from leadtime.sources.tables import DataFolder
 
 
-def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def zip_centroids(spark: SparkSession, source: Source) -> DataFrame:
     """The mean point of each ZIP. Repeated points count each time, and stray ones are not removed."""
-    return centroids(DataFolder(spark, data_dir).table("geolocation"))
+    return centroids(data_of(spark, source).table("geolocation"))
 
 
-def zip_first_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def zip_first_location(spark: SparkSession, source: Source) -> DataFrame:
     """The first exported row of each ZIP, unchanged. Rows without a ZIP form one group.
 
     Finding the row numbers first and fetching the rows afterwards spares Spark a sort of all rows, which is how it
     aggregates text.
     """
-    points = DataFolder(spark, data_dir).table("geolocation")
+    points = data_of(spark, source).table("geolocation")
     first_rows = materialize_if_large(points.groupBy(ZIP).agg(F.min(ROW).alias(ROW)).select(ROW))
     return lookup_join(points, first_rows, ROW, "semi")
 
 
-def zip_location_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def zip_location_gap(spark: SparkSession, source: Source) -> DataFrame:
     """How far each ZIP's first and farthest points lie from its mean. Large gaps mark unreliable locations."""
-    return location_gaps(DataFolder(spark, data_dir).table("geolocation"))
+    return location_gaps(data_of(spark, source).table("geolocation"))
 
 
-def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_name_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Each state's cities, with spellings that differ only in case, accents or spacing counted as one."""
-    return city_spellings(DataFolder(spark, data_dir).table("geolocation"))
+    return city_spellings(data_of(spark, source).table("geolocation"))
 
 
-def location_clusters(spark: SparkSession, data_dir: str, regions: int = 10) -> DataFrame:
+def location_clusters(spark: SparkSession, source: Source, regions: int = 10) -> DataFrame:
     """Customer ZIPs divided into delivery regions, whose centres are pulled towards the ZIPs with most customers."""
-    data = DataFolder(spark, data_dir)
+    data = data_of(spark, source)
     demand = (
         data.table("shop_customers")
         .groupBy(F.col("customer_zip_code_prefix").alias("zip_code_prefix"))

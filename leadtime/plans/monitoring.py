@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadtime.config import BACKFILL, VALID, Config, FeatureSpec
+from leadtime.config import Config, Source, data_of
 from leadtime.functions.aggregates import (
     correlation,
     mean_absolute,
@@ -41,7 +41,6 @@ from leadtime.plans.tuning import production_model
 from leadtime.sources.metrics import MetricsTable
 from leadtime.sources.schemas import METRICS
 from leadtime.sources.scratch import materialize
-from leadtime.sources.tables import DataFolder
 
 log = logging.getLogger(__name__)
 
@@ -92,37 +91,36 @@ def metric_series(metrics: DataFrame, start: datetime, end: datetime) -> DataFra
     )
 
 
-def weekly_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """The five drift and quality metrics of each monitored week, for predictions that were already served."""
-    return monitor(spark, Config.one_off(spark, data_dir))
+    return monitor(spark, Config.one_off(spark, source))
 
 
-def backfill_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """Prepare, train, and then measure the new model's predictions for each monitored week of history."""
-    config = Config.one_off(spark, data_dir)
+    config = Config.one_off(spark, source)
     fit_and_save(spark, config, prepare(spark, config)["train"])
     return backfill(spark, config)
 
 
 def dashboard_series(
-    spark: SparkSession, data_dir: str, start: datetime = DASHBOARD_START, end: datetime = DASHBOARD_END
+    spark: SparkSession, source: Source, start: datetime = DASHBOARD_START, end: datetime = DASHBOARD_END
 ) -> DataFrame:
     """Store the weekly metrics, and read the dashboard's five series for a time range from the stored table."""
-    return metric_series(weekly_monitor(spark, data_dir), start, end)
+    return metric_series(weekly_monitor(spark, source), start, end)
 
 
-def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each monitored week's dates, row count and mean prediction."""
-    weeks = _by_week(_served(spark, data_dir), {"num_rows": F.count("*")}, mean_prediction=F.avg(finite(PREDICTION)))
+    weeks = _by_week(spark, source, {"num_rows": F.count("*")}, mean_prediction=F.avg(finite(PREDICTION)))
     return weeks.select("week_start", week_end("week_start").alias("week_end"), "num_rows", "mean_prediction")
 
 
-def missing_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_share(spark: SparkSession, source: Source) -> DataFrame:
     """The null, NaN and infinite cells of each week, for each monitored column and for all together."""
-    served = _served(spark, data_dir)
-    fields = monitored_fields(served, FeatureSpec())
+    fields = monitored_fields(_served(spark, source), Config.of(source).features)
     counts = {"num_rows": F.count("*")} | {field.name: missing_count(field) for field in fields}
-    weeks = _by_week(served, counts, share_missing_values=missing_cells(fields) / (F.count("*") * len(fields)))
+    weeks = _by_week(spark, source, counts, share_missing_values=missing_cells(fields) / (F.count("*") * len(fields)))
     columns = ({"column_name": F.lit(field.name), "missing_count": F.col(field.name)} for field in fields)
     return weeks.select("week_start", "num_rows", "share_missing_values", spread(*columns)).select(
         "week_start",
@@ -134,40 +132,37 @@ def missing_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def range_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_share(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each week's predictions lie below, inside and above the expected days, beside the baseline."""
-    served, prediction = _served(spark, data_dir), F.col(PREDICTION)
+    prediction = F.col(PREDICTION)
     counts = {
         "below_count": F.count_if(prediction < FEWEST_DAYS),
         "in_range_count": F.count_if(in_range()),
         "above_count": F.count_if((prediction > MOST_DAYS) & ~F.isnan(prediction)),
     }
-    weeks = _by_week(served, counts, current_share=share_in_range())
-    return weeks.withColumn("baseline_share", during(served, VALID).agg(share_in_range()).scalar())
+    weeks = _by_week(spark, source, counts, current_share=share_in_range())
+    return weeks.withColumn("baseline_share", _baseline(spark, source).agg(share_in_range()).scalar())
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """How strongly each week's predictions follow each numerical feature, and the mean strength over them."""
-    features = FeatureSpec().numerical
-    weeks = _by_week(
-        _served(spark, data_dir),
-        {f"{name}_pairs": pair_count(name, PREDICTION) for name in features},
-        **{name: correlation(name, PREDICTION) for name in features},
-    )
+    features = Config.of(source).features.numerical
+    counts = {f"{name}_pairs": pair_count(name, PREDICTION) for name in features}
+    weeks = _by_week(spark, source, counts, **{name: correlation(name, PREDICTION) for name in features})
     rows = (dict(feature=F.lit(name), pair_count=F.col(f"{name}_pairs"), correlation=F.col(name)) for name in features)
     return weeks.select("week_start", spread(*rows), mean_absolute(features).alias("mean_abs_correlation"))
 
 
-def weekly_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_rmse(spark: SparkSession, source: Source) -> DataFrame:
     """The served model's error against actual delivery days in each week, beside its error in the baseline."""
-    served, error = _served(spark, data_dir), rmse(DAYS, PREDICTION)
-    weeks = _by_week(served, {"pair_count": pair_count(DAYS, PREDICTION)}, rmse=error)
-    return weeks.withColumn("baseline_rmse", during(served, VALID).agg(error).scalar())
+    error = rmse(DAYS, PREDICTION)
+    weeks = _by_week(spark, source, {"pair_count": pair_count(DAYS, PREDICTION)}, rmse=error)
+    return weeks.withColumn("baseline_rmse", _baseline(spark, source).agg(error).scalar())
 
 
-def seller_zip_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_zip_errors(spark: SparkSession, source: Source) -> DataFrame:
     """The served model's error for each seller ZIP, and the ZIP's share in the total squared error."""
-    pairs = _served(spark, data_dir).where(is_finite(PREDICTION) & F.isnotnull(DAYS))
+    pairs = _served(spark, source).where(is_finite(PREDICTION) & F.isnotnull(DAYS))
     error_sum = F.sum(squared_error(DAYS, PREDICTION))
     zips = pairs.groupBy(SELLER_ZIP).agg(
         *named(pair_count=F.count("*"), mean_prediction=F.avg(PREDICTION), mean_days=F.avg(DAYS)),
@@ -176,22 +171,27 @@ def seller_zip_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return zips.withColumn("error_share", F.try_divide("error_sum", pairs.agg(error_sum).scalar())).drop("error_sum")
 
 
-def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_rows_report(spark: SparkSession, source: Source) -> DataFrame:
     """How many scored rows arrive after their week has ended, to decide when weekly metrics can be called final."""
     lateness = F.greatest(calendar_days(week_end("week_start"), "logged_at"), F.lit(0))
     counts = named(num_rows=F.count("*"), late_rows=F.count_if(lateness > 0), very_late_rows=F.count_if(lateness > 7))
-    weeks = with_week(_served(spark, data_dir)).groupBy("week_start")
+    weeks = with_week(_served(spark, source)).groupBy("week_start")
     return weeks.agg(*counts, F.max(lateness).alias("max_days_late"))
 
 
-def _served(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DataFolder(spark, data_dir).table("prediction_log")
+def _served(spark: SparkSession, source: Source) -> DataFrame:
+    return data_of(spark, source).table("prediction_log")
+
+
+def _baseline(spark: SparkSession, source: Source) -> DataFrame:
+    return during(_served(spark, source), Config.of(source).valid)
 
 
-def _by_week(scored: DataFrame, counts: dict[str, Column], **measures: Column) -> DataFrame:
-    """Aggregate every monitored week. In an empty week the counts are 0 and the other measures null."""
-    found = in_weeks(scored, BACKFILL).groupBy("week_start").agg(*named(**counts, **measures))
-    return complete(week_calendar(scored.sparkSession, BACKFILL.mondays()), found, list(counts))
+def _by_week(spark: SparkSession, source: Source, counts: dict[str, Column], **measures: Column) -> DataFrame:
+    """Aggregate every monitored week of the log. In an empty week the counts are 0 and the other measures null."""
+    period = Config.of(source).backfill
+    found = in_weeks(_served(spark, source), period).groupBy("week_start").agg(*named(**counts, **measures))
+    return complete(week_calendar(spark, period.mondays()), found, list(counts))
 
 
 def _measure(baseline: DataFrame, current: DataFrame, config: Config, baseline_range_share: bool) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.config import KEPT_SHARE, PURCHASES, Config
+from leadtime.config import Config, Source, data_of
 from leadtime.functions.columns import named
 from leadtime.operators.frames import complete, labels, union_all
 from leadtime.operators.joins import lookup_join
@@ -161,21 +161,21 @@ def order_outcomes(spark: SparkSession, config: Config) -> DataFrame:
     return orders.withColumn("outcome", outcome).select("order_id", "outcome", yielded.alias("feature_rows"))
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, source: Source) -> DataFrame:
     """Where each item went and how many days it took, without the slowest 5% of orders."""
-    config = Config.one_off(spark, data_dir)
+    config = Config.one_off(spark, source)
     write_merged(spark, config)
     return stored_features(spark, config, "merged")
 
 
-def train_valid_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_valid_split(spark: SparkSession, source: Source) -> DataFrame:
     """The stored training months and validation month, after a full rebuild."""
-    return labelled(prepare(spark, Config.one_off(spark, data_dir)))
+    return labelled(prepare(spark, Config.one_off(spark, source)))
 
 
-def train_valid_split_open(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_valid_split_open(spark: SparkSession, source: Source) -> DataFrame:
     """The stored open-ended split of a resumable run: all rows train, and validation has no end date."""
-    return labelled(prepare(spark, Config.one_off(spark, data_dir), reuse=True, open_ended=True))
+    return labelled(prepare(spark, Config.one_off(spark, source), reuse=True, open_ended=True))
 
 
 def account_for_orders(spark: SparkSession, config: Config) -> DataFrame:
@@ -186,27 +186,29 @@ def account_for_orders(spark: SparkSession, config: Config) -> DataFrame:
     return complete(labels(spark, "outcome", OUTCOMES), counts, ["order_count", "feature_rows"])
 
 
-def feature_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_attrition(spark: SparkSession, source: Source) -> DataFrame:
     """How many orders each rule of the preparation removes, since its inner joins drop them without a word."""
-    return account_for_orders(spark, Config.one_off(spark, data_dir))
+    return account_for_orders(spark, Config.one_off(spark, source))
 
 
-def threshold_trim(spark: SparkSession, data_dir: str, threshold: float = 2) -> DataFrame:
+def threshold_trim(spark: SparkSession, source: Source, threshold: float = 2) -> DataFrame:
     """The orders of any date and status that were delivered within ``threshold`` days."""
-    orders = with_delivery_days(DataFolder(spark, data_dir).table("shop_orders"))
+    orders = with_delivery_days(data_of(spark, source).table("shop_orders"))
     return trim_slowest(orders, threshold=threshold).select("order_id", DAYS)
 
 
-def quantile_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+def quantile_trim(spark: SparkSession, source: Source) -> DataFrame:
     """The orders that the feature table starts from: those of its period within their exact 95th percentile."""
-    orders = purchased_in(DataFolder(spark, data_dir).table("shop_orders"), PURCHASES)
-    return trim_slowest(orders).select("order_id", "purchase_dt", DAYS)
+    config = Config.of(source)
+    orders = _timed(config.data(spark).table("shop_orders"), config)
+    return trim_slowest(orders, config.kept_share).select("order_id", "purchase_dt", DAYS)
 
 
-def approx_quantile_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_quantile_trim(spark: SparkSession, source: Source) -> DataFrame:
     """Mark the slowest 5% of the period's orders by a threshold that comes from a quantile sketch."""
-    orders = purchased_in(DataFolder(spark, data_dir).table("shop_orders"), PURCHASES).select("order_id", DAYS)
-    threshold = orders.agg(F.percentile_approx(DAYS, KEPT_SHARE, SKETCH_ACCURACY)).scalar()
+    config = Config.of(source)
+    orders = _timed(config.data(spark).table("shop_orders"), config).select("order_id", DAYS)
+    threshold = orders.agg(F.percentile_approx(DAYS, config.kept_share, SKETCH_ACCURACY)).scalar()
     return orders.withColumn("threshold", threshold).withColumn("kept", F.col(DAYS) <= F.col("threshold"))
 
 

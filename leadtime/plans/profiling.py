@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtime.config import Source, data_of
 from leadtime.functions.columns import ColumnOrName, column, named
 from leadtime.operators import profiles
 from leadtime.operators.audits import Key, orphans, repeats
@@ -46,53 +47,53 @@ CATEGORIES = (
 )
 
 
-def table_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def table_preview(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
     """The first points in export order, whatever order they are stored in."""
-    return profiles.preview(DataFolder(spark, data_dir).table("geolocation"), ROW, count)
+    return profiles.preview(data_of(spark, source).table("geolocation"), ROW, count)
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Type and exact counts of present, missing and distinct values, for every column of the export."""
-    return profiles.exact_profile(DataFolder(spark, data_dir).export_tables())
+    return profiles.exact_profile(data_of(spark, source).export_tables())
 
 
-def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Exact present and missing counts and estimated distinct counts, for every column of the export."""
-    return profiles.estimated_profile(DataFolder(spark, data_dir).export_tables())
+    return profiles.estimated_profile(data_of(spark, source).export_tables())
 
 
-def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Minimum, mean, exact median and maximum of the export's numeric columns, and of delivery days."""
-    tables = DataFolder(spark, data_dir).export_tables()
+    tables = data_of(spark, source).export_tables()
     tables |= {"shop_orders": _delivery_days(tables["shop_orders"]), "geolocation": tables["geolocation"].drop(ROW)}
     return profiles.numeric_profile(tables)
 
 
-def timestamp_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def timestamp_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Count, range, quartiles and mean of the five order times and of the shipping deadline."""
-    data, times = DataFolder(spark, data_dir), {"shop_orders": ORDER_TIMES, "order_items": ["shipping_limit_date"]}
+    data, times = data_of(spark, source), {"shop_orders": ORDER_TIMES, "order_items": ["shipping_limit_date"]}
     parsed = {table: parse_times(data.table(table).select(*names), names) for table, names in times.items()}
     return profiles.time_profile(parsed).drop("table_name")
 
 
-def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_values(spark: SparkSession, source: Source) -> DataFrame:
     """The values of order status, product category, seller state and payment type, with their frequencies."""
-    data = DataFolder(spark, data_dir)
+    data = data_of(spark, source)
     return profiles.value_frequencies({key.column: data.table(key.table) for key in CATEGORIES})
 
 
-def exact_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (25, 75, 95)) -> DataFrame:
+def exact_quantiles(spark: SparkSession, source: Source, percents: Sequence[int] = (25, 75, 95)) -> DataFrame:
     """Exact quantiles of delivery days, prices, payments and coordinates."""
-    data = DataFolder(spark, data_dir)
+    data = data_of(spark, source)
     measures = {DAYS: _delivery_days(data.table("shop_orders")), **_amounts_and_coordinates(data)}
     shares = {f"p{percent}": percent / 100 for percent in percents}
     found = quantiles_by_key(profiles.stack_measures(measures), ["measure"], "value", shares)
     return _by_percent(profiles.for_every_measure(measures, found), percents, list(shares), "quantile")
 
 
-def approx_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (25, 50, 75, 95)) -> DataFrame:
+def approx_quantiles(spark: SparkSession, source: Source, percents: Sequence[int] = (25, 50, 75, 95)) -> DataFrame:
     """Quantiles of prices, freight, payments and coordinates from one pass, off by at most 0.01% in rank."""
-    data = DataFolder(spark, data_dir)
+    data = data_of(spark, source)
     measures = {"freight_value": data.table("order_items"), **_amounts_and_coordinates(data)}
     sketch = F.percentile_approx("value", [percent / 100 for percent in percents], SKETCH_ACCURACY)
     found = profiles.stack_measures(measures).groupBy("measure").agg(*named(value_count=F.count("*"), sketch=sketch))
@@ -100,14 +101,14 @@ def approx_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int]
     return _by_percent(profiles.for_every_measure(measures, found), percents, estimates, "estimate")
 
 
-def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Null and dangling foreign keys in the export: the rows that an inner join would drop unnoticed."""
-    return orphans(DataFolder(spark, data_dir).export_tables(), FOREIGN_KEYS)
+    return orphans(data_of(spark, source).export_tables(), FOREIGN_KEYS)
 
 
-def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Repeated keys, repeated rows and skew in the export: where a join would multiply rows."""
-    data = DataFolder(spark, data_dir)
+    data = data_of(spark, source)
     return repeats({key.table: data.table(key.table).drop(ROW) for key in MATCHING_KEYS}, MATCHING_KEYS)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadtime.config import Config
+from leadtime.config import Config, Source
 from leadtime.functions.columns import named
 from leadtime.model.registry import Registry
 from leadtime.operators.frames import union_all
@@ -109,9 +109,9 @@ def release_outputs(spark: SparkSession, config: Config) -> DataFrame:
     )
 
 
-def release_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_run(spark: SparkSession, source: Source) -> DataFrame:
     """A release in two starts: the first stops once the model is registered, and the second does the rest."""
-    config = Config.one_off(spark, data_dir)
+    config = Config.one_off(spark, source)
     release(spark, config, stop_after="register")
     release(spark, config)
     return release_outputs(spark, config)

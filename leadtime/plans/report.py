@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtime.config import Source, data_of
 from leadtime.functions.columns import named
 from leadtime.model.evaluation import evaluate
 from leadtime.model.regressor import TrainingSet
@@ -17,7 +18,6 @@ from leadtime.session import concurrently
 from leadtime.sources.files import child
 from leadtime.sources.scratch import scratch_path
 from leadtime.sources.stored import write_table
-from leadtime.sources.tables import DataFolder
 
 DESCRIPTIONS = (
     profiling.column_profile,
@@ -32,21 +32,21 @@ DESCRIPTIONS = (
 )
 
 
-def exploration_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+def exploration_report(spark: SparkSession, source: Source, report_dir: str | None = None) -> DataFrame:
     """Replace the twelve tables of the report in ``report_dir``, and return the size of each.
 
     The export tables are left registered as temporary views under their names, for follow-up questions. The sections
     are independent, so they run side by side.
     """
     report_dir = report_dir or scratch_path(spark, "report")
-    for name, table in DataFolder(spark, data_dir).export_tables().items():
+    for name, table in data_of(spark, source).export_tables().items():
         table.createOrReplaceTempView(name)
 
     def store(section: str, rows: DataFrame) -> dict[str, DataFrame]:
         return {section: write_table(rows, child(report_dir, section))}
 
     def build(describe: Callable[[SparkSession, str], DataFrame]) -> dict[str, DataFrame]:
-        stored = store(describe.__name__, describe(spark, data_dir))
+        stored = store(describe.__name__, describe(spark, source))
         if (rows := stored.get("exploration_table")) is not None:
             model = TrainingSet(rows, WIDE_FEATURES).fit()
             stored |= store("wide_model_fit", evaluate(model, rows))

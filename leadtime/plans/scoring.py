@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadtime.config import Config
+from leadtime.config import Config, Source
 from leadtime.functions.numbers import whole_days
 from leadtime.model.regressor import DeliveryModel
 from leadtime.operators.requests import FIELDS, accepted, decode_once, rejected
@@ -27,7 +27,7 @@ def score_file(spark: SparkSession, config: Config, input_path: str, output_path
     """
     model = production_model(spark, config)
     fields = {field.name: field for field in (*FEATURES, *model.encoder.schema)}
-    rows = read_csv_by_header(spark, input_path, StructType(list(fields.values())), config.multiline_csv)
+    rows = read_csv_by_header(spark, input_path, StructType(list(fields.values())))
     return write_predictions(model, rows, output_path)
 
 
@@ -61,29 +61,29 @@ def answer_requests(spark: SparkSession, config: Config) -> DataFrame:
     return _store_by_verdict(answered(production_model(spark, config), decoded), config, "responses")
 
 
-def with_trained_model(spark: SparkSession, data_dir: str) -> Config:
+def with_trained_model(spark: SparkSession, source: Source) -> Config:
     """Settings for a single run whose work folder holds a model freshly fitted on the training months."""
-    config = Config.one_off(spark, data_dir)
+    config = Config.one_off(spark, source)
     fit_and_save(spark, config, split_by_date(feature_rows(spark, config), config)["train"])
     return config
 
 
-def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_batch(spark: SparkSession, source: Source) -> DataFrame:
     """Prepare the feature table as CSV, train and save the model, and score the whole file with the saved model."""
-    config = Config.one_off(spark, data_dir, table_format="csv")
+    config = Config.one_off(spark, source, table_format="csv")
     write_merged(spark, config)
     fit_and_save(spark, config, split_by_date(stored_features(spark, config, "merged"), config)["train"])
     return score_file(spark, config, config.path("merged"), config.path("predictions"))
 
 
-def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_requests(spark: SparkSession, source: Source) -> DataFrame:
     """Each logged request once, with its three typed fields or the reason why it is rejected."""
-    return validate_requests(spark, Config.one_off(spark, data_dir))
+    return validate_requests(spark, Config.one_off(spark, source))
 
 
-def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests(spark: SparkSession, source: Source) -> DataFrame:
     """Each logged request once, with its answer in whole days or the reason why it is rejected."""
-    return answer_requests(spark, with_trained_model(spark, data_dir))
+    return answer_requests(spark, with_trained_model(spark, source))
 
 
 def _store_by_verdict(requests: DataFrame, config: Config, accepted_table: str) -> DataFrame:

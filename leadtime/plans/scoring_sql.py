@@ -20,7 +20,8 @@ texts AS (
 ),
 numbers AS (
     SELECT *,
-           CASE WHEN regexp_full_match(zip_text, '\d+') OR (zip_type <> 'VARCHAR' AND try_cast(zip_text AS DOUBLE) % 1 = 0)
+           CASE WHEN regexp_full_match(zip_text, '\d+')
+                     OR (zip_type <> 'VARCHAR' AND try_cast(zip_text AS DOUBLE) % 1 = 0)
                 THEN try_cast(zip_text AS BIGINT) END AS zip,
            CASE WHEN regexp_full_match(lat_text, {_NUMBER}) THEN {finite("try_cast(lat_text AS DOUBLE)")} END AS lat,
            CASE WHEN regexp_full_match(lng_text, {_NUMBER}) THEN {finite("try_cast(lng_text AS DOUBLE)")} END AS lng

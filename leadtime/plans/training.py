@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.config import Config, FeatureSpec, TreeSettings
+from leadtime.config import Config, FeatureSpec, Source, TreeSettings
 from leadtime.functions.aggregates import rmse
 from leadtime.functions.columns import named
 from leadtime.model.encoding import ordered_encoding, smoothed, target_sums
 from leadtime.model.evaluation import error_measures, evaluate
 from leadtime.model.regressor import DeliveryModel, TrainingSet
-from leadtime.operators.frames import complete, labels, small_table, spread, union_all
+from leadtime.operators.frames import complete, labels, small_table, union_all
 from leadtime.operators.orders import DAYS
 from leadtime.plans.exploration import exploration_table
 from leadtime.plans.preparation import CUSTOMER_ZIP, SELLER_ZIP, feature_rows, labelled, split_by_date, stored_splits
@@ -72,7 +72,7 @@ def importance_table(spark: SparkSession, model: DeliveryModel) -> DataFrame:
 
 
 def error_curve(model: DeliveryModel, splits: Mapping[str, DataFrame]) -> DataFrame:
-    """Training and validation error after each tree. ``is_best`` marks the fewest trees with the lowest of the latter."""
+    """Both splits' error after each tree. ``is_best`` marks the fewest trees with the lowest validation error."""
     spark = splits["train"].sparkSession
     train_errors, valid_errors = concurrently(spark, model.rmse_by_tree_count, [splits["train"], splits["valid"]])
     is_valid = F.col("split") == "valid"
@@ -111,15 +111,15 @@ def backtest(features: DataFrame, months: Sequence[date], spec: FeatureSpec, set
     return union_all(concurrently(features.sparkSession, one_month, months))
 
 
-def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_model(spark: SparkSession, source: Source) -> DataFrame:
     """The error of the saved and reloaded model on the training months and on the validation month."""
-    config = Config.one_off(spark, data_dir)
+    config = Config.one_off(spark, source)
     return train(spark, config, splits=fresh_splits(spark, config))
 
 
-def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Each seller ZIP's smoothed mean delivery days, learned from training rows only, with its rows in each split."""
-    config = Config.one_off(spark, data_dir)
+    config = Config.of(source)
     in_train, in_valid = (F.col("purchase_dt").between(part.start, part.end) for part in (config.train, config.valid))
     sums = materialize(
         feature_rows(spark, config)
@@ -134,33 +134,34 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return sums.withColumn("encoded", smoothed(F.col("target_sum"), F.col("train_rows"), prior)).drop("target_sum")
 
 
-def ordered_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_category_encoding(spark: SparkSession, source: Source) -> DataFrame:
     """Each seller ZIP's encoding on every training day from earlier days only, so no row's target leaks into it."""
-    config = Config.one_off(spark, data_dir)
+    config = Config.of(source)
     rows = split_by_date(feature_rows(spark, config), config)["train"]
     daily = materialize(target_sums(rows, [SELLER_ZIP, "purchase_dt"], DAYS))
     prior = daily.agg(F.sum("target_sum") / F.sum("weight")).scalar()
     return ordered_encoding(daily, SELLER_ZIP, "purchase_dt", prior)
 
 
-def wide_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_model_fit(spark: SparkSession, source: Source) -> DataFrame:
     """The training error of an exploratory model on six features. No rows are held out, so it flatters the model."""
-    rows = materialize(exploration_table(spark, data_dir).select(*WIDE_FEATURES.columns, DAYS))
+    rows = materialize(exploration_table(spark, source).select(*WIDE_FEATURES.columns, DAYS))
     return evaluate(TrainingSet(rows, WIDE_FEATURES).fit(), rows)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, source: Source) -> DataFrame:
     """The six exploration features, ranked by their share in what the wide model explains."""
-    return importance_table(spark, TrainingSet(exploration_table(spark, data_dir), WIDE_FEATURES).fit())
+    return importance_table(spark, TrainingSet(exploration_table(spark, source), WIDE_FEATURES).fit())
 
 
-def boosting_curve(spark: SparkSession, data_dir: str, settings: TreeSettings = CURVE_TREES) -> DataFrame:
+def boosting_curve(spark: SparkSession, source: Source, settings: TreeSettings = CURVE_TREES) -> DataFrame:
     """Training and validation error as trees are added, to see how many are worth growing."""
-    splits = fresh_splits(spark, Config.one_off(spark, data_dir))
-    return error_curve(TrainingSet(splits["train"]).fit(settings), splits)
+    config = Config.of(source)
+    splits = fresh_splits(spark, config)
+    return error_curve(TrainingSet(splits["train"], config.features).fit(settings), splits)
 
 
-def rolling_backtest(spark: SparkSession, data_dir: str, months: Sequence[date] = BACKTEST_MONTHS) -> DataFrame:
+def rolling_backtest(spark: SparkSession, source: Source, months: Sequence[date] = BACKTEST_MONTHS) -> DataFrame:
     """How the model holds up when it is retrained each month and then scores the month that follows."""
-    config = Config.one_off(spark, data_dir)
+    config = Config.of(source)
     return backtest(materialize(feature_rows(spark, config)), months, config.features, config.trees)

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtime.config import Source, data_of
 from leadtime.functions.columns import named
 from leadtime.functions.numbers import finite
 from leadtime.functions.times import time_literal
@@ -17,7 +18,6 @@ from leadtime.sources.files import child, is_complete
 from leadtime.sources.schemas import DATE, DOUBLE, INT, LONG, schema_of
 from leadtime.sources.scratch import scratch_path
 from leadtime.sources.stored import empty_table, read_or_empty, replace_partitions, write_part
-from leadtime.sources.tables import DataFolder
 
 WEEKS = schema_of(week_start=DATE, num_rows=LONG, mean_prediction=DOUBLE, first_load=INT, last_load=INT)
 LOAD_SUMS = schema_of(week_start=DATE, num_rows=LONG, prediction_count=LONG, prediction_sum=DOUBLE, load=INT)
@@ -57,9 +57,9 @@ class WeeklyTable:
         replace_partitions(weeks.where("touched").drop("touched"), child(self.folder, "weeks"), "week_start")
 
 
-def metrics_upsert(spark: SparkSession, data_dir: str, second_load_from: datetime = SECOND_LOAD_FROM) -> DataFrame:
+def metrics_upsert(spark: SparkSession, source: Source, second_load_from: datetime = SECOND_LOAD_FROM) -> DataFrame:
     """The weekly table after the log has come in two loads, the second of them retried."""
-    served = DataFolder(spark, data_dir).table("prediction_log")
+    served = data_of(spark, source).table("prediction_log")
     in_second = F.col("logged_at") >= time_literal(second_load_from)
     table = WeeklyTable(spark, scratch_path(spark, "weekly"))
     table.create()

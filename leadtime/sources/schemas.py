@@ -84,6 +84,7 @@ EXPORT_TABLES = {
 }
 
 ORDER_TIMES = tuple(EXPORT_TABLES["shop_orders"].names[3:])
+POINT_NUMBER = "geolocation_row"
 
 FEATURES = schema_of(
     seller_zip_code_prefix=LONG, customer_lat=DOUBLE, customer_lng=DOUBLE, delivery_time=LONG, purchase_dt=DATE

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from leadtime.sources.files import child, locate
 
+_APPLICATION_FOLDER = f"leadtime-{uuid.uuid4().hex}"
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -24,19 +29,32 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-@cache
-def _own_folder(spark: SparkSession, shared: str) -> str:
-    """A new folder inside the shared one, made for this application and removed when it ends."""
-    folder = child(shared, f"leadtime-{uuid.uuid4().hex}")
+def _application_folder(spark: SparkSession) -> str:
+    """A folder inside the shared one that is made for this application, and removed when it ends."""
+    folder = child(shared_folder(spark), _APPLICATION_FOLDER)
     system, location = locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+    if not system.exists(location):
+        system.mkdirs(location)
+        system.deleteOnExit(location)
     return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path on shared storage that nothing has used yet."""
-    return child(_own_folder(spark, shared_folder(spark)), f"{label}-{uuid.uuid4().hex}")
+    return child(_block_folder.get() or _application_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own and remove it afterwards, so that an endless job piles nothing up."""
+    folder = scratch_path(spark, "block")
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        system, location = locate(spark, folder)
+        system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

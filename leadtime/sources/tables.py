@@ -6,10 +6,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadtime.sources.csv_files import read_csv, read_options
+from leadtime.sources.csv_files import READING, csv_columns, read_csv
 from leadtime.sources.files import child, exists, is_folder
-from leadtime.sources.schemas import EXPORT_TABLES, INPUT_TABLES
+from leadtime.sources.schemas import EXPORT_TABLES, INPUT_TABLES, POINT_NUMBER
 from leadtime.sources.scratch import materialize_if_large
 
 
@@ -23,7 +24,6 @@ class DataFolder:
     spark: SparkSession
     folder: str
     files: Mapping[str, str] = field(default_factory=dict)
-    multiline_csv: bool = True
 
     def has(self, name: str) -> bool:
         return any(exists(self.spark, path) for path in self._candidates(name))
@@ -35,16 +35,22 @@ class DataFolder:
         raise FileNotFoundError(f"table {name} is not at {' or '.join(self._candidates(name))}")
 
     def table(self, name: str) -> DataFrame:
-        """The table with its declared schema."""
-        path = self.path(name)
-        if _is_csv(path):
-            return read_csv(self.spark, path, INPUT_TABLES[name], self.multiline_csv)
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(path)
+        """The table with its declared schema. Points that a CSV file leaves unnumbered are numbered in its order."""
+        path, schema = self.path(name), INPUT_TABLES[name]
+        if not _is_csv(path):
+            return self.spark.read.schema(schema).parquet(path)
+        if schema.names[0] == POINT_NUMBER and POINT_NUMBER not in csv_columns(self.spark, path):
+            points = read_csv(self.spark, path, schema[1:])
+            return points.select(F.monotonically_increasing_id().alias(POINT_NUMBER), "*")
+        return read_csv(self.spark, path, schema)
+
+    def is_csv(self, name: str) -> bool:
+        return _is_csv(self.path(name))
 
     def columns(self, name: str, *columns: str) -> DataFrame:
         """Some columns of a table, for a job that scans them several times. Large CSV is parsed only once."""
         rows = self.table(name).select(*columns)
-        return materialize_if_large(rows) if _is_csv(self.path(name)) else rows
+        return materialize_if_large(rows) if self.is_csv(name) else rows
 
     def export_tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in EXPORT_TABLES}
@@ -54,7 +60,7 @@ class DataFolder:
         path = self.path(name)
         reader = self.spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
         if _is_csv(path):
-            reader = reader.format("csv").options(**read_options(self.multiline_csv))
+            reader = reader.format("csv").options(**READING)
         else:
             reader = reader.format("parquet")
         if is_folder(self.spark, path):

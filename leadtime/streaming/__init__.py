@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
 Each ``start_*`` function keeps its checkpoint and its tables in one folder, and resumes from there when started
-again. Functions of ``(spark, data_dir)`` run a job over everything in a data folder and return the stored result.
+again. Functions of ``(spark, source)`` run a job over everything in a data folder and return the stored result.
 """

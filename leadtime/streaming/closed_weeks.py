@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from leadtime.config import Source, data_of
 from leadtime.functions.times import time_literal
 from leadtime.operators.frames import complete
 from leadtime.operators.quality import health, health_counters
@@ -26,7 +27,6 @@ from leadtime.sources.files import child, read_text, write_text
 from leadtime.sources.schemas import DATE, LOG_TABLES, TIME
 from leadtime.sources.scratch import scratch_path
 from leadtime.sources.stored import read_or_empty, read_table, write_part, write_table
-from leadtime.sources.tables import DataFolder
 from leadtime.streaming.monitoring import WEEKLY_HEALTH
 from leadtime.streaming.runner import start
 
@@ -74,9 +74,9 @@ def stored_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_or_empty(spark, child(folder, "late_rows"), LATE_ROWS)
 
 
-def stream_closed_weeks(spark: SparkSession, data_dir: str, allowed_days: int = ALLOWED_DAYS) -> DataFrame:
+def stream_closed_weeks(spark: SparkSession, source: Source, allowed_days: int = ALLOWED_DAYS) -> DataFrame:
     """The final metrics of every week that has closed, and how many ``late_rows`` of it were set aside."""
     folder = scratch_path(spark, "closed-weeks")
-    start_closed_weeks(DataFolder(spark, data_dir).stream("prediction_log"), folder, allowed_days).awaitTermination()
+    start_closed_weeks(data_of(spark, source).stream("prediction_log"), folder, allowed_days).awaitTermination()
     late = stored_late_rows(spark, folder).groupBy("week_start").agg(F.count("*").alias("late_rows"))
     return complete(stored_closed_weeks(spark, folder), late, ["late_rows"])

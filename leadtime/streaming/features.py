@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from leadtime.config import Config
+from leadtime.config import Config, Source
 from leadtime.operators.locations import centroids
 from leadtime.operators.orders import DAYS, purchased_in
 from leadtime.operators.quantiles import day_counts, quantile, ranked
 from leadtime.plans.preparation import shipments
 from leadtime.sources.files import child
 from leadtime.sources.schemas import FEATURES, INT, LONG, TEXT, schema_of
+from leadtime.sources.scratch import materialize
 from leadtime.sources.stored import (
     read_or_empty,
     read_table,
@@ -28,7 +29,7 @@ from leadtime.sources.stored import (
     write_part,
     write_partitioned,
 )
-from leadtime.streaming.runner import first_arrivals, landed, start
+from leadtime.streaming.runner import first_arrivals, start
 
 ITEM_FEATURES = StructType([*schema_of(order_id=TEXT, order_item_id=LONG), *FEATURES])
 CANDIDATES = StructType([*ITEM_FEATURES, *schema_of(batch=INT)])
@@ -47,7 +48,7 @@ def start_feature_refresh(orders: DataFrame, config: Config, folder: str, every:
     locations = write_once(centroids(data.table("geolocation")), child(folder, "zip_locations"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new_orders = landed(batch, folder)
+        new_orders = materialize(batch)
         write_part(day_counts(new_orders, [], DAYS), counts, batch=batch_id)
         kept_before, kept_now, seen_before = _kept_days(read_table(spark, counts, DAY_COUNTS), batch_id, config)
 
@@ -67,9 +68,9 @@ def stored_item_features(spark: SparkSession, folder: str) -> DataFrame:
     return read_or_empty(spark, child(folder, "features"), ITEM_FEATURES)
 
 
-def stream_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """The feature table with each row's order and item, built from a stream of orders."""
-    config = Config.one_off(spark, data_dir)
+    config = Config.one_off(spark, source)
     folder = config.path("streams", "features")
     start_feature_refresh(config.data(spark).stream("shop_orders"), config, folder).awaitTermination()
     return stored_item_features(spark, folder)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadtime.config import Source, data_of
 from leadtime.operators.frames import first_per_key
 from leadtime.operators.locations import ROW, centroids
 from leadtime.sources.files import child
 from leadtime.sources.schemas import DOUBLE, LONG, schema_of
 from leadtime.sources.scratch import scratch_path
 from leadtime.sources.stored import merge_batch, read_or_empty
-from leadtime.sources.tables import DataFolder
 from leadtime.streaming.runner import start
 
 ZIP_LOCATIONS = schema_of(zip_code_prefix=LONG, point_count=LONG, lat=DOUBLE, lng=DOUBLE, first_row=LONG)
@@ -36,8 +36,8 @@ def stored_zip_locations(spark: SparkSession, folder: str) -> DataFrame:
     return read_or_empty(spark, child(folder, "zip_locations"), ZIP_LOCATIONS)
 
 
-def stream_zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zip_centroids(spark: SparkSession, source: Source) -> DataFrame:
     """Each ZIP's mean point and first exported row, from a stream."""
     folder = scratch_path(spark, "zip-locations")
-    start_zip_centroids(DataFolder(spark, data_dir).stream("geolocation"), folder).awaitTermination()
+    start_zip_centroids(data_of(spark, source).stream("geolocation"), folder).awaitTermination()
     return stored_zip_locations(spark, folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadtime.config import BACKFILL, VALID, DateRange, FeatureSpec
+from leadtime.config import BACKFILL, Config, DateRange, FeatureSpec, Source, data_of
 from leadtime.functions.times import week_start
 from leadtime.operators.drift import compacted
 from leadtime.operators.quality import health, health_counters, monitored_fields, monitored_values, weekly_metrics
@@ -15,7 +15,6 @@ from leadtime.sources.files import child
 from leadtime.sources.schemas import DATE, DOUBLE, LONG, METRICS, schema_of
 from leadtime.sources.scratch import scratch_path
 from leadtime.sources.stored import read_or_empty, replace_partitions, write_once
-from leadtime.sources.tables import DataFolder
 from leadtime.streaming.runner import start
 
 WEEKLY_HEALTH = schema_of(
@@ -77,16 +76,16 @@ def stored_weekly_drift(spark: SparkSession, folder: str) -> DataFrame:
     return read_or_empty(spark, child(folder, "model_metrics"), METRICS)
 
 
-def stream_weekly_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """Volume, mean prediction, missing share and in-range share of every week of the log, from a stream."""
     folder = scratch_path(spark, "weekly-health")
-    start_weekly_health(DataFolder(spark, data_dir).stream("prediction_log"), folder).awaitTermination()
+    start_weekly_health(data_of(spark, source).stream("prediction_log"), folder).awaitTermination()
     return stored_weekly_health(spark, folder)
 
 
-def stream_weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_drift(spark: SparkSession, source: Source) -> DataFrame:
     """The five drift and quality metrics of each monitored week that has rows, from a stream."""
-    data, folder = DataFolder(spark, data_dir), scratch_path(spark, "weekly-drift")
-    baseline = during(data.table("prediction_log"), VALID)
-    start_weekly_drift(data.stream("prediction_log"), baseline, folder).awaitTermination()
+    config, data, folder = Config.of(source), data_of(spark, source), scratch_path(spark, "weekly-drift")
+    scored, baseline = data.stream("prediction_log"), during(data.table("prediction_log"), config.valid)
+    start_weekly_drift(scored, baseline, folder, config.backfill, config.features).awaitTermination()
     return stored_weekly_drift(spark, folder)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadtime.config import Source, data_of
 from leadtime.functions.columns import named
 from leadtime.functions.times import day_of
 from leadtime.model.regressor import DeliveryModel
@@ -14,10 +15,9 @@ from leadtime.plans.scoring import answered, with_trained_model
 from leadtime.plans.tuning import production_model
 from leadtime.sources.files import child
 from leadtime.sources.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema_of
-from leadtime.sources.scratch import scratch_path
+from leadtime.sources.scratch import materialize, scratch_path
 from leadtime.sources.stored import merge_batch, read_or_empty, write_part
-from leadtime.sources.tables import DataFolder
-from leadtime.streaming.runner import first_arrivals, landed, start
+from leadtime.streaming.runner import first_arrivals, start
 
 ANSWERS = schema_of(
     request_id=LONG,
@@ -36,7 +36,7 @@ def start_scoring(requests: DataFrame, model: DeliveryModel, folder: str, every:
     """Add one row to ``answers`` for each request, and copy the rejected ones, with their bodies, to ``rejected``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new = landed(batch, folder)
+        new = materialize(batch)
         write_part(answered(model, new).select(*ANSWERS.names), child(folder, "answers"), batch=batch_id)
         write_part(rejected(new), child(folder, "rejected"), batch=batch_id)
 
@@ -67,16 +67,16 @@ def stored_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     return read_or_empty(spark, child(folder, "daily_counts"), DAILY_COUNTS)
 
 
-def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring(spark: SparkSession, source: Source) -> DataFrame:
     """Train and save the model, then answer every logged request once from a stream."""
-    config = with_trained_model(spark, data_dir)
+    config = with_trained_model(spark, source)
     requests, folder = config.data(spark).stream("delivery_requests"), config.path("streams", "scoring")
     start_scoring(requests, production_model(spark, config), folder).awaitTermination()
     return stored_answers(spark, folder)
 
 
-def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The requests of each day by outcome, counted from a stream."""
     folder = scratch_path(spark, "request-counts")
-    start_request_counts(DataFolder(spark, data_dir).stream("delivery_requests"), folder).awaitTermination()
+    start_request_counts(data_of(spark, source).stream("delivery_requests"), folder).awaitTermination()
     return stored_request_counts(spark, folder)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadtime.functions.columns import named
 from leadtime.sources.files import child
-from leadtime.sources.stored import write_table
+from leadtime.sources.scratch import short_lived_scratch
 
 # State that grows with the data is kept on disk, and checkpointed by its changes.
 DISK_STATE = {
@@ -33,8 +33,13 @@ def start(
 
     The query runs at an interval such as ``"5 minutes"``. Without one, it ends once it has caught up.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            store_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
     with _defaults(stream.sparkSession, DISK_STATE) if large_state else nullcontext():
         return writer.option("checkpointLocation", child(folder, "checkpoint")).start()
 
@@ -52,11 +57,6 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return history.where("first_seen = last_seen").select(key, "row.*")
 
 
-def landed(batch: DataFrame, folder: str) -> DataFrame:
-    """Store a batch that feeds several writes, so that its source and its state are visited only once."""
-    return write_table(batch, child(folder, "current_batch"))
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply those settings that the user has not made. A query copies them when it starts."""

@@ -10,7 +10,7 @@ from leadtime.operators.histograms import bin_counts
 from leadtime.operators.outliers import box_summary, settled_fences
 from leadtime.operators.quantiles import day_quantiles, quantiles_by_key
 from leadtime.operators.running import with_running
-from tests.support import INF, NAN, assert_rows, frame
+from tests.support import INF, NAN, assert_rows, frame, session_settings
 
 SHARES = {"lowest": 0, "q1": 0.25, "median": 0.5, "p95": 0.95, "highest": 1}
 
@@ -18,7 +18,9 @@ SHARES = {"lowest": 0, "q1": 0.25, "median": 0.5, "p95": 0.95, "highest": 1}
 def test_running_totals_carry_across_slices(spark, as_if_large):
     draw = random.Random(1)
     keys = ["hot", "hot", "other", None]
-    rows = [(draw.choice(keys), step, draw.choice([None, 1, 5]), draw.choice([None, draw.random()])) for step in range(300)]
+    rows = [
+        (draw.choice(keys), step, draw.choice([None, 1, 5]), draw.choice([None, draw.random()])) for step in range(300)
+    ]
     expected = []
     for key, step, amount, level in rows:
         earlier = [row for row in rows[:step] if row[0] == key]
@@ -28,7 +30,8 @@ def test_running_totals_carry_across_slices(spark, as_if_large):
         expected.append((key, step, amount, level, sum(row[2] or 0 for row in earlier), lowest, previous, amount_total))
 
     table = frame(spark, "key string, step long, amount long, level double", draw.sample(rows, len(rows)))
-    running = with_running(table, ["key"], ["step"], ["amount"], lowest=["level"], highest=["step"], slice_rows=7)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "43"}):
+        running = with_running(table, ["key"], ["step"], ["amount"], lowest=["level"], highest=["step"])
     assert_rows(running, expected)
 
 

@@ -15,8 +15,9 @@ def compare(spark, cases, method=None, kind="numerical"):
     """The drift of each case, a pair of baseline values and current values, by its name."""
     baseline = [(name, float(x)) for name, (values, _) in cases.items() for x in values]
     current = [(name, WEEK, float(x)) for name, (_, values) in cases.items() for x in values]
-    sides = frame(spark, "name string, x double", baseline), frame(spark, "name string, week_start date, x double", current)
-    rows = weekly_drift(*sides, WEEKS, method=method, segments=["name"], **{kind: ["x"]}).collect()
+    baseline = frame(spark, "name string, x double", baseline)
+    current = frame(spark, "name string, week_start date, x double", current)
+    rows = weekly_drift(baseline, current, WEEKS, method=method, segments=["name"], **{kind: ["x"]}).collect()
     assert all(row.current_count == 0 and row.score is None for row in rows if row.week_start == EMPTY_WEEK)
     return {row.name: row for row in rows if row.week_start == WEEK}
 

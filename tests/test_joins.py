@@ -33,7 +33,7 @@ def test_copies_of_a_hot_key_are_dealt_over_the_tasks(spark, facts, lookup, as_i
     with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         placed = lookup_join(facts, lookup, "key").withColumn("task", F.spark_partition_id())
         sizes = [row["count"] for row in placed.where("key = 0").groupBy("task").count().collect()]
-    assert sum(sizes) == 1000
+    assert sum(sizes) == facts.where("key = 0").count()
     assert max(sizes) < 400
 
 

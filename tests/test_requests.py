@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from leadtime.operators.requests import FIELDS, decode
 from leadtime.plans.scoring import validate_requests
-from tests.support import assert_rows, frame, read_rows
+from tests.support import frame, read_rows
 
 VALUES = (
     *("9350", "-5", "0", "-0", "9350.0", "9.35e3", "935E+1", "9350.5", "1e-30", "1e999", "-23.57698293467452"),
@@ -83,7 +83,8 @@ def test_each_request_is_stored_once_as_accepted_or_rejected(spark, config):
     validate_requests(spark, config)
     validate_requests(spark, config)
     bodies = {row["request_id"]: row["body"] for row in read_rows(config.data_dir, "delivery_requests")}
-    accepted, rejected = (spark.read.parquet(config.path(f"{kind}_requests")).collect() for kind in ("accepted", "rejected"))
+    accepted = spark.read.parquet(config.path("accepted_requests")).collect()
+    rejected = spark.read.parquet(config.path("rejected_requests")).collect()
     assert sorted(row.request_id for row in accepted + rejected) == sorted(bodies)
     assert all(None not in row for row in accepted)
     assert rejected and all(row.error and row.body == bodies[row.request_id] for row in rejected)

@@ -1,3 +1,4 @@
+import csv
 import random
 from datetime import date, datetime
 from pathlib import Path
@@ -7,13 +8,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from leadtime.sources import csv_files
 from leadtime.sources.catalog import load_csv_folder, table_names
+from leadtime.sources.files import exists
 from leadtime.sources.metrics import MetricsTable
-from leadtime.sources.schemas import METRICS
-from leadtime.sources.scratch import materialize, shared_folder
+from leadtime.sources.schemas import EXPORT_TABLES, METRICS
+from leadtime.sources.scratch import materialize, shared_folder, short_lived_scratch
 from leadtime.sources.stored import merge_batch, read_date_range, write_by_week, write_once, write_table
 from leadtime.sources.tables import DataFolder
-from tests.support import INF, NAN, assert_rows, frame, plan_of
+from tests.support import AS_IF_LARGE, INF, NAN, assert_rows, frame, plan_of, session_settings
 
 SELLERS_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
 
@@ -29,13 +32,27 @@ def test_any_text_survives_csv_and_replaces_the_earlier_output(spark, tmp_path):
     assert_rows(stored, [(first or None, number, last or None) for first, number, last in rows])
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_a_csv_export_under_its_own_name_is_read_with_declared_types(spark, tmp_path, multiline):
+@pytest.mark.parametrize("large_file_bytes", [0, 2**20])
+def test_a_renamed_csv_export_gets_its_declared_types(spark, tmp_path, large_file_bytes, as_if_large, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_file_bytes)
     (tmp_path / "vendors.csv").write_bytes(f'{SELLERS_HEADER}\r\ns1,09350,"vel, ""old""",NA\r\n'.encode())
-    sellers = DataFolder(spark, tmp_path.as_uri(), {"sellers": "vendors.csv"}, multiline).table("sellers")
+    sellers = DataFolder(spark, tmp_path.as_uri(), {"sellers": "vendors.csv"}).table("sellers")
     assert_rows(sellers, [("s1", 9350, 'vel, "old"', "NA")])
 
 
+@pytest.mark.parametrize(("city", "is_split"), [('vel, "old"', True), ("old\nvel", False)])
+def test_a_large_csv_file_is_split_if_it_can_be_and_keeps_its_order(spark, tmp_path, city, is_split, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    points = [(zip_code, 1.5, 2.5, city, "AA") for zip_code in range(500)]
+    with open(tmp_path / "geolocation.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([EXPORT_TABLES["geolocation"].names[1:], *points])
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "1000"}):
+        table = DataFolder(spark, str(tmp_path)).table("geolocation")
+        rows = sorted(table.withColumn("task", F.spark_partition_id()).collect())
+    assert [row[1:-1] for row in rows] == points
+    assert (rows[0].task != rows[-1].task) == is_split
+
+
 @pytest.mark.parametrize("content", [f"{SELLERS_HEADER}\ns1,none,vel,AA\n", "a,b,c,d\ns1,1,vel,AA\n"])
 def test_a_broken_csv_export_is_an_error_and_not_nulls(spark, tmp_path, content):
     (tmp_path / "sellers.csv").write_text(content)
@@ -67,7 +84,8 @@ def test_a_folder_of_csv_files_becomes_views_with_inferred_types(spark, tmp_path
 
 def test_a_date_range_keeps_its_ends_and_undated_rows_and_skips_other_weeks(spark, tmp_path):
     days = [date(2017, 6, 4), date(2017, 6, 6), date(2017, 6, 7), date(2017, 6, 12), date(2017, 6, 13), None]
-    rows, path = frame(spark, "purchase_dt date, x double", zip(days, [1.0, 1.0, NAN, INF, 1.0, 2.0])), str(tmp_path / "t")
+    rows = frame(spark, "purchase_dt date, x double", zip(days, [1.0, 1.0, NAN, INF, 1.0, 2.0]))
+    path = str(tmp_path / "scored")
     write_by_week(rows, path)
     found = read_date_range(spark, path, rows.schema, days[2], days[3])
     assert_rows(found, [(days[2], None), (days[3], INF), (None, 2.0)])
@@ -121,6 +139,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(Path(shared_folder(spark)).name in file for file in files)
 
 
+def test_a_block_removes_its_own_intermediate_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        file, *_ = materialize(earlier).inputFiles()
+        assert exists(spark, file)
+    assert not exists(spark, file)
+    assert materialize(earlier).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
