@@ -64,6 +64,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job, shown=shown)
         return command
 
+    command = add("convert", ingestion.convert_export, "copy the export tables into a data folder of Parquet")
+    command.add_argument("output_dir")
+
     command = add("ingest", ingestion.ingest, "write the typed orders, and quarantine unreadable ones")
     command.add_argument("--strict", action="store_true", help="fail if a time is unreadable")
 
@@ -91,10 +94,9 @@ def _parser() -> argparse.ArgumentParser:
     add("validate-requests", scoring.validate_requests, "sort logged requests into accepted and rejected ones")
     add("answer-requests", scoring.answer_requests, "answer logged requests with the production model")
 
-    for command in (
-        add("monitor", monitoring.monitor, "rebuild the metrics table from served predictions", shown=True),
-        add("backfill", monitoring.backfill, "rebuild the metrics table by scoring history"),
-    ):
+    monitor = add("monitor", monitoring.monitor, "rebuild the metrics table from served predictions", shown=True)
+    monitor.add_argument("--append", action="store_true", help="keep the stored weeks, and add those that are lacking")
+    for command in (monitor, add("backfill", monitoring.backfill, "rebuild the metrics table by scoring history")):
         command.add_argument("--baseline-range-share", action="store_true", help="store the baseline's in-range share")
 
     command = add("series", _series, "read the dashboard's series from the metrics table", shown=True)

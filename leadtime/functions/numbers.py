@@ -47,4 +47,4 @@ def parse_number(text: ColumnOrName) -> Column:
 
 def whole_days(days: ColumnOrName) -> Column:
     """The nearest whole number, with halves going to the even neighbour: 2.5 gives 2 and 3.5 gives 4."""
-    return F.rint(days).cast("long")
+    return F.rint(days).try_cast("long")

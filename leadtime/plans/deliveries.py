@@ -17,7 +17,7 @@ from leadtime.functions.aggregates import correlation, pair_count, weighted_mean
 from leadtime.functions.columns import named
 from leadtime.functions.geo import great_circle_km
 from leadtime.functions.numbers import finite
-from leadtime.functions.times import elapsed_hours, parse_time
+from leadtime.functions.times import elapsed_hours, parse_time, weekday_name
 from leadtime.operators.frames import complete, first_per_key, labels, select_by_type, spread
 from leadtime.operators.joins import lookup_join
 from leadtime.operators.locations import centroids, located_as
@@ -77,6 +77,13 @@ def delivery_by_state(spark: SparkSession, source: Source) -> DataFrame:
     return _lateness_report(routes, ["seller_state", "customer_state"], median_days=0.5, p95_days=0.95)
 
 
+def delivery_by_weekday(spark: SparkSession, source: Source) -> DataFrame:
+    """Delivery days and late orders by the weekday of the purchase, since orders may wait over a weekend."""
+    weekday = "purchase_weekday_name"
+    orders = _with_lateness(data_of(spark, source), "purchase_dt").withColumn(weekday, weekday_name("purchase_dt"))
+    return _lateness_report(orders, [weekday], median_days=0.5, p95_days=0.95)
+
+
 def delivery_by_distance(spark: SparkSession, source: Source, band_km: int = 250) -> DataFrame:
     """Items, delivery days and freight in bands of distance between the seller's and the customer's ZIP."""
     data = data_of(spark, source)

@@ -32,6 +32,14 @@ STAGE_DURATIONS = f"WITH {_DELIVERED} " + union_all(
     for stage, (start, end) in STAGES.items()
 )
 
+DELIVERY_BY_WEEKDAY = f"""
+WITH {_DELIVERED}
+SELECT dayname(purchase_dt) AS purchase_weekday_name, count(*) AS order_count, {_LATE_COUNT}, {_MEAN_DAYS},
+       {_MEDIAN_DAYS}, quantile_cont(delivery_time, 0.95) AS p95_days
+FROM delivered
+GROUP BY 1
+"""
+
 DELIVERY_BY_STATE = f"""
 WITH {_DELIVERED}
 SELECT seller_state, customer_state, count(*) AS order_count, {_LATE_COUNT}, {_MEAN_DAYS}, {_MEDIAN_DAYS},

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadtime.config import Config, Source, data_of
+from leadtime.config import Config, DateRange, Source, data_of
 from leadtime.functions.aggregates import (
     correlation,
     mean_absolute,
@@ -19,7 +20,7 @@ from leadtime.functions.aggregates import (
     squared_error,
 )
 from leadtime.functions.columns import named
-from leadtime.functions.numbers import finite, is_finite
+from leadtime.functions.numbers import finite, is_finite, whole_days
 from leadtime.functions.times import calendar_days, time_literal, week_end
 from leadtime.model.regressor import DeliveryModel
 from leadtime.operators.frames import complete, spread
@@ -34,6 +35,7 @@ from leadtime.operators.quality import (
     share_in_range,
     weekly_metrics,
 )
+from leadtime.operators.quantiles import QUARTILES, quantiles_by_key
 from leadtime.operators.weeks import during, in_weeks, week_calendar, with_week
 from leadtime.plans.preparation import SELLER_ZIP, prepare, stored_features
 from leadtime.plans.training import fit_and_save
@@ -51,14 +53,21 @@ def metrics_table(spark: SparkSession, config: Config) -> MetricsTable:
     return MetricsTable(spark, config.path("model_metrics"), config.metrics_jdbc)
 
 
-def monitor(spark: SparkSession, config: Config, baseline_range_share: bool = False) -> DataFrame:
+def monitor(spark: SparkSession, config: Config, baseline_range_share: bool = False, append: bool = False) -> DataFrame:
     """Rebuild the metrics table from the log of served predictions, with the validation period as the baseline.
 
-    With ``baseline_range_share``, weeks store the baseline's in-range share instead of their own.
+    With ``baseline_range_share``, weeks store the baseline's in-range share instead of their own. With ``append``,
+    stored weeks stay as they are, and the log is read only from the first to the last week that the table lacks.
     """
-    served = config.data(spark).table("prediction_log")
-    metrics = _measure(during(served, config.valid), in_weeks(served, config.backfill), config, baseline_range_share)
-    return metrics_table(spark, config).replace(metrics)
+    table = metrics_table(spark, config)
+    if append:
+        lacking = set(config.backfill.mondays()) - table.mondays()
+        if not lacking:
+            return table.read()
+        config = replace(config, backfill=DateRange(min(lacking), max(lacking)))
+    current = in_weeks(_served(spark, config), config.backfill)
+    metrics = _measure(_baseline(spark, config), current, config, baseline_range_share)
+    return table.append(metrics) if append else table.replace(metrics)
 
 
 def backfill(
@@ -96,6 +105,14 @@ def weekly_monitor(spark: SparkSession, source: Source) -> DataFrame:
     return monitor(spark, Config.one_off(spark, source))
 
 
+def metrics_append(spark: SparkSession, source: Source) -> DataFrame:
+    """The metrics table after a rebuild for the first half of the period, and an append of the weeks that remain."""
+    config = Config.one_off(spark, source)
+    start, end = config.backfill.start, config.backfill.end
+    monitor(spark, replace(config, backfill=DateRange(start, start + (end - start) / 2)))
+    return monitor(spark, config, append=True)
+
+
 def backfill_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """Prepare, train, and then measure the new model's predictions for each monitored week of history."""
     config = Config.one_off(spark, source)
@@ -144,6 +161,14 @@ def range_share(spark: SparkSession, source: Source) -> DataFrame:
     return weeks.withColumn("baseline_share", _baseline(spark, source).agg(share_in_range()).scalar())
 
 
+def weekly_prediction_quantiles(spark: SparkSession, source: Source) -> DataFrame:
+    """Exact quantiles of each week's finite predictions, which show the direction of a drift that a score reports."""
+    period = Config.of(source).backfill
+    shares = {"p05": 0.05, **QUARTILES, "p95": 0.95}
+    found = quantiles_by_key(in_weeks(_served(spark, source), period), ["week_start"], PREDICTION, shares)
+    return complete(week_calendar(spark, period.mondays()), found, ["value_count"])
+
+
 def feature_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """How strongly each week's predictions follow each numerical feature, and the mean strength over them."""
     features = Config.of(source).features.numerical
@@ -162,7 +187,7 @@ def weekly_rmse(spark: SparkSession, source: Source) -> DataFrame:
 
 def seller_zip_errors(spark: SparkSession, source: Source) -> DataFrame:
     """The served model's error for each seller ZIP, and the ZIP's share in the total squared error."""
-    pairs = _served(spark, source).where(is_finite(PREDICTION) & F.isnotnull(DAYS))
+    pairs = _scored_outcomes(spark, source)
     error_sum = F.sum(squared_error(DAYS, PREDICTION))
     zips = pairs.groupBy(SELLER_ZIP).agg(
         *named(pair_count=F.count("*"), mean_prediction=F.avg(PREDICTION), mean_days=F.avg(DAYS)),
@@ -171,6 +196,14 @@ def seller_zip_errors(spark: SparkSession, source: Source) -> DataFrame:
     return zips.withColumn("error_share", F.try_divide("error_sum", pairs.agg(error_sum).scalar())).drop("error_sum")
 
 
+def prediction_calibration(spark: SparkSession, source: Source) -> DataFrame:
+    """For each number of whole days that customers were told, how long delivery took and how often it was in time."""
+    pairs = _scored_outcomes(spark, source).withColumn("estimated_days", whole_days(PREDICTION))
+    in_time = (F.col(DAYS) <= F.col("estimated_days")).cast("int")
+    measures = named(pair_count=F.count("*"), mean_days=F.avg(DAYS), in_time_share=F.avg(in_time))
+    return pairs.groupBy("estimated_days").agg(*measures)
+
+
 def late_rows_report(spark: SparkSession, source: Source) -> DataFrame:
     """How many scored rows arrive after their week has ended, to decide when weekly metrics can be called final."""
     lateness = F.greatest(calendar_days(week_end("week_start"), "logged_at"), F.lit(0))
@@ -183,6 +216,10 @@ def _served(spark: SparkSession, source: Source) -> DataFrame:
     return data_of(spark, source).table("prediction_log")
 
 
+def _scored_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+    return _served(spark, source).where(is_finite(PREDICTION) & F.isnotnull(DAYS))
+
+
 def _baseline(spark: SparkSession, source: Source) -> DataFrame:
     return during(_served(spark, source), Config.of(source).valid)
 

@@ -47,6 +47,14 @@ SELECT week_start, count(*) FILTER (prediction < 0) AS below_count,
 {_BY_WEEK}
 """
 
+WEEKLY_PREDICTION_QUANTILES = f"""
+WITH {WEEKS}, {DATED}
+SELECT week_start, count(p) AS value_count, quantile_cont(p, 0.05) AS p05, quantile_cont(p, 0.25) AS q1,
+       quantile_cont(p, 0.5) AS median, quantile_cont(p, 0.75) AS q3, quantile_cont(p, 0.95) AS p95
+FROM weeks LEFT JOIN (SELECT week_start, {finite("prediction")} AS p FROM dated) USING (week_start)
+GROUP BY week_start
+"""
+
 _CORRELATIONS = union_all(
     f"""SELECT week_start, '{name}' AS feature,
                count(*) FILTER (isfinite({name}) AND isfinite(prediction)) AS pair_count,
@@ -77,6 +85,15 @@ WHERE isfinite(prediction) AND delivery_time IS NOT NULL
 GROUP BY 1
 """
 
+PREDICTION_CALIBRATION = """
+SELECT try_cast(round_even(prediction, 0) AS BIGINT) AS estimated_days, count(*) AS pair_count,
+       avg(delivery_time) AS mean_days,
+       avg((delivery_time <= try_cast(round_even(prediction, 0) AS BIGINT))::INT) AS in_time_share
+FROM prediction_log
+WHERE isfinite(prediction) AND delivery_time IS NOT NULL
+GROUP BY 1
+"""
+
 LATE_ROWS_REPORT = f"""
 WITH {DATED}
 SELECT week_start, count(*) AS num_rows, count(*) FILTER (late > 0) AS late_rows,
@@ -104,6 +121,8 @@ JOIN (
 ) USING (week_start)
 """
 
+METRICS_APPEND = WEEKLY_MONITOR
+
 DASHBOARD_SERIES = f"WITH metrics AS MATERIALIZED ({WEEKLY_MONITOR}) " + union_all(
     f"""SELECT '{name}' AS metric, timestamp AS time, {name}::DOUBLE AS value,
                row_number() OVER (ORDER BY timestamp)::INT AS position

@@ -52,6 +52,11 @@ def table_preview(spark: SparkSession, source: Source, count: int = 5) -> DataFr
     return profiles.preview(data_of(spark, source).table("geolocation"), ROW, count)
 
 
+def table_info(spark: SparkSession, source: Source) -> DataFrame:
+    """Rows, columns and missing cells of each export table, from one scan that shuffles only the counts."""
+    return profiles.table_shapes(data_of(spark, source).export_tables())
+
+
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Type and exact counts of present, missing and distinct values, for every column of the export."""
     return profiles.exact_profile(data_of(spark, source).export_tables())

@@ -1,6 +1,6 @@
 """DuckDB SQL for the exact results of ``profiling``."""
 
-from leadtime.plans.ingestion_sql import TYPED, not_nan, time_of, union_all
+from leadtime.plans.ingestion_sql import CATALOG_SCAN, TYPED, not_nan, time_of, union_all
 from leadtime.plans.profiling import CATEGORIES, FOREIGN_KEYS, MATCHING_KEYS
 from leadtime.sources.schemas import DOUBLE, EXPORT_TABLES, ORDER_TIMES, TEXT
 
@@ -10,6 +10,8 @@ TABLE_PREVIEW = """
 SELECT row_number() OVER (ORDER BY geolocation_row)::INT AS position, * FROM geolocation QUALIFY position <= 5
 """
 
+TABLE_INFO = CATALOG_SCAN
+
 COLUMN_PROFILE = union_all(
     f"""SELECT '{table}' AS table_name, '{field.name}' AS column_name, '{field.dataType.simpleString()}' AS data_type,
                count(v) AS non_null_count, count(*) - count(v) AS missing_count, count(DISTINCT v) AS distinct_count

@@ -37,7 +37,7 @@ STAGES = {
 
 @dataclass(frozen=True)
 class Journal:
-    """Which start of a release began and finished which stage, as empty files named ``<start>.<stage>.<event>``."""
+    """The starts of a release and the stages that each finished, as empty files named ``<start>.<stage>.<event>``."""
 
     spark: SparkSession
     folder: str

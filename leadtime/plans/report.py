@@ -7,15 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.config import Source, data_of
+from leadtime.config import Config, Source, data_of
 from leadtime.functions.columns import named
 from leadtime.model.evaluation import evaluate
 from leadtime.model.regressor import TrainingSet
 from leadtime.operators.frames import union_all
 from leadtime.plans import exploration, profiling
+from leadtime.plans.ingestion import convert_export
 from leadtime.plans.training import WIDE_FEATURES, importance_table
 from leadtime.session import concurrently
 from leadtime.sources.files import child
+from leadtime.sources.schemas import EXPORT_TABLES
 from leadtime.sources.scratch import scratch_path
 from leadtime.sources.stored import write_table
 
@@ -36,9 +38,13 @@ def exploration_report(spark: SparkSession, source: Source, report_dir: str | No
     """Replace the twelve tables of the report in ``report_dir``, and return the size of each.
 
     The export tables are left registered as temporary views under their names, for follow-up questions. The sections
-    are independent, so they run side by side.
+    are independent, so they run side by side. They scan the tables many times, so CSV is first converted.
     """
     report_dir = report_dir or scratch_path(spark, "report")
+    if any(map(data_of(spark, source).is_csv, EXPORT_TABLES)):
+        converted = scratch_path(spark, "export")
+        convert_export(spark, Config.of(source), converted)
+        source = converted
     for name, table in data_of(spark, source).export_tables().items():
         table.createOrReplaceTempView(name)
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadtime.functions.times import week_start
 from leadtime.sources.schemas import METRICS
-from leadtime.sources.stored import empty_table, read_table
+from leadtime.sources.stored import empty_table, read_or_empty
 
 
 @dataclass(frozen=True)
@@ -20,7 +22,11 @@ class MetricsTable:
     jdbc: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self) -> DataFrame:
-        return read_table(self.spark, self.path, METRICS)
+        return read_or_empty(self.spark, self.path, METRICS)
+
+    def mondays(self) -> set[date]:
+        """The first days of the stored weeks."""
+        return {monday for (monday,) in self.read().select(week_start("timestamp")).collect()}
 
     def replace(self, weeks: DataFrame) -> DataFrame:
         """Drop the table and recreate it with these weeks, so that a rerun leaves each week once."""

@@ -1,10 +1,16 @@
+import shutil
+
 import pytest
 
 from leadtime.config import Config, TreeSettings
+from leadtime.plans.preparation import prepare
+from leadtime.plans.training import fit_and_save
 from leadtime.session import build_session
 from tests.awkward_shop import awkward_tables
 from tests.support import AS_IF_LARGE, sample_data, session_settings, write_shop
 
+TWO_TREES = TreeSettings(iterations=2, depth=3)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -38,4 +44,18 @@ def empty_shop(tmp_path_factory):
 @pytest.fixture
 def config(awkward_shop, tmp_path):
     """An empty work folder for the awkward shop. Jobs that are tested with it need a model, but not a good one."""
-    return Config(awkward_shop, str(tmp_path / "work"), trees=TreeSettings(iterations=2, depth=3))
+    return Config(awkward_shop, str(tmp_path / "work"), trees=TWO_TREES)
+
+
+@pytest.fixture(scope="session")
+def first_run(spark, awkward_shop, tmp_path_factory):
+    config = Config(awkward_shop, str(tmp_path_factory.mktemp("work")), trees=TWO_TREES)
+    fit_and_save(spark, config, prepare(spark, config)["train"])
+    return config
+
+
+@pytest.fixture
+def trained(config, first_run):
+    """A work folder that holds the prepared tables and a saved model."""
+    shutil.copytree(first_run.work_dir, config.work_dir)
+    return config
