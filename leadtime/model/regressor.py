@@ -19,12 +19,12 @@ from leadtime.functions.numbers import finite, is_finite
 from leadtime.model.encoding import FOLD, FOLDS, full_encoding, out_of_fold_encoding, target_sums
 from leadtime.operators.joins import lookup_join
 from leadtime.operators.layout import laid_out_for_fitting
-from leadtime.session import concurrently
-from leadtime.sources.files import child, is_complete, read_text, write_text
+from leadtime.sources.files import child, exists, read_text, write_text
 from leadtime.sources.schemas import DOUBLE
 from leadtime.sources.scratch import materialize_if_large, materialize_observing
 from leadtime.sources.stored import read_table, write_table
 
+MANIFEST = "manifest.json"
 SPLIT_CANDIDATES = 64
 # Spark's trees have no L2 penalty on leaves, so leaves that it would shrink by over a tenth are ruled out instead.
 LEAF_ROWS_PER_PENALTY = 10
@@ -91,23 +91,26 @@ class DeliveryModel:
     def save(self, path: str) -> None:
         """Replace the model at ``path``.
 
-        Writing the trees clears the folder, and the manifest comes last, so an interrupted save is never taken for
-        a complete model.
+        The manifest is emptied first and written last, so an interrupted save is never taken for a complete model.
         """
         encoder, spark = self.encoder, SparkSession.active()
-        self.trees.write().overwrite().save(path)
-        tables = enumerate(encoder.encodings.values())
-        concurrently(spark, lambda item: write_table(item[1], child(path, f"encoding-{item[0]}")), tables)
+        write_text(spark, child(path, MANIFEST))
+        self.trees.write().overwrite().save(child(path, "trees"))
+        for number, encoding in enumerate(encoder.encodings.values()):
+            write_table(encoding, child(path, f"encoding-{number}"))
         manifest = {"spec": asdict(self.spec), "schema": encoder.schema.jsonValue()}
         manifest |= {"prior": encoder.prior, "means": dict(encoder.means)}
-        write_text(spark, child(path, "manifest.json"), json.dumps(manifest, indent=2))
-        write_text(spark, child(path, "_SUCCESS"))
+        write_text(spark, child(path, MANIFEST), json.dumps(manifest, indent=2))
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        return exists(spark, child(path, MANIFEST)) and read_text(spark, child(path, MANIFEST)).endswith("\n}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DeliveryModel:
-        if not is_complete(spark, path):
+        if not cls.is_saved(spark, path):
             raise FileNotFoundError(f"no complete model at {path}")
-        manifest = json.loads(read_text(spark, child(path, "manifest.json")))
+        manifest = json.loads(read_text(spark, child(path, MANIFEST)))
         spec, schema = FeatureSpec(**manifest["spec"]), StructType.fromJson(manifest["schema"])
         encoded = StructField("encoded", DOUBLE)
         encodings = {
@@ -115,7 +118,7 @@ class DeliveryModel:
             for number, name in enumerate(spec.categorical)
         }
         encoder = Encoder(spec, schema, manifest["prior"], manifest["means"], encodings)
-        return cls(encoder, GBTRegressionModel.load(path))
+        return cls(encoder, GBTRegressionModel.load(child(path, "trees")))
 
 
 class TrainingSet:

@@ -36,6 +36,7 @@ DISTANCE_LIMIT = 0.1
 SIGNIFICANCE = 0.05
 SMALLEST_DEVIATION = 0.001
 
+WEEKS_PER_BLOCK = 10
 SUMMARY_POINTS = 500
 SUMMARY_ACCURACY = 2000
 
@@ -76,6 +77,7 @@ def weekly_drift(
         observations(baseline, numerical, categorical, segments),
         observations(current, numerical, categorical, [*segments, "week_start"]),
         weeks,
+        [*numerical, *categorical],
         method,
         segments,
     )
@@ -85,10 +87,11 @@ def compare(
     baseline: DataFrame,
     current: DataFrame,
     weeks: Sequence[date],
+    columns: Sequence[str],
     method: str | None = None,
     segments: Sequence[str] = (),
 ) -> DataFrame:
-    """Compare weekly ``observations`` with those of the baseline, each segment with its own.
+    """Compare weekly ``observations`` of some ``columns`` with those of the baseline, each segment with its own.
 
     Returns one row for each week and each segment and column that has any values, with both sides' sizes, the
     number of distinct values, ``method``, ``statistic``, ``score`` and ``drifted``. The last four are null if a side
@@ -96,12 +99,18 @@ def compare(
     """
     if method not in (None, *METHODS):
         raise ValueError(f"unknown drift method {method!r}; choose from {', '.join(METHODS)}")
-    keys = [*segments, "week_start", "column_name"]
-    summary = _steps(baseline, current, weeks, segments).groupBy(*keys).agg(*_summary())
+    # Columns and weeks travel as their positions in these lists, which are cheaper to hash and sort than names.
+    names, mondays = F.lit(list(columns)), F.lit(list(weeks)).cast("array<date>")
+    current = current.withColumn("week", F.array_position(mondays, F.col("week_start")) - 1).where("week >= 0")
+    both = current.unionByName(baseline, allowMissingColumns=True)
+    both = both.withColumn("column", F.array_position(names, F.col("column_name")) - 1)
+    steps = _steps(both, len(weeks), [*segments, "column"]).groupBy(*segments, "week", "column")
+    keys = [*segments, *named(week_start=mondays[F.col("week")], column_name=names[F.col("column")])]
     testable = (F.col("baseline_count") > 0) & (F.col("current_count") > 0)
     candidates = [method] if method else METHODS
     return (
-        summary.withColumn("method", F.when(testable, F.lit(method) if method else _suitable_method()))
+        steps.agg(*_summary())
+        .withColumn("method", F.when(testable, F.lit(method) if method else _suitable_method()))
         .withColumn("statistic", _by_method(_statistics(), candidates))
         .withColumn("score", _by_method(_scores(), candidates))
         .withColumn("drifted", _by_method(_verdicts(), candidates))
@@ -151,27 +160,29 @@ def estimated_gaps(
     )
 
 
-def _steps(baseline: DataFrame, current: DataFrame, weeks: Sequence[date], segments: Sequence[str]) -> DataFrame:
+def _steps(both_sides: DataFrame, week_count: int, keys: Sequence[str]) -> DataFrame:
     """One row for each week and value, with both sides' counts at that value, before it, and in total.
 
-    Until the last step a value is a single row with a count for the baseline and one for each week. So the baseline
-    is shuffled and sorted once, not once for every week that it is compared with.
+    Until the last step a value is a single row, with a count for the baseline and one for each week of a block. So
+    the baseline is shuffled and sorted once for a block, not once for every week that it is compared with.
     """
-    keys, order = [*segments, "column_name"], ["value", "label"]
-    sides = {f"week{number}": f"DATE '{monday}'" for number, monday in enumerate(weeks or [date.min])}
+    blocks = math.ceil(week_count / WEEKS_PER_BLOCK) or 1
+    width = math.ceil(week_count / blocks) or 1
+    sides, keys, order = [f"week{slot}" for slot in range(width)], [*keys, "block"], ["value", "label"]
+    its_blocks = F.expr(f"if(week IS NULL, sequence(0, {blocks - 1}), array(week div {width}))")
     counts = (
-        current.unionByName(baseline, allowMissingColumns=True)
+        both_sides.withColumn("block", F.explode(its_blocks))
         .groupBy(*keys, *order)
         .agg(
-            F.expr("sum(if(week_start IS NULL, n, 0)) AS baseline"),
-            *(F.expr(f"sum(if(week_start = {monday}, n, 0)) AS {side}") for side, monday in sides.items()),
+            F.expr("sum(if(week IS NULL, n, 0)) AS baseline"),
+            *(F.expr(f"sum(if(week % {width} = {slot}, n, 0)) AS {side}") for slot, side in enumerate(sides)),
         )
+        .withColumn("mass", F.col("value") * F.col("baseline"))
     )
-    counts = counts.withColumn("mass", F.col("value") * F.col("baseline"))
     running = with_running(counts, keys, order, sums=["baseline", "mass", *sides], highest=["value"])
-    by_week = ", ".join(f"{monday}, {side}, {side}_before, {side}_total" for side, monday in sides.items())
-    week = F.expr(f"stack({len(sides)}, {by_week})").alias("week_start", "current", "current_before", "current_total")
-    return running.select("*", week).where(F.lit(bool(weeks)))
+    slots = ", ".join(f"{slot}, {side}, {side}_before, {side}_total" for slot, side in enumerate(sides))
+    stacked = running.selectExpr("*", f"stack({width}, {slots}) AS (slot, current, current_before, current_total)")
+    return stacked.withColumn("week", F.col("block") * width + F.col("slot")).where(F.col("week") < week_count)
 
 
 def _summary() -> list[Column]:

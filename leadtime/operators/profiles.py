@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
+from pyspark.sql.types import DataType, NumericType, StringType, StructField
 
 from leadtime.functions.columns import column, named
-from leadtime.functions.numbers import is_finite, is_floating, present
+from leadtime.functions.numbers import is_finite, present
 from leadtime.functions.times import from_epoch_seconds, to_epoch_seconds
 from leadtime.operators.frames import complete, labels, select_by_type, small_table, spread, union_all
 from leadtime.operators.quantiles import QUARTILES, quantiles_by_key
@@ -46,22 +47,21 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each column's type, and its exact counts of present, missing (null or NaN) and distinct values."""
+    """Each column's type, and its exact counts of present, missing (null or NaN) and distinct values.
 
-    def slots(field: StructField) -> dict[str, Column]:
-        """Numbers keep a slot of their own type, since turning them into text would cost more than counting them."""
-        own = "double" if is_floating(field) else "long" if isinstance(field.dataType, IntegralType) else "string"
-        kinds = ("long", "double", "string")
-        return {f"as_{kind}": (present(field) if kind == own else F.lit(None)).cast(kind) for kind in kinds}
-
-    cells = _cells(tables, slots)
-    has_value = F.expr("as_long IS NOT NULL OR as_double IS NOT NULL OR as_string IS NOT NULL")
+    All columns of one type share a shuffle. So there are few shuffles, and no number is turned into text to fit one.
+    """
     counts = named(
-        non_null_count=F.sum(F.when(has_value, F.col("count"))),
-        missing_count=F.sum(F.when(~has_value, F.col("count"))),
-        distinct_count=F.count_if(has_value),
+        non_null_count=F.sum(F.when(F.isnotnull("value"), F.col("count"))),
+        missing_count=F.sum(F.when(F.isnull("value"), F.col("count"))),
+        distinct_count=F.count("value"),
     )
-    found = cells.groupBy(*cells.columns).count().groupBy("column_id").agg(*counts)
+
+    def profile(kind: DataType) -> DataFrame:
+        cells = _cells(tables, present, lambda field: field.dataType == kind)
+        return cells.groupBy("column_id", "value").count().groupBy("column_id").agg(*counts)
+
+    found = union_all(map(profile, dict.fromkeys(field.dataType for _, _, field in _numbered_columns(tables))))
     return complete(_column_list(tables), found, found.columns[1:]).drop("column_id")
 
 
@@ -88,7 +88,7 @@ def numeric_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, minimum, mean, exact median and maximum of the finite values of every numeric column."""
     numeric = {name: select_by_type(table, NumericType) for name, table in tables.items()}
     numeric = {name: table for name, table in numeric.items() if table.columns}
-    values = _cells(numeric, lambda field: {"value": column(field.name).cast("double")}).where(is_finite("value"))
+    values = _cells(numeric, lambda field: column(field.name).cast("double")).where(is_finite("value"))
     means = values.groupBy("column_id").agg(F.avg("value").alias("mean_value"))
     ranks = quantiles_by_key(values, ["column_id"], "value", {"min_value": 0, "median_value": 0.5, "max_value": 1})
     return complete(_column_list(numeric), ranks.join(means, "column_id"), ["value_count"]).select(
@@ -98,7 +98,7 @@ def numeric_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def time_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Counts, range, exact quartiles and mean, floored to seconds, of tables that hold only timestamps."""
-    seconds = materialize_if_large(_cells(tables, lambda field: {"value": to_epoch_seconds(field.name)}))
+    seconds = materialize_if_large(_cells(tables, lambda field: to_epoch_seconds(field.name)))
     count, total = F.count("value"), F.sum(F.col("value").cast("decimal(20, 0)"))
     floored_mean = F.when(count > 0, (total - F.pmod(total, count)) / count)
     totals = seconds.groupBy("column_id").agg(*named(missing_count=F.count("*") - count, mean=floored_mean))
@@ -147,9 +147,14 @@ def _column_list(tables: Mapping[str, DataFrame]) -> DataFrame:
     return small_table(spark, rows, schema_of(column_id=INT, table_name=TEXT, column_name=TEXT, data_type=TEXT))
 
 
-def _cells(tables: Mapping[str, DataFrame], content) -> DataFrame:
-    """One row for each cell: a ``column_id``, which is cheaper to shuffle than two names, and its ``content``."""
-    rows_of = {name: [] for name in tables}
+def _cells(
+    tables: Mapping[str, DataFrame],
+    value: Callable[[StructField], Column],
+    wanted: Callable[[StructField], bool] = lambda field: True,
+) -> DataFrame:
+    """One row for each cell: a ``column_id``, which is cheaper to shuffle than two names, and its ``value``."""
+    rows_of = defaultdict(list)
     for number, name, field in _numbered_columns(tables):
-        rows_of[name].append({"column_id": F.lit(number)} | content(field))
+        if wanted(field):
+            rows_of[name].append({"column_id": F.lit(number), "value": value(field)})
     return union_all(tables[name].select(spread(*rows)) for name, rows in rows_of.items())

@@ -77,7 +77,7 @@ def weekly_metrics(
     """
     prediction_drift = F.max(F.when(F.col("column_name") == PREDICTION, F.col("score")))
     drift = (
-        compare(baseline_values, monitored_values(current, spec, ["week_start"]), weeks)
+        compare(baseline_values, monitored_values(current, spec, ["week_start"]), weeks, [*spec.columns, PREDICTION])
         .groupBy("week_start")
         .agg(prediction_drift.alias("prediction_drift"), *drifted_columns())
     )

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from leadtime.config import Config, Source, data_of
 from leadtime.functions.columns import named
-from leadtime.model.evaluation import evaluate
-from leadtime.model.regressor import TrainingSet
 from leadtime.operators.frames import union_all
 from leadtime.plans import exploration, profiling
 from leadtime.plans.ingestion import convert_export
-from leadtime.plans.training import WIDE_FEATURES, importance_table
+from leadtime.plans.training import wide_model_results
 from leadtime.session import concurrently
 from leadtime.sources.files import child
 from leadtime.sources.schemas import EXPORT_TABLES
@@ -54,9 +52,8 @@ def exploration_report(spark: SparkSession, source: Source, report_dir: str | No
     def build(describe: Callable[[SparkSession, str], DataFrame]) -> dict[str, DataFrame]:
         stored = store(describe.__name__, describe(spark, source))
         if (rows := stored.get("exploration_table")) is not None:
-            model = TrainingSet(rows, WIDE_FEATURES).fit()
-            stored |= store("wide_model_fit", evaluate(model, rows))
-            stored |= store("feature_importance", importance_table(spark, model))
+            errors, importances = wide_model_results(rows)
+            stored |= store("wide_model_fit", errors) | store("feature_importance", importances)
         return stored
 
     return union_all(

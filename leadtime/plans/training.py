@@ -12,14 +12,13 @@ from leadtime.config import Config, FeatureSpec, Source, TreeSettings
 from leadtime.functions.aggregates import rmse
 from leadtime.functions.columns import named
 from leadtime.model.encoding import ordered_encoding, smoothed, target_sums
-from leadtime.model.evaluation import error_measures, evaluate
+from leadtime.model.evaluation import error_measures, evaluate, unmeasured
 from leadtime.model.regressor import DeliveryModel, TrainingSet
 from leadtime.operators.frames import complete, labels, small_table, union_all
 from leadtime.operators.orders import DAYS
 from leadtime.plans.exploration import exploration_table
 from leadtime.plans.preparation import CUSTOMER_ZIP, SELLER_ZIP, feature_rows, labelled, split_by_date, stored_splits
 from leadtime.session import concurrently
-from leadtime.sources.files import is_complete
 from leadtime.sources.schemas import DOUBLE, INT, TEXT, schema_of
 from leadtime.sources.scratch import materialize
 
@@ -33,7 +32,7 @@ BACKTEST_MONTHS = (date(2017, 5, 1), date(2017, 6, 1), date(2017, 7, 1))
 
 def fit_and_save(spark: SparkSession, config: Config, rows: DataFrame, reuse: bool = False) -> DeliveryModel:
     """Fit the configured model and save it as ``model``. With ``reuse``, a complete saved model is kept instead."""
-    if reuse and is_complete(spark, config.path("model")):
+    if reuse and DeliveryModel.is_saved(spark, config.path("model")):
         return DeliveryModel.load(spark, config.path("model"))
     model = TrainingSet(rows, config.features).fit(config.trees)
     model.save(config.path("model"))
@@ -61,11 +60,21 @@ def fresh_splits(spark: SparkSession, config: Config) -> dict[str, DataFrame]:
     return split_by_date(materialize(feature_rows(spark, config)), config)
 
 
-def importance_table(spark: SparkSession, model: DeliveryModel) -> DataFrame:
-    """The model's features by descending importance; ties go by name."""
-    ranking = sorted(model.importances().items(), key=lambda item: (-item[1], item[0]))
+def wide_model_results(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fit the wide model to an exploration table, and return its training error and its ``importance_table``."""
+    if rows.isEmpty():
+        errors, importances = unmeasured(rows), dict.fromkeys(WIDE_FEATURES.columns, 0.0)
+    else:
+        model = TrainingSet(rows, WIDE_FEATURES).fit()
+        errors, importances = evaluate(model, rows), model.importances()
+    return errors, importance_table(rows.sparkSession, WIDE_FEATURES, importances)
+
+
+def importance_table(spark: SparkSession, spec: FeatureSpec, importances: Mapping[str, float]) -> DataFrame:
+    """The features by descending importance; ties go by name."""
+    ranking = sorted(importances.items(), key=lambda item: (-item[1], item[0]))
     rows = (
-        (name, "categorical" if name in model.spec.categorical else "numerical", importance, rank)
+        (name, "categorical" if name in spec.categorical else "numerical", importance, rank)
         for rank, (name, importance) in enumerate(ranking, 1)
     )
     return small_table(spark, rows, schema_of(feature=TEXT, kind=TEXT, importance=DOUBLE, importance_rank=INT))
@@ -100,8 +109,7 @@ def backtest(features: DataFrame, months: Sequence[date], spec: FeatureSpec, set
     def one_month(month: date) -> DataFrame:
         earlier, rows = features.where(day < month), features.where(F.trunc(day, "month") == month)
         if earlier.isEmpty():
-            unknown = F.lit(None).cast("double")
-            size, errors = 0, rows.agg(*named(row_count=F.count("*"), rmse=unknown, baseline_rmse=unknown))
+            size, errors = 0, unmeasured(rows)
         else:
             training = TrainingSet(earlier, spec)
             size, errors = training.row_count, evaluate(training.fit(settings), rows)
@@ -145,13 +153,14 @@ def ordered_category_encoding(spark: SparkSession, source: Source) -> DataFrame:
 
 def wide_model_fit(spark: SparkSession, source: Source) -> DataFrame:
     """The training error of an exploratory model on six features. No rows are held out, so it flatters the model."""
-    rows = materialize(exploration_table(spark, source).select(*WIDE_FEATURES.columns, DAYS))
-    return evaluate(TrainingSet(rows, WIDE_FEATURES).fit(), rows)
+    errors, _ = wide_model_results(_wide_rows(spark, source))
+    return errors
 
 
 def feature_importance(spark: SparkSession, source: Source) -> DataFrame:
     """The six exploration features, ranked by their share in what the wide model explains."""
-    return importance_table(spark, TrainingSet(exploration_table(spark, source), WIDE_FEATURES).fit())
+    _, importances = wide_model_results(_wide_rows(spark, source))
+    return importances
 
 
 def boosting_curve(spark: SparkSession, source: Source, settings: TreeSettings = CURVE_TREES) -> DataFrame:
@@ -165,3 +174,7 @@ def rolling_backtest(spark: SparkSession, source: Source, months: Sequence[date]
     """How the model holds up when it is retrained each month and then scores the month that follows."""
     config = Config.of(source)
     return backtest(materialize(feature_rows(spark, config)), months, config.features, config.trees)
+
+
+def _wide_rows(spark: SparkSession, source: Source) -> DataFrame:
+    return materialize(exploration_table(spark, source).select(*WIDE_FEATURES.columns, DAYS))

@@ -10,8 +10,14 @@ from leadtime.sources.schemas import TEXT
 from leadtime.sources.scratch import is_small
 
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# A wrong header or a broken row is an error, instead of a row of nulls.
-READING = DIALECT | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+READING = DIALECT | {
+    "multiLine": True,
+    # A wrong header or a broken row is an error, instead of a row of nulls.
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    # By default this is the NUL character, which the parser then drops from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 # A file whose values hold line breaks cannot be split between tasks, so written files are kept to a task's size.
 ROWS_PER_FILE = 500_000

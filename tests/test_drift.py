@@ -1,12 +1,12 @@
 import math
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
 from leadtime.operators.drift import estimated_gaps, weekly_drift
-from tests.support import INF, NAN, frame
+from tests.support import INF, NAN, assert_rows, frame
 
 WEEK, EMPTY_WEEK = WEEKS = [date(2017, 6, 5), date(2017, 6, 12)]
 
@@ -67,6 +67,17 @@ def test_tied_values_step_together(spark, as_if_large):
     assert compare(spark, {"ties": sides}, "ks")["ties"].statistic == pytest.approx(largest_gap(*sides))
 
 
+def test_a_long_period_is_compared_week_by_week(spark, as_if_large):
+    draw = random.Random(9)
+    baseline = [float(draw.randrange(40)) for _ in range(100)]
+    weeks = {WEEK + timedelta(weeks=shift): [shift + draw.randrange(60) / 2 for _ in range(9)] for shift in range(24)}
+    current = frame(spark, "week_start date, x double", [(week, x) for week, values in weeks.items() for x in values])
+    monitored = list(weeks)[1:]
+    found = weekly_drift(frame(spark, "x double", zip(baseline)), current, monitored, ["x"], method="ks")
+    expected = [(week, 100, 9, float(largest_gap(baseline, weeks[week]))) for week in monitored]
+    assert_rows(found.select("week_start", "baseline_count", "current_count", "statistic"), expected)
+
+
 def test_estimated_gap_is_close_despite_ties_and_extremes(spark):
     draw = random.Random(4)
     first = [draw.choice([7.0, draw.gauss(7, 2), draw.lognormvariate(0, 30)]) for _ in range(20_000)]

@@ -80,9 +80,9 @@ def test_name_key_ignores_case_accents_spacing_and_unicode_form(spark):
 def test_tail_probabilities_at_tabulated_points(spark):
     x = F.col("x")
     tails = values_of(spark, "x double", zip([0.0, 0.15, 1.0, 1.3581, 4.0, None]), kolmogorov_tail(x))
-    assert tails == pytest.approx([1, 1, 0.27, 0.05, 0, None], rel=1e-4)
+    assert tails.pop() is None and tails == pytest.approx([1, 1, 0.27, 0.05, 0], rel=1e-4)
     tails = values_of(spark, "x double", zip([0.0, -1.959964, 5.0, 7.0, 1e6, None]), normal_two_sided(x))
-    assert tails == pytest.approx([1, 0.05, math.erfc(5 / math.sqrt(2)), 0, 0, None], rel=1e-6)
+    assert tails.pop() is None and tails == pytest.approx([1, 0.05, math.erfc(5 / math.sqrt(2)), 0, 0], rel=1e-6)
     points = [(3.841459, 1), (18.307038, 10), (1074.679449, 1000), (0.0, 3), (0.0, 0), (1e9, 20_000), (None, 2)]
     tails = values_of(spark, "x double, degrees long", points, chi_square_tail(x, F.col("degrees")))
-    assert tails == pytest.approx([0.05, 0.05, 0.05, 1, 1, 0, None], rel=1e-5)
+    assert tails.pop() is None and tails == pytest.approx([0.05, 0.05, 0.05, 1, 1, 0], rel=1e-5)

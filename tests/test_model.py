@@ -4,7 +4,7 @@ import math
 import random
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,26 +93,32 @@ def test_an_encoding_for_training_leaves_out_the_own_fold(spark):
     assert_rows(out_of_fold_encoding(table, "name", 7.5), expected)
 
 
+def stop_while_saving(model, path):
+    with patch("leadtime.model.regressor.write_table", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        model.save(path)
+
+
 def test_a_saved_model_predicts_the_same_and_a_half_saved_one_is_refused(spark, model, splits, tmp_path):
-    path = tmp_path / "model"
-    model.save(path.as_uri())
-    assert_rows(DeliveryModel.load(spark, str(path)).predict(splits["valid"]), model.predict(splits["valid"]))
-    (path / "_SUCCESS").unlink()
+    (tmp_path / "notes.txt").touch()
+    model.save(tmp_path.as_uri())
+    assert (tmp_path / "notes.txt").exists()
+    assert_rows(DeliveryModel.load(spark, str(tmp_path)).predict(splits["valid"]), model.predict(splits["valid"]))
+    stop_while_saving(model, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="no complete model"):
-        DeliveryModel.load(spark, str(path))
+        DeliveryModel.load(spark, str(tmp_path))
 
 
 def test_a_saved_model_is_kept_on_request_but_only_if_it_is_complete(spark, config, model, splits):
     slower = splits["train"].withColumn("delivery_time", F.col("delivery_time") + 100)
     model.save(config.path("model"))
     assert training.fit_and_save(spark, config, slower, reuse=True).encoder.prior < 100
-    Path(config.path("model", "_SUCCESS")).unlink()
+    stop_while_saving(model, config.path("model"))
     training.fit_and_save(spark, config, slower, reuse=True)
     assert DeliveryModel.load(spark, config.path("model")).encoder.prior > 100
 
 
 def test_importances_rank_what_explains_the_days(spark, model):
-    first, second, last = training.importance_table(spark, model).orderBy("importance_rank").collect()
+    first, second, last = training.importance_table(spark, model.spec, model.importances()).collect()
     assert (first.feature, first.kind, second.feature) == ("seller_zip_code_prefix", "categorical", "customer_lat")
     assert first.importance + second.importance == pytest.approx(100)
     assert tuple(last) == ("customer_lng", "numerical", 0, 3)

@@ -11,13 +11,13 @@ from tests.support import assert_matches_sql, duckdb_over, write_shop
 
 def test_the_report_stores_every_section_whatever_the_format_of_the_tables(spark, tmp_path):
     shop, folder = write_shop(tmp_path / "shop", **awkward_tables()), tmp_path / "report"
-    write_csv(DataFolder(spark, shop).table("order_items"), f"{shop}/units.csv")
+    write_csv(DataFolder(spark, shop).table("order_payments"), f"{shop}/paid.csv")
     spark.range(9).write.parquet(str(folder / "histogram"))
-    sizes = exploration_report(spark, Config(shop, files={"order_items": "units.csv"}), str(folder)).collect()
+    sizes = exploration_report(spark, Config(shop, files={"order_payments": "paid.csv"}), str(folder)).collect()
 
     sections = {path.name: spark.read.parquet(str(path)) for path in folder.iterdir()}
     assert sorted(sizes) == sorted((name, rows.count(), len(rows.columns)) for name, rows in sections.items())
-    assert len(sections) == 12 and spark.table("order_items").count() == 1300
+    assert len(sections) == 12 and spark.table("order_payments").count() == 900
 
     fit, importances = sections.pop("wide_model_fit").first(), sections.pop("feature_importance").collect()
     assert fit.row_count == sections["exploration_table"].count() and fit.rmse < fit.baseline_rmse
@@ -25,3 +25,9 @@ def test_the_report_stores_every_section_whatever_the_format_of_the_tables(spark
     database, definitions = duckdb_over(shop), vars(exploration_sql) | vars(profiling_sql)
     for name, rows in sections.items():
         assert_matches_sql(rows, database, definitions[name.upper()])
+
+
+def test_empty_sections_are_written_too(spark, empty_shop):
+    sizes = {row.section: row[1:] for row in exploration_report(spark, empty_shop).collect()}
+    assert (len(sizes), sizes["exploration_table"], sizes["histogram"]) == (12, (0, 11), (0, 5))
+    assert (sizes["wide_model_fit"], sizes["feature_importance"]) == ((1, 3), (6, 4))

@@ -19,7 +19,7 @@ from leadtime.plans import (
     tuning_sql,
 )
 from leadtime.streaming import closed_weeks, features, final_tables_sql, locations, monitoring, requests
-from tests.support import AS_IF_LARGE, assert_rows, duckdb_over, session_settings
+from tests.support import AS_IF_LARGE, assert_rows, duckdb_over, plan_of, session_settings
 
 SQL_MODULES = (
     deliveries_sql,
@@ -57,7 +57,7 @@ def results(request, spark):
 
     def run(query):
         result = query(spark, data_dir)
-        return result.columns, result.collect()
+        return result.columns, result.collect(), plan_of(result)
 
     with session_settings(spark, SHOPS[request.param]), ThreadPoolExecutor(6) as pool:
         outcomes = {query: pool.submit(run, query) for query in DEFINITIONS}
@@ -67,7 +67,8 @@ def results(request, spark):
 @pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
 def test_result_matches_sql(results, query):
     database, outcomes = results
-    columns, rows = outcomes[query].result()
+    columns, rows, plan = outcomes[query].result()
     expected = database.sql(DEFINITIONS[query])
     assert columns == list(expected.columns)
     assert_rows(rows, expected.fetchall())
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]

@@ -23,7 +23,7 @@ SELLERS_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
 
 def test_any_text_survives_csv_and_replaces_the_earlier_output(spark, tmp_path):
     # Made-up noise from the characters that CSV readers stumble over.
-    draw, pieces = random.Random(6), [*',"\\\t\n\r #\'a', "\r\n", "NA", "null", "﻿", " ", "😀", "é"]
+    draw, pieces = random.Random(6), [*',"\\\t\n\r #\'a\0', "\r\n", "NA", "null", "﻿", " ", "😀", "é"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 5))) for _ in range(3000)] + [None, "x\n" * 50_000]
     rows = [(text, number, text) for number, text in enumerate(texts)] + [(None, None, None)] * 2
     schema, path = "first string, number long, last string", str(tmp_path / "out")
