@@ -36,7 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("leadtime").setLevel(logging.INFO)
     job, shown, config = options.pop("job"), options.pop("shown"), Config.load(options.pop("config"))
-    result = job(build_session(options.pop("local")), config, **options)
+    spark = build_session(options.pop("local"), dict(options.pop("conf")))
+    result = job(spark, config, **options)
     if shown:
         result.show(SHOWN_ROWS, truncate=False)
 
@@ -61,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
         command = jobs.add_parser(name, help=summary, description=summary)
         command.add_argument("--config", required=True, help="TOML file of settings")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+        command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting: name=value")
         command.set_defaults(job=job, shown=shown)
         return command
 
@@ -121,6 +123,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _explore(spark: SparkSession, config: Config) -> DataFrame:
     return report.exploration_report(spark, config, config.path("report"))
 

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from leadtime.functions.columns import ColumnOrName, column
 
-TIME_TEXT = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
 def parse_time(text: ColumnOrName) -> Column:
-    """A real time in exactly the form ``YYYY-MM-DD HH:MM:SS``; null for any other text."""
+    """A real time in exactly the form ``YYYY-MM-DD HH:MM:SS``; null for any other text.
+
+    Nearly every job starts here, so this uses Spark's fast but lenient cast instead of a pattern. With a fraction
+    appended, the cast accepts only text that ends on its seconds, and at this length every field must then be full.
+    """
     text = column(text)
-    return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
+    shaped = (F.octet_length(text) == 19) & (F.instr(text, "-") == 5) & (F.instr(text, " ") == 11) & (text >= "0001")
+    return F.when(shaped, F.concat(text, F.lit(".0")).try_cast("timestamp_ntz"))
 
 
 def is_unreadable(text: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from leadtime.config import FeatureSpec, TreeSettings
 from leadtime.functions.aggregates import total, weighted_mean
-from leadtime.functions.columns import named
+from leadtime.functions.columns import column, named
 from leadtime.functions.numbers import finite, is_finite
 from leadtime.model.encoding import FOLD, FOLDS, full_encoding, out_of_fold_encoding, target_sums
 from leadtime.operators.joins import lookup_join
@@ -46,17 +46,16 @@ class Encoder:
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add ``_features``. Unseen categories get the mean target, and unusable numbers their training mean."""
         require_columns(rows, self.spec.columns)
-        encoded, inputs = rows, {}
+        encoded, inputs = rows, []
         for name, encoding in self.encodings.items():
             keys = [key for key in encoding.columns if key != "encoded"]
             slot = f"_input_{len(inputs)}"
             encoding = encoding.withColumnRenamed("encoded", slot)
             encoded = lookup_join(encoded, encoding, keys, "left", nulls_match=True, keys_from=rows)
-            inputs[slot] = F.coalesce(slot, F.lit(self.prior))
+            inputs.append(F.coalesce(slot, F.lit(self.prior)))
         for name in self.spec.numerical:
-            inputs[f"_input_{len(inputs)}"] = F.coalesce(_magnitude(name), F.lit(self.means[name]).cast("float"))
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol="_features")
-        return assembler.transform(encoded.withColumns(inputs)).drop(*inputs)
+            inputs.append(F.coalesce(_magnitude(name), F.lit(self.means[name]).cast("float")).cast("double"))
+        return encoded.select(*map(column, rows.columns), array_to_vector(F.array(*inputs)).alias("_features"))
 
 
 @dataclass(frozen=True)

@@ -25,8 +25,8 @@ def lookup_join(
 
     A lookup within the session's broadcast limit is broadcast, and the facts do not move. A larger one is joined by
     shuffle, with the hot keys salted: their facts are dealt over all partitions, and only their lookup rows are
-    copied. Finding them costs a scan of the key column, so when ``facts`` is itself a join, pass the table that the
-    key comes from as ``keys_from``.
+    copied. Finding them costs a pass over the key column. If ``facts`` is costly to compute, but has at most one row
+    for each row of some plain table, pass that table as ``keys_from``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +21,20 @@ from leadtime.sources.scratch import materialize_if_large
 SKETCH_BITS = 14
 
 
-def preview(rows: DataFrame, order_by: str, count: int = 5) -> DataFrame:
+def preview(rows: DataFrame, order_by: Sequence[str], count: int = 5) -> DataFrame:
     """The first rows along ``order_by``, numbered from 1 in ``position``."""
-    first = rows.orderBy(order_by).limit(count)
-    return first.select(F.row_number().over(Window.orderBy(order_by)).alias("position"), "*")
+    order = [column(name) for name in order_by]
+    return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+
+
+def leading_values(tables: Mapping[str, DataFrame], count: int = 3) -> DataFrame:
+    """Each column's ``value``, as text, in the first rows of its table. Tables are ordered by all their columns."""
+
+    def first_cells(name: str, table: DataFrame) -> DataFrame:
+        cells = ({"column_name": F.lit(field), "value": column(field).cast("string")} for field in table.columns)
+        return preview(table, table.columns, count).select(F.lit(name).alias("table_name"), "position", spread(*cells))
+
+    return union_all(first_cells(name, table) for name, table in tables.items())
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:

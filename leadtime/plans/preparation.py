@@ -52,7 +52,7 @@ def shipments(orders: DataFrame, items: DataFrame, data: DataFolder, locations:
     customers = data.columns("shop_customers", "customer_id", CUSTOMER_ZIP)
     sellers = data.columns("sellers", "seller_id", SELLER_ZIP)
     locations = materialize_if_large(located_as(locations, "customer"))
-    located = lookup_join(lookup_join(orders, customers, "customer_id"), locations, CUSTOMER_ZIP, keys_from=customers)
+    located = lookup_join(lookup_join(orders, customers, "customer_id"), locations, CUSTOMER_ZIP)
     return lookup_join(lookup_join(items, located, "order_id"), sellers, "seller_id", keys_from=items)
 
 

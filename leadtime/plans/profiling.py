@@ -49,7 +49,7 @@ CATEGORIES = (
 
 def table_preview(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
     """The first points in export order, whatever order they are stored in."""
-    return profiles.preview(data_of(spark, source).table("geolocation"), ROW, count)
+    return profiles.preview(data_of(spark, source).table("geolocation"), [ROW], count)
 
 
 def table_info(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,6 +62,11 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     return profiles.exact_profile(data_of(spark, source).export_tables())
 
 
+def column_examples(spark: SparkSession, source: Source) -> DataFrame:
+    """The first three values of every column of the export, to read beside its profile."""
+    return profiles.leading_values(data_of(spark, source).export_tables())
+
+
 def approx_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Exact present and missing counts and estimated distinct counts, for every column of the export."""
     return profiles.estimated_profile(data_of(spark, source).export_tables())

@@ -22,6 +22,7 @@ from leadtime.sources.files import child
 from leadtime.sources.schemas import FEATURES, INT, LONG, TEXT, schema_of
 from leadtime.sources.scratch import materialize
 from leadtime.sources.stored import (
+    empty_table,
     read_or_empty,
     read_table,
     replace_partitions,
@@ -29,7 +30,7 @@ from leadtime.sources.stored import (
     write_part,
     write_partitioned,
 )
-from leadtime.streaming.runner import first_arrivals, start
+from leadtime.streaming.runner import LARGE_STATE, first_arrivals, start
 
 ITEM_FEATURES = StructType([*schema_of(order_id=TEXT, order_item_id=LONG), *FEATURES])
 CANDIDATES = StructType([*ITEM_FEATURES, *schema_of(batch=INT)])
@@ -54,14 +55,16 @@ def start_feature_refresh(orders: DataFrame, config: Config, folder: str, every:
 
         rows = shipments(new_orders, items, data, locations).select(*ITEM_FEATURES.names)
         rows = write_part(rows.sortWithinPartitions(DAYS), candidates, batch=batch_id)
-        kept = F.col(DAYS).isin(kept_now)
-        replace_partitions(rows.where(kept).withColumn("batch", F.lit(batch_id)), features, DAYS, "batch")
-        for day in sorted((kept_before ^ kept_now) & seen_before):
-            of_day = read_table(spark, candidates, CANDIDATES).where((F.col(DAYS) == day) & kept).drop(DAYS)
-            write_partitioned(of_day, child(features, f"{DAYS}={day}"), "batch")
+        entering = rows.where(F.col(DAYS).isin(kept_now)).withColumn("batch", F.lit(batch_id))
+        if readmitted := (kept_now - kept_before) & seen_before:
+            earlier = read_table(spark, candidates, CANDIDATES).where(F.col("batch") < batch_id)
+            entering = entering.unionByName(earlier.where(F.col(DAYS).isin(readmitted)))
+        replace_partitions(entering, features, DAYS, "batch")
+        for day in kept_before - kept_now:
+            write_partitioned(empty_table(spark, CANDIDATES), child(features, f"{DAYS}={day}"), "batch")
 
     timed = purchased_in(orders, config.purchases).select("order_id", "customer_id", DAYS, "purchase_dt")
-    return start(first_arrivals(timed, "order_id"), store, folder, every, large_state=True)
+    return start(first_arrivals(timed, "order_id"), store, folder, every, LARGE_STATE)
 
 
 def stored_item_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from leadtime.sources.files import child
 from leadtime.sources.schemas import DOUBLE, LONG, schema_of
 from leadtime.sources.scratch import scratch_path
 from leadtime.sources.stored import merge_batch, read_or_empty
-from leadtime.streaming.runner import start
+from leadtime.streaming.runner import SMALL_STATE, start
 
 ZIP_LOCATIONS = schema_of(zip_code_prefix=LONG, point_count=LONG, lat=DOUBLE, lng=DOUBLE, first_row=LONG)
 BUCKETS = 8
@@ -29,7 +29,7 @@ def start_zip_centroids(points: DataFrame, folder: str, every: str | None = None
         bucketed = touched_zips.withColumn("bucket", F.pmod(F.hash("zip_code_prefix"), F.lit(BUCKETS)))
         merge_batch(bucketed, child(folder, "zip_locations"), "bucket", batch_id, newest)
 
-    return start(centroids(points, F.min(ROW).alias("first_row")), store, folder, every)
+    return start(centroids(points, F.min(ROW).alias("first_row")), store, folder, every, SMALL_STATE)
 
 
 def stored_zip_locations(spark: SparkSession, folder: str) -> DataFrame:

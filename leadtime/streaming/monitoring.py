@@ -15,7 +15,7 @@ from leadtime.sources.files import child
 from leadtime.sources.schemas import DATE, DOUBLE, LONG, METRICS, schema_of
 from leadtime.sources.scratch import scratch_path
 from leadtime.sources.stored import read_or_empty, replace_partitions, write_once
-from leadtime.streaming.runner import start
+from leadtime.streaming.runner import SMALL_STATE, start
 
 WEEKLY_HEALTH = schema_of(
     week_start=DATE,
@@ -36,7 +36,7 @@ def start_weekly_health(scored: DataFrame, folder: str, every: str | None = None
     def store(touched_weeks: DataFrame, _: int) -> None:
         replace_partitions(touched_weeks, child(folder, "weekly_health"), "week_start")
 
-    return start(weeks, store, folder, every)
+    return start(weeks, store, folder, every, SMALL_STATE)
 
 
 def stored_weekly_health(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+import threading
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadtime.functions.columns import named
+from leadtime.session import session_settings
 from leadtime.sources.files import child
 from leadtime.sources.scratch import short_lived_scratch
 
 # State that grows with the data is kept on disk, and checkpointed by its changes.
-DISK_STATE = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# One row for each week or ZIP needs only a few state stores, and every batch has to open and commit each of them.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
+_starting = threading.Lock()
 
 
 def start(
@@ -27,11 +32,12 @@ def start(
     store_batch: Callable[[DataFrame, int], None],
     folder: str,
     every: str | None = None,
-    large_state: bool = False,
+    state: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Hand each batch of new or updated rows to ``store_batch``, which must be safe to repeat.
 
-    The query runs at an interval such as ``"5 minutes"``. Without one, it ends once it has caught up.
+    The query runs at an interval such as ``"5 minutes"``. Without one, it ends once it has caught up. ``state``
+    holds the settings that suit its state: ``LARGE_STATE`` or ``SMALL_STATE``.
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
@@ -40,7 +46,8 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
-    with _defaults(stream.sparkSession, DISK_STATE) if large_state else nullcontext():
+    # A query copies the session's settings when it starts, and keeps them.
+    with _starting, session_settings(stream.sparkSession, state or {}):
         return writer.option("checkpointLocation", child(folder, "checkpoint")).start()
 
 
@@ -55,16 +62,3 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     seen = stream.select(key, *named(row=row, seen_at=F.current_timestamp())).groupBy(key)
     history = seen.agg(*named(row=F.first("row"), first_seen=F.min("seen_at"), last_seen=F.max("seen_at")))
     return history.where("first_seen = last_seen").select(key, "row.*")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the user has not made. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

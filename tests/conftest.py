@@ -5,9 +5,9 @@ import pytest
 from leadtime.config import Config, TreeSettings
 from leadtime.plans.preparation import prepare
 from leadtime.plans.training import fit_and_save
-from leadtime.session import build_session
+from leadtime.session import build_session, session_settings
 from tests.awkward_shop import awkward_tables
-from tests.support import AS_IF_LARGE, sample_data, session_settings, write_shop
+from tests.support import AS_IF_LARGE, sample_data, write_shop
 
 TWO_TREES = TreeSettings(iterations=2, depth=3)
 

@@ -10,7 +10,8 @@ from leadtime.operators.histograms import bin_counts
 from leadtime.operators.outliers import box_summary, settled_fences
 from leadtime.operators.quantiles import day_quantiles, quantiles_by_key
 from leadtime.operators.running import with_running
-from tests.support import INF, NAN, assert_rows, frame, session_settings
+from leadtime.session import session_settings
+from tests.support import INF, NAN, assert_rows, frame
 
 SHARES = {"lowest": 0, "q1": 0.25, "median": 0.5, "p95": 0.95, "highest": 1}
 

@@ -1,4 +1,5 @@
 import math
+import random
 from datetime import date, datetime
 
 import pytest
@@ -26,6 +27,26 @@ def test_only_real_times_in_the_exact_form_are_parsed(spark):
     assert set(rest) == {None}
 
 
+def test_damaged_times_are_parsed_as_a_strict_parser_would(spark):
+    def strictly(text):
+        try:
+            time = datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return None
+        return time if str(time) == text else None
+
+    # Made-up times, each with a few characters taken out and as many put in.
+    draw, texts = random.Random(10), set()
+    for _ in range(60_000):
+        text = list(draw.choice(["2016-02-29 23:59:59", "0001-10-10 00:00:00"]))
+        for _ in range(draw.randint(1, 3)):
+            del text[place := draw.randrange(19)]
+            text.insert(draw.choice([place, 0, 17, 18]), draw.choice("0016  --::..+TZ\t\n\0é"))
+        texts.add("".join(text))
+    parsed = frame(spark, "text string", zip(texts)).select("text", parse_time("text"))
+    assert dict(parsed.collect()) == {text: strictly(text) for text in texts}
+
+
 def test_elapsed_days_are_floored_and_ignore_clock_changes(spark):
     cases = {
         (datetime(2017, 1, 1, 23), datetime(2017, 1, 2, 1)): 0,

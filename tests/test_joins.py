@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadtime.operators.joins import lookup_join
-from tests.support import assert_rows, frame, plan_of, session_settings
+from leadtime.session import session_settings
+from tests.support import assert_rows, frame, plan_of
 
 
 @pytest.fixture

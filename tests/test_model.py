@@ -14,8 +14,9 @@ from leadtime.model.encoding import FOLD, out_of_fold_encoding
 from leadtime.model.evaluation import evaluate
 from leadtime.model.regressor import DeliveryModel, TrainingSet
 from leadtime.plans import training
+from leadtime.session import session_settings
 from leadtime.sources.schemas import FEATURES
-from tests.support import AS_IF_LARGE, INF, NAN, assert_rows, frame, session_settings
+from tests.support import AS_IF_LARGE, INF, NAN, assert_rows, frame
 
 FEW_TREES = TreeSettings(iterations=3, learning_rate=0.5, depth=3)
 

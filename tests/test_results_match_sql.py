@@ -18,8 +18,9 @@ from leadtime.plans import (
     training_sql,
     tuning_sql,
 )
+from leadtime.session import session_settings
 from leadtime.streaming import closed_weeks, features, final_tables_sql, locations, monitoring, requests
-from tests.support import AS_IF_LARGE, assert_rows, duckdb_over, plan_of, session_settings
+from tests.support import AS_IF_LARGE, assert_rows, duckdb_over, plan_of
 
 SQL_MODULES = (
     deliveries_sql,

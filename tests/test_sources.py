@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from leadtime.session import session_settings
 from leadtime.sources import csv_files
 from leadtime.sources.catalog import load_csv_folder, table_names
 from leadtime.sources.files import exists
@@ -16,7 +17,7 @@ from leadtime.sources.schemas import EXPORT_TABLES, METRICS
 from leadtime.sources.scratch import materialize, shared_folder, short_lived_scratch
 from leadtime.sources.stored import merge_batch, read_date_range, write_by_week, write_once, write_table
 from leadtime.sources.tables import DataFolder
-from tests.support import AS_IF_LARGE, INF, NAN, assert_rows, frame, plan_of, session_settings
+from tests.support import AS_IF_LARGE, INF, NAN, assert_rows, frame, plan_of
 
 SELLERS_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
 
