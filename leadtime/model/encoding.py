@@ -19,8 +19,8 @@ def smoothed(target_sum: Column, weight: Column, prior: Column | float) -> Colum
     return (F.zeroifnull(target_sum) + prior) / (F.zeroifnull(weight) + 1)
 
 
-def target_sums(examples: DataFrame, keys: list[Column | str], target: str) -> DataFrame:
-    return examples.groupBy(*keys).agg(*named(weight=F.count(target), target_sum=F.sum(target)))
+def target_sums(examples: DataFrame, keys: list[Column | str], target: str, *extras: Column) -> DataFrame:
+    return examples.groupBy(*keys).agg(*named(weight=F.count(target), target_sum=F.sum(target)), *extras)
 
 
 def full_encoding(sums: DataFrame, category: str, prior: Column | float) -> DataFrame:

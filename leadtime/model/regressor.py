@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from leadtime.config import FeatureSpec, TreeSettings
 from leadtime.functions.aggregates import total, weighted_mean
-from leadtime.functions.columns import column, named
+from leadtime.functions.columns import column
 from leadtime.functions.numbers import finite, is_finite
 from leadtime.model.encoding import FOLD, FOLDS, full_encoding, out_of_fold_encoding, target_sums
 from leadtime.operators.joins import lookup_join
@@ -79,13 +80,16 @@ class DeliveryModel:
         return dict(zip(self.spec.columns, (100 * self.trees.featureImportances.toArray()).tolist()))
 
     def rmse_by_tree_count(self, rows: DataFrame) -> list[float | None]:
-        """The error of the first tree, the first two trees and so on, from one pass over ``rows``."""
-        target = self.spec.target
-        examples = self.encoder.with_vector(rows.where(is_finite(target)))
-        if examples.isEmpty():
+        """The error of the first tree, the first two trees and so on.
+
+        The trees are applied once to each distinct point. Its rows' variance is error that no tree can remove.
+        """
+        points = _points(rows, self.spec, F.var_pop(self.spec.target).alias("variance"))
+        points, seen = materialize_observing(points, variance=weighted_mean("variance", "weight"))
+        if seen["variance"] is None:
             return [None] * self.trees.getNumTrees
-        examples = examples.select("_features", *named(label=F.col(target).cast("double"), weight=F.lit(1.0)))
-        return [error**0.5 for error in self.trees.evaluateEachIteration(examples, "squared")]
+        errors = self.trees.evaluateEachIteration(_labelled(self.encoder.with_vector(points)), "squared")
+        return [math.sqrt(error + seen["variance"]) for error in errors]
 
     def save(self, path: str) -> None:
         """Replace the model at ``path``.
@@ -156,9 +160,8 @@ class TrainingSet:
         if self._stops_early:
             held_out = self.encoder.with_vector(_points(watched, spec)).withColumn("watched", F.lit(True))
             examples = examples.unionByName(held_out)
-        label = (F.col("target_sum") / F.col("weight")).alias("label")
         examples = laid_out_for_fitting(examples, spec.columns, totals["points"])
-        self._examples = examples.select("_features", label, "weight", "watched").checkpoint()
+        self._examples = _labelled(examples).select("_features", "label", "weight", "watched").checkpoint()
 
     def fit(self, settings: TreeSettings = TreeSettings()) -> DeliveryModel:
         leaf_rows = settings.leaf_regularization * LEAF_ROWS_PER_PENALTY
@@ -188,7 +191,12 @@ def _magnitude(name: str) -> Column:
     return finite(F.col(name).cast("float"))
 
 
-def _points(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+def _labelled(points: DataFrame) -> DataFrame:
+    return points.withColumn("label", F.col("target_sum") / F.col("weight"))
+
+
+def _points(rows: DataFrame, spec: FeatureSpec, *extras: Column) -> DataFrame:
+    """The ``target_sums`` of each distinct combination of features."""
     require_columns(rows, [*spec.columns, spec.target])
     features = [*spec.categorical, *(_magnitude(name).alias(name) for name in spec.numerical)]
-    return target_sums(rows.where(is_finite(spec.target)), features, spec.target)
+    return target_sums(rows.where(is_finite(spec.target)), features, spec.target, *extras)

@@ -5,73 +5,64 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadtime.functions.aggregates import total
 from leadtime.functions.columns import column, named
-from leadtime.operators.frames import complete, small_table, spread, union_all
-from leadtime.sources.schemas import INT, TEXT, schema_of
+from leadtime.operators.frames import spread, union_all
 
 
 class Key(NamedTuple):
     table: str
     column: str
 
+    def labels(self) -> dict[str, Column]:
+        return {"table_name": F.lit(self.table), "column_name": F.lit(self.column)}
+
 
 def orphans(tables: Mapping[str, DataFrame], links: Mapping[Key, Key]) -> DataFrame:
-    """For each foreign key, count its rows, its nulls, and the rows and values that its target lacks."""
-
-    def values(key: Key, number: int, is_source: bool) -> DataFrame:
-        value = column(key.column).cast("string")
-        return tables[key.table].select(*named(key_id=F.lit(number), value=value, is_source=F.lit(is_source)))
-
-    sides = [values(key, number, True) for number, key in enumerate(links)]
-    sides += [values(key, number, False) for number, key in enumerate(links.values())]
-    uses = (
-        union_all(sides)
-        .groupBy("key_id", "value")
-        .agg(*named(n=F.count_if("is_source"), unmatched=F.bool_and("is_source")))
-    )
-    is_orphan = F.col("unmatched") & F.isnotnull("value")
-    found = uses.groupBy("key_id").agg(
-        F.sum("n").alias("row_count"),
-        F.sum(F.when(F.isnull("value"), F.col("n"))).alias("null_rows"),
-        F.sum(F.when(is_orphan, F.col("n"))).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_keys"),
-    )
-    return _for_every_key(list(links), found)
+    """For each foreign key, count its rows, its nulls, and the rows and values that its target lacks.
+
+    All keys that point to one target share a shuffle, so the target is read only once.
+    """
+
+    def findings(key: Key, rows: Column) -> dict[str, Column]:
+        is_orphan = F.isnotnull("value") & (F.col("rows0") == 0) & (rows > 0)
+        return key.labels() | {
+            "row_count": total(rows),
+            "null_rows": total(F.when(F.isnull("value"), rows)),
+            "orphan_rows": total(F.when(is_orphan, rows)),
+            "orphan_keys": F.count_if(is_orphan),
+        }
+
+    def audit(target: Key) -> DataFrame:
+        sides = dict(enumerate([target, *(key for key in links if links[key] == target)]))
+        values = union_all(
+            tables[key.table].select(*named(side=F.lit(side), value=column(key.column))) for side, key in sides.items()
+        )
+        uses = values.groupBy("value").agg(*(F.count_if(F.col("side") == side).alias(f"rows{side}") for side in sides))
+        return uses.select(spread(*(findings(key, F.col(f"rows{side}")) for side, key in sides.items() if side)))
+
+    return union_all(map(audit, dict.fromkeys(links.values())))
 
 
 def repeats(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame:
     """For each key, count its distinct and repeated values, its largest group, and its table's repeated rows."""
 
-    def distinct_rows(name: str) -> DataFrame:
-        table = tables[name]
-        its_keys = [
-            {"key_id": F.lit(number), "value": column(key.column).cast("string")}
-            for number, key in enumerate(keys)
-            if key.table == name
-        ]
-        copies = table.groupBy(*map(column, table.columns)).agg(F.count("*").alias("_copies"))
-        return copies.select(spread(*its_keys), "_copies")
-
-    groups = (
-        union_all(map(distinct_rows, dict.fromkeys(key.table for key in keys)))
-        .groupBy("key_id", "value")
-        .agg(*named(n=F.sum("_copies"), different=F.count("*")))
-    )
-    keyed_rows = F.when(F.isnotnull("value"), F.col("n"))
-    found = groups.groupBy("key_id").agg(
-        F.sum("n").alias("row_count"),
-        F.count("value").alias("distinct_keys"),
-        F.count_if(keyed_rows > 1).alias("repeated_keys"),
-        F.max(keyed_rows).alias("max_rows_per_key"),
-        F.sum(F.col("n") - F.col("different")).alias("repeated_rows"),
-    )
-    return _for_every_key(keys, found)
-
-
-def _for_every_key(keys: Sequence[Key], found: DataFrame) -> DataFrame:
-    numbered = ((number, *key) for number, key in enumerate(keys))
-    expected = small_table(found.sparkSession, numbered, schema_of(key_id=INT, table_name=TEXT, column_name=TEXT))
-    return complete(expected, found, found.columns[1:]).drop("key_id")
+    def audit(key: Key) -> DataFrame:
+        table = tables[key.table]
+        keyed_rows = F.when(F.isnotnull("value"), F.col("n"))
+        return (
+            table.groupBy(*map(column, table.columns))
+            .agg(F.count("*").alias("_copies"))
+            .groupBy(column(key.column).alias("value"))
+            .agg(*named(n=F.sum("_copies"), different=F.count("*")))
+            .agg(
+                *named(**key.labels(), row_count=total("n"), distinct_keys=F.count("value")),
+                *named(repeated_keys=F.count_if(keyed_rows > 1), max_rows_per_key=F.zeroifnull(F.max(keyed_rows))),
+                total(F.col("n") - F.col("different")).alias("repeated_rows"),
+            )
+        )
+
+    return union_all(map(audit, keys))

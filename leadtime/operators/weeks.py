@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.config import DateRange
@@ -17,9 +17,13 @@ def week_calendar(spark: SparkSession, mondays: Sequence[date]) -> DataFrame:
     return small_table(spark, ((monday,) for monday in mondays), schema_of(week_start=DATE))
 
 
+def is_during(period: DateRange, time: str = "purchase_dt") -> Column:
+    """Whether a row is dated within the period, both end days included."""
+    return day_of(time).between(period.start, period.end)
+
+
 def during(rows: DataFrame, period: DateRange, time: str = "purchase_dt") -> DataFrame:
-    """The rows dated within the period, both end days included."""
-    return rows.where(day_of(time).between(period.start, period.end))
+    return rows.where(is_during(period, time))
 
 
 def with_week(rows: DataFrame, time: str = "purchase_dt") -> DataFrame:

@@ -19,6 +19,7 @@ from leadtime.operators.joins import lookup_join
 from leadtime.operators.locations import ZIP, centroids, located_as
 from leadtime.operators.orders import DAYS, DELIVERED, PURCHASED, purchased_in, trim_slowest, with_delivery_days
 from leadtime.operators.quantiles import SKETCH_ACCURACY, day_quantiles
+from leadtime.operators.weeks import during
 from leadtime.plans.ingestion import quarantine_unreadable
 from leadtime.session import concurrently
 from leadtime.sources.files import is_complete
@@ -87,10 +88,7 @@ def split_by_date(features: DataFrame, config: Config, open_ended: bool = False)
     day = F.col("purchase_dt")
     if open_ended:
         return {"train": features.where(day.isNotNull()), "valid": features.where(day >= config.valid.start)}
-    return {
-        "train": features.where(day.between(config.train.start, config.train.end)),
-        "valid": features.where(day.between(config.valid.start, config.valid.end)),
-    }
+    return {"train": during(features, config.train), "valid": during(features, config.valid)}
 
 
 def labelled(splits: Mapping[str, DataFrame]) -> DataFrame:

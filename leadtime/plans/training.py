@@ -16,6 +16,7 @@ from leadtime.model.evaluation import error_measures, evaluate, unmeasured
 from leadtime.model.regressor import DeliveryModel, TrainingSet
 from leadtime.operators.frames import complete, labels, small_table, union_all
 from leadtime.operators.orders import DAYS
+from leadtime.operators.weeks import is_during
 from leadtime.plans.exploration import exploration_table
 from leadtime.plans.preparation import CUSTOMER_ZIP, SELLER_ZIP, feature_rows, labelled, split_by_date, stored_splits
 from leadtime.session import concurrently
@@ -57,7 +58,8 @@ def train(
 
 def fresh_splits(spark: SparkSession, config: Config) -> dict[str, DataFrame]:
     """The training and validation rows straight from the source tables, for studies that store no tables."""
-    return split_by_date(materialize(feature_rows(spark, config)), config)
+    needed = feature_rows(spark, config).where(is_during(config.train) | is_during(config.valid))
+    return split_by_date(materialize(needed), config)
 
 
 def wide_model_results(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -128,7 +130,7 @@ def train_model(spark: SparkSession, source: Source) -> DataFrame:
 def encode_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Each seller ZIP's smoothed mean delivery days, learned from training rows only, with its rows in each split."""
     config = Config.of(source)
-    in_train, in_valid = (F.col("purchase_dt").between(part.start, part.end) for part in (config.train, config.valid))
+    in_train, in_valid = is_during(config.train), is_during(config.valid)
     sums = materialize(
         feature_rows(spark, config)
         .where(in_train | in_valid)

@@ -15,6 +15,10 @@ READING = DIALECT | {
     # A wrong header or a broken row is an error, instead of a row of nulls.
     "enforceSchema": False,
     "mode": "FAILFAST",
+    # As Python writes them. Spark's own NaN and Infinity are read too.
+    "nanValue": "nan",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
     # By default this is the NUL character, which the parser then drops from quoted values.
     "charToEscapeQuoteEscaping": '"',
 }

@@ -56,7 +56,7 @@ class DataFolder:
         return {name: self.table(name) for name in EXPORT_TABLES}
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
-        """The table as a stream, which picks up the files that are added to its folder."""
+        """The table as a stream, which picks up the files that are added to its folder. They need all columns."""
         path = self.path(name)
         reader = self.spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
         if _is_csv(path):

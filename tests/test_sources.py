@@ -54,6 +54,11 @@ def test_a_large_csv_file_is_split_if_it_can_be_and_keeps_its_order(spark, tmp_p
     assert (rows[0].task != rows[-1].task) == is_split
 
 
+def test_numbers_that_are_not_finite_are_read_as_python_and_spark_write_them(spark, tmp_path):
+    (tmp_path / "numbers.csv").write_text("x\nnan\ninf\n-inf\nNaN\nInfinity\n-Infinity\n")
+    assert_rows(csv_files.read_csv(spark, str(tmp_path / "numbers.csv")), zip([NAN, INF, -INF] * 2))
+
+
 @pytest.mark.parametrize("content", [f"{SELLERS_HEADER}\ns1,none,vel,AA\n", "a,b,c,d\ns1,1,vel,AA\n"])
 def test_a_broken_csv_export_is_an_error_and_not_nulls(spark, tmp_path, content):
     (tmp_path / "sellers.csv").write_text(content)
