@@ -1,17 +1,7 @@
-"""How far each week's values have moved from a baseline.
+"""How far each week's values have moved from a baseline, by the formulas of ``drift_methods``.
 
 Both sides are first reduced to counts of distinct values. All weeks, columns and segments are then compared in one
 plan, whose distribution functions are running totals over slices, so no column of a week has to fit into one task.
-
-====================  ==========================================  ====================================  ========
-method                chosen when                                 score                                 drifted
-====================  ==========================================  ====================================  ========
-``wasserstein``       large baseline, numerical, over 5 values    distance in baseline deviations       >= 0.1
-``jensen_shannon``    large baseline otherwise                    distance, with natural logarithms     >= 0.1
-``ks``                small baseline, numerical, over 5 values    asymptotic two-sample p-value         <= 0.05
-``chi_square``        small baseline otherwise, over 2 values     goodness-of-fit p-value               < 0.05
-``z``                 small baseline, 1 or 2 values               two-proportion p-value                < 0.05
-====================  ==========================================  ====================================  ========
 """
 
 from __future__ import annotations
@@ -25,17 +15,11 @@ from pyspark.sql import functions as F
 
 from leadtime.functions.columns import named
 from leadtime.functions.numbers import finite, is_floating
-from leadtime.functions.probability import chi_square_tail, kolmogorov_tail, normal_two_sided
+from leadtime.operators.drift_methods import METHODS, NEED_ORDER, suitable_method
 from leadtime.operators.frames import spread
-from leadtime.operators.running import with_running
-
-METHODS = ("wasserstein", "jensen_shannon", "ks", "chi_square", "z")
-LARGE_BASELINE = 1000
-FEW_VALUES = 5
-DISTANCE_LIMIT = 0.1
-SIGNIFICANCE = 0.05
-SMALLEST_DEVIATION = 0.001
+from leadtime.operators.running import with_running, with_totals
 
+RESULTS = ("statistic", "score", "drifted")
 WEEKS_PER_BLOCK = 10
 SUMMARY_POINTS = 500
 SUMMARY_ACCURACY = 2000
@@ -99,23 +83,32 @@ def compare(
     """
     if method not in (None, *METHODS):
         raise ValueError(f"unknown drift method {method!r}; choose from {', '.join(METHODS)}")
+    candidates = {name: METHODS[name]() for name in ([method] if method else METHODS)}
+
     # Columns and weeks travel as their positions in these lists, which are cheaper to hash and sort than names.
     names, mondays = F.lit(list(columns)), F.lit(list(weeks)).cast("array<date>")
     current = current.withColumn("week", F.array_position(mondays, F.col("week_start")) - 1).where("week >= 0")
     both = current.unionByName(baseline, allowMissingColumns=True)
     both = both.withColumn("column", F.array_position(names, F.col("column_name")) - 1)
-    steps = _steps(both, len(weeks), [*segments, "column"]).groupBy(*segments, "week", "column")
-    keys = [*segments, *named(week_start=mondays[F.col("week")], column_name=names[F.col("column")])]
+    values = _side_by_side(both, len(weeks), [*segments, "column"], in_order=not NEED_ORDER.isdisjoint(candidates))
+
+    sizes = {
+        "baseline_count": F.sum("baseline"),
+        "current_count": F.sum("current"),
+        "distinct_count": F.count_if(F.col("baseline") + F.col("current") > 0),
+    }
+    aggregates = {name: value for formulas in candidates.values() for name, value in formulas.aggregates.items()}
     testable = (F.col("baseline_count") > 0) & (F.col("current_count") > 0)
-    candidates = [method] if method else METHODS
-    return (
-        steps.agg(*_summary())
-        .withColumn("method", F.when(testable, F.lit(method) if method else _suitable_method()))
-        .withColumn("statistic", _by_method(_statistics(), candidates))
-        .withColumn("score", _by_method(_scores(), candidates))
-        .withColumn("drifted", _by_method(_verdicts(), candidates))
-        .select(*keys, "baseline_count", "current_count", "distinct_count", "method", "statistic", "score", "drifted")
+    drift = (
+        values.groupBy(*segments, "week", "column")
+        .agg(*named(**sizes, **aggregates, is_numerical=F.count("value") > 0))
+        .withColumn("method", F.when(testable, F.lit(method) if method else suitable_method(F.col("is_numerical"))))
     )
+    for result in RESULTS:
+        choices = (F.when(F.col("method") == name, getattr(formulas, result)) for name, formulas in candidates.items())
+        drift = drift.withColumn(result, F.coalesce(*choices))
+    keys = named(week_start=mondays[F.col("week")], column_name=names[F.col("column")])
+    return drift.select(*segments, *keys, *sizes, "method", *RESULTS)
 
 
 def drifted_columns() -> list[Column]:
@@ -160,8 +153,8 @@ def estimated_gaps(
     )
 
 
-def _steps(both_sides: DataFrame, week_count: int, keys: Sequence[str]) -> DataFrame:
-    """One row for each week and value, with both sides' counts at that value, before it, and in total.
+def _side_by_side(both_sides: DataFrame, week_count: int, keys: Sequence[str], in_order: bool) -> DataFrame:
+    """One row for each week and value, with both sides' counts at that value, in total and, ``in_order``, before it.
 
     Until the last step a value is a single row, with a count for the baseline and one for each week of a block. So
     the baseline is shuffled and sorted once for a block, not once for every week that it is compared with.
@@ -177,86 +170,16 @@ def _steps(both_sides: DataFrame, week_count: int, keys: Sequence[str]) -> DataF
             F.expr("sum(if(week IS NULL, n, 0)) AS baseline"),
             *(F.expr(f"sum(if(week % {width} = {slot}, n, 0)) AS {side}") for slot, side in enumerate(sides)),
         )
-        .withColumn("mass", F.col("value") * F.col("baseline"))
     )
-    running = with_running(counts, keys, order, sums=["baseline", "mass", *sides], highest=["value"])
-    slots = ", ".join(f"{slot}, {side}, {side}_before, {side}_total" for slot, side in enumerate(sides))
-    stacked = running.selectExpr("*", f"stack({width}, {slots}) AS (slot, current, current_before, current_total)")
-    return stacked.withColumn("week", F.col("block") * width + F.col("slot")).where(F.col("week") < week_count)
-
-
-def _summary() -> list[Column]:
-    """What the five methods need from ``_steps``. Spark drops those aggregates that a given method does not use."""
-    baseline, current, value = F.col("baseline"), F.col("current"), F.col("value")
-    p, q = F.try_divide(baseline, "baseline_total"), F.try_divide(current, "current_total")
-    gap = F.abs(F.try_divide("baseline_before", "baseline_total") - F.try_divide("current_before", "current_total"))
-    offset = value - F.try_divide("mass_total", "baseline_total")
-    is_first = F.expr("baseline_before + current_before = 0")
-    shared = p * F.log(2 * p / (p + q)) + q * F.log(2 * q / (p + q))
-    return named(
-        baseline_count=F.sum(baseline),
-        current_count=F.sum(current),
-        distinct_count=F.count_if(baseline + current > 0),
-        is_numerical=F.count(value) > 0,
-        area=F.zeroifnull(F.sum(gap * (value - F.col("value_before")))),
-        deviation=F.sqrt(F.sum(F.when(baseline > 0, p * offset * offset))),
-        largest_gap=F.max(gap),
-        divergence=F.sum(F.when((baseline > 0) & (current > 0), shared).otherwise((p + q) * math.log(2))) / 2,
-        misfit=F.sum(F.try_divide((q - p) * (q - p), p)),
-        has_new_value=F.bool_or((baseline == 0) & (current > 0)),
-        baseline_hits=F.sum(F.when(is_first, baseline)),
-        current_hits=F.sum(F.when(is_first, current)),
-    )
-
-
-def _suitable_method() -> Column:
-    large = F.col("baseline_count") > LARGE_BASELINE
-    continuous = F.col("is_numerical") & (F.col("distinct_count") > FEW_VALUES)
-    return (
-        F.when(large & continuous, "wasserstein")
-        .when(large, "jensen_shannon")
-        .when(continuous, "ks")
-        .when(F.col("distinct_count") > 2, "chi_square")
-        .otherwise("z")
-    )
-
-
-def _statistics() -> dict[str, Column]:
-    n, m = F.col("baseline_count"), F.col("current_count")
-    baseline_hits, current_hits = F.col("baseline_hits"), F.col("current_hits")
-    pooled = (baseline_hits + current_hits) / (n + m)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m))
-    return {
-        "wasserstein": F.col("area"),
-        "jensen_shannon": F.sqrt(F.greatest("divergence", F.lit(0.0))),
-        "ks": F.col("largest_gap"),
-        "chi_square": F.when(~F.col("has_new_value"), F.col("misfit") * m),
-        "z": F.zeroifnull(F.try_divide(F.abs(baseline_hits / n - current_hits / m), error)),
-    }
-
-
-def _scores() -> dict[str, Column]:
-    statistic, n, m = F.col("statistic"), F.col("baseline_count"), F.col("current_count")
-    return {
-        "wasserstein": statistic / F.greatest("deviation", F.lit(SMALLEST_DEVIATION)),
-        "jensen_shannon": statistic,
-        "ks": kolmogorov_tail(statistic * F.sqrt(n / (n + m) * m)),
-        # A value that the baseline lacks has no statistic, and is impossible under it.
-        "chi_square": F.zeroifnull(chi_square_tail(statistic, F.col("distinct_count") - 1)),
-        "z": normal_two_sided(statistic),
-    }
-
-
-def _verdicts() -> dict[str, Column]:
-    score = F.col("score")
-    return {
-        "wasserstein": score >= DISTANCE_LIMIT,
-        "jensen_shannon": score >= DISTANCE_LIMIT,
-        "ks": score <= SIGNIFICANCE,
-        "chi_square": score < SIGNIFICANCE,
-        "z": score < SIGNIFICANCE,
-    }
-
-
-def _by_method(choices: dict[str, Column], methods: Sequence[str]) -> Column:
-    return F.coalesce(*(F.when(F.col("method") == method, choices[method]) for method in methods))
+    if in_order:
+        counts = counts.withColumn("mass", F.col("value") * F.col("baseline"))
+        counts = with_running(counts, keys, order, sums=["baseline", "mass", *sides], highest=["value"])
+    else:
+        counts = with_totals(counts, keys, ["baseline", *sides])
+
+    def counts_of(side: str) -> str:
+        return f"{side}, {side}_total, {side}_before" if in_order else f"{side}, {side}_total"
+
+    slots = ", ".join(f"block * {width} + {slot}, {counts_of(side)}" for slot, side in enumerate(sides))
+    by_week = counts.selectExpr("*", f"stack({width}, {slots}) AS (week, {counts_of('current')})")
+    return by_week.where(F.col("week") < week_count)

@@ -58,5 +58,12 @@ def with_running(
     return joined.withColumns(running).drop("_slice", *(f"{name}_carried" for name in aggregates))
 
 
+def with_totals(rows: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Add only the ``<name>_total`` columns of ``with_running``, which need no sort."""
+    rows = materialize_if_large(rows)
+    totals = rows.groupBy(*keys).agg(*(F.sum(name).alias(f"{name}_total") for name in sums))
+    return lookup_join(rows, materialize_if_large(totals), keys, nulls_match=True)
+
+
 def _earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
