@@ -15,6 +15,7 @@ def test_the_example_file_states_the_defaults():
     [
         "colour = 'red'",
         "table_format = 'xml'",
+        "kept_share = 95",
         "train = { start = 2017-05-01, end = 2017-04-01 }",
         "features = { numerical = ['delivery_time'] }",
     ],
@@ -26,6 +27,18 @@ def test_bad_settings_are_refused(tmp_path, line):
         Config.load(path)
 
 
+def test_only_stored_outputs_need_a_work_folder():
+    with pytest.raises(ValueError, match="work_dir"):
+        Config.of("data").path("merged")
+
+
+def test_a_one_off_run_keeps_the_settings_but_not_the_outputs(spark):
+    # The address is made up, and nothing connects to it.
+    scheduled = Config("data", "work", kept_share=0.9, metrics_jdbc={"url": "jdbc:none:dashboard"})
+    one_off = Config.one_off(spark, scheduled)
+    assert one_off.work_dir != scheduled.work_dir and one_off == Config("data", one_off.work_dir, kept_share=0.9)
+
+
 def test_weeks_start_on_the_mondays_inside_a_range():
     mondays = BACKFILL.mondays()
     assert (len(mondays), mondays[0], mondays[-1]) == (9, date(2017, 6, 5), date(2017, 7, 31))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from leadtime.operators.drift import estimated_gaps, weekly_drift
-from tests.support import INF, NAN, assert_rows, frame
+from tests.support import INF, NAN, assert_rows, frame, plan_of
 
 WEEK, EMPTY_WEEK = WEEKS = [date(2017, 6, 5), date(2017, 6, 12)]
 
@@ -88,6 +88,12 @@ def test_estimated_gap_is_close_despite_ties_and_extremes(spark):
     assert [row[2:] for row in found.orderBy("week_start").collect()] == expected
 
 
+@pytest.mark.parametrize("method", ["jensen_shannon", "chi_square", "z"])
+def test_methods_that_compare_shares_run_no_window(spark, method):
+    baseline, current = frame(spark, "x long", [(1,)]), frame(spark, "week_start date, x long", [(WEEK, 1)])
+    assert "Window" not in plan_of(weekly_drift(baseline, current, WEEKS, categorical=["x"], method=method))
+
+
 def test_no_weeks_give_no_rows(spark):
     baseline, current = frame(spark, "x double", [(1.0,)]), frame(spark, "week_start date, x double", [])
     assert weekly_drift(baseline, current, [], ["x"]).isEmpty()

@@ -54,6 +54,23 @@ def test_running_aggregates_count_every_row_once(spark, awkward_shop, folder, de
     assert_matches_sql(stored(spark, folder), duckdb_over(awkward_shop), getattr(final_tables_sql, sql))
 
 
+def test_a_stream_with_an_interval_keeps_picking_up_files(spark, tmp_path, folder):
+    inbox = tmp_path / "geolocation.parquet"
+    inbox.mkdir()
+    query = locations.start_zip_centroids(DataFolder(spark, str(tmp_path)).stream("geolocation"), folder, "1 second")
+    try:
+        for row, lat in ((7, 1.0), (3, 4.0)):
+            point = {"geolocation_row": row, "geolocation_zip_code_prefix": 9, "geolocation_lat": lat}
+            write_rows(tmp_path / "upload", "geolocation", [point])
+            (tmp_path / "upload").rename(inbox / f"part-{row}.parquet")
+            # The first wait may end with a look at the folder that began before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(locations.stored_zip_locations(spark, folder), [(9, 2, 2.5, None, 3)])
+
+
 def test_every_request_is_answered_once_as_in_batch(spark, trained, folder, deliver):
     model = production_model(spark, trained)
     for rows in in_three(read_rows(trained.data_dir, "delivery_requests")):
