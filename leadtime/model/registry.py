@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from leadtime.model.regressor import DeliveryModel
 from leadtime.operators.frames import small_table
-from leadtime.sources.files import child
+from leadtime.sources.files import child, is_up_to_date
 from leadtime.sources.schemas import INT, TEXT, schema_of
-from leadtime.sources.stored import read_or_empty, write_part
+from leadtime.sources.stored import part_path, read_or_empty, write_table
 
 VERSIONS = schema_of(model_name=TEXT, version=INT, run_id=TEXT, model_path=TEXT)
 
@@ -30,6 +30,11 @@ class Registry:
     def latest(self, name: str) -> Row | None:
         return self.versions().where(F.col("model_name") == name).orderBy(F.desc("version")).first()
 
+    def has_version_since(self, name: str, table: str) -> bool:
+        """Whether the model's latest version was registered after a table was last written."""
+        latest = self.latest(name)
+        return latest is not None and is_up_to_date(self.spark, self._entry_path(name, latest.version), table)
+
     def register(self, name: str, model: DeliveryModel, run_id: str) -> Row:
         """Save the model as the next version. It is listed only once it is saved in full."""
         latest = self.latest(name)
@@ -37,6 +42,8 @@ class Registry:
         path = child(self.folder, "models", quote(name, safe=""), f"version-{version}")
         model.save(path)
         entry = Row(model_name=name, version=version, run_id=run_id, model_path=path)
-        table = child(self.folder, "model_versions")
-        write_part(small_table(self.spark, [entry], VERSIONS), table, entry=f"{name}-{version}")
+        write_table(small_table(self.spark, [entry], VERSIONS), self._entry_path(name, version))
         return entry
+
+    def _entry_path(self, name: str, version: int) -> str:
+        return part_path(child(self.folder, "model_versions"), entry=f"{name}-{version}")

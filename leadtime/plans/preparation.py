@@ -22,7 +22,7 @@ from leadtime.operators.quantiles import SKETCH_ACCURACY, day_quantiles
 from leadtime.operators.weeks import during
 from leadtime.plans.ingestion import quarantine_unreadable
 from leadtime.session import concurrently
-from leadtime.sources.files import is_complete
+from leadtime.sources.files import is_complete, is_up_to_date
 from leadtime.sources.schemas import FEATURES
 from leadtime.sources.scratch import materialize, materialize_if_large
 from leadtime.sources.stored import read_table, write_table
@@ -31,6 +31,7 @@ from leadtime.sources.tables import DataFolder
 log = logging.getLogger(__name__)
 
 SOURCE_TABLES = ("shop_orders", "order_items", "sellers", "shop_customers", "geolocation")
+SPLITS = ("train", "valid")
 CUSTOMER_ZIP, SELLER_ZIP = "customer_zip_code_prefix", "seller_zip_code_prefix"
 OUTCOMES = (
     "no_purchase_time",
@@ -104,7 +105,7 @@ def stored_features(spark: SparkSession, config: Config, name: str) -> DataFrame
 
 
 def stored_splits(spark: SparkSession, config: Config) -> dict[str, DataFrame]:
-    return {name: stored_features(spark, config, name) for name in ("train", "valid")}
+    return {name: stored_features(spark, config, name) for name in SPLITS}
 
 
 def write_merged(spark: SparkSession, config: Config, reuse: bool = False) -> bool:
@@ -129,10 +130,10 @@ def prepare(
     """Write the ``merged``, ``train`` and ``valid`` tables, and return the last two.
 
     By default every run replaces all three, which suits a scheduler. With ``reuse`` a run resumes instead: it keeps
-    a complete merged table, and keeps its split only if both halves are complete.
+    a complete merged table, and keeps its split only if both halves are complete and not left from an earlier one.
     """
     rebuilt = write_merged(spark, config, reuse)
-    if rebuilt or not is_complete(spark, config.path("train"), config.path("valid")):
+    if rebuilt or not all(is_up_to_date(spark, config.path(name), config.path("merged")) for name in SPLITS):
         write_splits(spark, config, open_ended)
     return stored_splits(spark, config)
 

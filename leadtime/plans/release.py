@@ -63,10 +63,15 @@ def release(spark: SparkSession, config: Config, stop_after: str | None = None)
     start = journal.last_start("release", "begun") + 1
     journal.note(start, "release", "begun")
     model = cache(lambda: production_model(spark, config))
+
+    def is_registered() -> bool:
+        """Registering adds instead of replacing, so it is not repeated even if a stop kept it out of the journal."""
+        return registry.has_version_since(config.model_name, config.path("train"))
+
     actions: dict[str, Callable[[], object]] = {
         "merge": lambda: write_merged(spark, config),
         "split": lambda: write_splits(spark, config),
-        "register": lambda: register_best(spark, config),
+        "register": lambda: is_registered() or register_best(spark, config),
         "score": lambda: write_predictions(
             model(), stored_features(spark, config, "merged"), config.path("predictions")
         ),
@@ -74,9 +79,7 @@ def release(spark: SparkSession, config: Config, stop_after: str | None = None)
     }
 
     def outputs_are_complete(stage: str) -> bool:
-        if stage == "register":
-            return registry.latest(config.model_name) is not None
-        return is_complete(spark, *map(config.path, STAGES[stage]))
+        return is_registered() if stage == "register" else is_complete(spark, *map(config.path, STAGES[stage]))
 
     inputs_written_by = 1
     for stage, action in actions.items():

@@ -30,6 +30,16 @@ def is_complete(spark: SparkSession, *paths: str) -> bool:
     return all(exists(spark, child(path, "_SUCCESS")) for path in paths)
 
 
+def is_up_to_date(spark: SparkSession, path: str, made_from: str) -> bool:
+    """Whether a table is complete, and was finished no earlier than the complete table that it is made from."""
+
+    def finished_at(table: str) -> int:
+        system, marker = locate(spark, child(table, "_SUCCESS"))
+        return system.getFileStatus(marker).getModificationTime()
+
+    return is_complete(spark, path, made_from) and finished_at(path) >= finished_at(made_from)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's visible entries; none if the folder is absent."""
     system, location = locate(spark, folder)

@@ -91,8 +91,11 @@ def read_date_range(
 
 def write_part(rows: DataFrame, table: str, **part: object) -> DataFrame:
     """Add rows to a table as the partition named by ``part``, such as ``batch=7``, replacing any earlier attempt."""
-    names = (f"{name}={quote(str(value), safe='')}" for name, value in part.items())
-    return write_table(rows, child(table, *names))
+    return write_table(rows, part_path(table, **part))
+
+
+def part_path(table: str, **part: object) -> str:
+    return child(table, *(f"{name}={quote(str(value), safe='')}" for name, value in part.items()))
 
 
 def replace_partitions(rows: DataFrame, table: str, *partition_by: str) -> None:

@@ -8,7 +8,7 @@ from leadtime.config import DateRange
 from leadtime.operators.filters import in_date_range
 from leadtime.operators.orders import DAYS, DELIVERED, PURCHASED, trim_slowest, with_delivery_days
 from leadtime.plans.ingestion import ingest
-from leadtime.plans.preparation import SOURCE_TABLES, feature_rows, labelled, prepare, stored_features
+from leadtime.plans.preparation import SOURCE_TABLES, feature_rows, labelled, prepare, stored_features, write_merged
 from leadtime.plans.preparation_sql import TRAIN_VALID_SPLIT
 from leadtime.sources.catalog import export_csv_folder
 from tests.support import assert_matches_sql, assert_rows, data_files, duckdb_over, frame, plan_of, read_rows
@@ -68,6 +68,13 @@ def test_a_resumed_run_redoes_only_what_is_half_written(spark, config):
     assert rewritten_after_damage_to("merged") == ["merged", "train", "valid"]
 
 
+def test_a_resumed_run_replaces_a_split_of_an_earlier_merged_table(spark, trained):
+    stricter = replace(trained, kept_share=0.5)
+    write_merged(spark, stricter)
+    resumed = prepare(spark, stricter, reuse=True)
+    assert_rows(resumed["valid"], stored_features(spark, stricter, "merged").where("month(purchase_dt) = 5"))
+
+
 def test_unprepared_tables_cannot_be_read(spark, config):
     with pytest.raises(FileNotFoundError, match="run the preparation"):
         stored_features(spark, config, "train")

@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pytest
 
+from leadtime.model.registry import Registry
 from leadtime.plans.preparation_sql import FEATURE_TABLE
 from leadtime.plans.release import release, release_outputs
 from tests.support import data_files, duckdb_over
@@ -26,6 +27,13 @@ def test_a_release_skips_complete_stages_and_redoes_half_written_ones(spark, con
     assert outputs() == finished | {"predictions": (features, 3), "model_metrics": (9, 3)}
 
 
+def test_a_stop_just_after_registering_adds_no_second_version(spark, config):
+    release(spark, config, stop_after="register")
+    Path(config.path("release_journal", "1.register.finished")).unlink()
+    release(spark, config, stop_after="register")
+    assert Registry(spark, config.work_dir).versions().count() == 1
+
+
 def test_an_unknown_stage_is_refused(spark, config):
     with pytest.raises(ValueError, match="deploy"):
         release(spark, config, stop_after="deploy")
