@@ -77,7 +77,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--open-ended", action="store_true", help="train on all rows; validate without an end date")
 
     add("attrition", preparation.account_for_orders, "account for the orders that preparation loses", shown=True)
-    add("explore", _explore, "write the exploration report", shown=True)
+
+    command = add("explore", _explore, "write the exploration report", shown=True)
+    command.add_argument("--report-dir", help="where to write it, instead of in the work folder")
 
     command = add("train", training.train, "fit, save and evaluate the configured model", shown=True)
     command.add_argument("--reuse", action="store_true", help="keep a complete saved model")
@@ -128,8 +130,8 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _explore(spark: SparkSession, config: Config) -> DataFrame:
-    return report.exploration_report(spark, config, config.path("report"))
+def _explore(spark: SparkSession, config: Config, report_dir: str | None) -> DataFrame:
+    return report.exploration_report(spark, config, report_dir or config.path("report"))
 
 
 def _series(spark: SparkSession, config: Config, start: datetime, end: datetime) -> DataFrame:
