@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import SparkSession
 
 from leadtime.sources.files import child
+from leadtime.sources.schemas import INPUT_TABLES, MULTI_LINE_TABLES
 from leadtime.sources.scratch import scratch_path
 from leadtime.sources.tables import DataFolder
 
@@ -66,6 +67,7 @@ PURCHASES = DateRange(date(2017, 2, 1), date(2017, 7, 30))
 TRAIN = DateRange(date(2017, 2, 1), date(2017, 4, 30))
 VALID = DateRange(date(2017, 5, 1), date(2017, 5, 31))
 BACKFILL = DateRange(date(2017, 6, 1), date(2017, 7, 31))
+HOLDOUT = DateRange(date(2017, 7, 1), date(2017, 7, 31))
 KEPT_SHARE = 0.95
 
 
@@ -76,11 +78,13 @@ class Config:
     data_dir: str
     work_dir: str | None = None
     files: Mapping[str, str] = field(default_factory=dict)
+    multi_line_tables: tuple[str, ...] = MULTI_LINE_TABLES
     table_format: str = "parquet"
     purchases: DateRange = PURCHASES
     train: DateRange = TRAIN
     valid: DateRange = VALID
     backfill: DateRange = BACKFILL
+    holdout: DateRange = HOLDOUT
     kept_share: float = KEPT_SHARE
     features: FeatureSpec = FeatureSpec()
     trees: TreeSettings = TreeSettings()
@@ -89,6 +93,9 @@ class Config:
     metrics_jdbc: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "multi_line_tables", tuple(self.multi_line_tables))
+        if unknown := sorted(set(self.multi_line_tables) - INPUT_TABLES.keys()):
+            raise ValueError(f"multi_line_tables names the unknown table(s) {', '.join(unknown)}")
         if self.table_format not in ("parquet", "csv"):
             raise ValueError(f"table_format must be 'parquet' or 'csv', not {self.table_format!r}")
         if not 0 < self.kept_share <= 1:
@@ -99,7 +106,7 @@ class Config:
         """Read a TOML file. Absent settings keep their defaults, and unknown ones are an error."""
         with open(path, "rb") as file:
             settings = tomllib.load(file)
-        sections = dict.fromkeys(("purchases", "train", "valid", "backfill"), _date_range)
+        sections = dict.fromkeys(("purchases", "train", "valid", "backfill", "holdout"), _date_range)
         sections |= {"features": FeatureSpec, "trees": TreeSettings}
         try:
             parsed = {name: parse(**settings[name]) for name, parse in sections.items() if name in settings}
@@ -117,7 +124,7 @@ class Config:
         return replace(cls.of(source), work_dir=scratch_path(spark, "work"), metrics_jdbc={}, **settings)
 
     def data(self, spark: SparkSession) -> DataFolder:
-        return DataFolder(spark, self.data_dir, self.files)
+        return DataFolder(spark, self.data_dir, self.files, self.multi_line_tables)
 
     def path(self, *names: str) -> str:
         """Where an output of that name is stored."""

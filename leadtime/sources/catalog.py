@@ -19,12 +19,15 @@ def export_csv_folder(
     concurrently(spark, lambda name: write_csv(tables[name], child(folder, file_name.format(name))), tables)
 
 
-def load_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Load every ``*.csv`` entry with types inferred from all its rows, and register it as a temporary view."""
+def load_csv_folder(spark: SparkSession, folder: str, multi_line: bool = True) -> dict[str, DataFrame]:
+    """Load every ``*.csv`` entry with types inferred from all its rows, and register it as a temporary view.
+
+    Any unknown table may hold line breaks. If none does, switch ``multi_line`` off so that large files are split.
+    """
     files = [name for name in list_names(spark, folder) if name.endswith(".csv")]
     if not files:
         raise FileNotFoundError(f"{folder} holds no CSV tables")
-    loaded = concurrently(spark, lambda name: read_csv(spark, child(folder, name)), files)
+    loaded = concurrently(spark, lambda name: read_csv(spark, child(folder, name), multi_line=multi_line), files)
     tables = dict(zip(table_names(files), loaded))
     for name, table in tables.items():
         table.createOrReplaceTempView(quoted(name))

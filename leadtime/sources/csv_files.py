@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from leadtime.sources.schemas import TEXT
-from leadtime.sources.scratch import is_small
 
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 READING = DIALECT | {
-    "multiLine": True,
     # A wrong header or a broken row is an error, instead of a row of nulls.
     "enforceSchema": False,
     "mode": "FAILFAST",
@@ -25,7 +22,6 @@ READING = DIALECT | {
 
 # A file whose values hold line breaks cannot be split between tasks, so written files are kept to a task's size.
 ROWS_PER_FILE = 500_000
-LARGE_FILE_BYTES = 128 * 2**20
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -33,31 +29,20 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read a CSV file or a folder of them, inferring types if no schema is given. Empty text is read as null.
 
-    Large files are split between tasks if each of their rows is a single line.
+    Each line is a row, however it ends, blank lines are skipped, and a large file is split between tasks. With
+    ``multi_line``, quoted values may hold line breaks, but all rows of a file must end alike and one task reads it.
     """
-    split = _has_large_file(spark, path) and not _has_quoted_line_break(spark, path)
-    return spark.read.options(**READING).csv(path, schema=schema, inferSchema=schema is None, multiLine=not split)
+    return spark.read.options(**READING).csv(path, schema=schema, inferSchema=schema is None, multiLine=multi_line)
 
 
 def csv_columns(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**READING).csv(path).columns
 
 
-def read_csv_by_header(spark: SparkSession, path: str, known: StructType) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str, known: StructType, multi_line: bool = False) -> DataFrame:
     """Read whichever columns the header names, in any order: ``known`` ones with their types, the rest as text."""
     fields = [known[name] if name in known.names else StructField(name, TEXT) for name in csv_columns(spark, path)]
-    return read_csv(spark, path, StructType(fields))
-
-
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.format("binaryFile").load(path)
-    return not is_small(files) and not files.where(F.col("length") > LARGE_FILE_BYTES).isEmpty()
-
-
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """Quotes come in pairs, so a line with an odd number of them ends inside a value."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return read_csv(spark, path, StructType(fields), multi_line)

@@ -119,3 +119,5 @@ LOG_TABLES = {
 }
 
 INPUT_TABLES = EXPORT_TABLES | LOG_TABLES
+# The tables with free text, whose values may hold line breaks.
+MULTI_LINE_TABLES = ("order_reviews", "delivery_requests")

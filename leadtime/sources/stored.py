@@ -16,7 +16,7 @@ from leadtime.functions.times import week_start
 from leadtime.operators.filters import in_date_range
 from leadtime.sources.csv_files import read_csv, write_csv
 from leadtime.sources.files import child, exists, is_complete, write_text
-from leadtime.sources.schemas import DATE
+from leadtime.sources.schemas import DATE, TEXT
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,10 @@ def write_counting(rows: DataFrame, path: str) -> int:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, table_format: str = "parquet") -> DataFrame:
-    return read_csv(spark, path, schema) if table_format == "csv" else spark.read.schema(schema).parquet(path)
+    """Read what ``write_table`` wrote. Its CSV files are small, so any text column may hold line breaks."""
+    if table_format == "csv":
+        return read_csv(spark, path, schema, multi_line=any(field.dataType == TEXT for field in schema))
+    return spark.read.schema(schema).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadtime.sources.csv_files import READING, csv_columns, read_csv
 from leadtime.sources.files import child, exists, is_folder
-from leadtime.sources.schemas import EXPORT_TABLES, INPUT_TABLES, POINT_NUMBER
-from leadtime.sources.scratch import materialize_if_large
+from leadtime.sources.schemas import EXPORT_TABLES, INPUT_TABLES, MULTI_LINE_TABLES, POINT_NUMBER
+from leadtime.sources.scratch import materialize, materialize_if_large
+
+FILES_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
 class DataFolder:
     """A folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, in one file or a folder of files.
 
-    ``files`` gives the file names of tables that are called something else.
+    ``files`` gives the file names of tables that are called something else. ``multi_line_tables`` names those whose
+    CSV values may hold line breaks; the files of all others are split between tasks.
     """
 
     spark: SparkSession
     folder: str
     files: Mapping[str, str] = field(default_factory=dict)
+    multi_line_tables: Collection[str] = MULTI_LINE_TABLES
 
     def has(self, name: str) -> bool:
         return any(exists(self.spark, path) for path in self._candidates(name))
@@ -35,14 +39,14 @@ class DataFolder:
         raise FileNotFoundError(f"table {name} is not at {' or '.join(self._candidates(name))}")
 
     def table(self, name: str) -> DataFrame:
-        """The table with its declared schema. Points that a CSV file leaves unnumbered are numbered in its order."""
+        """The table with its declared schema. Points that CSV leaves unnumbered are numbered by file name and line."""
         path, schema = self.path(name), INPUT_TABLES[name]
         if not _is_csv(path):
             return self.spark.read.schema(schema).parquet(path)
+        multi_line = name in self.multi_line_tables
         if schema.names[0] == POINT_NUMBER and POINT_NUMBER not in csv_columns(self.spark, path):
-            points = read_csv(self.spark, path, schema[1:])
-            return points.select(F.monotonically_increasing_id().alias(POINT_NUMBER), "*")
-        return read_csv(self.spark, path, schema)
+            return _numbered(read_csv(self.spark, path, schema[1:], multi_line), POINT_NUMBER)
+        return read_csv(self.spark, path, schema, multi_line)
 
     def is_csv(self, name: str) -> bool:
         return _is_csv(self.path(name))
@@ -52,15 +56,23 @@ class DataFolder:
         rows = self.table(name).select(*columns)
         return materialize_if_large(rows) if self.is_csv(name) else rows
 
+    def listing(self, name: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of each of a table's files, without reading any."""
+        return self.spark.read.format("binaryFile").load(self.path(name)).select("path", "length", "modificationTime")
+
+    def version(self, name: str) -> int:
+        """A number that changes whenever a table's files do."""
+        return self.listing(name).agg(F.zeroifnull(F.bit_xor(F.xxhash64("*")))).first()[0]
+
     def export_tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in EXPORT_TABLES}
 
-    def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream, which picks up the files that are added to its folder. They need all columns."""
         path = self.path(name)
         reader = self.spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
         if _is_csv(path):
-            reader = reader.format("csv").options(**READING)
+            reader = reader.format("csv").options(**READING, multiLine=name in self.multi_line_tables)
         else:
             reader = reader.format("parquet")
         if is_folder(self.spark, path):
@@ -74,5 +86,18 @@ class DataFolder:
         return [child(self.folder, file_name) for file_name in file_names]
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows read from files from 0: by path, by block of the file, and by position in the block.
+
+    Spark reads blocks in any order, but numbers the rows of one block consecutively. The window has a row per block.
+    """
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    read = materialize(rows.select("*", block.alias("block"), F.monotonically_increasing_id().alias("read_as")))
+    blocks = read.groupBy("block").agg(F.count("*").alias("rows"), F.min("read_as").alias("first"))
+    before = F.sum("rows").over(Window.orderBy("block")) - F.col("rows")
+    shifts = blocks.select("block", (before - F.col("first")).alias("shift"))
+    return read.join(shifts, "block").select((F.col("read_as") + F.col("shift")).alias(name), *rows.columns)
+
+
 def _is_csv(path: str) -> bool:
     return path.endswith((".csv", ".csv.gz", ".csv.bz2"))
