@@ -7,14 +7,16 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from leadtime.model.regressor import DeliveryModel
 from leadtime.operators.frames import small_table
 from leadtime.sources.files import child, is_up_to_date
 from leadtime.sources.schemas import INT, TEXT, schema_of
-from leadtime.sources.stored import part_path, read_or_empty, write_table
+from leadtime.sources.stored import part_path, read_or_empty, write_part, write_table
 
-VERSIONS = schema_of(model_name=TEXT, version=INT, run_id=TEXT, model_path=TEXT)
+VERSIONS = schema_of(model_name=TEXT, version=INT, run_id=TEXT, model_path=TEXT, candidate=BooleanType())
+PROMOTIONS = schema_of(model_name=TEXT, version=INT)
 
 
 @dataclass(frozen=True)
@@ -28,22 +30,41 @@ class Registry:
         return read_or_empty(self.spark, child(self.folder, "model_versions"), VERSIONS)
 
     def latest(self, name: str) -> Row | None:
-        return self.versions().where(F.col("model_name") == name).orderBy(F.desc("version")).first()
+        return _newest(self.versions(), name)
+
+    def of_run(self, name: str, run_id: str) -> Row | None:
+        return _newest(self.versions().where(F.col("run_id") == run_id), name)
+
+    def production(self, name: str, before: int | None = None) -> Row | None:
+        """The newest version, of all or of those ``before`` a number, that is no candidate or has been promoted."""
+        versions = self.versions() if before is None else self.versions().where(F.col("version") < before)
+        promotions = read_or_empty(self.spark, child(self.folder, "model_promotions"), PROMOTIONS)
+        promoted = versions.join(promotions, PROMOTIONS.names, "semi")
+        return _newest(versions.where("candidate IS NOT TRUE").unionByName(promoted), name)
+
+    def promote(self, entry: Row) -> None:
+        """Let a registered candidate serve."""
+        row = small_table(self.spark, [(entry.model_name, entry.version)], PROMOTIONS)
+        write_part(row, child(self.folder, "model_promotions"), entry=f"{entry.model_name}-{entry.version}")
 
     def has_version_since(self, name: str, table: str) -> bool:
         """Whether the model's latest version was registered after a table was last written."""
         latest = self.latest(name)
         return latest is not None and is_up_to_date(self.spark, self._entry_path(name, latest.version), table)
 
-    def register(self, name: str, model: DeliveryModel, run_id: str) -> Row:
-        """Save the model as the next version. It is listed only once it is saved in full."""
+    def register(self, name: str, model: DeliveryModel, run_id: str, candidate: bool = False) -> Row:
+        """Save the model as the next version, listed once it is saved in full. A ``candidate`` does not serve yet."""
         latest = self.latest(name)
         version = latest.version + 1 if latest else 1
         path = child(self.folder, "models", quote(name, safe=""), f"version-{version}")
         model.save(path)
-        entry = Row(model_name=name, version=version, run_id=run_id, model_path=path)
+        entry = Row(model_name=name, version=version, run_id=run_id, model_path=path, candidate=candidate)
         write_table(small_table(self.spark, [entry], VERSIONS), self._entry_path(name, version))
         return entry
 
     def _entry_path(self, name: str, version: int) -> str:
         return part_path(child(self.folder, "model_versions"), entry=f"{name}-{version}")
+
+
+def _newest(versions: DataFrame, name: str) -> Row | None:
+    return versions.where(F.col("model_name") == name).orderBy(F.desc("version")).first()

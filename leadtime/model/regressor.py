@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
@@ -20,18 +21,19 @@ from leadtime.functions.numbers import finite, is_finite
 from leadtime.model.encoding import FOLD, FOLDS, full_encoding, out_of_fold_encoding, target_sums
 from leadtime.operators.joins import lookup_join
 from leadtime.operators.layout import laid_out_for_fitting
-from leadtime.sources.files import child, exists, read_text, write_text
+from leadtime.sources.files import child, exists, list_names, read_text, write_text
 from leadtime.sources.schemas import DOUBLE
 from leadtime.sources.scratch import materialize_if_large, materialize_observing
 from leadtime.sources.stored import read_table, write_table
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "manifest.json"
 SPLIT_CANDIDATES = 64
 # Spark's trees have no L2 penalty on leaves, so leaves that it would shrink by over a tenth are ruled out instead.
 LEAF_ROWS_PER_PENALTY = 10
-# With rows to watch, boosting stops at the first tree that lowers their squared error by less than this share for
-# each unit of learning rate. Slow learners gain little from each tree, and are given more trees to do it with.
-LEAST_GAIN = 0.002
+# Spark refuses to demand half of all rows in a leaf.
+LARGEST_LEAF_SHARE = 0.49
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,7 @@ class Encoder:
     prior: float
     means: Mapping[str, float]
     encodings: Mapping[str, DataFrame]
+    train_rows: int | None
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add ``_features``. Unseen categories get the mean target, and unusable numbers their training mean."""
@@ -92,36 +95,38 @@ class DeliveryModel:
         return [math.sqrt(error + seen["variance"]) for error in errors]
 
     def save(self, path: str) -> None:
-        """Replace the model at ``path``.
+        """Make this the model at ``path``. One job at a time may save there.
 
-        The manifest is emptied first and written last, so an interrupted save is never taken for a complete model.
+        Each save has a numbered folder of its own, and counts once its manifest, written last, is complete. So an
+        interrupted save leaves the earlier model in place, and jobs that have loaded that one can go on using it.
         """
         encoder, spark = self.encoder, SparkSession.active()
-        write_text(spark, child(path, MANIFEST))
-        self.trees.write().overwrite().save(child(path, "trees"))
+        folder = _save_folder(path, max(_save_numbers(spark, path), default=0) + 1)
+        self.trees.write().save(child(folder, "trees"))
         for number, encoding in enumerate(encoder.encodings.values()):
-            write_table(encoding, child(path, f"encoding-{number}"))
+            write_table(encoding, child(folder, f"encoding-{number}"))
         manifest = {"spec": asdict(self.spec), "schema": encoder.schema.jsonValue()}
-        manifest |= {"prior": encoder.prior, "means": dict(encoder.means)}
-        write_text(spark, child(path, MANIFEST), json.dumps(manifest, indent=2))
+        manifest |= {"prior": encoder.prior, "means": dict(encoder.means), "train_rows": encoder.train_rows}
+        write_text(spark, child(folder, MANIFEST), json.dumps(manifest, indent=2))
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
-        return exists(spark, child(path, MANIFEST)) and read_text(spark, child(path, MANIFEST)).endswith("\n}")
+        return _latest_complete_save(spark, path) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DeliveryModel:
-        if not cls.is_saved(spark, path):
+        folder = _latest_complete_save(spark, path)
+        if folder is None:
             raise FileNotFoundError(f"no complete model at {path}")
-        manifest = json.loads(read_text(spark, child(path, MANIFEST)))
+        manifest = json.loads(read_text(spark, child(folder, MANIFEST)))
         spec, schema = FeatureSpec(**manifest["spec"]), StructType.fromJson(manifest["schema"])
         encoded = StructField("encoded", DOUBLE)
         encodings = {
-            name: read_table(spark, child(path, f"encoding-{number}"), StructType([schema[name], encoded]))
+            name: read_table(spark, child(folder, f"encoding-{number}"), StructType([schema[name], encoded]))
             for number, name in enumerate(spec.categorical)
         }
-        encoder = Encoder(spec, schema, manifest["prior"], manifest["means"], encodings)
-        return cls(encoder, GBTRegressionModel.load(child(path, "trees")))
+        encoder = Encoder(spec, schema, manifest["prior"], manifest["means"], encodings, manifest.get("train_rows"))
+        return cls(encoder, GBTRegressionModel.load(child(folder, "trees")))
 
 
 class TrainingSet:
@@ -130,11 +135,9 @@ class TrainingSet:
     Under squared loss, rows with equal features can be replaced by one weighted point with their mean target without
     changing any split's gain. Locations are ZIP centres, so the points stop growing long before the rows do, and the
     many passes of boosting run over the points alone.
-
-    ``watched`` rows never enter the trees or the encodings. They only end a fit once more trees stop helping them.
     """
 
-    def __init__(self, rows: DataFrame, spec: FeatureSpec = FeatureSpec(), watched: DataFrame | None = None) -> None:
+    def __init__(self, rows: DataFrame, spec: FeatureSpec = FeatureSpec()) -> None:
         # Folds follow the features, so the items of one order, which share their target, stay in one fold.
         fold = F.pmod(F.xxhash64(*spec.columns), F.lit(FOLDS))
         points, totals = materialize_observing(
@@ -152,19 +155,18 @@ class TrainingSet:
 
         def encoder(encoding) -> Encoder:
             tables = {name: materialize_if_large(encoding(points, name, prior)) for name in spec.categorical}
-            return Encoder(spec, rows.select(*spec.columns).schema, prior, means, tables)
+            return Encoder(spec, rows.select(*spec.columns).schema, prior, means, tables, self.row_count)
 
         self.encoder = encoder(full_encoding)
-        examples = encoder(out_of_fold_encoding).with_vector(points).drop(FOLD).withColumn("watched", F.lit(False))
-        self._stops_early = watched is not None
-        if self._stops_early:
-            held_out = self.encoder.with_vector(_points(watched, spec)).withColumn("watched", F.lit(True))
-            examples = examples.unionByName(held_out)
+        examples = encoder(out_of_fold_encoding).with_vector(points)
         examples = laid_out_for_fitting(examples, spec.columns, totals["points"])
-        self._examples = _labelled(examples).select("_features", "label", "weight", "watched").checkpoint()
+        self._examples = _labelled(examples).select("_features", "label", "weight").checkpoint()
 
     def fit(self, settings: TreeSettings = TreeSettings()) -> DeliveryModel:
+        """Grow all of the ``iterations`` trees."""
         leaf_rows = settings.leaf_regularization * LEAF_ROWS_PER_PENALTY
+        if leaf_rows > LARGEST_LEAF_SHARE * self.row_count:
+            log.warning("%d rows are too few for leaves of %g, so smaller ones are allowed", self.row_count, leaf_rows)
         booster = GBTRegressor(
             featuresCol="_features",
             weightCol="weight",
@@ -172,12 +174,10 @@ class TrainingSet:
             maxIter=settings.iterations,
             stepSize=settings.learning_rate,
             maxDepth=settings.depth,
-            minWeightFractionPerNode=min(leaf_rows / self.row_count, 0.49),
+            minWeightFractionPerNode=min(leaf_rows / self.row_count, LARGEST_LEAF_SHARE),
             maxBins=SPLIT_CANDIDATES,
             seed=settings.seed,
         )
-        if self._stops_early:
-            booster.setParams(validationIndicatorCol="watched", validationTol=LEAST_GAIN * settings.learning_rate)
         return DeliveryModel(self.encoder, booster.fit(self._examples))
 
 
@@ -186,6 +186,23 @@ def require_columns(rows: DataFrame, names) -> None:
         raise ValueError(f"the input lacks the column(s) {', '.join(absent)}; it has {', '.join(rows.columns)}")
 
 
+def _save_folder(path: str, number: int) -> str:
+    return child(path, f"save-{number}")
+
+
+def _save_numbers(spark: SparkSession, path: str) -> list[int]:
+    names = (name.partition("-") for name in list_names(spark, path))
+    return sorted(int(number) for kind, _, number in names if kind == "save" and number.isdigit())
+
+
+def _latest_complete_save(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest save with a whole manifest. ``path`` may also be the folder of one save itself."""
+    for folder in (*(_save_folder(path, number) for number in reversed(_save_numbers(spark, path))), path):
+        if exists(spark, child(folder, MANIFEST)) and read_text(spark, child(folder, MANIFEST)).endswith("\n}"):
+            return folder
+    return None
+
+
 def _magnitude(name: str) -> Column:
     """Single precision is ample for trees, and hides the last-digit noise of means summed in varying order."""
     return finite(F.col(name).cast("float"))

@@ -9,7 +9,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from leadtime.config import FeatureSpec, TreeSettings
+from leadtime.config import Config, FeatureSpec, TreeSettings
 from leadtime.model.encoding import FOLD, out_of_fold_encoding
 from leadtime.model.evaluation import evaluate
 from leadtime.model.regressor import DeliveryModel, TrainingSet
@@ -99,23 +99,30 @@ def stop_while_saving(model, path):
         model.save(path)
 
 
-def test_a_saved_model_predicts_the_same_and_a_half_saved_one_is_refused(spark, model, splits, tmp_path):
+def test_a_saved_model_predicts_the_same_and_a_half_saved_one_is_passed_over(spark, model, splits, tmp_path):
     (tmp_path / "notes.txt").touch()
-    model.save(tmp_path.as_uri())
-    assert (tmp_path / "notes.txt").exists()
-    assert_rows(DeliveryModel.load(spark, str(tmp_path)).predict(splits["valid"]), model.predict(splits["valid"]))
     stop_while_saving(model, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="no complete model"):
         DeliveryModel.load(spark, str(tmp_path))
+    model.save(tmp_path.as_uri())
+    stop_while_saving(model, str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+    assert_rows(DeliveryModel.load(spark, str(tmp_path)).predict(splits["valid"]), model.predict(splits["valid"]))
 
 
-def test_a_saved_model_is_kept_on_request_but_only_if_it_is_complete(spark, config, model, splits):
+def test_training_again_replaces_the_saved_model_but_not_a_loaded_one(spark, config, model, splits):
     slower = splits["train"].withColumn("delivery_time", F.col("delivery_time") + 100)
     model.save(config.path("model"))
-    assert training.fit_and_save(spark, config, slower, reuse=True).encoder.prior < 100
+    loaded = training.fit_and_save(spark, config, slower, reuse=True)
+    training.fit_and_save(spark, config, slower)
+    assert loaded.encoder.prior < 100 < DeliveryModel.load(spark, config.path("model")).encoder.prior
+    assert_rows(loaded.predict(splits["valid"]), model.predict(splits["valid"]))
+
+
+def test_a_half_saved_model_is_not_reused(spark, config, model, splits):
     stop_while_saving(model, config.path("model"))
-    training.fit_and_save(spark, config, slower, reuse=True)
-    assert DeliveryModel.load(spark, config.path("model")).encoder.prior > 100
+    training.fit_and_save(spark, config, splits["valid"], reuse=True)
+    assert DeliveryModel.load(spark, config.path("model")).encoder.train_rows == 500
 
 
 def test_importances_rank_what_explains_the_days(spark, model):
@@ -149,3 +156,9 @@ def test_models_of_the_sample_shop_beat_its_mean(spark, sample_shop, study, coun
     rows = study(spark, sample_shop).collect()
     assert len(rows) == count
     assert all(row.rmse < 0.9 * row.baseline_rmse and not row.asDict().get("changed_rows") for row in rows)
+
+
+def test_the_wide_model_follows_the_configured_trees(spark, sample_shop):
+    ranking = training.feature_importance(spark, Config(sample_shop, trees=TreeSettings(iterations=1, depth=1)))
+    assert_rows(ranking.select("importance_rank", "importance"), enumerate([100.0] + [0.0] * 5, 1))
+    assert {row.feature for row in ranking.collect()} == set(training.WIDE_FEATURES.columns)
