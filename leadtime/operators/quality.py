@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from leadtime.config import FeatureSpec
-from leadtime.functions.aggregates import correlation, mean_absolute, missing_cells
+from leadtime.functions.aggregates import mean_absolute, missing_cells
 from leadtime.functions.columns import named
+from leadtime.functions.moments import correlation_from, merged_moments, pair_moments
 from leadtime.functions.numbers import finite
 from leadtime.functions.times import week_end
-from leadtime.operators.drift import compare, drifted_columns, observations
+from leadtime.operators.drift import compare, observations
 from leadtime.operators.frames import complete
 from leadtime.operators.weeks import week_calendar
 from leadtime.sources.schemas import METRICS
@@ -67,6 +68,23 @@ def monitored_values(scored: DataFrame, spec: FeatureSpec, keys: Sequence[str] =
     return observations(scored, [*spec.numerical, PREDICTION], spec.categorical, keys)
 
 
+def weekly_sums(current: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Each ``week_start``'s ``health_counters``, and the ``moments`` of each numerical feature with the prediction."""
+    moments = {f"{name}_moments": pair_moments(name, PREDICTION) for name in spec.numerical}
+    return current.groupBy("week_start").agg(*health_counters(current, spec), *named(**moments))
+
+
+def merged_weekly_sums(sums: DataFrame) -> DataFrame:
+    """One row for each week, from the ``weekly_sums`` of a few parts of the rows."""
+
+    def merged(name: str) -> Column:
+        if not name.endswith("_moments"):
+            return F.sum(name)
+        return F.aggregate(F.collect_list(name), F.lit(None).cast(sums.schema[name].dataType), merged_moments)
+
+    return sums.groupBy("week_start").agg(*(merged(name).alias(name) for name in sums.drop("week_start").columns))
+
+
 def weekly_metrics(
     baseline_values: DataFrame, current: DataFrame, weeks: Sequence[date], spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
@@ -75,21 +93,25 @@ def weekly_metrics(
     ``baseline_values`` are the baseline's ``monitored_values``, and the ``current`` rows carry their ``week_start``.
     A row is stamped with its week's Sunday. An empty week has no rows to measure, so its metrics are null.
     """
+    values = monitored_values(current, spec, ["week_start"])
+    return metrics_of_summaries(baseline_values, values, weekly_sums(current, spec), weeks, spec)
+
+
+def metrics_of_summaries(
+    baseline_values: DataFrame, values: DataFrame, sums: DataFrame, weeks: Sequence[date], spec: FeatureSpec
+) -> DataFrame:
+    """``weekly_metrics`` from the weeks' ``monitored_values`` and ``weekly_sums`` alone."""
     prediction_drift = F.max(F.when(F.col("column_name") == PREDICTION, F.col("score")))
     drift = (
-        compare(baseline_values, monitored_values(current, spec, ["week_start"]), weeks, [*spec.columns, PREDICTION])
+        compare(baseline_values, values, weeks, [*spec.columns, PREDICTION])
         .groupBy("week_start")
-        .agg(prediction_drift.alias("prediction_drift"), *drifted_columns())
-    )
-    strength = mean_absolute([correlation(name, PREDICTION) for name in spec.numerical])
-    quality = (
-        current.groupBy("week_start")
-        .agg(*health_counters(current, spec), strength.alias("prediction_corr_with_features"))
-        .select("week_start", *health(), "prediction_corr_with_features")
+        .agg(*named(prediction_drift=prediction_drift, num_drifted_columns=F.count_if("drifted").cast("int")))
     )
-    calendar = week_calendar(current.sparkSession, weeks)
+    strength = mean_absolute([correlation_from(f"{name}_moments") for name in spec.numerical])
+    quality = sums.select("week_start", *health(), strength.alias("prediction_corr_with_features"))
+    calendar = week_calendar(sums.sparkSession, weeks)
     return (
-        complete(calendar, quality.join(drift, "week_start", "left"), ["num_rows"])
+        complete(calendar, complete(quality, drift, ["num_drifted_columns"]), ["num_rows"])
         .withColumn("timestamp", week_end("week_start").cast("timestamp_ntz"))
         .select(*METRICS.names, "num_rows", "mean_prediction")
     )

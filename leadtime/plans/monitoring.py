@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,9 +21,9 @@ from leadtime.functions.aggregates import (
 )
 from leadtime.functions.columns import named
 from leadtime.functions.numbers import finite, is_finite, whole_days
-from leadtime.functions.times import calendar_days, time_literal, week_end
+from leadtime.functions.times import calendar_days, day_of, time_literal, week_end, week_start
 from leadtime.model.regressor import DeliveryModel
-from leadtime.operators.frames import complete, spread
+from leadtime.operators.frames import complete, small_table, spread
 from leadtime.operators.orders import DAYS
 from leadtime.operators.quality import (
     FEWEST_DAYS,
@@ -36,16 +36,18 @@ from leadtime.operators.quality import (
     weekly_metrics,
 )
 from leadtime.operators.quantiles import QUARTILES, quantiles_by_key
-from leadtime.operators.weeks import during, in_weeks, week_calendar, with_week
+from leadtime.operators.weeks import during, in_weeks, is_during, week_calendar, with_week
 from leadtime.plans.preparation import SELLER_ZIP, prepare, stored_features
 from leadtime.plans.training import fit_and_save
 from leadtime.plans.tuning import production_model
 from leadtime.sources.metrics import MetricsTable
-from leadtime.sources.schemas import METRICS
-from leadtime.sources.scratch import materialize
+from leadtime.sources.schemas import DATE, LONG, METRICS, schema_of
+from leadtime.sources.scratch import materialize, materialize_if_large
+from leadtime.sources.stored import read_or_empty, write_table
 
 log = logging.getLogger(__name__)
 
+MEASURED_WEEKS = schema_of(week_start=DATE, num_rows=LONG, baseline_rows=LONG)
 DASHBOARD_START, DASHBOARD_END = datetime(2017, 6, 1, 4, 42, 46), datetime(2017, 8, 1, 2, 36, 41)
 
 
@@ -57,17 +59,41 @@ def monitor(spark: SparkSession, config: Config, baseline_range_share: bool = Fa
     """Rebuild the metrics table from the log of served predictions, with the validation period as the baseline.
 
     With ``baseline_range_share``, weeks store the baseline's in-range share instead of their own. With ``append``,
-    stored weeks stay as they are, and the log is read only from the first to the last week that the table lacks.
+    the table is brought up to date instead; see ``append_ended_weeks``.
     """
-    table = metrics_table(spark, config)
     if append:
-        lacking = set(config.backfill.mondays()) - table.mondays()
-        if not lacking:
-            return table.read()
-        config = replace(config, backfill=DateRange(min(lacking), max(lacking)))
+        return append_ended_weeks(spark, config, baseline_range_share)
     current = in_weeks(_served(spark, config), config.backfill)
-    metrics = _measure(_baseline(spark, config), current, config, baseline_range_share)
-    return table.append(metrics) if append else table.replace(metrics)
+    weeks = _measure(_baseline(spark, config), current, config, baseline_range_share)
+    return metrics_table(spark, config).replace(weeks)
+
+
+def append_ended_weeks(spark: SparkSession, config: Config, baseline_range_share: bool = False) -> DataFrame:
+    """Add the weeks that ended before the log's latest entry, and correct stored ones that late rows have changed.
+
+    The table ``measured_weeks`` remembers how many rows each week and the baseline had, so one pass over the log's
+    two date columns tells which weeks to measure. It is written last, so a stopped run is simply repeated.
+    """
+    table, served, sizes_path = metrics_table(spark, config), _served(spark, config), config.path("measured_weeks")
+    mondays, week = config.backfill.mondays(), week_start("purchase_dt")
+    counts = served.groupBy(F.when(week.isin(mondays), week).alias("week_start")).agg(
+        *named(rows=F.count("*"), baseline_rows=F.count_if(is_during(config.valid)), today=F.max(day_of("logged_at")))
+    )
+    counts = counts.collect()
+    rows_of, baseline_rows = {row.week_start: row.rows for row in counts}, sum(row.baseline_rows for row in counts)
+    today = max(filter(None, (row.today for row in counts)), default=date.min)
+    sizes = {(monday, rows_of.get(monday, 0), baseline_rows) for monday in mondays if (today - monday).days >= 7}
+
+    stored, measured = table.mondays(), set(map(tuple, read_or_empty(spark, sizes_path, MEASURED_WEEKS).collect()))
+    due = sorted(size[0] for size in sizes if size[0] not in stored or size not in measured)
+    if due:
+        span = replace(config, backfill=DateRange(due[0], due[-1]))
+        current = in_weeks(served, span.backfill).where(F.col("week_start").isin(due))
+        weeks = _measure(during(served, config.valid), current, span, baseline_range_share)
+        store = table.append if stored.isdisjoint(due) else table.correct
+        store(weeks.where(week_start("timestamp").isin(due)))
+        write_table(small_table(spark, sizes, MEASURED_WEEKS), sizes_path)
+    return table.read()
 
 
 def backfill(
@@ -106,10 +132,10 @@ def weekly_monitor(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def metrics_append(spark: SparkSession, source: Source) -> DataFrame:
-    """The metrics table after a rebuild for the first half of the period, and an append of the weeks that remain."""
+    """The metrics table after appending the ended weeks of the first half of the period, and then the others."""
     config = Config.one_off(spark, source)
     start, end = config.backfill.start, config.backfill.end
-    monitor(spark, replace(config, backfill=DateRange(start, start + (end - start) / 2)))
+    monitor(spark, replace(config, backfill=DateRange(start, start + (end - start) / 2)), append=True)
     return monitor(spark, config, append=True)
 
 
@@ -193,7 +219,9 @@ def seller_zip_errors(spark: SparkSession, source: Source) -> DataFrame:
         *named(pair_count=F.count("*"), mean_prediction=F.avg(PREDICTION), mean_days=F.avg(DAYS)),
         *named(rmse=rmse(DAYS, PREDICTION), error_sum=error_sum),
     )
-    return zips.withColumn("error_share", F.try_divide("error_sum", pairs.agg(error_sum).scalar())).drop("error_sum")
+    zips = materialize_if_large(zips)
+    share = F.try_divide("error_sum", zips.agg(F.sum("error_sum")).scalar())
+    return zips.withColumn("error_share", share).drop("error_sum")
 
 
 def prediction_calibration(spark: SparkSession, source: Source) -> DataFrame:

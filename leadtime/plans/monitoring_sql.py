@@ -104,7 +104,8 @@ GROUP BY 1
 
 WEEKLY_MONITOR = f"""
 WITH {WEEKS}, {DATED}, {MONITORED_DRIFT}
-SELECT (week_start + 6)::TIMESTAMP AS timestamp, prediction_drift, num_drifted_columns, share_missing_values,
+SELECT (week_start + 6)::TIMESTAMP AS timestamp, prediction_drift,
+       if(num_rows > 0, coalesce(num_drifted_columns, 0), NULL) AS num_drifted_columns, share_missing_values,
        value_range_share_in_range, if(num_rows > 0, strength, NULL) AS prediction_corr_with_features
 FROM (
     SELECT week_start, count(log_id) AS num_rows, {SHARE_MISSING} AS share_missing_values,
@@ -121,7 +122,7 @@ JOIN (
 ) USING (week_start)
 """
 
-METRICS_APPEND = WEEKLY_MONITOR
+METRICS_APPEND = f"FROM ({WEEKLY_MONITOR}) WHERE timestamp::DATE < (SELECT max(logged_at)::DATE FROM prediction_log)"
 
 DASHBOARD_SERIES = f"WITH metrics AS MATERIALIZED ({WEEKLY_MONITOR}) " + union_all(
     f"""SELECT '{name}' AS metric, timestamp AS time, {name}::DOUBLE AS value,

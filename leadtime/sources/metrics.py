@@ -9,8 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtime.functions.times import week_start
+from leadtime.sources.files import child, exists, list_names, write_text
 from leadtime.sources.schemas import METRICS
-from leadtime.sources.stored import empty_table, read_or_empty
+from leadtime.sources.scratch import materialize
+from leadtime.sources.stored import empty_table, read_or_empty, write_table
 
 
 @dataclass(frozen=True)
@@ -30,18 +32,38 @@ class MetricsTable:
 
     def replace(self, weeks: DataFrame) -> DataFrame:
         """Drop the table and recreate it with these weeks, so that a rerun leaves each week once."""
-        return self._write(weeks, "overwrite")
+        stored = write_table(weeks.select(*METRICS.names), self.path)
+        self._mirror(stored, "overwrite")
+        return stored
 
     def reset(self) -> DataFrame:
         """Drop the table and recreate it without rows."""
         return self.replace(empty_table(self.spark, METRICS))
 
     def append(self, weeks: DataFrame) -> DataFrame:
-        """Add the weeks that the table lacks, and leave the stored ones as they are."""
-        return self._write(weeks.join(self.read(), "timestamp", "anti"), "append")
+        """Add the weeks that the table lacks, and leave the stored ones as they are.
 
-    def _write(self, weeks: DataFrame, mode: str) -> DataFrame:
-        weeks.select(*METRICS.names).write.mode(mode).parquet(self.path)
-        if self.jdbc:
-            self.read().write.format("jdbc").options(**self.jdbc).mode("overwrite").save()
+        The database gets only the new weeks, unless it missed an earlier write and so must be filled anew.
+        """
+        was_mirrored = exists(self.spark, self._mirror_marker())
+        new = materialize(weeks.select(*METRICS.names).join(self.read(), "timestamp", "anti"))
+        new.write.mode("append").parquet(self.path)
+        if was_mirrored:
+            self._mirror(new, "append")
+        else:
+            self._mirror(self.read(), "overwrite")
         return self.read()
+
+    def correct(self, weeks: DataFrame) -> DataFrame:
+        """Store these weeks in place of their earlier versions, and keep all others."""
+        weeks = materialize(weeks.select(*METRICS.names))
+        return self.replace(materialize(self.read().join(weeks, "timestamp", "anti").unionByName(weeks)))
+
+    def _mirror(self, weeks: DataFrame, mode: str) -> None:
+        if self.jdbc:
+            weeks.write.save(format="jdbc", mode=mode, **self.jdbc)
+            write_text(self.spark, self._mirror_marker())
+
+    def _mirror_marker(self) -> str:
+        """A file that exists once the database has the rows of all the table's present files."""
+        return child(self.path, f"_MIRRORED_{len(list_names(self.spark, self.path))}")

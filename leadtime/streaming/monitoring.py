@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,12 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 from leadtime.config import BACKFILL, Config, DateRange, FeatureSpec, Source, data_of
 from leadtime.functions.times import week_start
 from leadtime.operators.drift import compacted
-from leadtime.operators.quality import health, health_counters, monitored_fields, monitored_values, weekly_metrics
+from leadtime.operators.quality import (
+    health,
+    health_counters,
+    merged_weekly_sums,
+    metrics_of_summaries,
+    monitored_fields,
+    monitored_values,
+    weekly_sums,
+)
 from leadtime.operators.weeks import during, in_weeks, with_week
 from leadtime.sources.files import child
 from leadtime.sources.schemas import DATE, DOUBLE, LONG, METRICS, schema_of
 from leadtime.sources.scratch import scratch_path
-from leadtime.sources.stored import read_or_empty, replace_partitions, write_once
+from leadtime.sources.stored import merge_batch, read_or_empty, replace_partitions, write_once
 from leadtime.streaming.runner import SMALL_STATE, start
 
 WEEKLY_HEALTH = schema_of(
@@ -53,20 +63,25 @@ def start_weekly_drift(
 ) -> StreamingQuery:
     """Keep the full ``model_metrics`` of the period's weeks current.
 
-    Exact drift needs all the values of a week, so rows are filed by week and batch. Each batch then recomputes just
-    the weeks that it touched. The baseline is counted once, on the first start, and stays fixed from then on.
+    No rows are kept. A batch is merged into its weeks' counts of distinct values and their sums, from which the exact
+    metrics of just those weeks are recomputed. The baseline is counted on the first start, and stays fixed.
     """
-    spark, history = scored.sparkSession, child(folder, "rows")
+    spark, values_path, sums_path = scored.sparkSession, child(folder, "value_counts"), child(folder, "sums")
     baseline_values = write_once(compacted(monitored_values(baseline, spec)), child(folder, "baseline_values"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         weeks = sorted(row.week_start for row in batch.select("week_start").distinct().collect())
         if not weeks:
             return
-        replace_partitions(batch.withColumn("batch", F.lit(batch_id)), history, "week_start", "batch")
-        current = read_or_empty(spark, history, batch.schema).where(F.col("week_start").isin(weeks))
-        metrics = weekly_metrics(baseline_values, current, weeks, spec).withColumn("week", week_start("timestamp"))
-        replace_partitions(metrics, child(folder, "model_metrics"), "week")
+
+        def merged(changes: DataFrame, table: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            merge_batch(changes, table, "week_start", batch_id, combine)
+            return read_or_empty(spark, table, changes.schema).where(F.col("week_start").isin(weeks))
+
+        values = merged(compacted(monitored_values(batch, spec, ["week_start"])), values_path, compacted)
+        sums = merged(weekly_sums(batch, spec), sums_path, merged_weekly_sums)
+        metrics = metrics_of_summaries(baseline_values, values, sums, weeks, spec)
+        replace_partitions(metrics.withColumn("week", week_start("timestamp")), child(folder, "model_metrics"), "week")
 
     monitored = scored.select(*(field.name for field in monitored_fields(scored, spec)))
     return start(in_weeks(monitored, period), store, folder, every)

@@ -5,11 +5,11 @@ import pytest
 
 from leadtime.config import DateRange, FeatureSpec
 from leadtime.plans import drift, monitoring_sql
-from leadtime.plans.monitoring import backfill, metrics_table, monitor, weekly_summary
+from leadtime.plans.monitoring import backfill, backfill_monitor, metrics_table, monitor, weekly_monitor, weekly_summary
 from leadtime.plans.preparation import stored_features
 from leadtime.plans.tuning import production_model
 from leadtime.plans.weekly_loads import WeeklyTable
-from tests.support import NAN, assert_matches_sql, assert_rows, data_files, duckdb_over, frame, write_shop
+from tests.support import NAN, assert_matches_sql, assert_rows, data_files, duckdb_over, frame, read_rows, write_shop
 
 JUNE = DateRange(date(2017, 6, 1), date(2017, 6, 30))
 
@@ -26,6 +26,7 @@ def test_a_backfill_measures_history_as_if_it_had_been_served(spark, trained, tm
     sizes = f"SELECT num_rows, mean_prediction FROM ({monitoring_sql.WEEKLY_SUMMARY})"
     assert_matches_sql(weeks.select("num_rows", "mean_prediction"), database, sizes)
     assert "2017-07-31 to 2017-08-06: 0 rows, mean prediction None" in caplog.text
+    assert_rows(backfill_monitor(spark, trained), weeks)
 
 
 def test_appending_keeps_stored_weeks_and_a_rebuild_replaces_them(spark, config):
@@ -43,6 +44,20 @@ def test_appending_keeps_stored_weeks_and_a_rebuild_replaces_them(spark, config)
     assert stored_shares(monitor(spark, config)) == pytest.approx(own)
 
 
+def test_appending_over_a_growing_log_ends_as_a_rebuild_would(spark, config, tmp_path):
+    log = read_rows(config.data_dir, "prediction_log")
+    early = write_shop(tmp_path / "early", prediction_log=[r for r in log if r["logged_at"].date() < date(2017, 6, 28)])
+    monitor(spark, replace(config, data_dir=early), append=True)
+    assert metrics_table(spark, config).mondays() == set(JUNE.mondays()[:3])
+    assert_matches_sql(monitor(spark, config, append=True), duckdb_over(config.data_dir), monitoring_sql.WEEKLY_MONITOR)
+
+
+def test_a_week_with_rows_but_no_baseline_has_no_drifted_columns(spark, tmp_path):
+    shop = write_shop(tmp_path, prediction_log=[{"log_id": 1, "purchase_dt": date(2017, 6, 6), "prediction": 3.0}])
+    weeks = weekly_monitor(spark, shop).orderBy("timestamp").collect()
+    assert [week.num_drifted_columns for week in weeks] == [0] + [None] * 8
+
+
 def test_reports_follow_the_configured_weeks_and_features(spark, config):
     config = replace(config, backfill=JUNE, features=FeatureSpec((), ("customer_lng",)))
     assert sorted(row.week_start for row in weekly_summary(spark, config).collect()) == JUNE.mondays()

@@ -33,25 +33,33 @@ def test_any_text_survives_csv_and_replaces_the_earlier_output(spark, tmp_path):
     assert_rows(stored, [(first or None, number, last or None) for first, number, last in rows])
 
 
-@pytest.mark.parametrize("large_file_bytes", [0, 2**20])
-def test_a_renamed_csv_export_gets_its_declared_types(spark, tmp_path, large_file_bytes, as_if_large, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_file_bytes)
+def test_a_renamed_csv_export_gets_its_declared_types(spark, tmp_path):
     (tmp_path / "vendors.csv").write_bytes(f'{SELLERS_HEADER}\r\ns1,09350,"vel, ""old""",NA\r\n'.encode())
     sellers = DataFolder(spark, tmp_path.as_uri(), {"sellers": "vendors.csv"}).table("sellers")
     assert_rows(sellers, [("s1", 9350, 'vel, "old"', "NA")])
 
 
-@pytest.mark.parametrize(("city", "is_split"), [('vel, "old"', True), ("old\nvel", False)])
-def test_a_large_csv_file_is_split_if_it_can_be_and_keeps_its_order(spark, tmp_path, city, is_split, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
-    points = [(zip_code, 1.5, 2.5, city, "AA") for zip_code in range(500)]
-    with open(tmp_path / "geolocation.csv", "w", newline="") as file:
-        csv.writer(file, lineterminator="\n").writerows([EXPORT_TABLES["geolocation"].names[1:], *points])
+@pytest.mark.parametrize(("block_bytes", "is_split"), [("1000", True), ("128m", False)])
+def test_mixed_line_ends_and_blank_lines_are_read_alike_at_any_size(spark, tmp_path, block_bytes, is_split):
+    ends = ["\n", "\r\n", "\n\n", "\r\n   \r\n"]
+    lines = "".join(f'{number},{number},"vel, ""old""",AA{ends[number % 4]}' for number in range(400))
+    (tmp_path / "sellers.csv").write_bytes(f"{SELLERS_HEADER}\n{lines}".encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        rows = DataFolder(spark, str(tmp_path)).table("sellers").withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([row[:-1] for row in rows], [(str(number), number, 'vel, "old"', "AA") for number in range(400)])
+    assert (len({row.task for row in rows}) > 1) == is_split
+
+
+@pytest.mark.parametrize(("city", "multi_line_tables"), [('vel, "old"', []), ("old\nvel", ["geolocation"])])
+def test_points_are_numbered_by_file_and_line_even_if_a_later_file_is_larger(spark, tmp_path, city, multi_line_tables):
+    points, folder = [(zip_code, 1.5, 2.5, city, "AA") for zip_code in range(500)], tmp_path / "geolocation.csv"
+    folder.mkdir()
+    for name, part in {"part-0.csv": points[:20], "part-1.csv": points[20:]}.items():
+        with open(folder / name, "w", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows([EXPORT_TABLES["geolocation"].names[1:], *part])
     with session_settings(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "1000"}):
-        table = DataFolder(spark, str(tmp_path)).table("geolocation")
-        rows = sorted(table.withColumn("task", F.spark_partition_id()).collect())
-    assert [row[1:-1] for row in rows] == points
-    assert (rows[0].task != rows[-1].task) == is_split
+        table = DataFolder(spark, str(tmp_path), multi_line_tables=multi_line_tables).table("geolocation")
+        assert_rows(table, [(number, *point) for number, point in enumerate(points)])
 
 
 def test_numbers_that_are_not_finite_are_read_as_python_and_spark_write_them(spark, tmp_path):
@@ -119,25 +127,32 @@ def test_a_replayed_merge_counts_once(spark, tmp_path):
     assert_rows(spark.read.parquet(table), [("a", 6, 0), ("b", 1, 0), ("c", 1, 1)])
 
 
-def test_the_metrics_table_can_be_reset_and_appended_to(spark, tmp_path):
-    def weeks(*days):
-        return frame(spark, METRICS.toDDL(), [(datetime(2017, 6, day), 0.1, 1, 0.0, 1.0, 0.5) for day in days])
+def weeks(spark, *days):
+    return frame(spark, METRICS.toDDL(), [(datetime(2017, 6, day), 0.1, 1, 0.0, 1.0, 0.5) for day in days])
+
 
+def test_the_metrics_table_can_be_reset_and_appended_to(spark, tmp_path):
     table = MetricsTable(spark, str(tmp_path / "metrics"))
-    table.replace(weeks(4))
+    table.replace(weeks(spark, 4))
     assert table.reset().isEmpty() and spark.read.parquet(table.path).columns == METRICS.names
-    table.append(weeks(11))
-    assert_rows(table.append(weeks(11, 18)), weeks(11, 18))
+    table.append(weeks(spark, 11))
+    assert_rows(table.append(weeks(spark, 11, 18)), weeks(spark, 11, 18))
+
 
+def test_a_database_gets_only_new_weeks_unless_it_missed_a_write(spark, tmp_path, monkeypatch):
+    def save(writer, **options):
+        assert (options["format"], options["dbtable"]) == ("jdbc", "metrics")
+        saves.append((options["mode"], sorted(row.timestamp.day for row in writer._df.collect())))
 
-def test_the_metrics_table_is_mirrored_only_if_a_database_is_named(spark, tmp_path, monkeypatch):
-    saves = []
-    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: saves.append(writer))
-    MetricsTable(spark, str(tmp_path / "metrics")).reset()
-    assert not saves
+    saves, path = [], str(tmp_path / "metrics")
+    monkeypatch.setattr(DataFrameWriter, "save", save)
     # The address is made up, and nothing connects to it.
-    MetricsTable(spark, str(tmp_path / "metrics"), {"url": "jdbc:none:dashboard", "dbtable": "metrics"}).reset()
-    assert len(saves) == 1
+    mirrored = MetricsTable(spark, path, {"url": "jdbc:none:dashboard", "dbtable": "metrics"})
+    mirrored.replace(weeks(spark, 4))
+    mirrored.append(weeks(spark, 4, 11))
+    MetricsTable(spark, path).append(weeks(spark, 18))
+    mirrored.append(weeks(spark, 25))
+    assert saves == [("overwrite", [4]), ("append", [11]), ("overwrite", [4, 11, 18, 25])]
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
