@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadtime.sources.scratch import is_small
+from leadtime.sources.scratch import is_small, materialize
 
 HOT_SHARE = 0.005
 
@@ -45,6 +45,17 @@ def lookup_join(
     return _join(dealt, copied, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
+def narrowed_to(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """As much of a large ``table`` as a join with ``rows`` needs, found without a shuffle if they are few.
+
+    That is so if they are within the session's broadcast limit. Otherwise it is the whole table.
+    """
+    keys = rows.select(key)
+    if is_small(table) or not is_small(keys):
+        return table
+    return materialize(table.join(F.broadcast(keys), key, "semi"))
+
+
 def _is_hot(fact_keys: DataFrame) -> Column:
     """True for every key with over ``HOT_SHARE`` of the rows, and for at most ``1 / HOT_SHARE`` keys in all."""
     fingerprint = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in fact_keys.schema))

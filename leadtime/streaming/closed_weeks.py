@@ -1,16 +1,21 @@
 """Weekly metrics that are published once and never corrected.
 
-A week's deadline lies some days after its end. The stream's clock is the latest ``logged_at`` seen so far, and a week
-is published by the batch that moves the clock to its deadline. A row is set aside if it was logged from the deadline
-on, or reaches the job after its week has closed. Spark's watermarks would drop such rows without a trace; here every
-dated row ends up in exactly one of the published weeks, the open weeks and the late rows.
+A week's deadline lies some days after its end. The stream's clock is the latest plausible ``logged_at`` seen so far,
+and a week is published by the batch that moves the clock to its deadline. A row is set aside if it was logged from the
+deadline on, or reaches the job after its week has closed. Spark's watermarks would drop such rows without a trace; here
+every dated row ends up in exactly one of the published weeks, the open weeks and the late rows.
 
-The state is the clock and one row of counters for each open week. Batches write it to two slots in turn, so a
-replayed batch still finds the state that it began with.
+Files are read in sweeps. A sweep covers the files that were waiting when it began, in however many batches, and the
+clock moves only when it ends. So a backlog gives the same weeks however it is cut into files and batches.
+
+The state is the progress of the sweep and one row of counters for each open week. Batches write it to two slots in
+turn, so a replayed batch still finds the state that it began with.
 """
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,27 +24,61 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from leadtime.config import Source, data_of
-from leadtime.functions.times import time_literal
+from leadtime.functions.times import calendar_days, time_literal
 from leadtime.operators.frames import complete
 from leadtime.operators.quality import health, health_counters
 from leadtime.operators.weeks import with_week
-from leadtime.sources.files import child, read_text, write_text
-from leadtime.sources.schemas import DATE, LOG_TABLES, TIME
+from leadtime.sources.files import child, exists, read_text, write_text
+from leadtime.sources.schemas import DATE, LOG_TABLES, TEXT, TIME, schema_of
 from leadtime.sources.scratch import scratch_path
 from leadtime.sources.stored import read_or_empty, read_table, write_part, write_table
+from leadtime.sources.tables import FILES_PER_BATCH, DataFolder
 from leadtime.streaming.monitoring import WEEKLY_HEALTH
 from leadtime.streaming.runner import start
 
 ALLOWED_DAYS = 7
+# A row logged longer than this after its purchase, or in the future, has a wrong time and does not move the clock.
+PLAUSIBLE_DELAY_DAYS = 60
 CLOSED_WEEKS = StructType([*WEEKLY_HEALTH, StructField("closed_at", TIME)])
 LATE_ROWS = StructType([*LOG_TABLES["prediction_log"], StructField("week_start", DATE)])
 
 
+@dataclass(frozen=True)
+class Progress:
+    """Where the job stands after a batch. Files are known by their modification time, in microseconds.
+
+    Spark reads older files first, so those before ``frontier`` are done. ``horizon`` is the newest file of the sweep,
+    ``latest`` the time that the clock will show when the sweep ends, and ``sweeping`` says that it has not.
+    """
+
+    batch_id: int = -1
+    clock: datetime = datetime.min
+    latest: datetime = datetime.min
+    frontier: int = 0
+    horizon: int = 0
+    sweeping: bool = False
+
+    @classmethod
+    def load(cls, spark: SparkSession, slot: str) -> Progress:
+        text = read_text(spark, child(slot, "progress")) if exists(spark, child(slot, "progress")) else ""
+        if not text.endswith("}"):
+            return cls()
+        fields = json.loads(text)
+        return cls(**fields | {name: datetime.fromisoformat(fields[name]) for name in ("clock", "latest")})
+
+    def save(self, spark: SparkSession, slot: str) -> None:
+        write_text(spark, child(slot, "progress"), json.dumps(asdict(self), default=datetime.isoformat))
+
+
 def start_closed_weeks(
-    scored: DataFrame, folder: str, allowed_days: int = ALLOWED_DAYS, every: str | None = None
+    data: DataFolder,
+    folder: str,
+    allowed_days: int = ALLOWED_DAYS,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Append each week to ``closed_weeks`` when its deadline passes, and rows that miss it to ``late_rows``."""
-    spark = scored.sparkSession
+    """Append each week of the log to ``closed_weeks`` at its deadline, and rows that miss it to ``late_rows``."""
+    spark = data.spark
     deadline = F.date_add("week_start", 7 + allowed_days).cast("timestamp_ntz")
 
     def is_open(clock: datetime) -> Column:
@@ -47,8 +86,7 @@ def start_closed_weeks(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         old_slot, new_slot = (child(folder, f"state-{number % 2}") for number in (batch_id - 1, batch_id))
-        before = datetime.fromisoformat(read_text(spark, child(old_slot, "clock"))) if batch_id else datetime.min
-        now = max(before, batch.agg(F.max("logged_at")).first()[0] or before)
+        before, now = Progress.load(spark, old_slot).clock, _advance(data, batch, batch_id, old_slot, new_slot).clock
 
         dated, in_time = with_week(batch), is_open(before) & (F.col("logged_at") < deadline)
         weeks = dated.where(in_time).groupBy("week_start").agg(*health_counters(batch))
@@ -57,13 +95,12 @@ def start_closed_weeks(
             sums = (F.sum(name).alias(name) for name in weeks.columns[1:])
             weeks = weeks.unionByName(still_open).groupBy("week_start").agg(*sums)
         weeks = write_table(weeks, child(new_slot, "weeks"))
-        write_text(spark, child(new_slot, "clock"), now.isoformat())
 
         closing = weeks.where(~is_open(now)).select("week_start", *health(), deadline.alias("closed_at"))
         write_part(closing, child(folder, "closed_weeks"), batch=batch_id)
-        write_part(dated.where(~in_time), child(folder, "late_rows"), batch=batch_id)
+        write_part(dated.where(~in_time).select(*LATE_ROWS.names), child(folder, "late_rows"), batch=batch_id)
 
-    return start(scored, store, folder, every)
+    return start(_with_file(data.stream("prediction_log", files_per_batch)), store, folder, every)
 
 
 def stored_closed_weeks(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,6 +114,38 @@ def stored_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 def stream_closed_weeks(spark: SparkSession, source: Source, allowed_days: int = ALLOWED_DAYS) -> DataFrame:
     """The final metrics of every week that has closed, and how many ``late_rows`` of it were set aside."""
     folder = scratch_path(spark, "closed-weeks")
-    start_closed_weeks(data_of(spark, source).stream("prediction_log"), folder, allowed_days).awaitTermination()
+    start_closed_weeks(data_of(spark, source), folder, allowed_days).awaitTermination()
     late = stored_late_rows(spark, folder).groupBy("week_start").agg(F.count("*").alias("late_rows"))
     return complete(stored_closed_weeks(spark, folder), late, ["late_rows"])
+
+
+def _with_file(rows: DataFrame) -> DataFrame:
+    written_at = F.unix_micros("_metadata.file_modification_time")
+    return rows.select("*", F.col("_metadata.file_path").alias("file"), written_at.alias("written_at"))
+
+
+def _advance(data: DataFolder, batch: DataFrame, batch_id: int, old_slot: str, new_slot: str) -> Progress:
+    """Work out and save the progress after a batch. A replayed batch keeps what it decided the first time."""
+    spark = data.spark
+    before, decided = Progress.load(spark, old_slot), Progress.load(spark, new_slot)
+    if decided.batch_id == batch_id:
+        return decided
+
+    delay, age = calendar_days("purchase_dt", "logged_at"), calendar_days("logged_at", F.current_date())
+    plausible = F.when((delay <= PLAUSIBLE_DELAY_DAYS) & (age >= -1), F.col("logged_at"))
+    latest, frontier = batch.agg(F.max(plausible), F.max("written_at")).first()
+    latest, frontier = max(latest or before.latest, before.latest), frontier or before.frontier
+    newest = F.zeroifnull(F.max(F.unix_micros("modificationTime")))
+    horizon = before.horizon if before.sweeping else data.listing("prediction_log").agg(newest).first()[0]
+
+    # Files of one instant may be spread over batches, so those at the frontier are remembered by name.
+    done = batch.where(F.col("written_at") == frontier).select("file")
+    if frontier == before.frontier:
+        done = done.union(read_or_empty(spark, child(old_slot, "files"), schema_of(file=TEXT)))
+    done = write_table(done.distinct(), child(new_slot, "files"))
+    waiting = _with_file(data.table("prediction_log")).where(F.col("written_at").between(frontier, horizon))
+    sweeping = not waiting.select("file").distinct().join(done, "file", "anti").isEmpty()
+
+    progress = Progress(batch_id, before.clock if sweeping else latest, latest, frontier, horizon, sweeping)
+    progress.save(spark, new_slot)
+    return progress

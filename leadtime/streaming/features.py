@@ -4,56 +4,76 @@ The slow-order threshold is a quantile of all orders so far, so it moves as orde
 cheap: ``day_counts`` is the histogram that the threshold is read from, ``candidates`` holds the feature rows of all
 orders, sorted by delivery days, and ``features`` those within the threshold, partitioned by delivery days. A move
 rewrites only the days between the old and the new threshold.
+
+A ZIP's mean point moves too, so rows are stored with their customer's ZIP and meet ``zip_locations`` when read.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from leadtime.config import Config, Source
-from leadtime.operators.locations import centroids
+from leadtime.operators.joins import lookup_join, narrowed_to
+from leadtime.operators.locations import centroids, located_as
 from leadtime.operators.orders import DAYS, purchased_in
 from leadtime.operators.quantiles import day_counts, quantile, ranked
-from leadtime.plans.preparation import shipments
-from leadtime.sources.files import child
-from leadtime.sources.schemas import FEATURES, INT, LONG, TEXT, schema_of
+from leadtime.plans.preparation import CUSTOMER_ZIP, SELLER_ZIP
+from leadtime.sources.files import child, exists, write_text
+from leadtime.sources.schemas import DATE, DOUBLE, FEATURES, INT, LONG, TEXT, schema_of
 from leadtime.sources.scratch import materialize
 from leadtime.sources.stored import (
     empty_table,
     read_or_empty,
     read_table,
     replace_partitions,
-    write_once,
+    write_counting,
     write_part,
     write_partitioned,
+    write_table,
 )
-from leadtime.streaming.runner import LARGE_STATE, first_arrivals, start
+from leadtime.sources.tables import DataFolder
+from leadtime.streaming.runner import start_once_per_key
+
+log = logging.getLogger(__name__)
 
-ITEM_FEATURES = StructType([*schema_of(order_id=TEXT, order_item_id=LONG), *FEATURES])
-CANDIDATES = StructType([*ITEM_FEATURES, *schema_of(batch=INT)])
+ITEM = schema_of(order_id=TEXT, order_item_id=LONG, delivery_time=LONG, purchase_dt=DATE)
+WAITING = StructType([*ITEM, *schema_of(customer_id=TEXT, seller_id=TEXT)])
+MATCHED = StructType([*ITEM, *schema_of(seller_zip_code_prefix=LONG, customer_zip_code_prefix=LONG)])
+CANDIDATES = StructType([*MATCHED, *schema_of(batch=INT)])
 DAY_COUNTS = schema_of(delivery_time=LONG, n=LONG, batch=INT)
+LOCATIONS = schema_of(customer_zip_code_prefix=LONG, customer_lat=DOUBLE, customer_lng=DOUBLE)
 
 
 def start_feature_refresh(orders: DataFrame, config: Config, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``features`` equal to the feature table of all orders so far, with one row for each order and item.
+    """Keep ``stored_item_features`` equal to the feature table of all orders so far, one row for each order and item.
 
-    The other four source tables must be complete when an order arrives. An order that is sent again is ignored.
+    Every batch looks at the other four source tables afresh. An order without items, and an item whose seller or
+    customer is not known yet, wait and are tried again with each later batch; the items of one order must be stored
+    together. An order that is sent again is ignored.
     """
     spark = orders.sparkSession
     data = config.data(spark)
     counts, candidates, features = (child(folder, name) for name in ("day_counts", "candidates", "features"))
-    items = data.columns("order_items", "order_id", "order_item_id", "seller_id")
-    locations = write_once(centroids(data.table("geolocation")), child(folder, "zip_locations"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         new_orders = materialize(batch)
         write_part(day_counts(new_orders, [], DAYS), counts, batch=batch_id)
         kept_before, kept_now, seen_before = _kept_days(read_table(spark, counts, DAY_COUNTS), batch_id, config)
+        _refresh_locations(data, child(folder, "zip_locations"))
 
-        rows = shipments(new_orders, items, data, locations).select(*ITEM_FEATURES.names)
+        # Batches write to two slots in turn, so a replayed one still finds what was waiting when it began.
+        was_waiting, now_waiting = (child(folder, f"waiting-{number % 2}") for number in (batch_id - 1, batch_id))
+        due = read_or_empty(spark, was_waiting, WAITING).unionByName(new_orders, allowMissingColumns=True)
+        items = _matched_items(due, data)
+        if waiting := write_counting(items.where("NOT matched").select(*WAITING.names), now_waiting):
+            log.warning("%d orders or items wait for their items, seller or customer; see %s", waiting, now_waiting)
+
+        rows = items.where("matched").select(*MATCHED.names)
         rows = write_part(rows.sortWithinPartitions(DAYS), candidates, batch=batch_id)
         entering = rows.where(F.col(DAYS).isin(kept_now)).withColumn("batch", F.lit(batch_id))
         if readmitted := (kept_now - kept_before) & seen_before:
@@ -64,11 +84,13 @@ def start_feature_refresh(orders: DataFrame, config: Config, folder: str, every:
             write_partitioned(empty_table(spark, CANDIDATES), child(features, f"{DAYS}={day}"), "batch")
 
     timed = purchased_in(orders, config.purchases).select("order_id", "customer_id", DAYS, "purchase_dt")
-    return start(first_arrivals(timed, "order_id"), store, folder, every, LARGE_STATE)
+    return start_once_per_key(timed, "order_id", store, folder, every)
 
 
 def stored_item_features(spark: SparkSession, folder: str) -> DataFrame:
-    return read_or_empty(spark, child(folder, "features"), ITEM_FEATURES)
+    items = read_or_empty(spark, child(folder, "features"), MATCHED)
+    located = lookup_join(items, read_or_empty(spark, child(folder, "zip_locations"), LOCATIONS), CUSTOMER_ZIP)
+    return located.select("order_id", "order_item_id", *FEATURES.names)
 
 
 def stream_feature_refresh(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,6 +101,31 @@ def stream_feature_refresh(spark: SparkSession, source: Source) -> DataFrame:
     return stored_item_features(spark, folder)
 
 
+def _matched_items(due: DataFrame, data: DataFolder) -> DataFrame:
+    """Expand the orders among ``due`` into their items, and look up both ZIPs. ``matched`` says if all was found."""
+
+    def looked_up(rows: DataFrame, table: str, key: str, *columns: str) -> DataFrame:
+        needed = narrowed_to(rows, data.table(table).select(key, *columns), key)
+        return lookup_join(rows, needed.withColumn(f"in_{table}", F.lit(True)), key, "left")
+
+    orders = due.where("order_item_id IS NULL").drop("order_item_id", "seller_id")
+    found = narrowed_to(orders, data.table("order_items").select("order_id", "order_item_id", "seller_id"), "order_id")
+    bare = orders.join(found.select("order_id").distinct(), "order_id", "anti")
+    items = lookup_join(found, orders, "order_id").unionByName(due.where("order_item_id IS NOT NULL"))
+    items = materialize(items.unionByName(bare, allowMissingColumns=True))
+    items = materialize(looked_up(items, "sellers", "seller_id", SELLER_ZIP))
+    items = looked_up(items, "shop_customers", "customer_id", CUSTOMER_ZIP)
+    return materialize(items.withColumn("matched", F.isnotnull("in_sellers") & F.isnotnull("in_shop_customers")))
+
+
+def _refresh_locations(data: DataFolder, path: str) -> None:
+    """Recompute the ZIPs' mean points, but only if a file of points has been added, changed or removed."""
+    marker = child(path, f"_POINTS_{data.version('geolocation')}")
+    if not exists(data.spark, marker):
+        write_table(located_as(centroids(data.table("geolocation")), "customer"), path)
+        write_text(data.spark, marker)
+
+
 def _kept_days(counts: DataFrame, batch_id: int, config: Config) -> tuple[set[int], set[int], set[int]]:
     """The delivery days within the threshold before this batch and after it, and all days seen before it."""
     moments = F.when(F.col("batch") < batch_id, F.lit(["before", "after"])).otherwise(F.lit(["after"]))

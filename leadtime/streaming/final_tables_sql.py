@@ -27,13 +27,15 @@ JOIN ({ZIP_FIRST_LOCATION}) ON geolocation_zip_code_prefix = zip_code_prefix
 
 ITEM_FEATURES = f"WITH {FEATURES} SELECT * FROM item_features"
 
-# This holds if batches come in the order in which their rows were logged.
+# This holds for a log that is there from the start, and for files that come in the order in which they were logged.
 CLOSED_WEEKS = f"""
 WITH {DATED}
 SELECT {_HEALTH}, (week_start + 14)::TIMESTAMP AS closed_at,
        (SELECT count(*) FROM dated late WHERE late.week_start = dated.week_start AND logged_at >= week_start + 14)
            AS late_rows
 FROM dated
-WHERE logged_at < week_start + 14 AND week_start + 14 <= (SELECT max(logged_at) FROM prediction_log)
+WHERE logged_at < week_start + 14 AND week_start + 14 <= (
+    SELECT max(logged_at) FROM dated WHERE logged_at::DATE <= least(purchase_dt + 60, current_date + 1)
+)
 GROUP BY week_start
 """

@@ -17,7 +17,7 @@ from leadtime.sources.files import child
 from leadtime.sources.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema_of
 from leadtime.sources.scratch import materialize, scratch_path
 from leadtime.sources.stored import merge_batch, read_or_empty, write_part
-from leadtime.streaming.runner import LARGE_STATE, first_arrivals, start
+from leadtime.streaming.runner import start_once_per_key
 
 ANSWERS = schema_of(
     request_id=LONG,
@@ -40,7 +40,7 @@ def start_scoring(requests: DataFrame, model: DeliveryModel, folder: str, every:
         write_part(answered(model, new).select(*ANSWERS.names), child(folder, "answers"), batch=batch_id)
         write_part(rejected(new), child(folder, "rejected"), batch=batch_id)
 
-    return start(first_arrivals(decode(requests), "request_id"), store, folder, every, LARGE_STATE)
+    return start_once_per_key(decode(requests), "request_id", store, folder, every)
 
 
 def stored_answers(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ def start_request_counts(requests: DataFrame, folder: str, every: str | None = N
         counts = batch.withColumns({"month": F.trunc("request_date", "month"), "request_count": F.lit(1)})
         merge_batch(add_up(counts), child(folder, "daily_counts"), "month", batch_id, add_up)
 
-    return start(first_arrivals(outcomes, "request_id"), store, folder, every, LARGE_STATE)
+    return start_once_per_key(outcomes, "request_id", store, folder, every)
 
 
 def stored_request_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,14 +51,22 @@ def start(
         return writer.option("checkpointLocation", child(folder, "checkpoint")).start()
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Let each key through once, in the batch that first brings it, however late its copies come.
+def start_once_per_key(
+    stream: DataFrame, key: str, store_batch: Callable[[DataFrame, int], None], folder: str, every: str | None = None
+) -> StreamingQuery:
+    """``start``, letting each key through once, in the batch that first brings it, however late its copies come.
 
     Streaming ``dropDuplicates`` would send every copy of a key to one task. An aggregation collapses copies before
     the shuffle instead. ``current_timestamp`` is fixed for a batch, also when the batch is replayed, so a key is new
-    exactly if it was first and last seen at the same time. The state holds one row for each key.
+    exactly if it was first and last seen at the same time. The state holds just the key and those two times: the rows
+    pass beside it, and are matched with the new keys inside the batch.
     """
-    row = F.struct(*(name for name in stream.columns if name != key))
-    seen = stream.select(key, *named(row=row, seen_at=F.current_timestamp())).groupBy(key)
-    history = seen.agg(*named(row=F.first("row"), first_seen=F.min("seen_at"), last_seen=F.max("seen_at")))
-    return history.where("first_seen = last_seen").select(key, "row.*")
+    seen = stream.select(key, F.current_timestamp().alias("seen_at")).groupBy(key)
+    new_keys = seen.agg(*named(first=F.min("seen_at"), last=F.max("seen_at"))).where("first = last").select(key)
+    rows = stream.select(key, F.struct(*stream.drop(key).columns).alias("row"))
+
+    def store_new(batch: DataFrame, batch_id: int) -> None:
+        keys = batch.groupBy(key).agg(*named(row=F.first("row", ignorenulls=True), is_new=F.bool_or(F.isnull("row"))))
+        store_batch(keys.where("is_new").select(key, "row.*"), batch_id)
+
+    return start(rows.unionByName(new_keys, allowMissingColumns=True), store_new, folder, every, LARGE_STATE)

@@ -1,17 +1,23 @@
 """Streams that get their rows in several deliveries, stop after each, and replay a batch on every restart."""
 
+import os
 import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from zlib import crc32
 
 import pytest
 
 from leadtime.config import VALID, Config
+from leadtime.operators.joins import lookup_join
 from leadtime.operators.weeks import during
+from leadtime.plans.preparation import SOURCE_TABLES
 from leadtime.plans.scoring import answer_requests
 from leadtime.plans.tuning import production_model
+from leadtime.session import session_settings
 from leadtime.sources.tables import DataFolder
 from leadtime.streaming import closed_weeks, features, final_tables_sql, locations, monitoring, requests
+from leadtime.streaming.runner import LARGE_STATE
 from tests.support import assert_matches_sql, assert_rows, data_files, duckdb_over, read_rows, write_rows, write_shop
 
 
@@ -79,6 +85,9 @@ def test_every_request_is_answered_once_as_in_batch(spark, trained, folder, deli
     assert_rows(requests.stored_answers(spark, folder).drop("received_at"), in_batch)
     quarantine = spark.read.parquet(f"{folder}/rejected").drop("batch")
     assert_rows(quarantine, spark.read.parquet(trained.path("rejected_requests")))
+    with session_settings(spark, LARGE_STATE):
+        state = spark.read.format("statestore").load(f"{folder}/checkpoint")
+    assert {kind for _, kind in state.select("value.*").dtypes} == {"timestamp"}
 
 
 def test_late_rows_correct_the_drift_of_their_week_only(spark, awkward_shop, folder, deliver):
@@ -126,15 +135,54 @@ def test_orders_enter_and_leave_the_feature_table_as_the_threshold_moves(spark,
     assert days_kept_after(orders[6:]) == [-1] * 80 + [1]
 
 
-def test_a_week_is_published_once_and_later_rows_are_set_aside(spark, folder, deliver):
-    first, second = date(2017, 6, 5), date(2017, 6, 12)
+def test_items_customers_and_zips_that_come_later_are_used(spark, awkward_shop, tmp_path, folder, deliver):
+    thirds = {table: in_three(read_rows(awkward_shop, table)) for table in SOURCE_TABLES}
+    items = read_rows(awkward_shop, "order_items")
+    thirds["order_items"] = [[row for row in items if crc32(row["order_id"].encode()) % 3 == n] for n in range(3)]
+    config = Config(str(tmp_path / "inbox"))
+    for number, orders in enumerate(thirds.pop("shop_orders")):
+        for table, parts in thirds.items():
+            write_rows(tmp_path / "inbox" / f"{table}.parquet" / f"part-{number}.parquet", table, parts[number])
+        deliver("shop_orders", orders, lambda stream: features.start_feature_refresh(stream, config, folder))
+    stored = features.stored_item_features(spark, folder)
+    assert_matches_sql(stored, duckdb_over(awkward_shop), final_tables_sql.ITEM_FEATURES)
 
-    def published_after(*rows):
-        log = [dict(log_id=number, purchase_dt=week, logged_at=datetime(2017, 6, day)) for number, week, day in rows]
-        deliver("prediction_log", log, lambda stream: closed_weeks.start_closed_weeks(stream, folder, allowed_days=2))
+
+def test_a_small_batch_joins_only_its_own_items_and_customers(spark, sample_shop, folder, deliver, monkeypatch):
+    def counting_join(facts, lookup, *arguments):
+        joined_rows.extend([facts.count(), lookup.count()])
+        return lookup_join(facts, lookup, *arguments)
+
+    joined_rows, orders, config = [], read_rows(sample_shop, "shop_orders")[:20], Config(sample_shop)
+    monkeypatch.setattr(features, "lookup_join", counting_join)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        deliver("shop_orders", orders, lambda stream: features.start_feature_refresh(stream, config, folder))
+    # The 200 sellers are few enough to be broadcast whole, while items and customers number thousands.
+    assert 0 < min(joined_rows) and max(joined_rows) <= 200
+
+
+def test_a_week_is_published_once_and_later_rows_are_set_aside(spark, tmp_path, folder, deliver):
+    first, second, data = date(2017, 6, 5), date(2017, 6, 12), DataFolder(spark, str(tmp_path / "inbox"))
+
+    def published_after(*rows, year=2017):
+        log = [dict(log_id=number, purchase_dt=week, logged_at=datetime(year, 6, day)) for number, week, day in rows]
+        deliver("prediction_log", log, lambda _: closed_weeks.start_closed_weeks(data, folder, allowed_days=2))
         return sorted(row[:2] for row in closed_weeks.stored_closed_weeks(spark, folder).collect())
 
-    assert published_after((1, first, 6), (2, first, 13), (3, second, 13), (4, None, 13)) == []
+    assert published_after((1, first, 6), (2, first, 13), (3, second, 13), (4, None, 30)) == []
+    assert published_after((11, None, 1), (12, first, 1), (13, date(2171, 6, 1), 1), year=2171) == []
     assert published_after((5, first, 13), (6, first, 14), (7, second, 15)) == [(first, 3)]
-    assert published_after((8, first, 7), (9, second, 20), (10, None, 21)) == [(first, 3), (second, 3)]
-    assert sorted(row.log_id for row in closed_weeks.stored_late_rows(spark, folder).collect()) == [6, 8]
+    assert published_after((8, first, 7), (9, second, 20), (10, date(2017, 6, 21), 21)) == [(first, 3), (second, 3)]
+    assert sorted(row.log_id for row in closed_weeks.stored_late_rows(spark, folder).collect()) == [6, 8, 12]
+
+
+@pytest.mark.parametrize(("seconds_apart", "files_per_batch"), [(0, 3), (1, 6)])
+def test_a_backlog_gives_the_same_weeks_in_any_batches(spark, awkward_shop, tmp_path, seconds_apart, files_per_batch):
+    log, folder, data = read_rows(awkward_shop, "prediction_log"), str(tmp_path / "job"), DataFolder(spark, tmp_path)
+    for number, rows in enumerate([*(log[start::7] for start in range(7)), []]):
+        file = tmp_path / "prediction_log.parquet" / f"part-{number}.parquet"
+        write_rows(file, "prediction_log", rows)
+        os.utime(file, (1e9, 1e9 + number * seconds_apart))
+    closed_weeks.start_closed_weeks(data, folder, files_per_batch=files_per_batch).awaitTermination()
+    expected = f"SELECT * EXCLUDE (late_rows) FROM ({final_tables_sql.CLOSED_WEEKS})"
+    assert_matches_sql(closed_weeks.stored_closed_weeks(spark, folder), duckdb_over(awkward_shop), expected)
