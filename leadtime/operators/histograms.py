@@ -15,15 +15,16 @@ from leadtime.operators.frames import with_costly_columns
 EDGE_NUDGE = 1e-9
 
 
-def bin_counts(rows: DataFrame, value: str, bins: int, keys: Sequence[str] = ()) -> DataFrame:
+def bin_counts(rows: DataFrame, value: str, bins: int, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Count each group's finite values in ``bins`` equal bins, empty bins included.
 
     All groups share their edges, which run from the lowest to the highest value, and the last bin includes its end.
-    If all values are equal, the bins span one unit around them.
+    If all values are equal, the bins span one unit around them. A row counts ``weight`` times, or else once.
     """
     if bins < 1:
         raise ValueError("a histogram needs at least one bin")
-    values = rows.select(*keys, F.col(value).cast("double").alias("value")).where(is_finite("value"))
+    counted = named(value=F.col(value).cast("double"), weight=F.col(weight) if weight else F.lit(1))
+    values = rows.select(*keys, *counted).where(is_finite("value"))
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     span = values.agg(F.struct(*named(low=F.min("value") - margin, high=F.max("value") + margin))).scalar()
     low, width = F.col("span.low"), F.col("span.high") - F.col("span.low")
@@ -31,7 +32,7 @@ def bin_counts(rows: DataFrame, value: str, bins: int, keys: Sequence[str] = ())
     filled = (
         with_costly_columns(values, {"span": span})
         .groupBy(*keys, *named(low=low, width=width, bin=position))
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .groupBy(*keys, "low", "width")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
     )

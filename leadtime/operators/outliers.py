@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadtime.functions.aggregates import total
 from leadtime.functions.columns import ColumnOrName, column, named
 from leadtime.functions.numbers import is_finite
 from leadtime.operators.filters import not_above
 from leadtime.operators.joins import lookup_join
-from leadtime.operators.quantiles import QUARTILES, day_counts, day_quantiles, quantiles_by_key, ranked
+from leadtime.operators.quantiles import QUARTILES, day_counts, day_quantiles, quantile, quantiles_by_key, ranked
 from leadtime.sources.scratch import materialize_if_large
 
 REACH = 1.5
@@ -30,21 +31,18 @@ def upper_fence(q1: ColumnOrName, q3: ColumnOrName) -> Column:
 def box_summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Quartiles, fences, whiskers and outlier counts of the finite values, for each key that has any."""
     values = rows.select(*keys, F.col(value).cast("double").alias("value")).where(is_finite("value"))
-    boxes = quantiles_by_key(values, keys, "value", QUARTILES).withColumns(
-        {"lower_fence": lower_fence("q1", "q3"), "upper_fence": upper_fence("q1", "q3")}
-    )
-    below = F.col("value") < F.col("lower_fence") - TOLERANCE
-    above = F.col("value") > F.col("upper_fence") + TOLERANCE
-    inside = F.when(~below & ~above, F.col("value"))
-    return (
-        lookup_join(values, materialize_if_large(boxes), keys, nulls_match=True)
-        .groupBy(*keys)
-        .agg(
-            *(F.max(name).alias(name) for name in boxes.columns if name not in keys),
-            *named(below_count=F.count_if(below), above_count=F.count_if(above)),
-            *named(lower_whisker=F.min(inside), upper_whisker=F.max(inside), outlier_count=F.count_if(below | above)),
-        )
+    quartiles = materialize_if_large(quantiles_by_key(values, keys, "value", QUARTILES))
+    return _boxes(lookup_join(values, quartiles, keys, nulls_match=True).withColumn("n", F.lit(1)), keys)
+
+
+def day_box_summary(rows: DataFrame, keys: Sequence[str], days: str) -> DataFrame:
+    """``box_summary`` of a column of whole days, read off its histogram in a single pass."""
+    histogram = ranked(day_counts(rows, keys, days), keys, days).withColumn("value", F.col(days).cast("double"))
+    quartiles = histogram.groupBy(*keys).agg(
+        *named(value_count=F.sum("n"), entries=F.collect_list(F.struct("value", "n"))),
+        *(quantile(days, share).alias(name) for name, share in QUARTILES.items()),
     )
+    return _boxes(quartiles.select("*", F.inline("entries")), keys)
 
 
 def trim_above_fence(rows: DataFrame, days: str) -> DataFrame:
@@ -91,6 +89,20 @@ def settled_fences(rows: DataFrame, keys: Sequence[str], days: str) -> DataFrame
     )
 
 
+def _boxes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Summarise rows that each hold a ``value``, its count ``n``, and their key's quartiles and ``value_count``."""
+    fences = {"lower_fence": lower_fence("q1", "q3"), "upper_fence": upper_fence("q1", "q3")}
+    below = F.col("value") < F.col("lower_fence") - TOLERANCE
+    above = F.col("value") > F.col("upper_fence") + TOLERANCE
+    inside = F.when(~below & ~above, F.col("value"))
+    below_count, above_count = (total(F.when(side, F.col("n"))) for side in (below, above))
+    return values.withColumns(fences).groupBy(*keys).agg(
+        *(F.max(name).alias(name) for name in ("value_count", *QUARTILES, *fences)),
+        *named(below_count=below_count, above_count=above_count),
+        *named(lower_whisker=F.min(inside), upper_whisker=F.max(inside), outlier_count=below_count + above_count),
+    )
+
+
 def _size(histogram: Column) -> Column:
     return F.element_at(histogram, -1).through
 

@@ -19,6 +19,9 @@ def decode(requests: DataFrame) -> DataFrame:
     The error is ``malformed`` unless the body is exactly one standard JSON object, ``missing_field`` if a field is
     absent or null, and ``bad_value`` if the ZIP is no whole number or a coordinate no finite number. Numbers may be
     given as strings. Rejected requests have null fields. Only they keep their body, so later shuffles stay narrow.
+
+    Two limits come from Spark's JSON parser: a body is ``malformed`` if any field is nested about 1,000 deep or is a
+    number of over 1,000 digits, and a ZIP counts as whole if its fraction is too small for 18 decimal places.
     """
     parsed = with_costly_columns(requests, {"_parsed": _parse_with_seal(F.col("body"))})
     texts, seal = (F.get("_parsed", position) for position in (0, 1))

@@ -17,10 +17,11 @@ from leadtime.operators.histograms import bin_counts
 from leadtime.operators.joins import lookup_join
 from leadtime.operators.locations import first_points
 from leadtime.operators.orders import DAYS, PURCHASED, delivered_orders, with_delivery_days
-from leadtime.operators.outliers import box_summary, settled_fences, trim_above_fence
+from leadtime.operators.outliers import box_summary, day_box_summary, settled_fences, trim_above_fence
 from leadtime.operators.profiles import for_every_measure, stack_measures
+from leadtime.operators.quantiles import day_counts
 from leadtime.plans.preparation import CUSTOMER_ZIP, SELLER_ZIP, shipments, with_match_flags
-from leadtime.sources.scratch import materialize_if_large
+from leadtime.sources.scratch import materialize, materialize_if_large
 from leadtime.sources.tables import DataFolder
 
 # Slower deliveries are treated as outliers throughout the exploration.
@@ -116,12 +117,13 @@ def box_stats(spark: SparkSession, source: Source) -> DataFrame:
 
 def grouped_histogram(spark: SparkSession, source: Source, bins: int = 30) -> DataFrame:
     """Delivery days of each order status on shared bins, without the slow outliers."""
-    return bin_counts(_days_by_status(data_of(spark, source)), DAYS, bins, ["order_status"])
+    days = materialize(day_counts(_days_by_status(data_of(spark, source)), ["order_status"], DAYS))
+    return bin_counts(days, DAYS, bins, ["order_status"], weight="n")
 
 
 def grouped_box_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Box-plot numbers of delivery days for each order status, without the slow outliers."""
-    boxes = box_summary(_days_by_status(data_of(spark, source)), ["order_status"], DAYS)
+    boxes = day_box_summary(_days_by_status(data_of(spark, source)), ["order_status"], DAYS)
     return boxes.select("order_status", *BOX)
 
 
@@ -138,8 +140,7 @@ def _first_items(data: DataFolder) -> DataFrame:
 
 
 def _days_by_status(data: DataFolder) -> DataFrame:
-    orders = at_most(_all_orders(data), DAYS, SLOWEST_DAYS).dropna(subset=["order_status"])
-    return materialize_if_large(orders.select("order_status", DAYS))
+    return at_most(_all_orders(data), DAYS, SLOWEST_DAYS).dropna(subset=["order_status"])
 
 
 def _plotted_measures(data: DataFolder) -> dict[str, DataFrame]:

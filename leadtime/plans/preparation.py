@@ -75,10 +75,14 @@ def with_match_flags(raw_orders: DataFrame, items: DataFrame, data: DataFolder)
     return orders.join(item_counts, "order_id", "left")
 
 
-def feature_rows(spark: SparkSession, config: Config) -> DataFrame:
-    """The feature rows, not stored. The slowest orders are cut before any matching, and each order counts once."""
+def feature_rows(spark: SparkSession, config: Config, orders: DataFrame | None = None) -> DataFrame:
+    """The feature rows, not stored. The slowest orders are cut before any matching, and each order counts once.
+
+    A caller that has read the raw ``orders`` already may pass them.
+    """
     data = config.data(spark)
-    orders = data.columns("shop_orders", "order_id", "customer_id", PURCHASED, DELIVERED)
+    if orders is None:
+        orders = data.columns("shop_orders", "order_id", "customer_id", PURCHASED, DELIVERED)
     kept = trim_slowest(materialize_if_large(_timed(orders, config)), config.kept_share)
     items = data.columns("order_items", "order_id", "seller_id")
     return shipments(kept, items, data, centroids(data.table("geolocation"))).select(*FEATURES.names)
@@ -113,8 +117,12 @@ def write_merged(spark: SparkSession, config: Config, reuse: bool = False) -> bo
     if reuse and is_complete(spark, config.path("merged")):
         log.info("reusing %s", config.path("merged"))
         return False
-    quarantine_unreadable(config.data(spark).table("shop_orders"), config.path("unreadable_orders"))
-    write_table(feature_rows(spark, config), config.path("merged"), config.table_format)
+    orders = config.data(spark).columns("shop_orders", "*")
+    writes = (
+        lambda: quarantine_unreadable(orders, config.path("unreadable_orders")),
+        lambda: write_table(feature_rows(spark, config, orders), config.path("merged"), config.table_format),
+    )
+    concurrently(spark, lambda write: write(), writes)
     return True
 
 

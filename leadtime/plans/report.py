@@ -38,7 +38,7 @@ def exploration_report(spark: SparkSession, source: Source, report_dir: str | No
     The export tables are left registered as temporary views under their names, for follow-up questions. The sections
     are independent, so they run side by side. They scan the tables many times, so CSV is first converted.
     """
-    report_dir = report_dir or scratch_path(spark, "report")
+    report_dir, trees = report_dir or scratch_path(spark, "report"), Config.of(source).trees
     if any(map(data_of(spark, source).is_csv, EXPORT_TABLES)):
         converted = scratch_path(spark, "export")
         convert_export(spark, Config.of(source), converted)
@@ -52,7 +52,7 @@ def exploration_report(spark: SparkSession, source: Source, report_dir: str | No
     def build(describe: Callable[[SparkSession, str], DataFrame]) -> dict[str, DataFrame]:
         stored = store(describe.__name__, describe(spark, source))
         if (rows := stored.get("exploration_table")) is not None:
-            errors, importances = wide_model_results(rows)
+            errors, importances = wide_model_results(rows, trees)
             stored |= store("wide_model_fit", errors) | store("feature_importance", importances)
         return stored
 

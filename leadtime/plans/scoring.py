@@ -20,20 +20,23 @@ from leadtime.sources.scratch import materialize
 from leadtime.sources.stored import write_table
 
 
-def score_file(spark: SparkSession, config: Config, input_path: str, output_path: str) -> DataFrame:
+def score_file(
+    spark: SparkSession, config: Config, input_path: str, output_path: str, multi_line: bool = False
+) -> DataFrame:
     """Score a CSV file of feature rows with the production model. See ``write_predictions``.
 
-    The header must name the model's features. They may come in any order, with or without other columns.
+    The header must name the model's features. They may come in any order, with or without other columns, which
+    need ``multi_line`` if they hold line breaks.
     """
     model = production_model(spark, config)
     fields = {field.name: field for field in (*FEATURES, *model.encoder.schema)}
-    rows = read_csv_by_header(spark, input_path, StructType(list(fields.values())))
+    rows = read_csv_by_header(spark, input_path, StructType(list(fields.values())), multi_line)
     return write_predictions(model, rows, output_path)
 
 
 def write_predictions(model: DeliveryModel, rows: DataFrame, output_path: str) -> DataFrame:
     """Replace the CSV output with the features and the unrounded prediction, and return the whole scored rows."""
-    scored = model.predict(rows)
+    scored = materialize(model.predict(rows))
     write_table(scored.select(*model.spec.columns, "prediction"), output_path, "csv")
     return scored
 

@@ -62,12 +62,12 @@ def fresh_splits(spark: SparkSession, config: Config) -> dict[str, DataFrame]:
     return split_by_date(materialize(needed), config)
 
 
-def wide_model_results(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def wide_model_results(rows: DataFrame, settings: TreeSettings) -> tuple[DataFrame, DataFrame]:
     """Fit the wide model to an exploration table, and return its training error and its ``importance_table``."""
     if rows.isEmpty():
         errors, importances = unmeasured(rows), dict.fromkeys(WIDE_FEATURES.columns, 0.0)
     else:
-        model = TrainingSet(rows, WIDE_FEATURES).fit()
+        model = TrainingSet(rows, WIDE_FEATURES).fit(settings)
         errors, importances = evaluate(model, rows), model.importances()
     return errors, importance_table(rows.sparkSession, WIDE_FEATURES, importances)
 
@@ -155,13 +155,13 @@ def ordered_category_encoding(spark: SparkSession, source: Source) -> DataFrame:
 
 def wide_model_fit(spark: SparkSession, source: Source) -> DataFrame:
     """The training error of an exploratory model on six features. No rows are held out, so it flatters the model."""
-    errors, _ = wide_model_results(_wide_rows(spark, source))
+    errors, _ = wide_model_results(_wide_rows(spark, source), Config.of(source).trees)
     return errors
 
 
 def feature_importance(spark: SparkSession, source: Source) -> DataFrame:
     """The six exploration features, ranked by their share in what the wide model explains."""
-    _, importances = wide_model_results(_wide_rows(spark, source))
+    _, importances = wide_model_results(_wide_rows(spark, source), Config.of(source).trees)
     return importances
 
 
