@@ -16,7 +16,20 @@ from pyspark.sql.streaming import StreamingQuery
 from leadtime import plans
 from leadtime.config import Config
 from leadtime.operators.weeks import during
-from leadtime.plans import ingestion, monitoring, preparation, release, report, scoring, training, tuning
+from leadtime.plans import (
+    arrivals,
+    ingestion,
+    monitoring,
+    order_features,
+    preparation,
+    promotion,
+    release,
+    report,
+    reviews,
+    scoring,
+    training,
+    tuning,
+)
 from leadtime.plans.weekly_loads import WeeklyTable
 from leadtime.session import build_session
 from leadtime.sources.schemas import SCORED
@@ -90,16 +103,23 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--at-once", type=int, default=8, help="how many trials run side by side")
 
     add("register", tuning.register_best, "refit the best trial as the next model version", shown=True)
+    add("challenge", promotion.challenge, "retrain, and switch production if the new model is better", shown=True)
 
     command = add("score", scoring.score_file, "score a CSV file of features with the production model")
     command.add_argument("input_path")
     command.add_argument("output_path")
+    command.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted values")
+
+    add("open-orders", arrivals.estimate_open_orders, "estimate the arrival of every order that is under way")
+    add("promises", arrivals.compare_with_promises, "compare the model's dates with the promised ones", shown=True)
+    add("baskets", order_features.write_order_baskets, "write each order's totals and farthest distance")
+    add("reviews", reviews.score_reviews, "score how unhappy each review's text sounds")
 
     add("validate-requests", scoring.validate_requests, "sort logged requests into accepted and rejected ones")
     add("answer-requests", scoring.answer_requests, "answer logged requests with the production model")
 
     monitor = add("monitor", monitoring.monitor, "rebuild the metrics table from served predictions", shown=True)
-    monitor.add_argument("--append", action="store_true", help="keep the stored weeks, and add those that are lacking")
+    monitor.add_argument("--append", action="store_true", help="add ended weeks, and correct those with late rows")
     for command in (monitor, add("backfill", monitoring.backfill, "rebuild the metrics table by scoring history")):
         command.add_argument("--baseline-range-share", action="store_true", help="store the baseline's in-range share")
 
@@ -173,5 +193,5 @@ def _start_stream(spark: SparkSession, config: Config, name: str, every: str | N
             scored, baseline = data.stream("prediction_log"), during(data.table("prediction_log"), config.valid)
             return start_weekly_drift(scored, baseline, folder, config.backfill, config.features, every)
         case "closed-weeks":
-            return start_closed_weeks(data.stream("prediction_log"), folder, days, every)
+            return start_closed_weeks(data, folder, days, every)
     raise ValueError(f"unknown stream {name!r}")

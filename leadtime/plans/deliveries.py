@@ -32,6 +32,7 @@ from leadtime.operators.orders import (
     delivered_orders,
 )
 from leadtime.operators.quantiles import day_counts, quantile, quantiles_by_key, ranked
+from leadtime.operators.reviews import last_scores
 from leadtime.plans.preparation import SELLER_ZIP, shipments
 from leadtime.sources.scratch import materialize_if_large
 from leadtime.sources.tables import DataFolder
@@ -126,14 +127,9 @@ def delivery_by_payment(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def delivery_by_review_score(spark: SparkSession, source: Source) -> DataFrame:
-    """Delivery days and late orders by the score of each order's last answered review.
-
-    An unreadable answer time counts as the earliest, and of reviews answered at the same time the lowest counts.
-    """
+    """Delivery days and late orders by the score of each order's last answered review."""
     data = data_of(spark, source)
-    recency = F.struct(parse_time("review_answer_timestamp"), F.bitwise_not("review_score"))
-    last_score = F.max_by("review_score", recency).alias("review_score")
-    scores = data.table("order_reviews").groupBy("order_id").agg(last_score)
+    scores = last_scores(data.table("order_reviews"))
     return _lateness_report(_with_lateness(data).join(scores, "order_id"), ["review_score"], median_days=0.5)
 
 

@@ -12,8 +12,10 @@ from leadtime.plans import (
     geography_sql,
     ingestion_sql,
     monitoring_sql,
+    order_features_sql,
     preparation_sql,
     profiling_sql,
+    reviews_sql,
     scoring_sql,
     training_sql,
     tuning_sql,
@@ -29,8 +31,10 @@ SQL_MODULES = (
     geography_sql,
     ingestion_sql,
     monitoring_sql,
+    order_features_sql,
     preparation_sql,
     profiling_sql,
+    reviews_sql,
     scoring_sql,
     training_sql,
     tuning_sql,
