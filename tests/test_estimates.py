@@ -5,6 +5,7 @@ import pytest
 
 from leadtime.operators.clustering import assign_clusters
 from leadtime.plans import drift, drift_sql, geography, geography_sql, preparation, profiling, profiling_sql
+from leadtime.plans.preparation_sql import FEATURES
 from leadtime.sources.schemas import EXPORT_TABLES
 from tests.support import assert_rows, duckdb_over, frame, read_rows
 
@@ -55,6 +56,8 @@ def test_estimated_quantiles(spark, shop):
 
 def test_estimated_threshold(spark, shop):
     rows = preparation.approx_quantile_trim(spark, shop).collect()
+    timed = "SELECT order_id, delivery_time FROM in_period WHERE delivery_time IS NOT NULL"
+    assert_rows([row[:2] for row in rows], duckdb_over(shop).sql(f"WITH {FEATURES} {timed}").fetchall())
     (threshold,) = {row.threshold for row in rows} or {None}
     assert_near_rank(threshold, [row.delivery_time for row in rows], 0.95)
     assert all(row.kept == (row.delivery_time <= threshold) for row in rows)

@@ -4,7 +4,7 @@ import pytest
 
 from leadtime.model.registry import Registry
 from leadtime.plans.preparation_sql import FEATURE_TABLE
-from leadtime.plans.release import release, release_outputs
+from leadtime.plans.release import release, release_outputs, release_run
 from tests.support import data_files, duckdb_over
 
 
@@ -34,6 +34,11 @@ def test_a_stop_just_after_registering_adds_no_second_version(spark, config):
     assert Registry(spark, config.work_dir).versions().count() == 1
 
 
+def test_a_one_off_release_takes_two_starts(spark, config):
+    starts = {row.output_name: row.written_by for row in release_run(spark, config).where("row_count > 0").collect()}
+    assert starts == {"merged": 1, "train": 1, "valid": 1, "model_versions": 1, "predictions": 2, "model_metrics": 2}
+
+
 def test_an_unknown_stage_is_refused(spark, config):
     with pytest.raises(ValueError, match="deploy"):
         release(spark, config, stop_after="deploy")
