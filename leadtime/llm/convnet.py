@@ -136,7 +136,7 @@ class _Adam:
 
     def __init__(self, values: np.ndarray, rate: float) -> None:
         self.values, self.rate = values, rate
-        self.mean, self.square = np.zeros_like(values), np.zeros_like(values)
+        self.mean, self.square = np.zeros((2, *values.shape), values.dtype)
 
     def step(self, rows: np.ndarray | slice, gradient: np.ndarray, step: int) -> None:
         self.mean[rows] = mean = 0.9 * self.mean[rows] + 0.1 * gradient

@@ -52,8 +52,8 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = 12_000,
-    max_bytes: int = 48 << 20,
+    max_examples: int = 8_000,
+    max_bytes: int = 24 << 20,
     languages: int = 8,
     steps: int = 100,
     seed: int = 0,
@@ -130,4 +130,4 @@ def _cluster(profiles: np.ndarray, count: int) -> np.ndarray:
 def _threshold(logits: np.ndarray, labels: np.ndarray) -> float:
     """The cut whose scores have the least squared error, which lies midway where the classes are well apart."""
     cuts = np.linspace(logits.min(), logits.max(), 201)
-    return float(cuts[((sigmoid(logits - cuts[:, None]) - labels) ** 2).sum(axis=1).argmin()])
+    return float(min(cuts, key=lambda cut: np.square(sigmoid(logits - cut) - labels).sum()))
