@@ -19,12 +19,19 @@ from leadtime.llm.components import connected_components, with_component
 from leadtime.llm.tables import Stored, store
 from leadtime.operators.frames import with_costly_columns
 
+_POSTING = ("size", "id", "reach", "own", "parity")
+_PARITY_LONGS = 8
+
 
 @dataclass(frozen=True)
 class Jaccard:
-    """The rule that links two texts: their sets of ``shingles`` have a Jaccard similarity of ``threshold`` or more."""
+    """The rule that links two texts: their sets of ``shingles`` have a Jaccard similarity of ``threshold`` or more.
+
+    ``most_shingles`` is an upper bound on the size of a text's set that is much cheaper to compute than the set.
+    """
 
     shingles: Callable[[Column], Column]
+    most_shingles: Callable[[Column], Column]
     threshold: float
 
     def __post_init__(self) -> None:
@@ -81,13 +88,13 @@ def similar_components(pairs: DataFrame, crowd: DataFrame, texts: DataFrame, rul
 
     spanning = candidates.rows.groupBy("right").agg(F.min("left").alias("left"))
     if postings:
-        spanning = spanning.unionByName(_pairs_with_best_partner(postings))
+        spanning = spanning.unionByName(_pairs_with_best_partner(postings, rule))
     first = connected_components(_verified(store(spanning.distinct().coalesce(known.tasks)), known, rule))
 
     apart = with_component(with_component(candidates.rows, first, "left", "one"), first, "right", "other")
     apart = apart.where("one != other")
     if postings:
-        apart = apart.unionByName(_pairs_across_components(postings, first))
+        apart = apart.unionByName(_pairs_across_components(postings, first, rule))
     remaining = store(apart.distinct().coalesce(known.tasks))
     if not remaining.count:
         return first
@@ -100,48 +107,80 @@ def similar_components(pairs: DataFrame, crowd: DataFrame, texts: DataFrame, rul
 
 def _verified(pairs: Stored, known: Stored, rule: Jaccard) -> DataFrame:
     """The pairs whose whole texts meet the rule. Pairs are small but costly, so they are first dealt out evenly."""
-    rows = pairs.rows.repartition(max(known.tasks, _cores(pairs.rows)), "left", "right")
+    cores = pairs.rows.sparkSession.sparkContext.defaultParallelism
+    rows = pairs.rows.repartition(max(known.tasks, cores), "left", "right")
     for end in ("right", "left"):
         texts = known.renamed(id=end, text=f"{end}_text", crowded=f"{end}_crowded")
         rows = texts.joined_to(rows, end, skewed=end == "left")
     return rule.linked(rows, "left_text", "right_text").select(*pairs.rows.columns)
 
 
+def _mostly_shared(texts: DataFrame, rule: Jaccard) -> DataFrame:
+    """The texts, without those that have too many shingles of their own to be similar to any other."""
+    above, below = rule.ratio
+    tokens = _tokens(texts, rule).groupBy("token").agg(F.min("id").alias("id"), F.count("*").alias("holders"))
+    own = tokens.where("holders = 1").groupBy("id").agg(F.count("*").alias("own"))
+    allowed = rule.most_shingles(F.col("text")).cast("long") * (below - above)
+    return store(own).joined_to(texts, "id", "left").where(F.zeroifnull("own") * below <= allowed)
+
+
 def _prefix_postings(texts: DataFrame, rule: Jaccard) -> Stored:
-    """``(token, id, size, reach)`` for each shingle that could be the rarest one that its text shares with a partner.
+    """A posting for each shingle that could be the rarest one that its text shares with a partner.
 
     If it is, the two share at most the shingles from it on, which bounds the partner's size by ``reach``. Two similar
-    texts therefore have postings of one token in which each ``size`` is within the other's ``reach``.
+    texts therefore have postings of one ``token`` for which ``_could_link`` holds.
     """
-    sets = texts.repartition(_shuffle_tasks(texts), "id").select("id", rule.shingles(F.col("text")).alias("tokens"))
-    tokens = sets.select(
-        F.spark_partition_id().alias("part"),
-        F.struct("id", F.size("tokens").cast("long").alias("size")).alias("holder"),
-        F.explode_outer("tokens").alias("token"),
-    )
+    tokens = _tokens(_mostly_shared(texts, rule), rule).withColumn("part", F.spark_partition_id())
     # One row for each token and task, so that a token of every text makes no hot key.
-    holders = store(tokens.groupBy("token", "part").agg(F.collect_list("holder").alias("holders")).drop("part"))
+    holders = tokens.groupBy("token", "part").agg(F.collect_list(F.struct("id", "size")).alias("holders"))
+    holders = store(holders.drop("part"))
     frequencies = holders.rows.groupBy("token").agg(F.sum(F.size("holders")).alias("frequency"))
     shared = store(frequencies.where("frequency > 1").coalesce(holders.tasks)).joined_to(holders.rows, "token")
-    shared = shared.select("token", "frequency", F.inline("holders"))
 
     above, below = rule.ratio
-    from_here_on = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("frequency"), "token")).cast("long")
-    postings = shared.withColumn("reach", F.floor(from_here_on * (above + below) / above) - F.col("size"))
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "token")
+    whole_text = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    from_here_on = F.row_number().over(commonest_first).cast("long")
+    bits = (f"if(pmod(token >> 6, {_PARITY_LONGS}) = {at}, 1L << int(token & 63), 0L)" for at in range(_PARITY_LONGS))
+    postings = shared.select("token", "frequency", F.inline("holders")).withColumns(
+        {
+            "reach": F.floor(from_here_on * (above + below) / above) - F.col("size"),
+            "rarer": F.col("size") - from_here_on,
+            "own": F.col("size") - F.count("*").over(whole_text),
+            "parity": F.array(*(F.bit_xor(F.expr(bit)).over(whole_text) for bit in bits)),
+        }
+    )
     postings = postings.where(F.col("reach") * below >= F.col("size") * above)
-    return store(postings.select("token", "id", "size", "reach").coalesce(holders.tasks))
+    return store(postings.select("token", "rarer", *_POSTING).coalesce(holders.tasks))
 
 
-def _pairs_with_best_partner(postings: Stored) -> DataFrame:
-    """Pair each posting with the one of its token that has the most reach to spare, such as the original of copies."""
-    best = F.max(F.struct((F.col("reach") - F.col("size")).alias("spare"), "id", "size", "reach")).alias("best")
+def _could_link(partner: str, rule: Jaccard) -> Column:
+    """Whether a posting and the one in the struct ``partner`` leave it open that their texts are similar.
+
+    Each must be within the other's reach. Besides, every ``own`` shingle and every differing bit of the ``parity``
+    bitmaps proves a shingle that just one of them has (Sandes, Teodoro and Melo, 2020).
+    """
+    above, below = rule.ratio
+    differing = " + ".join(f"bit_count(parity[{at}] ^ {partner}.parity[{at}])" for at in range(_PARITY_LONGS))
+    return F.expr(
+        f"size <= {partner}.reach AND {partner}.size <= reach AND "
+        f"(own + {partner}.own + {differing}) * {below + above} <= (size + {partner}.size) * {below - above}"
+    )
+
+
+def _pairs_with_best_partner(postings: Stored, rule: Jaccard) -> DataFrame:
+    """Pair each posting with the one in which its token comes earliest.
+
+    That text has the fewest rarer shingles, as does the original among near copies, or the barest of the texts that
+    share a passage.
+    """
+    best = F.min(F.struct("rarer", *_POSTING)).alias("best")
     partners = store(postings.rows.groupBy("token").agg(best).coalesce(postings.tasks))
-    paired = partners.joined_to(postings.rows, "token", skewed=True)
-    paired = paired.where("id != best.id AND size <= best.reach AND best.size <= reach")
-    return paired.selectExpr("best.id AS left", "id AS right")
+    paired = partners.joined_to(postings.rows, "token", skewed=True).where("id != best.id")
+    return paired.where(_could_link("best", rule)).selectExpr("best.id AS left", "id AS right")
 
 
-def _pairs_across_components(postings: Stored, components: Stored) -> DataFrame:
+def _pairs_across_components(postings: Stored, components: Stored, rule: Jaccard) -> DataFrame:
     """Every pair that passes the prefix filter, and whose ends lie in different components ``one`` and ``other``.
 
     The postings of a token's largest component are only ever paired with those outside it, never with each other.
@@ -159,16 +198,14 @@ def _pairs_across_components(postings: Stored, components: Stored) -> DataFrame:
     contested = store(contested.where("components > 1").coalesce(postings.tasks))
     hopeful = contested.joined_to(labelled, "token", skewed=True).where("size <= most_reach AND least_size <= reach")
     outsiders = hopeful.where("component != largest")
-    outsiders = store(outsiders.select("token", F.struct("id", "size", "reach", "component").alias("outsider")))
-    paired = outsiders.joined_to(hopeful, "token", skewed=True).where(
-        "(component = largest OR component < outsider.component) AND size <= outsider.reach AND outsider.size <= reach"
-    )
+    outsiders = store(outsiders.select("token", F.struct(*_POSTING, "component").alias("outsider")))
+    paired = outsiders.joined_to(hopeful, "token", skewed=True)
+    paired = paired.where("component = largest OR component < outsider.component").where(_could_link("outsider", rule))
     return paired.selectExpr("outsider.id AS left", "id AS right", "outsider.component AS one", "component AS other")
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _tokens(texts: DataFrame, rule: Jaccard) -> DataFrame:
+    """``(id, size, token)`` for each of the ``size`` distinct shingles of each text."""
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = texts.repartition(tasks, "id").select("id", rule.shingles(F.col("text")).alias("tokens"))
+    return sets.select("id", F.size("tokens").cast("long").alias("size"), F.explode_outer("tokens").alias("token"))
