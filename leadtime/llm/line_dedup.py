@@ -36,11 +36,15 @@ def dedup_lines(
     ``doc_id`` are ordered by their hash.
     """
     lines = _filled_lines(docs)
-    signatures = store(_band_keys(lines, shingle_size, bands, band_rows)).rows
-    members = shared_buckets(signatures.select("id", F.explode("buckets").alias("bucket")), small_bucket)
-    rule = Jaccard(lambda line: _shingle_set(line, shingle_size), threshold)
-    groups = similar_components(small_bucket_pairs(members.rows), members.rows.where("crowded"), lines, rule)
-    return _without_lines(docs, _later_places(store(lines.drop("text")), groups))
+    rule = Jaccard(lambda line: _shingle_set(line, shingle_size), lambda line: F.length(_comparable(line)), threshold)
+
+    def removals() -> DataFrame:
+        signatures = store(_band_keys(lines, shingle_size, bands, band_rows)).rows
+        members = shared_buckets(signatures.select("id", F.explode("buckets").alias("bucket")), small_bucket).rows
+        groups = similar_components(small_bucket_pairs(members), members.where("crowded"), lines, rule)
+        return _later_places(store(lines.drop("text")), groups)
+
+    return _without_lines(docs, store_result(docs.sparkSession, removals))
 
 
 def _filled_lines(docs: DataFrame) -> DataFrame:
@@ -91,7 +95,7 @@ def _band_keys(lines: DataFrame, shingle_size: int, bands: int, band_rows: int)
     return rows.withColumns(shingles).groupBy("id").agg(F.array(*keys).alias("buckets"))
 
 
-def _later_places(places: Stored, groups: Stored) -> Stored:
+def _later_places(places: Stored, groups: Stored) -> DataFrame:
     """``(doc_id, version, numbers)``: the lines of each document that are not the first of their group."""
     place = F.struct("doc_id", "version", "number")
     labelled = with_component(places.rows, groups)
@@ -100,7 +104,7 @@ def _later_places(places: Stored, groups: Stored) -> Stored:
     firsts = rivals.summarised(rivals.rows.groupBy("component").agg(F.min(place).alias("first")))
     later = firsts.joined_to(rivals.rows, "component", skewed=True).where(place != F.col("first"))
     numbers = later.groupBy("doc_id", "version").agg(F.collect_set("number").alias("numbers"))
-    return store(numbers.coalesce(rivals.tasks))
+    return numbers.coalesce(rivals.tasks)
 
 
 def _without_lines(docs: DataFrame, removals: Stored) -> DataFrame:

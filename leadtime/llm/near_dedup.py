@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from leadtime.llm.components import with_component
 from leadtime.llm.hashing import GOLDEN, hash_each, scramble
 from leadtime.llm.linking import Jaccard, shared_buckets, similar_components, small_bucket_pairs
-from leadtime.llm.tables import store, without_documents
+from leadtime.llm.tables import store, store_result, without_documents
 from leadtime.llm.text import SPACED_WORD, ascii_lower, matches, with_computed, word_shingles
 
 TOKENS = 64
@@ -48,31 +48,12 @@ def near_duplicates(
     blank texts have none and link with nothing. Nor does a null ``doc_id``, which is kept with a null component. Rows
     that share a ``doc_id`` get the same component.
     """
-    rule = Jaccard(lambda text: word_shingles(matches(ascii_lower(text), SPACED_WORD), shingle_words), threshold)
-    trees, least_agreement = search_effort(threshold, recall, depth)
-    schema = "size long, digest binary, tokens array<int>"
-    sketched = with_computed(docs.select("doc_id", "text"), F.col("text"), schema, lambda x: _sketch(x, shingle_words))
-    sketches = store(sketched.drop("text"))
-
-    linkable = sketches.rows.where("size > 0 AND doc_id IS NOT NULL")
-    sets = linkable.groupBy("digest", "size", "tokens").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
-    sets = store(sets.coalesce(sketches.tasks))
-    leaves = _leaves(sets.rows.select("id", "size", "tokens"), trees, depth, small_node)
-    above, below = rule.ratio
-
-    def plausible(one: Column, other: Column) -> Column:
-        sizes_allow = F.least(one["size"], other["size"]) * below >= F.greatest(one["size"], other["size"]) * above
-        return sizes_allow & (F.size(F.array_intersect(one["tokens"], other["tokens"])) >= least_agreement)
-
-    texts = docs.select(F.col("doc_id").alias("id"), "text").where(F.col("text").rlike(SPACED_WORD))
-    components = similar_components(small_bucket_pairs(leaves, plausible), leaves.where("crowded"), texts, rule)
-
-    originals = store(sets.rows.where("copies > 1").select("digest", "id"))
-    rows = originals.joined_to(sketches.rows.drop("tokens"), "digest", "left", skewed=True)
-    rows = rows.withColumn("id", F.when(F.col("doc_id").isNotNull(), F.coalesce("id", "doc_id")))
-    return with_component(rows, components).selectExpr(
-        "doc_id", "size AS n_shingles", "component AS component_id", "doc_id <=> component AS kept"
+    rule = Jaccard(
+        shingles=lambda text: word_shingles(matches(ascii_lower(text), SPACED_WORD), shingle_words),
+        most_shingles=lambda text: F.regexp_count(text, F.lit(SPACED_WORD)),
+        threshold=threshold,
     )
+    return store_result(docs.sparkSession, lambda: _groups(docs, rule, shingle_words, recall, depth, small_node)).rows
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
@@ -97,6 +78,34 @@ def search_effort(threshold: float, recall: float, depth: int) -> tuple[int, int
     return next(trees for trees in count(1) if np.dot(chances[least:], parted**trees) <= 0.99 * (1 - recall)), least
 
 
+def _groups(docs: DataFrame, rule: Jaccard, words: int, recall: float, depth: int, small_node: int) -> DataFrame:
+    """Equal sets are reduced to the one with the smallest id, which alone enters the trees."""
+    trees, least_agreement = search_effort(rule.threshold, recall, depth)
+    schema = "size long, digest binary, tokens array<int>"
+    sketched = with_computed(docs.select("doc_id", "text"), F.col("text"), schema, lambda texts: _sketch(texts, words))
+    sketches = store(sketched.drop("text"))
+
+    linkable = sketches.rows.where("size > 0 AND doc_id IS NOT NULL")
+    sets = linkable.groupBy("digest", "size", "tokens").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    sets = store(sets.coalesce(sketches.tasks))
+    leaves = _leaves(sets.rows.select("id", "size", "tokens"), trees, depth, small_node)
+    above, below = rule.ratio
+
+    def plausible(one: Column, other: Column) -> Column:
+        sizes_allow = F.least(one["size"], other["size"]) * below >= F.greatest(one["size"], other["size"]) * above
+        return sizes_allow & (F.size(F.array_intersect(one["tokens"], other["tokens"])) >= least_agreement)
+
+    texts = docs.select(F.col("doc_id").alias("id"), "text").where(F.col("text").rlike(SPACED_WORD))
+    components = similar_components(small_bucket_pairs(leaves, plausible), leaves.where("crowded"), texts, rule)
+
+    originals = store(sets.rows.where("copies > 1").select("digest", "id"))
+    rows = originals.joined_to(sketches.rows.drop("tokens"), "digest", "left", skewed=True)
+    rows = rows.withColumn("id", F.when(F.col("doc_id").isNotNull(), F.coalesce("id", "doc_id")))
+    return with_component(rows, components).selectExpr(
+        "doc_id", "size AS n_shingles", "component AS component_id", "doc_id <=> component AS kept"
+    )
+
+
 def _leaves(sets: DataFrame, trees: int, depth: int, small_node: int) -> DataFrame:
     """The members of the nodes at which paths end, all trees being grown together one level at a time."""
 

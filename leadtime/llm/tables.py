@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from leadtime.functions.columns import column
 from leadtime.operators.joins import lookup_join
 from leadtime.session import session_settings
-from leadtime.sources.scratch import materialize_observing
+from leadtime.sources.scratch import materialize_observing, short_lived_scratch
 
 BROADCAST_BYTES = 32 << 20
 _TASK_BYTES = 16 << 20
@@ -67,6 +68,13 @@ def store(rows: DataFrame, /, **aggregates: Column) -> Stored:
     return Stored(stored, seen["count"], seen["size"] or 0, seen)
 
 
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Stored:
+    """``store`` what ``compute`` returns, and then remove the intermediate tables that it made on the way."""
+    outside = copy_context()
+    with short_lived_scratch(spark):
+        return outside.run(store, compute())
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {existing.lower() for existing in rows.columns}
