@@ -58,24 +58,26 @@ def _json_counter(vocabulary: bytes) -> Counter:
 
 
 def _piece_counter(vocabulary: bytes) -> Counter:
-    model, known = sentencepiece.SentencePieceProcessor(model_proto=vocabulary), {}
-
-    def count_whole(texts: list[str]) -> list[int]:
-        return list(map(len, model.encode(texts, num_threads=1)))
-
-    def count_by_words(texts: list[str]) -> list[int]:
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        words = [_WORD_START.split(text) for text in texts]
-        new = list(set().union(*words).difference(known))
-        known.update(zip(new, count_whole(new), strict=True))
-        counts = [sum(map(known.__getitem__, of_text)) for of_text in words]
-        for word in new:
-            if len(word) > _LONGEST_REMEMBERED:
-                del known[word]
-        return counts
-
-    return count_by_words if _encodes_words_apart(model) else count_whole
+    model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
+    if not _encodes_words_apart(model):
+        return lambda texts: list(map(len, model.encode(texts, num_threads=1)))
+    of_word = _WordCounts(model).__getitem__
+    return lambda texts: [sum(map(of_word, _WORD_START.split(text))) for text in texts]
+
+
+class _WordCounts(dict):
+    """Tokens by word, encoded when first asked for. It forgets everything when it is full."""
+
+    def __init__(self, model: sentencepiece.SentencePieceProcessor) -> None:
+        self._encode = model.encode
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        tokens = len(self._encode(word))
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = tokens
+        return tokens
 
 
 def _encodes_words_apart(model: sentencepiece.SentencePieceProcessor) -> bool:
