@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadtime.llm.components import with_component
 from leadtime.llm.linking import Jaccard, shared_buckets, similar_components, small_bucket_pairs
-from leadtime.llm.tables import Stored, store, unused_name
+from leadtime.llm.tables import Stored, store, store_result, unused_name
 from leadtime.llm.text import let
 
 _SHINGLES_PER_ROW = 16

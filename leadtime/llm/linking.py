@@ -88,7 +88,7 @@ def similar_components(pairs: DataFrame, crowd: DataFrame, texts: DataFrame, rul
 
     spanning = candidates.rows.groupBy("right").agg(F.min("left").alias("left"))
     if postings:
-        spanning = spanning.unionByName(_pairs_with_best_partner(postings, rule))
+        spanning = spanning.unionByName(_pairs_with_best_partners(postings, rule))
     first = connected_components(_verified(store(spanning.distinct().coalesce(known.tasks)), known, rule))
 
     apart = with_component(with_component(candidates.rows, first, "left", "one"), first, "right", "other")
@@ -130,8 +130,8 @@ def _prefix_postings(texts: DataFrame, rule: Jaccard) -> Stored:
     If it is, the two share at most the shingles from it on, which bounds the partner's size by ``reach``. Two similar
     texts therefore have postings of one ``token`` for which ``_could_link`` holds.
     """
-    tokens = _tokens(_mostly_shared(texts, rule), rule).withColumn("part", F.spark_partition_id())
-    # One row for each token and task, so that a token of every text makes no hot key.
+    tokens = _tokens(_mostly_shared(texts, rule), rule)
+    # One row for each token and part, made without a shuffle, so that a token of every text is no hot key.
     holders = tokens.groupBy("token", "part").agg(F.collect_list(F.struct("id", "size")).alias("holders"))
     holders = store(holders.drop("part"))
     frequencies = holders.rows.groupBy("token").agg(F.sum(F.size("holders")).alias("frequency"))
@@ -141,17 +141,19 @@ def _prefix_postings(texts: DataFrame, rule: Jaccard) -> Stored:
     commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "token")
     whole_text = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     from_here_on = F.row_number().over(commonest_first).cast("long")
+    own = F.col("size") - F.count("*").over(whole_text)
     bits = (f"if(pmod(token >> 6, {_PARITY_LONGS}) = {at}, 1L << int(token & 63), 0L)" for at in range(_PARITY_LONGS))
     postings = shared.select("token", "frequency", F.inline("holders")).withColumns(
         {
             "reach": F.floor(from_here_on * (above + below) / above) - F.col("size"),
             "rarer": F.col("size") - from_here_on,
-            "own": F.col("size") - F.count("*").over(whole_text),
+            "own": own,
+            "rarity": own + F.sum(1 / F.col("frequency")).over(whole_text),
             "parity": F.array(*(F.bit_xor(F.expr(bit)).over(whole_text) for bit in bits)),
         }
     )
     postings = postings.where(F.col("reach") * below >= F.col("size") * above)
-    return store(postings.select("token", "rarer", *_POSTING).coalesce(holders.tasks))
+    return store(postings.select("token", "rarer", "rarity", *_POSTING).coalesce(holders.tasks))
 
 
 def _could_link(partner: str, rule: Jaccard) -> Column:
@@ -168,14 +170,15 @@ def _could_link(partner: str, rule: Jaccard) -> Column:
     )
 
 
-def _pairs_with_best_partner(postings: Stored, rule: Jaccard) -> DataFrame:
-    """Pair each posting with the one in which its token comes earliest.
+def _pairs_with_best_partners(postings: Stored, rule: Jaccard) -> DataFrame:
+    """Pair each posting with the two likeliest partners of its token.
 
-    That text has the fewest rarer shingles, as does the original among near copies, or the barest of the texts that
-    share a passage.
+    The text of the least ``rarity`` is the original among near copies. The one with the fewest shingles ``rarer``
+    than this token is the barest of those that share a passage.
     """
-    best = F.min(F.struct("rarer", *_POSTING)).alias("best")
-    partners = store(postings.rows.groupBy("token").agg(best).coalesce(postings.tasks))
+    best = F.array(*(F.min_by(F.struct(*_POSTING), F.struct(order, "size", "id")) for order in ("rarity", "rarer")))
+    partners = postings.rows.groupBy("token").agg(best.alias("best"))
+    partners = store(partners.withColumn("best", F.explode(F.array_distinct("best"))).coalesce(postings.tasks))
     paired = partners.joined_to(postings.rows, "token", skewed=True).where("id != best.id")
     return paired.where(_could_link("best", rule)).selectExpr("best.id AS left", "id AS right")
 
@@ -205,7 +208,8 @@ def _pairs_across_components(postings: Stored, components: Stored, rule: Jaccard
 
 
 def _tokens(texts: DataFrame, rule: Jaccard) -> DataFrame:
-    """``(id, size, token)`` for each of the ``size`` distinct shingles of each text."""
+    """``(part, id, size, token)`` for each of the ``size`` distinct shingles of each text. A part is one task's."""
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = texts.repartition(tasks, "id").select("id", rule.shingles(F.col("text")).alias("tokens"))
-    return sets.select("id", F.size("tokens").cast("long").alias("size"), F.explode_outer("tokens").alias("token"))
+    dealt = texts.withColumn("part", F.pmod(F.hash("id"), F.lit(tasks))).repartitionById(tasks, "part")
+    sets = dealt.select("part", "id", rule.shingles(F.col("text")).alias("tokens"))
+    return sets.selectExpr("part", "id", "bigint(size(tokens)) AS size", "explode_outer(tokens) AS token")
