@@ -54,7 +54,8 @@ def test_without_labels_nothing_is_rejected(spark, results):
 
 def test_sites_are_read_from_urls(spark):
     urls = ["https://WWW.Example.org/en/7?a=/b/", "http://example.org/7", "no url", None]
-    found = frame(spark, "url string", zip(urls)).select(*(F.nullif(part, F.lit("")) for part in site_of("url").values()))
+    parts = (F.nullif(part, F.lit("")) for part in site_of("url").values())
+    found = frame(spark, "url string", zip(urls)).select(*parts)
     assert_rows(found, [("example.org", "en"), ("example.org", None), (None, None), (None, None)])
 
 
