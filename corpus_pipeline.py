@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from leadtime.llm.line_dedup import dedup_lines
 from leadtime.llm.near_dedup import drop_near_duplicates
 from leadtime.llm.queries import read_corpus_table, standard_mix
 from leadtime.llm.toxicity import fit_toxicity
+from leadtime.session import build_session
 from leadtime.sources.files import child, is_complete
 from leadtime.sources.scratch import scratch_path
 from leadtime.sources.stored import write_table
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
         resuming = resuming and is_complete(spark, path)
         docs = spark.read.parquet(path) if resuming else write_table(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("work_dir", help="receives a table for each stage; the mix is the last")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+    options = parser.parse_args()
+    run(build_session(options.local), options.data_dir, options.work_dir)
+
+
+if __name__ == "__main__":
+    main()
