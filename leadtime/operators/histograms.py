@@ -15,7 +15,9 @@ from leadtime.operators.frames import with_costly_columns
 EDGE_NUDGE = 1e-9
 
 
-def bin_counts(rows: DataFrame, value: str, bins: int, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def bin_counts(
+    rows: DataFrame, value: str, bins: int, keys: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Count each group's finite values in ``bins`` equal bins, empty bins included.
 
     All groups share their edges, which run from the lowest to the highest value, and the last bin includes its end.

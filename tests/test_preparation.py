@@ -39,7 +39,7 @@ def test_the_purchase_period_reaches_the_scan_and_unused_columns_do_not(spark, c
 def test_preparation_from_csv_to_csv(spark, config, tmp_path, as_if_large):
     export = str(tmp_path / "export")
     export_csv_folder(spark, {name: config.data(spark).table(name) for name in SOURCE_TABLES}, export)
-    splits = prepare(spark, replace(config, data_dir=export, table_format="csv"))
+    splits = prepare(spark, replace(config, data_dir=export, multi_line_tables=SOURCE_TABLES, table_format="csv"))
     assert_matches_sql(labelled(splits), duckdb_over(config.data_dir), TRAIN_VALID_SPLIT)
     assert not spark.read.parquet(config.path("unreadable_orders")).isEmpty()
 
