@@ -5,10 +5,12 @@ Languages are recognised from the text itself, as clusters of letter frequencies
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import io
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,18 @@ class ToxicityModel:
     languages: np.ndarray
     thresholds: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        """The model as a NumPy archive, to store or to send."""
+        archive, weights = io.BytesIO(), vars(self.net) if self.net else {}
+        np.savez_compressed(archive, languages=self.languages, thresholds=self.thresholds, **weights)
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes) -> ToxicityModel:
+        arrays = dict(np.load(io.BytesIO(archive)))
+        languages, thresholds = arrays.pop("languages"), arrays.pop("thresholds")
+        return cls(ConvNet(**arrays) if arrays else None, languages, thresholds)
+
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         logits = np.array([self.net.logit(word_buckets(text)) if self.net else 0.0 for text in texts])
         return sigmoid(logits - self.thresholds[(_letter_profiles(texts) @ self.languages.T).argmax(axis=1)])
@@ -65,9 +79,17 @@ def fit_toxicity(
     apart, and every text gets the class that there is; not toxic if there is none.
     """
     sample = _sample(docs, binary_labels(labels, "toxic"), max_examples // 2, max_bytes // 2, seed)
-    examples = sorted(zip(*sample.toArrow().to_pydict().values(), strict=True))
-    texts, marks = [text for _, text, _ in examples], np.array([label for _, _, label in examples], np.int64)
-    return fit_examples(texts, marks, languages, steps, seed)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = sorted(row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        texts, marks = [text for _, text, _ in examples], np.array([label for _, _, label in examples], np.int64)
+        yield pa.record_batch({"model": [fit_examples(texts, marks, languages, steps, seed).to_bytes()]})
+
+    # One task holds the bounded sample, so that only the weights reach the submitting machine.
+    fitted = sample.repartition(1).mapInArrow(fit, "model binary").collect()
+    if not fitted:
+        return fit_examples([], np.zeros(0, np.int64), languages, steps, seed)
+    return ToxicityModel.from_bytes(fitted[0].model)
 
 
 def fit_examples(texts: Sequence[bytes], labels: np.ndarray, languages: int, steps: int, seed: int) -> ToxicityModel:
