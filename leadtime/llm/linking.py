@@ -115,13 +115,26 @@ def _verified(pairs: Stored, known: Stored, rule: Jaccard) -> DataFrame:
     return rule.linked(rows, "left_text", "right_text").select(*pairs.rows.columns)
 
 
-def _mostly_shared(texts: DataFrame, rule: Jaccard) -> DataFrame:
-    """The texts, without those that have too many shingles of their own to be similar to any other."""
-    above, below = rule.ratio
+def _token_counts(texts: DataFrame, rule: Jaccard) -> tuple[Stored, Stored]:
+    """From one pass: ``(id, own)``, the shingles that a text alone has, and ``(token, frequency)`` for all others."""
     tokens = _tokens(texts, rule).groupBy("token").agg(F.min("id").alias("id"), F.count("*").alias("holders"))
-    own = tokens.where("holders = 1").groupBy("id").agg(F.count("*").alias("own"))
+    keyed = tokens.selectExpr("if(holders = 1, id, NULL) AS id", "if(holders > 1, token, NULL) AS token", "holders")
+    counts = store(keyed.groupBy("id", "token").agg(F.sum("holders").alias("count")))
+    own = counts.rows.where("token IS NULL").selectExpr("id", "count AS own")
+    frequencies = counts.rows.where("id IS NULL").selectExpr("token", "count AS frequency")
+    return counts.summarised(own), counts.summarised(frequencies)
+
+
+def _shared_tokens(texts: DataFrame, rule: Jaccard) -> DataFrame:
+    """The ``_tokens`` that several texts have, with their ``frequency``.
+
+    Texts with too many shingles of their own to be similar to any other are left out.
+    """
+    above, below = rule.ratio
+    own, frequencies = _token_counts(texts, rule)
     allowed = rule.most_shingles(F.col("text")).cast("long") * (below - above)
-    return store(own).joined_to(texts, "id", "left").where(F.zeroifnull("own") * below <= allowed)
+    mostly_shared = own.joined_to(texts, "id", "left").where(F.zeroifnull("own") * below <= allowed)
+    return frequencies.joined_to(_tokens(mostly_shared, rule), "token", skewed=True)
 
 
 def _prefix_postings(texts: DataFrame, rule: Jaccard) -> Stored:
@@ -130,20 +143,14 @@ def _prefix_postings(texts: DataFrame, rule: Jaccard) -> Stored:
     If it is, the two share at most the shingles from it on, which bounds the partner's size by ``reach``. Two similar
     texts therefore have postings of one ``token`` for which ``_could_link`` holds.
     """
-    tokens = _tokens(_mostly_shared(texts, rule), rule)
-    # One row for each token and part, made without a shuffle, so that a token of every text is no hot key.
-    holders = tokens.groupBy("token", "part").agg(F.collect_list(F.struct("id", "size")).alias("holders"))
-    holders = store(holders.drop("part"))
-    frequencies = holders.rows.groupBy("token").agg(F.sum(F.size("holders")).alias("frequency"))
-    shared = store(frequencies.where("frequency > 1").coalesce(holders.tasks)).joined_to(holders.rows, "token")
-
     above, below = rule.ratio
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "token")
+    # Naming the part spares a shuffle wherever the frequencies were broadcast.
+    commonest_first = Window.partitionBy("id", "part").orderBy(F.desc("frequency"), "token")
     whole_text = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     from_here_on = F.row_number().over(commonest_first).cast("long")
     own = F.col("size") - F.count("*").over(whole_text)
     bits = (f"if(pmod(token >> 6, {_PARITY_LONGS}) = {at}, 1L << int(token & 63), 0L)" for at in range(_PARITY_LONGS))
-    postings = shared.select("token", "frequency", F.inline("holders")).withColumns(
+    postings = _shared_tokens(texts, rule).withColumns(
         {
             "reach": F.floor(from_here_on * (above + below) / above) - F.col("size"),
             "rarer": F.col("size") - from_here_on,
@@ -153,7 +160,7 @@ def _prefix_postings(texts: DataFrame, rule: Jaccard) -> Stored:
         }
     )
     postings = postings.where(F.col("reach") * below >= F.col("size") * above)
-    return store(postings.select("token", "rarer", "rarity", *_POSTING).coalesce(holders.tasks))
+    return store(postings.select("token", "rarer", "rarity", *_POSTING))
 
 
 def _could_link(partner: str, rule: Jaccard) -> Column:
