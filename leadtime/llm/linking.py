@@ -9,7 +9,7 @@ others whose ends are still apart. A group of n near copies so costs about n com
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -89,13 +89,14 @@ def similar_components(pairs: DataFrame, crowd: DataFrame, texts: DataFrame, rul
     spanning = candidates.rows.groupBy("right").agg(F.min("left").alias("left"))
     if postings:
         spanning = spanning.unionByName(_pairs_with_best_partners(postings, rule))
-    first = connected_components(_verified(store(spanning.distinct().coalesce(known.tasks)), known, rule))
+    tried = store(spanning.distinct().coalesce(known.tasks))
+    first = connected_components(_verified(tried, known, rule))
 
     apart = with_component(with_component(candidates.rows, first, "left", "one"), first, "right", "other")
     apart = apart.where("one != other")
     if postings:
         apart = apart.unionByName(_pairs_across_components(postings, first, rule))
-    remaining = store(apart.distinct().coalesce(known.tasks))
+    remaining = store(_untried(apart.distinct(), tried).coalesce(known.tasks))
     if not remaining.count:
         return first
     merges = connected_components(_verified(remaining, known, rule).selectExpr("one AS left", "other AS right"))
@@ -105,6 +106,13 @@ def similar_components(pairs: DataFrame, crowd: DataFrame, texts: DataFrame, rul
     return store(moved.unionByName(merges.rows))
 
 
+def _untried(pairs: DataFrame, tried: Stored) -> DataFrame:
+    """The ``pairs`` that are not among the ``tried`` ones, in either order."""
+    ends = {"low": F.least("left", "right"), "high": F.greatest("left", "right")}
+    unordered = replace(tried, rows=tried.rows.withColumns(ends).select(*ends))
+    return unordered.joined_to(pairs.withColumns(ends), list(ends), "anti").drop(*ends)
+
+
 def _verified(pairs: Stored, known: Stored, rule: Jaccard) -> DataFrame:
     """The pairs whose whole texts meet the rule. Pairs are small but costly, so they are first dealt out evenly."""
     cores = pairs.rows.sparkSession.sparkContext.defaultParallelism
