@@ -117,12 +117,19 @@ def _verified(pairs: Stored, known: Stored, rule: Jaccard) -> DataFrame:
     """The pairs whose whole texts meet the rule. Pairs are small but costly, so they are first dealt out evenly."""
     cores = pairs.rows.sparkSession.sparkContext.defaultParallelism
     rows = pairs.rows.repartition(max(known.tasks, cores), "left", "right")
-    for end in ("right", "left"):
-        texts = known.renamed(id=end, text=f"{end}_text", crowded=f"{end}_crowded")
-        rows = texts.joined_to(rows, end, skewed=end == "left")
+    rows = _texts_at("right", pairs, known).joined_to(rows, "right")
+    # Many pairs share a left end, so these texts are measured anew: if they are few, the right ones move only once.
+    rows = known.summarised(_texts_at("left", pairs, known).rows).joined_to(rows, "left", skewed=True)
     return rule.linked(rows, "left_text", "right_text").select(*pairs.rows.columns)
 
 
+def _texts_at(end: str, pairs: Stored, known: Stored) -> Stored:
+    """``(<end>, <end>_text)`` for just those ``known`` texts that stand at this ``end`` of a pair."""
+    texts = known.rows.select(F.col("id").alias(end), F.col("text").alias(f"{end}_text"))
+    in_use = pairs.summarised(pairs.rows.select(end).distinct())
+    return replace(known, rows=in_use.joined_to(texts, end, "semi"))
+
+
 def _token_counts(texts: DataFrame, rule: Jaccard) -> tuple[Stored, Stored]:
     """From one pass: ``(id, own)``, the shingles that a text alone has, and ``(token, frequency)`` for all others."""
     tokens = _tokens(texts, rule).groupBy("token").agg(F.min("id").alias("id"), F.count("*").alias("holders"))
