@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtime.llm.tables import BROADCAST_BYTES, store
+from leadtime.operators.frames import union_all
 
 _BLOCKS, _BLOCK_BITS = 4, 16
 
@@ -40,7 +40,7 @@ def within_radius(windows: DataFrame, wanted: DataFrame, radius: int) -> DataFra
     That fingerprint is added as ``wanted``, and a pair may come several times. Fingerprints are cut into four blocks,
     of which one must then differ in at most ``radius // 4`` bits. The index lists each block with all such variants,
     so it misses no pair (Norouzi, Punjani and Fleet, 2012). There are too many windows to shuffle, so an index too
-    large for one broadcast is searched a part at a time.
+    large for one broadcast is searched a part at a time, each in a job of its own, which holds only that part.
     """
     flips = [mask for mask in range(2**_BLOCK_BITS) if mask.bit_count() <= radius // _BLOCKS]
     keys = wanted.select("width", "fingerprint").distinct().withColumn("key", F.explode(_block_keys()))
@@ -50,8 +50,12 @@ def within_radius(windows: DataFrame, wanted: DataFrame, radius: int) -> DataFra
     probes = windows.withColumn("key", F.explode(_block_keys()))
     parts = 1 + index.size // BROADCAST_BYTES
     part_of_row = F.pmod(F.xxhash64("wanted"), F.lit(parts))
-    hits = (probes.join(F.broadcast(index.rows.where(part_of_row == part)), "key") for part in range(parts))
-    return reduce(DataFrame.unionByName, hits).where(F.expr("bit_count(fingerprint ^ wanted)") <= radius).drop("key")
+
+    def hits(part: int) -> DataFrame:
+        paired = probes.join(F.broadcast(index.rows.where(part_of_row == part)), "key")
+        return paired.where(F.expr("bit_count(fingerprint ^ wanted)") <= radius).drop("key")
+
+    return hits(0) if parts == 1 else union_all(store(hits(part)).rows for part in range(parts))
 
 
 def _add_triples(by_weight: Sequence[Sequence[str]]) -> list[list[str]]:
