@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,25 @@ from leadtime.sources.scratch import is_small, materialize
 HOT_SHARE = 0.005
 
 
+class HotKeys:
+    """The hot values of some join keys of one table. A single pass finds them all, when the first are asked for."""
+
+    def __init__(self, table: DataFrame, *keys: str | Sequence[str]) -> None:
+        self.table, self._keys = table, [_names(key) for key in keys]
+
+    def is_hot(self, key: str | Sequence[str]) -> Column:
+        """True for every value with over ``HOT_SHARE`` of the rows, and for at most ``1 / HOT_SHARE`` in all."""
+        return self._fingerprint(_names(key)).isin(self._frequent[self._keys.index(_names(key))])
+
+    @cached_property
+    def _frequent(self) -> Sequence[list[int]]:
+        hashed = self.table.select(*(self._fingerprint(key).alias(f"key_{at}") for at, key in enumerate(self._keys)))
+        return hashed.freqItems(hashed.columns, HOT_SHARE).first()
+
+    def _fingerprint(self, key: Sequence[str]) -> Column:
+        return F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in self.table.select(*key).schema))
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -19,25 +39,26 @@ def lookup_join(
     how: str = "inner",
     *,
     nulls_match: bool = False,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` that has one row, or very few, for each key.
 
     A lookup within the session's broadcast limit is broadcast, and the facts do not move. A larger one is joined by
     shuffle, with the hot keys salted: their facts are dealt over all partitions, and only their lookup rows are
     copied. Finding them costs a pass over the key column. If ``facts`` is costly to compute, but has at most one row
-    for each row of some plain table, pass that table as ``keys_from``.
+    for each row of some plain table, pass that table as ``keys_from``, or its ``HotKeys`` if several joins need them.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     if is_small(lookup):
         return _join(facts, F.broadcast(lookup), keys, how, nulls_match)
-    fact_keys = (facts if keys_from is None else keys_from).select(*keys)
-    if is_small(fact_keys):
+    if not isinstance(keys_from, HotKeys):
+        keys_from = HotKeys(facts if keys_from is None else keys_from, keys)
+    if is_small(keys_from.table.select(*keys)):
         return _join(facts, lookup, keys, how, nulls_match)
 
-    hot = _is_hot(fact_keys)
+    hot = keys_from.is_hot(keys)
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The source partition spreads even identical rows, and is the same again when a lost task is recomputed.
     dealt = facts.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
@@ -56,11 +77,8 @@ def narrowed_to(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return materialize(table.join(F.broadcast(keys), key, "semi"))
 
 
-def _is_hot(fact_keys: DataFrame) -> Column:
-    """True for every key with over ``HOT_SHARE`` of the rows, and for at most ``1 / HOT_SHARE`` keys in all."""
-    fingerprint = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in fact_keys.schema))
-    frequent = fact_keys.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    return fingerprint.isin(frequent)
+def _names(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, nulls_match: bool) -> DataFrame:

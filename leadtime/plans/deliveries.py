@@ -19,7 +19,7 @@ from leadtime.functions.geo import great_circle_km
 from leadtime.functions.numbers import finite
 from leadtime.functions.times import elapsed_hours, parse_time, weekday_name
 from leadtime.operators.frames import complete, first_per_key, labels, select_by_type, spread
-from leadtime.operators.joins import lookup_join
+from leadtime.operators.joins import HotKeys, lookup_join
 from leadtime.operators.locations import centroids, located_as
 from leadtime.operators.orders import (
     APPROVED,
@@ -204,7 +204,9 @@ def _with_lateness(data: DataFolder, *columns: str) -> DataFrame:
 def _delivered_items(data: DataFolder, orders: DataFrame, product_columns: Sequence[str]) -> DataFrame:
     """The items of the given orders, with some columns of their products, which are null for unknown products."""
     items, products = data.table("order_items"), data.table("products").select("product_id", *product_columns)
-    return lookup_join(lookup_join(items, orders, "order_id"), products, "product_id", "left", keys_from=items)
+    hot = HotKeys(items, "order_id", "product_id")
+    ordered = lookup_join(items, orders, "order_id", keys_from=hot)
+    return lookup_join(ordered, products, "product_id", "left", keys_from=hot)
 
 
 def _lateness_report(orders: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from leadtime.config import Config, Source, data_of
 from leadtime.functions.columns import named
 from leadtime.operators.frames import complete, labels, union_all
-from leadtime.operators.joins import lookup_join
+from leadtime.operators.joins import HotKeys, lookup_join
 from leadtime.operators.locations import ZIP, centroids, located_as
 from leadtime.operators.orders import DAYS, DELIVERED, PURCHASED, purchased_in, trim_slowest, with_delivery_days
 from leadtime.operators.quantiles import SKETCH_ACCURACY, day_quantiles
@@ -55,7 +55,8 @@ def shipments(orders: DataFrame, items: DataFrame, data: DataFolder, locations:
     sellers = data.columns("sellers", "seller_id", SELLER_ZIP)
     locations = materialize_if_large(located_as(locations, "customer"))
     located = lookup_join(lookup_join(orders, customers, "customer_id"), locations, CUSTOMER_ZIP)
-    return lookup_join(lookup_join(items, located, "order_id"), sellers, "seller_id", keys_from=items)
+    hot = HotKeys(items, "order_id", "seller_id")
+    return lookup_join(lookup_join(items, located, "order_id", keys_from=hot), sellers, "seller_id", keys_from=hot)
 
 
 def with_match_flags(raw_orders: DataFrame, items: DataFrame, data: DataFolder) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from leadtime.operators.joins import lookup_join
+from leadtime.operators.joins import HotKeys, lookup_join
 from leadtime.session import session_settings
 from tests.support import assert_rows, frame, plan_of
 
@@ -38,6 +38,21 @@ def test_copies_of_a_hot_key_are_dealt_over_the_tasks(spark, facts, lookup, as_i
     assert max(sizes) < 400
 
 
+def test_one_pass_finds_the_hot_values_of_several_keys(spark, monkeypatch):
+    def counted(*arguments):
+        passes.append(arguments)
+        return frequent_items(*arguments)
+
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS one", "string(if(id % 4 = 0, -2, id)) AS other")
+    passes, frequent_items = [], type(rows).freqItems
+    monkeypatch.setattr(type(rows), "freqItems", counted)
+    hot = HotKeys(rows, "one", "other", ["one", "other"])
+    assert not passes
+    for key, values in [("one", "one = -1"), ("other", "other = '-2'"), (["one", "other"], "one < 0 AND other = '-2'")]:
+        assert_rows(rows.where(values).select(hot.is_hot(key)).distinct(), [(True,)])
+    assert len(passes) == 1
+
+
 def test_small_lookup_is_broadcast(facts, lookup):
     plan = plan_of(lookup_join(facts, lookup, "key"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
