@@ -74,17 +74,17 @@ def small_bucket_pairs(
 
 
 def similar_components(pairs: DataFrame, crowd: DataFrame, texts: DataFrame, rule: Jaccard) -> Stored:
-    """The components under ``rule`` of the candidate ``pairs`` and of all pairs of the ids in ``crowd``.
+    """The components under ``rule`` of the candidate ``pairs`` and of all pairs in ``crowd`` (``id``, ``bucket``).
 
     ``texts`` has the ``text`` of every ``id``, and may repeat rows. The result is that of ``connected_components``.
     """
     candidates = store(pairs)
-    paired = candidates.rows.select(F.explode(F.array("left", "right")).alias("id"), F.lit(False).alias("crowded"))
-    wanted = paired.unionByName(crowd.select("id", F.lit(True).alias("crowded")))
-    wanted = store(wanted.groupBy("id").agg(F.max("crowded").alias("crowded")))
+    paired = candidates.rows.select(F.explode(F.array("left", "right")).alias("id"))
+    wanted = paired.unionByName(_in_parts(crowd), allowMissingColumns=True)
+    wanted = store(wanted.groupBy("id").agg(F.max("part").alias("part")))
     known = wanted.joined_to(texts.select("id", "text"), "id", skewed=True)
-    known = store(known.distinct(), crowded=F.count_if("crowded"))
-    postings = _prefix_postings(known.rows.where("crowded"), rule) if known.seen["crowded"] else None
+    known = store(known.distinct(), crowded=F.count("part"))
+    postings = _prefix_postings(known.rows.where("part IS NOT NULL"), rule) if known.seen["crowded"] else None
 
     spanning = candidates.rows.groupBy("right").agg(F.min("left").alias("left"))
     if postings:
@@ -106,6 +106,25 @@ def similar_components(pairs: DataFrame, crowd: DataFrame, texts: DataFrame, rul
     return store(moved.unionByName(merges.rows))
 
 
+def _in_parts(crowd: DataFrame) -> DataFrame:
+    """``(id, part)``: equally many ids for each task, with those of a bucket side by side.
+
+    Such texts have most shingles in common, so what is gathered by shingle collapses before it is shuffled. Parts are
+    ranges and not hashes of buckets, so a large bucket spans many.
+    """
+    homes = crowd.groupBy("id").agg(F.min("bucket").alias("bucket"))
+    ranges = homes.repartitionByRange(_part_count(crowd), "bucket", "id")
+    return ranges.select("id", F.spark_partition_id().alias("part"))
+
+
+def _part_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _sent_to_parts(rows: DataFrame) -> DataFrame:
+    return rows.repartitionById(_part_count(rows), "part")
+
+
 def _untried(pairs: DataFrame, tried: Stored) -> DataFrame:
     """The ``pairs`` that are not among the ``tried`` ones, in either order."""
     ends = {"low": F.least("left", "right"), "high": F.greatest("left", "right")}
@@ -149,7 +168,18 @@ def _shared_tokens(texts: DataFrame, rule: Jaccard) -> DataFrame:
     own, frequencies = _token_counts(texts, rule)
     allowed = rule.most_shingles(F.col("text")).cast("long") * (below - above)
     mostly_shared = own.joined_to(texts, "id", "left").where(F.zeroifnull("own") * below <= allowed)
-    return frequencies.joined_to(_tokens(mostly_shared, rule), "token", skewed=True)
+    return _with_frequencies(_tokens(mostly_shared, rule), frequencies)
+
+
+def _with_frequencies(tokens: DataFrame, frequencies: Stored) -> DataFrame:
+    """Join ``frequencies`` to ``tokens``, which are many times larger than their texts and so stay in their parts.
+
+    Beyond a broadcast, each part asks once for each of its distinct tokens, which also leaves no token hot.
+    """
+    if frequencies.fits_broadcast:
+        return frequencies.joined_to(tokens, "token")
+    answers = store(tokens.select("part", "token").distinct().join(frequencies.rows, "token"))
+    return tokens.join(_sent_to_parts(answers.rows), ["token", "part"])
 
 
 def _prefix_postings(texts: DataFrame, rule: Jaccard) -> Stored:
@@ -231,7 +261,5 @@ def _pairs_across_components(postings: Stored, components: Stored, rule: Jaccard
 
 def _tokens(texts: DataFrame, rule: Jaccard) -> DataFrame:
     """``(part, id, size, token)`` for each of the ``size`` distinct shingles of each text. A part is one task's."""
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = texts.withColumn("part", F.pmod(F.hash("id"), F.lit(tasks))).repartitionById(tasks, "part")
-    sets = dealt.select("part", "id", rule.shingles(F.col("text")).alias("tokens"))
+    sets = _sent_to_parts(texts).select("part", "id", rule.shingles(F.col("text")).alias("tokens"))
     return sets.selectExpr("part", "id", "bigint(size(tokens)) AS size", "explode_outer(tokens) AS token")

@@ -36,6 +36,12 @@ class Stored:
         """How many tasks a light step over these rows is worth."""
         return 1 + self.size // _TASK_BYTES
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether these rows are within ``BROADCAST_BYTES``, and the session has not switched broadcasts off."""
+        switched_off = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        return self.size <= BROADCAST_BYTES and not switched_off
+
     def renamed(self, **new_names: str) -> Stored:
         return replace(self, rows=self.rows.toDF(*(new_names.get(name, name) for name in self.rows.columns)))
 
@@ -48,12 +54,10 @@ class Stored:
     ) -> DataFrame:
         """Join ``facts`` to these rows, which have few for each key.
 
-        They are broadcast up to ``BROADCAST_BYTES``, unless the session has broadcasts switched off. Beyond that the
-        join is by shuffle, and salts the hot keys of ``skewed`` facts.
+        They are broadcast if they fit. Otherwise the join is by shuffle, and salts the hot keys of ``skewed`` facts.
         """
         keys = [on] if isinstance(on, str) else list(on)
-        switched_off = facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        if self.size <= BROADCAST_BYTES and not switched_off:
+        if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), keys, how)
         if skewed:
             return lookup_join(facts, self.rows, keys, how)
