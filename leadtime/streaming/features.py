@@ -44,7 +44,7 @@ log = logging.getLogger(__name__)
 ITEM = schema_of(order_id=TEXT, order_item_id=LONG, delivery_time=LONG, purchase_dt=DATE)
 WAITING = StructType([*ITEM, *schema_of(customer_id=TEXT, seller_id=TEXT)])
 MATCHED = StructType([*ITEM, *schema_of(seller_zip_code_prefix=LONG, customer_zip_code_prefix=LONG)])
-CANDIDATES = StructType([*MATCHED, *schema_of(batch=INT)])
+CANDIDATES = StructType([*MATCHED, *schema_of(customer_id=TEXT, batch=INT)])
 DAY_COUNTS = schema_of(delivery_time=LONG, n=LONG, batch=INT)
 LOCATIONS = schema_of(customer_zip_code_prefix=LONG, customer_lat=DOUBLE, customer_lng=DOUBLE)
 
@@ -53,8 +53,8 @@ def start_feature_refresh(orders: DataFrame, config: Config, folder: str, every:
     """Keep ``stored_item_features`` equal to the feature table of all orders so far, one row for each order and item.
 
     Every batch looks at the other four source tables afresh. An order without items, and an item whose seller or
-    customer is not known yet, wait and are tried again with each later batch; the items of one order must be stored
-    together. An order that is sent again is ignored.
+    customer is not known yet, wait and are tried again with each later batch. Items that are added to an earlier order
+    enter with the next batch. An order that is sent again is ignored, and so are items that a new export repeats.
     """
     spark = orders.sparkSession
     data = config.data(spark)
@@ -66,20 +66,22 @@ def start_feature_refresh(orders: DataFrame, config: Config, folder: str, every:
         kept_before, kept_now, seen_before = _kept_days(read_table(spark, counts, DAY_COUNTS), batch_id, config)
         _refresh_locations(data, child(folder, "zip_locations"))
 
-        # Batches write to two slots in turn, so a replayed one still finds what was waiting when it began.
-        was_waiting, now_waiting = (child(folder, f"waiting-{number % 2}") for number in (batch_id - 1, batch_id))
-        due = read_or_empty(spark, was_waiting, WAITING).unionByName(new_orders, allowMissingColumns=True)
-        items = _matched_items(due, data)
+        was_waiting, now_waiting = _slots(folder, "waiting", batch_id)
+        due = read_or_empty(spark, was_waiting, WAITING)
+        if (arrived := _arrived_items(data, folder, batch_id)) is not None:
+            taken = _candidates_before(spark, candidates, batch_id).unionByName(due, allowMissingColumns=True)
+            due = due.unionByName(_stragglers(arrived, taken.where("order_item_id IS NOT NULL")))
+        items = _matched_items(due.unionByName(new_orders, allowMissingColumns=True), data)
         if waiting := write_counting(items.where("NOT matched").select(*WAITING.names), now_waiting):
             log.warning("%d orders or items wait for their items, seller or customer; see %s", waiting, now_waiting)
 
-        rows = items.where("matched").select(*MATCHED.names)
+        rows = items.where("matched").select(*MATCHED.names, "customer_id")
         rows = write_part(rows.sortWithinPartitions(DAYS), candidates, batch=batch_id)
         entering = rows.where(F.col(DAYS).isin(kept_now)).withColumn("batch", F.lit(batch_id))
         if readmitted := (kept_now - kept_before) & seen_before:
-            earlier = read_table(spark, candidates, CANDIDATES).where(F.col("batch") < batch_id)
+            earlier = _candidates_before(spark, candidates, batch_id)
             entering = entering.unionByName(earlier.where(F.col(DAYS).isin(readmitted)))
-        replace_partitions(entering, features, DAYS, "batch")
+        replace_partitions(entering.drop("customer_id"), features, DAYS, "batch")
         for day in kept_before - kept_now:
             write_partitioned(empty_table(spark, CANDIDATES), child(features, f"{DAYS}={day}"), "batch")
 
@@ -101,6 +103,33 @@ def stream_feature_refresh(spark: SparkSession, source: Source) -> DataFrame:
     return stored_item_features(spark, folder)
 
 
+def _slots(folder: str, name: str, batch_id: int) -> list[str]:
+    """Where a batch finds some state, and where it leaves it. The two alternate, so a replay finds the same again."""
+    return [child(folder, f"{name}-{number % 2}") for number in (batch_id - 1, batch_id)]
+
+
+def _candidates_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    return read_table(spark, path, CANDIDATES).where(F.col("batch") < batch_id)
+
+
+def _arrived_items(data: DataFolder, folder: str, batch_id: int) -> DataFrame | None:
+    """The rows of the item files that the batch before did not see, and of any newer files; none without such files."""
+    was_listed, now_listed = _slots(folder, "item-files", batch_id)
+    files = write_table(data.listing("order_items"), now_listed)
+    added = files.exceptAll(read_or_empty(data.spark, was_listed, files.schema))
+    if not batch_id or (since := added.agg(F.min(F.unix_micros("modificationTime"))).first()[0]) is None:
+        return None
+    recent = data.table("order_items").where(F.unix_micros("_metadata.file_modification_time") >= since)
+    return materialize(recent.select("order_id", "order_item_id", "seller_id"))
+
+
+def _stragglers(arrived: DataFrame, taken: DataFrame) -> DataFrame:
+    """The ``arrived`` items that are not among the ``taken`` ones although others of their order are."""
+    siblings = narrowed_to(arrived, taken.select(*ITEM.names, "customer_id"), "order_id")
+    unseen = arrived.join(siblings, ["order_id", "order_item_id"], "anti")
+    return lookup_join(unseen, siblings.drop("order_item_id").distinct(), "order_id", keys_from=arrived)
+
+
 def _matched_items(due: DataFrame, data: DataFolder) -> DataFrame:
     """Expand the orders among ``due`` into their items, and look up both ZIPs. ``matched`` says if all was found."""
 

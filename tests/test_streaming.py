@@ -4,7 +4,6 @@ import os
 import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
-from zlib import crc32
 
 import pytest
 
@@ -137,8 +136,6 @@ def test_orders_enter_and_leave_the_feature_table_as_the_threshold_moves(spark,
 
 def test_items_customers_and_zips_that_come_later_are_used(spark, awkward_shop, tmp_path, folder, deliver):
     thirds = {table: in_three(read_rows(awkward_shop, table)) for table in SOURCE_TABLES}
-    items = read_rows(awkward_shop, "order_items")
-    thirds["order_items"] = [[row for row in items if crc32(row["order_id"].encode()) % 3 == n] for n in range(3)]
     config = Config(str(tmp_path / "inbox"))
     for number, orders in enumerate(thirds.pop("shop_orders")):
         for table, parts in thirds.items():
@@ -148,6 +145,25 @@ def test_items_customers_and_zips_that_come_later_are_used(spark, awkward_shop,
     assert_matches_sql(stored, duckdb_over(awkward_shop), final_tables_sql.ITEM_FEATURES)
 
 
+def test_a_new_export_of_the_items_adds_only_those_that_an_order_lacked(spark, tmp_path, folder, deliver):
+    def items_after(order_id, *keys):
+        items = [{"order_id": order, "order_item_id": position, "seller_id": "s"} for order, position in keys]
+        write_rows(Path(shop, "order_items.parquet"), "order_items", items)
+        order = {"order_id": order_id, "customer_id": "c", **dict.fromkeys(times, "2017-03-01 00:00:00")}
+        deliver("shop_orders", [order], lambda stream: features.start_feature_refresh(stream, Config(shop), folder))
+        return sorted(row[:2] for row in features.stored_item_features(spark, folder).collect())
+
+    times = ("order_purchase_timestamp", "order_delivered_customer_date")
+    shop = write_shop(
+        tmp_path / "shop",
+        sellers=[{"seller_id": "s"}],
+        shop_customers=[{"customer_id": "c", "customer_zip_code_prefix": 7}],
+        geolocation=[{"geolocation_zip_code_prefix": 7}],
+    )
+    assert items_after("a", ("a", 1), ("b", 1)) == [("a", 1)]
+    assert items_after("b", ("a", 1), ("a", 2), ("b", 1), ("unsent", 1)) == [("a", 1), ("a", 2), ("b", 1)]
+
+
 def test_a_small_batch_joins_only_its_own_items_and_customers(spark, sample_shop, folder, deliver, monkeypatch):
     def counting_join(facts, lookup, *arguments):
         joined_rows.extend([facts.count(), lookup.count()])
