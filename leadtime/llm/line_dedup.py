@@ -36,13 +36,15 @@ def dedup_lines(
     ``doc_id`` are ordered by their hash.
     """
     lines = _filled_lines(docs)
-    rule = Jaccard(lambda line: _shingle_set(line, shingle_size), lambda line: F.length(_comparable(line)), threshold)
+    rule = Jaccard(lambda line: _shingles(line, shingle_size), lambda line: F.length(_comparable(line)), threshold)
 
     def removals() -> DataFrame:
         signatures = store(_band_keys(lines, shingle_size, bands, band_rows)).rows
         members = shared_buckets(signatures.select("id", F.explode("buckets").alias("bucket")), small_bucket).rows
-        groups = similar_components(small_bucket_pairs(members), members.where("crowded"), lines, rule)
-        return _later_places(store(lines.drop("text")), groups)
+        places = _suspect_places(lines, signatures.where("repeated"), members)
+        texts = places.where("text IS NOT NULL")
+        groups = similar_components(small_bucket_pairs(members), members.where("crowded"), texts, rule)
+        return _later_places(places.drop("text"), groups)
 
     return _without_lines(docs, store_result(docs.sparkSession, removals))
 
@@ -58,23 +60,25 @@ def _filled_lines(docs: DataFrame) -> DataFrame:
 
 def _comparable(line: Column) -> Column:
     """A line as bytes, from which a shingle is cut in constant time. Cutting a string scans it from its start."""
-    return F.lower(F.btrim(line, F.lit(" \t\r\f\v"))).cast("binary")
+    # Trimming walks through the whole line, even where there is nothing to trim.
+    is_bare = (F.ascii(line) > 32) & (F.substring(line.cast("binary"), -1, 1) > F.lit(b" "))
+    return F.lower(F.when(is_bare, line).otherwise(F.btrim(line, F.lit(" \t\r\f\v")))).cast("binary")
 
 
 def _last_start(line: Column, shingle_size: int) -> Column:
     return F.greatest(F.length(line) - (shingle_size - 1), F.lit(1))
 
 
-def _shingle_set(line: Column, shingle_size: int) -> Column:
+def _shingles(line: Column, shingle_size: int) -> Column:
     def shingles(data: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(data, shingle_size))
         return F.transform(starts, lambda start: F.xxhash64(F.substring(data, start, shingle_size)))
 
-    return F.array_distinct(let(_comparable(line), shingles))
+    return let(_comparable(line), shingles)
 
 
 def _band_keys(lines: DataFrame, shingle_size: int, bands: int, band_rows: int) -> DataFrame:
-    """``(id, buckets)`` for each distinct line: one key for each band of its MinHash signature.
+    """``(id, repeated, buckets)`` for each distinct line, with one key for each band of its MinHash signature.
 
     Shingles are exploded, several to a row, and reduced again inside one generated loop, which is many times faster
     than array lambdas. Each is hashed once. The orders of the signature differ by a mask, and as the masks are evenly
@@ -92,16 +96,23 @@ def _band_keys(lines: DataFrame, shingle_size: int, bands: int, band_rows: int)
     masks = [order * spacing + draw.getrandbits(32) - 2**63 for order in range(bands * band_rows)]
     lowest = [F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in shingles)}))") for mask in masks]
     keys = [F.xxhash64(F.lit(band), *lowest[band::bands]) for band in range(bands)]
-    return rows.withColumns(shingles).groupBy("id").agg(F.array(*keys).alias("buckets"))
+    repeated = F.count_if(F.col("start") == 1) > 1
+    return rows.withColumns(shingles).groupBy("id").agg(repeated.alias("repeated"), F.array(*keys).alias("buckets"))
 
 
-def _later_places(places: Stored, groups: Stored) -> DataFrame:
+def _suspect_places(lines: DataFrame, repeated: DataFrame, members: DataFrame) -> DataFrame:
+    """The only ``lines`` that can go: ``repeated`` ones, and bucket ``members``, which alone keep their text."""
+    ids = members.select("id", F.lit(True).alias("member")).unionByName(repeated.select("id"), allowMissingColumns=True)
+    suspects = store(ids.groupBy("id").agg(F.max("member").alias("member"))).joined_to(lines, "id", skewed=True)
+    return store(suspects.withColumn("text", F.when(F.col("member"), F.col("text"))).drop("member")).rows
+
+
+def _later_places(places: DataFrame, groups: Stored) -> DataFrame:
     """``(doc_id, version, numbers)``: the lines of each document that are not the first of their group."""
     place = F.struct("doc_id", "version", "number")
-    labelled = with_component(places.rows, groups)
-    repeated = labelled.groupBy("component").count().where("count > 1").drop("count")
-    rivals = store(store(repeated.coalesce(places.tasks)).joined_to(labelled.drop("id"), "component", skewed=True))
-    firsts = rivals.summarised(rivals.rows.groupBy("component").agg(F.min(place).alias("first")))
+    rivals = store(with_component(places, groups).drop("id"))
+    firsts = rivals.rows.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("count"))
+    firsts = rivals.summarised(firsts.where("count > 1").drop("count"))
     later = firsts.joined_to(rivals.rows, "component", skewed=True).where(place != F.col("first"))
     numbers = later.groupBy("doc_id", "version").agg(F.collect_set("number").alias("numbers"))
     return numbers.coalesce(rivals.tasks)

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtime.llm.components import connected_components, with_component
@@ -21,13 +21,15 @@ from leadtime.operators.frames import with_costly_columns
 
 _POSTING = ("size", "id", "reach", "own", "parity")
 _PARITY_LONGS = 8
+_TOKEN_BITS = 48
 
 
 @dataclass(frozen=True)
 class Jaccard:
     """The rule that links two texts: their sets of ``shingles`` have a Jaccard similarity of ``threshold`` or more.
 
-    ``most_shingles`` is an upper bound on the size of a text's set that is much cheaper to compute than the set.
+    ``shingles`` may list one several times. ``most_shingles`` is an upper bound on the size of a text's set that is
+    much cheaper to compute than the set.
     """
 
     shingles: Callable[[Column], Column]
@@ -44,12 +46,16 @@ class Jaccard:
         return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
 
     def linked(self, pairs: DataFrame, left: str, right: str) -> DataFrame:
-        """The ``pairs`` whose texts, in the columns ``left`` and ``right``, meet the rule, without the texts."""
+        """The ``pairs`` whose texts, in the columns ``left`` and ``right``, meet the rule, without the texts.
+
+        The size of the union bounds that of the intersection, which is therefore formed only for likely links.
+        """
         above, below = self.ratio
-        sets = with_costly_columns(pairs, {name: self.shingles(F.col(name)) for name in (left, right)})
+        listed = with_costly_columns(pairs, {name: self.shingles(F.col(name)) for name in (left, right)})
+        listed = with_costly_columns(listed, {"in_either": F.size(F.array_union(left, right)).cast("long")})
+        needed, at_most = F.col("in_either") * above, F.size(left) - F.col("in_either") + F.size(right)
         common = F.size(F.array_intersect(left, right)).cast("long")
-        sizes = F.size(left).cast("long") + F.size(right)
-        return sets.where(common * (above + below) >= sizes * above).drop(left, right)
+        return listed.where((at_most * below >= needed) & (common * below >= needed)).drop(left, right, "in_either")
 
 
 def shared_buckets(members: DataFrame, small_bucket: int) -> Stored:
@@ -85,6 +91,8 @@ def similar_components(pairs: DataFrame, crowd: DataFrame, texts: DataFrame, rul
     known = wanted.joined_to(texts.select("id", "text"), "id", skewed=True)
     known = store(known.distinct(), crowded=F.count("part"))
     postings = _prefix_postings(known.rows.where("part IS NOT NULL"), rule) if known.seen["crowded"] else None
+    if postings:
+        candidates = store(_outside_crowd(candidates.rows, wanted))
 
     spanning = candidates.rows.groupBy("right").agg(F.min("left").alias("left"))
     if postings:
@@ -125,6 +133,13 @@ def _sent_to_parts(rows: DataFrame) -> DataFrame:
     return rows.repartitionById(_part_count(rows), "part")
 
 
+def _outside_crowd(pairs: DataFrame, parts: Stored) -> DataFrame:
+    """The ``pairs`` with an end that has no ``part``. The prefix filter finds the links among all others."""
+    for end in ("left", "right"):
+        pairs = parts.renamed(id=end, part=f"{end}_part").joined_to(pairs, end)
+    return pairs.where("left_part IS NULL OR right_part IS NULL").select("left", "right")
+
+
 def _untried(pairs: DataFrame, tried: Stored) -> DataFrame:
     """The ``pairs`` that are not among the ``tried`` ones, in either order."""
     ends = {"low": F.least("left", "right"), "high": F.greatest("left", "right")}
@@ -189,25 +204,27 @@ def _prefix_postings(texts: DataFrame, rule: Jaccard) -> Stored:
     texts therefore have postings of one ``token`` for which ``_could_link`` holds.
     """
     above, below = rule.ratio
-    # Naming the part spares a shuffle wherever the frequencies were broadcast.
-    commonest_first = Window.partitionBy("id", "part").orderBy(F.desc("frequency"), "token")
-    whole_text = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    from_here_on = F.row_number().over(commonest_first).cast("long")
-    own = F.col("size") - F.count("*").over(whole_text)
-    bits = (f"if(pmod(token >> 6, {_PARITY_LONGS}) = {at}, 1L << int(token & 63), 0L)" for at in range(_PARITY_LONGS))
-    postings = _shared_tokens(texts, rule).withColumns(
-        {
-            "reach": F.floor(from_here_on * (above + below) / above) - F.col("size"),
-            "rarer": F.col("size") - from_here_on,
-            "own": own,
-            "rarity": own + F.sum(1 / F.col("frequency")).over(whole_text),
-            "parity": F.array(*(F.bit_xor(F.expr(bit)).over(whole_text) for bit in bits)),
-        }
+    bits = (f"if((token >> 6) & {_PARITY_LONGS - 1} = {at}, 1L << int(token & 63), 0L)" for at in range(_PARITY_LONGS))
+    # Naming the part spares a shuffle.
+    sets = _shared_tokens(texts, rule).groupBy("id", "part", "size").agg(
+        F.sort_array(F.collect_list(_ranked_token())).alias("rarest_first"),
+        (F.col("size") - F.count("*")).alias("own"),
+        (F.col("size") - F.count("*") + F.sum(1 / F.col("frequency"))).alias("rarity"),
+        F.array(*(F.bit_xor(F.expr(bit)) for bit in bits)).alias("parity"),
     )
+    postings = sets.select("*", F.posexplode("rarest_first").alias("position", "token"))
+    postings = postings.withColumn("rarer", F.col("own") + F.col("position"))
+    postings = postings.withColumn("reach", F.expr(f"(size - rarer) * {above + below} DIV {above} - size"))
     postings = postings.where(F.col("reach") * below >= F.col("size") * above)
     return store(postings.select("token", "rarer", "rarity", *_POSTING))
 
 
+def _ranked_token() -> Column:
+    """A name for a ``token`` that sorts by the logarithm of its ``frequency``. Names that clash only add candidates."""
+    rank = F.floor(F.log2("frequency") * 2 ** (63 - _TOKEN_BITS) / 64)
+    return F.shiftleft(rank, _TOKEN_BITS) + F.col("token").bitwiseAND(2**_TOKEN_BITS - 1)
+
+
 def _could_link(partner: str, rule: Jaccard) -> Column:
     """Whether a posting and the one in the struct ``partner`` leave it open that their texts are similar.
 
@@ -261,5 +278,5 @@ def _pairs_across_components(postings: Stored, components: Stored, rule: Jaccard
 
 def _tokens(texts: DataFrame, rule: Jaccard) -> DataFrame:
     """``(part, id, size, token)`` for each of the ``size`` distinct shingles of each text. A part is one task's."""
-    sets = _sent_to_parts(texts).select("part", "id", rule.shingles(F.col("text")).alias("tokens"))
+    sets = _sent_to_parts(texts).select("part", "id", F.array_distinct(rule.shingles(F.col("text"))).alias("tokens"))
     return sets.selectExpr("part", "id", "bigint(size(tokens)) AS size", "explode_outer(tokens) AS token")

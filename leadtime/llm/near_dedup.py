@@ -21,7 +21,7 @@ from leadtime.llm.components import with_component
 from leadtime.llm.hashing import GOLDEN, hash_each, scramble
 from leadtime.llm.linking import Jaccard, shared_buckets, similar_components, small_bucket_pairs
 from leadtime.llm.tables import store, store_result, without_documents
-from leadtime.llm.text import SPACED_WORD, ascii_lower, matches, with_computed, word_shingles
+from leadtime.llm.text import SPACED_WORD, ascii_lower, matches, with_computed, word_runs
 
 TOKENS = 64
 BRANCHES = 2
@@ -49,7 +49,7 @@ def near_duplicates(
     that share a ``doc_id`` get the same component.
     """
     rule = Jaccard(
-        shingles=lambda text: word_shingles(matches(ascii_lower(text), SPACED_WORD), shingle_words),
+        shingles=lambda text: word_runs(matches(ascii_lower(text), SPACED_WORD), shingle_words),
         most_shingles=lambda text: F.regexp_count(text, F.lit(SPACED_WORD)),
         threshold=threshold,
     )

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from leadtime.functions.columns import column
 from leadtime.operators.joins import lookup_join
@@ -97,6 +97,8 @@ def _bytes(value: Column, kind: DataType) -> Column:
     slot = F.lit(8).cast("long")
     if isinstance(kind, StringType | BinaryType):
         return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return slot * (1 + F.zeroifnull(F.array_size(value)))
     if isinstance(kind, ArrayType):
         return F.coalesce(F.aggregate(value, slot, lambda total, item: total + _bytes(item, kind.elementType)), slot)
     if isinstance(kind, StructType):

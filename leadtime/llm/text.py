@@ -41,13 +41,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def word_shingles(words: Column, width: int) -> Column:
-    """The 64-bit hashes of the distinct runs of ``width`` words. Fewer words are one run."""
+    """The distinct ``word_runs``."""
+    return F.array_distinct(word_runs(words, width))
+
+
+def word_runs(words: Column, width: int) -> Column:
+    """The 64-bit hashes of all runs of ``width`` words. Fewer words are one run."""
 
     def hashes(bound: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(bound) - width, F.lit(0)))
         return F.transform(starts, lambda start: F.xxhash64(*(F.get(bound, start + ahead) for ahead in range(width))))
 
-    return F.array_distinct(let(words, hashes))
+    return let(words, hashes)
 
 
 def chunks(texts: Sequence[bytes]) -> Iterator[Sequence[bytes]]:
