@@ -1,64 +1,56 @@
 """Finding benchmark items inside documents, verbatim or lightly edited. Built-in functions only.
 
-1. Items fall into size classes, each with a window nearly as wide as its items, and a stride. Items are fingerprinted
-   at every offset and documents at every stride, so that any copy of an item holds a window that both have.
-2. A Hamming index finds every document window whose SimHash is within a radius of an item window's.
-3. Such a hit tells where the item would start. The passage of the item's length there is compared with it exactly.
+1. Items and documents are cut into word shingles at every offset. No wider window is sure to survive an edit.
+2. An index of the items' shingles finds each document that holds enough of an item's weight to match it.
+3. Every passage there with enough of the item's shingles is compared with it exactly. Neither filter loses a match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadtime.llm.simhash import window_fingerprints, within_radius
-from leadtime.llm.tables import Stored, store, without_documents
-from leadtime.llm.text import let, matches, row_key, text_or_empty, word_shingles
+from leadtime.llm.tables import BROADCAST_BYTES, Stored, store, without_documents
+from leadtime.llm.text import let, matches, row_key, text_or_empty, word_runs, word_shingles
+from leadtime.operators.frames import union_all, with_costly_columns
 
-# Each window width, in pairs of words, with its stride. Wider windows would outgrow what the JVM compiles.
-STRIDES = {3: 1, 7: 2, 11: 3, 19: 5, 31: 8}
+# Sums of weights depend on their order, so bounds on them are widened by this much.
+_ROUNDING = 1e-9
 
 
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
     threshold: float = 0.5,
-    radius: int = 7,
     shingle_words: int = 3,
     min_words: int = 6,
 ) -> DataFrame:
     """The items of ``benchmark`` (``item_id``, ``text``) that each document holds.
 
-    Words are runs of letters and digits, in lower case. A passage matches if the weighted Jaccard similarity of its
-    word shingles and the item's is at least ``threshold``. A shingle that n items share, such as one of a prompt,
-    weighs 1 / n. Verbatim copies are always found, and edited ones if a window stays within ``radius`` bits. Items
-    under ``min_words`` words, null and empty ones included, occur by chance and match nothing.
+    Words are runs of letters and digits, in lower case. A passage is as long as the item, or cut short by an end of the
+    document. It matches if the weighted Jaccard similarity of its word shingles and the item's is at least
+    ``threshold``, and all such passages are found. A shingle that n items share, such as one of a prompt, weighs 1 / n.
+    Items under ``min_words`` words, null and empty ones included, occur by chance and match nothing.
 
     Returns ``doc_id``, ``item_id``, ``similarity``, and the best passage's ``first_word`` (from 0; the earliest of
     equals) and ``n_words``, once for each document and item however often their rows repeat. Null ids are reported as
     null. Null and empty documents hold nothing, long ones are searched whole, and other columns are ignored.
     """
-    if min_words <= min(STRIDES):
-        raise ValueError(f"min_words must be over {min(STRIDES)}")
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= min_words).distinct()
-    own_width = F.array_max(_fitting(list(STRIDES), F.size("words") - 1)["width"])
-    items = items.withColumns({"item": F.xxhash64("item_id", "words"), "own_width": own_width})
-    items = store(items, widths=F.collect_set("own_width"))
-    widths = sorted(items.seen["widths"]) or [min(STRIDES)]
-
-    wanted = store(window_fingerprints(_item_windows(items.rows, widths), max(widths)).coalesce(items.tasks))
-    hits = within_radius(window_fingerprints(_document_windows(docs, widths), max(widths)), wanted.rows, radius)
-    hits = store(hits.selectExpr("row", "width", "wanted AS fingerprint", "position AS found_at"))
-    starts = wanted.joined_to(hits.rows, ["width", "fingerprint"], skewed=True)
-    start = F.struct("item", "length", (F.col("found_at") - F.col("position")).alias("word"))
-    starts = store(starts.groupBy("row").agg(F.collect_set(start).alias("starts")).coalesce(hits.tasks))
-
-    suspects = starts.joined_to(docs.select("doc_id", "text", row_key().alias("row")), "row")
-    scored = _similarities(suspects, items, shingle_words).where(F.col("similarity") >= threshold)
+    items = store(items.withColumns({"item": F.xxhash64("item_id", "words"), "width": F.lit(shingle_words)}))
+    weighted = _weighted_items(items, word_shingles(F.col("words"), shingle_words))
+
+    shingles = docs.select(row_key().alias("row"), word_shingles(_words(), shingle_words).alias("shingles"))
+    suspects = _suspects(shingles, weighted.rows, F.col("total") * threshold)
+    pairs = suspects.joined_to(docs.select("doc_id", "text", row_key().alias("row")), "row")
+    pairs = pairs.select("doc_id", "items", _words().alias("words")).withColumn("item", F.explode("items"))
+    pairs = weighted.joined_to(pairs.drop("items"), "item", skewed=True)
+
+    passages = _matching_passages(pairs, word_runs(F.col("words"), shingle_words), threshold)
     best = F.min(F.struct((-F.col("similarity")).alias("lack"), "first_word", "n_words")).alias("best")
-    found = scored.groupBy("doc_id", "item_id").agg(best)
+    found = passages.groupBy("doc_id", "item_id").agg(best)
     return found.selectExpr("doc_id", "item_id", "-best.lack AS similarity", "best.first_word", "best.n_words")
 
 
@@ -87,60 +79,87 @@ def _words() -> Column:
     return matches(F.lower(text_or_empty()), r"[\p{L}\p{N}]+")
 
 
-def _word_pairs(words: Column) -> Column:
-    """The features of SimHash, and a spare one at the end. Single words would let the commonest decide every window."""
-    return F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1)))
+def _sum(weights: Column) -> Column:
+    return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
 
 
-def _fitting(widths: Sequence[int], pairs: Column) -> Column:
-    """The ``(width, stride)`` of which any passage of so many pairs covers a whole window."""
-    classes = F.array(*(F.expr(f"named_struct('width', {width}, 'stride', {STRIDES[width]})") for width in widths))
-    return F.filter(classes, lambda size: size["width"] + size["stride"] - 1 <= pairs)
+def _weighted_items(items: Stored, shingle_set: Column) -> Stored:
+    """Each item's distinct ``shingles``, their ``weights`` and ``total``, and the ``span`` of offsets that it fills."""
+    span = (F.size("words") - F.col("width") + 1).alias("span")
+    shingles = items.rows.select("item", "item_id", "width", span, F.explode(shingle_set).alias("shingle"))
+    weights = store(shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight")).coalesce(items.tasks))
+    weighted = weights.joined_to(shingles, "shingle", skewed=True).groupBy("item", "item_id", "width", "span")
+    entries = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
+    weighted = weighted.agg(entries["shingle"].alias("shingles"), entries["weight"].alias("weights"))
+    return store(weighted.withColumn("total", _sum(F.col("weights"))).coalesce(items.tasks))
 
 
-def _item_windows(items: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Each item's windows of its own width, and the narrower ones at its two ends, which survive edits in between."""
-    pairs = F.size("words") - 1
-    sized = items.select("*", F.inline(_fitting(widths, pairs)), _word_pairs(F.col("words")).alias("features"))
-    windows = sized.withColumn("position", F.explode(F.sequence(F.lit(0), pairs - F.col("width"))))
-    from_an_end = F.least(F.col("position"), pairs - F.col("width") - F.col("position"))
-    windows = windows.where((F.col("width") == F.col("own_width")) | (from_an_end < F.col("stride")))
-    return windows.select("item", F.size("words").alias("length"), "width", "position", "features")
+def _suspects(docs: DataFrame, items: DataFrame, needed: Column) -> Stored:
+    """``(row, items)``: the items of whose weight the ``shingles`` of a document may hold as much as is ``needed``.
 
+    An item's lightest shingles, together under half of that, are taken as held instead of looked up, so a prompt does
+    not pair a document with every item. There are too many shingles to shuffle, so an index too large for one broadcast
+    is searched a part at a time, each in a job of its own, which holds only that part.
+    """
+    items = items.withColumn("light", needed / (2 * F.size("shingles")))
+    granted = _sum(F.filter("weights", lambda weight: weight < F.col("light")))
+    items = items.withColumn("needed", needed - granted - _ROUNDING)
+    entries = F.inline(F.arrays_zip("shingles", "weights")).alias("shingle", "weight")
+    index = store(items.select("item", "needed", "light", entries).where("weight >= light").drop("light"))
 
-def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    rows = docs.select(row_key().alias("row"), let(_words(), _word_pairs).alias("features"))
-    classes = ", ".join(f"{width}, {STRIDES[width]}" for width in widths)
-    sized = rows.selectExpr("*", f"stack({len(widths)}, {classes}) AS (width, stride)").where("size(features) > width")
-    positions = "explode(sequence(0, size(features) - 1 - width, stride)) AS position"
-    return sized.selectExpr("row", "coalesce(width, 0) AS width", positions, "features")
+    probes = docs.select("row", F.explode_outer("shingles").alias("shingle"))
+    parts = 1 + index.size // BROADCAST_BYTES
 
+    def holders(part: int) -> DataFrame:
+        hits = probes.join(F.broadcast(index.rows.where(F.pmod("item", F.lit(parts)) == part)), "shingle")
+        held = hits.groupBy("row", "item", "needed").agg(F.sum("weight").alias("held"))
+        return store(held.where("held >= needed").select("row", "item")).rows
 
-def _similarities(suspects: DataFrame, items: Stored, shingle_words: int) -> DataFrame:
-    """The exact weighted Jaccard similarity of each suspected passage and its item."""
+    return store(union_all(map(holders, range(parts))).groupBy("row").agg(F.collect_list("item").alias("items")))
 
-    def passage(words: Column, start: Column) -> Column:
-        first = F.greatest(start["word"], F.lit(0))
-        cut = F.slice(words, first + 1, start["word"] + start["length"] - first)
-        return F.struct(start["item"].alias("item"), first.alias("first_word"), cut.alias("words"))
 
-    passages = let(_words(), lambda words: F.transform("starts", lambda start: passage(words, start)))
-    passages = suspects.select("doc_id", F.inline(passages))
+def _matching_passages(pairs: DataFrame, runs: Column, threshold: float) -> DataFrame:
+    """The passages that match, for ``pairs`` of a document and an item.
+
+    ``runs`` are the document's shingles in order, ``places`` tell where each is among the item's (0 if it is not), and
+    ``hits`` are the offsets of those that are.
+    """
+    pairs = with_costly_columns(pairs, {"runs": runs})
+    pairs = with_costly_columns(pairs, {"places": F.expr("transform(runs, run -> int(array_position(shingles, run)))")})
+    offsets = F.transform("places", lambda place, at: F.when(place > 0, at))
+    pairs = with_costly_columns(pairs, {"hits": F.array_compact(offsets)})
+    passages = pairs.select("doc_id", "item_id", F.inline_outer(F.transform(_windows(threshold), _scored)))
+    return passages.where(F.col("similarity") >= threshold)
+
+
+def _windows(threshold: float) -> Column:
+    """The ``first`` and ``last`` offset of each passage with enough ``hits`` to match, as none weighs more than 1."""
+    hits, span = F.col("hits"), F.col("span")
+    fewest = F.greatest(F.ceil(F.col("total") * threshold - _ROUNDING).cast("int"), F.lit(1))
+
+    def starts_before(hit: Column, at: Column) -> Column:
+        farthest = F.get(hits, at + fewest - 1)
+        earliest = F.greatest(F.get(hits, at - 1), farthest - span) + 1
+        return F.when(farthest - span < hit, F.sequence(earliest, hit)).otherwise(F.array())
+
+    def window(start: Column) -> Column:
+        first, last = F.greatest(start, F.lit(0)), F.least(start + span, F.size("runs")) - 1
+        return F.struct(first.alias("first"), last.alias("last"))
+
+    return F.transform(F.flatten(F.transform(hits, starts_before)), window)
 
-    shingle_set = word_shingles(F.col("words"), shingle_words)
-    shingles = items.rows.select("item", "item_id", F.explode(shingle_set).alias("shingle"))
-    weights = store(shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight")).coalesce(items.tasks))
-    weighted = weights.joined_to(shingles, "shingle", skewed=True).groupBy("item", "item_id")
-    weighted = weighted.agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("weighted"))
 
-    def total(entries: Column) -> Column:
-        return F.aggregate(entries, F.lit(0.0), lambda so_far, entry: so_far + entry["weight"])
+def _scored(passage: Column) -> Column:
+    """The words that a passage covers, and its exact weighted Jaccard ``similarity`` to the item."""
+    first, count = passage["first"], passage["last"] - passage["first"] + 1
+    distinct = F.size(F.array_distinct(F.slice("runs", first + 1, count)))
 
-    def similarity(held: Column) -> Column:
-        common = F.filter("weighted", lambda entry: F.array_contains(held, entry["shingle"]))
-        foreign = F.size(F.array_except(held, F.col("weighted.shingle")))
-        return total(common) / (total(F.col("weighted")) + foreign)
+    def scores(common: Column) -> Column:
+        weight = _sum(F.transform(common, lambda place: F.element_at("weights", place)))
+        return F.struct(
+            first.alias("first_word"),
+            (count + F.col("width") - 1).alias("n_words"),
+            (weight / (F.col("total") + (distinct - F.size(common)))).alias("similarity"),
+        )
 
-    compared = store(weighted.coalesce(items.tasks)).joined_to(passages, "item", skewed=True)
-    results = F.size("words").alias("n_words"), let(shingle_set, similarity).alias("similarity")
-    return compared.select("doc_id", "item_id", "first_word", *results)
+    return let(F.sort_array(F.array_remove(F.array_distinct(F.slice("places", first + 1, count)), 0)), scores)

@@ -1,9 +1,10 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from leadtime.llm import simhash
+from leadtime.llm import decontamination, simhash
 from leadtime.llm.decontamination import benchmark_matches, contamination
 from tests.llm.corpus import PLANS, documents, edited, odd_texts, on_every_plan, prose
 from tests.support import assert_rows, frame
@@ -52,6 +53,40 @@ def test_empty_tables_have_no_matches(spark, results):
     assert benchmark_matches(documents(spark, PLANTED), benchmark(spark, [])).isEmpty()
 
 
+def by_comparing_all_passages(rows, items):
+    def shingles(words):
+        return set(zip(words, words[1:], words[2:]))
+
+    holders = Counter(shingle for _, text in items for shingle in shingles(text.split()))
+    for item_id, item in items:
+        wanted, length = shingles(item.split()), len(item.split())
+        total = sum(1 / holders[shingle] for shingle in wanted)
+        for doc_id, text in rows:
+            words, scored = text.split(), []
+            for start in range(1 - length, len(words)):
+                held = shingles(cut := words[max(start, 0) : start + length])
+                similarity = sum(1 / holders[shingle] for shingle in held & wanted) / (total + len(held - wanted))
+                scored.append((-similarity, max(start, 0), len(cut)))
+            lack, first_word, n_words = min(scored)
+            if -lack >= 0.5:
+                yield doc_id, item_id, -lack, first_word, n_words
+
+
+def test_edited_copies_are_found_as_by_comparing_all_passages_also_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 10_000)
+    # The items and their corrupted copies are made up for this test.
+    draw, rows = random.Random(4), []
+    items = [(size, prose(("short", size), size)) for size in (15, 17, 20, 23, 26, 30, 40, 59)]
+    for doc_id, (_, item) in enumerate(items * 50):
+        words = item.split()
+        for _ in range(draw.randint(1, 3)):
+            at = draw.randrange(len(words))
+            words[at : at + 1] = draw.choice([["changed"], [], ["added", words[at]]])
+        rows.append((doc_id, " ".join([prose(doc_id, draw.randrange(9)), *words, prose(-doc_id, draw.randrange(9))])))
+    found = benchmark_matches(documents(spark, rows), benchmark(spark, items))
+    assert_rows(found, by_comparing_all_passages(rows, items))
+
+
 def test_each_bit_of_a_fingerprint_is_the_majority_of_its_window(spark):
     draw = random.Random(2)
     features = [draw.getrandbits(64) - 2**63 for _ in range(40)]
