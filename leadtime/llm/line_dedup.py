@@ -11,24 +11,26 @@ from leadtime.llm.components import with_component
 from leadtime.llm.linking import Jaccard, shared_buckets, similar_components, small_bucket_pairs
 from leadtime.llm.tables import Stored, store, store_result, unused_name
 from leadtime.llm.text import let
+from leadtime.operators.frames import with_costly_columns
 
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
+_CHAR_BYTES = 4
 
 
 def dedup_lines(
     docs: DataFrame,
     threshold: float = 0.8,
-    shingle_size: int = 16,
-    bands: int = 5,
-    band_rows: int = 2,
+    shingle_size: int = 5,
+    bands: int = 24,
+    band_rows: int = 6,
     small_bucket: int = 8,
 ) -> DataFrame:
     """Keep one line of each group of similar lines: the first by ``doc_id`` and line number.
 
     Lines end at line feeds, and are compared trimmed and in lower case by their character shingles: all runs of
-    ``shingle_size`` UTF-8 bytes, or the whole of a shorter line. MinHash bands propose pairs, the Jaccard similarity
-    of the whole sets confirms them, and chains of confirmed pairs form a group. The default bands propose 99.4% of the
-    pairs at 0.8, 99.97% at 0.9, and all equal lines. Longer bands propose fewer dissimilar pairs, but need more bands.
+    ``shingle_size`` characters, or the whole of a shorter line. MinHash bands propose pairs, the Jaccard similarity
+    of the whole sets confirms them, and chains of confirmed pairs form a group. The default bands propose 99.9% of the
+    pairs at 0.8, more above it, and all equal lines. Longer bands propose fewer dissimilar pairs, but need more bands.
 
     Returns every row of ``docs`` with the shortened ``text``, and adds or replaces ``lines_removed``. Blank lines
     always stay, a null text stays null, and texts of any length are read whole. A row with a null ``doc_id`` takes no
@@ -36,11 +38,11 @@ def dedup_lines(
     ``doc_id`` are ordered by their hash.
     """
     lines = _filled_lines(docs)
-    rule = Jaccard(lambda line: _shingles(line, shingle_size), lambda line: F.length(_comparable(line)), threshold)
+    rule = Jaccard(lambda line: _shingles(line, shingle_size), lambda line: F.length(F.lower(line)), threshold)
 
     def removals() -> DataFrame:
         signatures = store(_band_keys(lines, shingle_size, bands, band_rows)).rows
-        members = shared_buckets(signatures.select("id", F.explode("buckets").alias("bucket")), small_bucket).rows
+        members = shared_buckets(signatures.select("id", "bucket"), small_bucket).rows
         places = _suspect_places(lines, signatures.where("repeated"), members)
         texts = places.where("text IS NOT NULL")
         groups = similar_components(small_bucket_pairs(members), members.where("crowded"), texts, rule)
@@ -59,45 +61,49 @@ def _filled_lines(docs: DataFrame) -> DataFrame:
 
 
 def _comparable(line: Column) -> Column:
-    """A line as bytes, from which a shingle is cut in constant time. Cutting a string scans it from its start."""
+    """A line in UTF-32, from which a shingle is cut in constant time. Cutting a string scans it from its start."""
     # Trimming walks through the whole line, even where there is nothing to trim.
     is_bare = (F.ascii(line) > 32) & (F.substring(line.cast("binary"), -1, 1) > F.lit(b" "))
-    return F.lower(F.when(is_bare, line).otherwise(F.btrim(line, F.lit(" \t\r\f\v")))).cast("binary")
+    return F.encode(F.lower(F.when(is_bare, line).otherwise(F.btrim(line, F.lit(" \t\r\f\v")))), "UTF-32")
 
 
 def _last_start(line: Column, shingle_size: int) -> Column:
-    return F.greatest(F.length(line) - (shingle_size - 1), F.lit(1))
+    return F.greatest(F.length(line) - (shingle_size * _CHAR_BYTES - 1), F.lit(1))
 
 
 def _shingles(line: Column, shingle_size: int) -> Column:
     def shingles(data: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(data, shingle_size))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(data, start, shingle_size)))
+        starts = F.sequence(F.lit(1), _last_start(data, shingle_size), F.lit(_CHAR_BYTES))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(data, start, shingle_size * _CHAR_BYTES)))
 
     return let(_comparable(line), shingles)
 
 
 def _band_keys(lines: DataFrame, shingle_size: int, bands: int, band_rows: int) -> DataFrame:
-    """``(id, repeated, buckets)`` for each distinct line, with one key for each band of its MinHash signature.
+    """``(id, repeated, bucket)`` for each distinct line and each band of its MinHash signature.
 
+    A signature is larger than most lines, so it is the lines that are shuffled, and each signature stays in its task.
     Shingles are exploded, several to a row, and reduced again inside one generated loop, which is many times faster
-    than array lambdas. Each is hashed once. The orders of the signature differ by a mask, and as the masks are evenly
-    spaced, each favours other shingles: this is one-permutation hashing, in which an empty bin borrows a neighbour's.
+    than array lambdas. Each is hashed once, to 31 bits so that no product overflows. Each order of the signature
+    multiplies by its own odd factor modulo 2^32, which keeps the orders independent even among very few shingles.
     """
-    data, last = F.col("data"), F.col("last")
-    rows = lines.select("id", F.coalesce(_comparable(F.col("text")), F.lit(b"")).alias("data"))
-    rows = rows.select(F.inline(F.array(F.struct("id", data, _last_start(data, shingle_size).alias("last")))))
-    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_SHINGLES_PER_ROW))))
+    data, last, width = F.col("data"), F.col("last"), shingle_size * _CHAR_BYTES
+    rows = lines.groupBy("id").agg(F.first("text").alias("text"), (F.count("*") > 1).alias("repeated"))
+    rows = rows.withColumn("data", F.coalesce(_comparable(F.col("text")), F.lit(b"")))
+    sized = F.inline(F.array(F.struct(data, _last_start(data, shingle_size).alias("last"))))
+    starts = F.sequence(F.lit(1), last, F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES))
+    rows = rows.select("id", "repeated", sized).withColumn("start", F.explode(starts))
     shingles = {
-        f"shingle_{ahead}": F.expr(f"xxhash64(substring(data, least(start + {ahead}, last), {shingle_size}))")
-        for ahead in range(_SHINGLES_PER_ROW)
+        f"shingle_{ahead}": F.expr(f"xxhash64(substring(data, least(start + {ahead}, last), {width})) >>> 33")
+        for ahead in range(0, _SHINGLES_PER_ROW * _CHAR_BYTES, _CHAR_BYTES)
     }
-    spacing, draw = 2**64 // (bands * band_rows), random.Random(0)
-    masks = [order * spacing + draw.getrandbits(32) - 2**63 for order in range(bands * band_rows)]
-    lowest = [F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in shingles)}))") for mask in masks]
-    keys = [F.xxhash64(F.lit(band), *lowest[band::bands]) for band in range(bands)]
-    repeated = F.count_if(F.col("start") == 1) > 1
-    return rows.withColumns(shingles).groupBy("id").agg(repeated.alias("repeated"), F.array(*keys).alias("buckets"))
+    draw, factors = random.Random(0), [f"factor_{row}" for row in range(band_rows)]
+    orders = (f"struct({band}, {', '.join(f'{draw.getrandbits(32) | 1}L' for _ in factors)})" for band in range(bands))
+    each_band = F.inline(F.expr(f"array({', '.join(orders)})")).alias("band", *factors)
+    banded = with_costly_columns(rows, shingles).select("id", "repeated", *shingles, each_band).groupBy("id", "band")
+    ranks = (", ".join(f"{name} * {factor} & {2**32 - 1}L" for name in shingles) for factor in factors)
+    bucket = F.xxhash64("band", *(F.expr(f"min(least({in_order}))") for in_order in ranks))
+    return banded.agg(F.max("repeated").alias("repeated"), bucket.alias("bucket")).drop("band")
 
 
 def _suspect_places(lines: DataFrame, repeated: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 from leadtime.llm.line_dedup import dedup_lines
-from tests.llm.corpus import CLASHING, PLANS, edited, odd_texts, on_every_plan, prose, similarity_groups
+from tests.llm.corpus import CLASHING, PLANS, documents, edited, odd_texts, on_every_plan, prose, similarity_groups
 from tests.support import assert_rows
 
 LINE, FOOTER, PASSAGE = prose(1, 60), prose(2, 70), prose(3, 50)
@@ -24,8 +24,8 @@ def by_comparing_all_lines(rows):
     sets = {}
     for doc_id, text in rows:
         for number, line in enumerate(text.split("\n") if text and doc_id is not None else []):
-            if data := line.strip(" \t\r\f\v").lower().encode():
-                sets[doc_id, text, number] = {data[at : at + 16] for at in range(max(len(data) - 15, 1))}
+            if data := line.strip(" \t\r\f\v").lower():
+                sets[doc_id, text, number] = {data[at : at + 5] for at in range(max(len(data) - 4, 1))}
     later = {place for place, first in similarity_groups(sets, 80).items() if place != first}
     for doc_id, text in rows:
         lines = (text or "").split("\n")
@@ -50,6 +50,18 @@ def test_chains_count_and_blank_lines_stay(results):
     assert texts[11] == prose(("own", 1), 12) and texts[139].endswith(PASSAGE)
 
 
+def test_one_changed_character_or_word_leaves_lines_of_ordinary_length_similar(spark):
+    # The lines and their corrupted copies are made up for this test.
+    rows = []
+    for length in range(60, 151, 5):
+        for language in ("north", "east"):
+            one, other = (prose((kind, length), 40, language)[:length] for kind in ("character", "word"))
+            rows.append((len(rows), f"{one}\n{one[:30]}7{one[31:]}"))
+            rows.append((len(rows), f"{other}\n{other.replace(' ', ' on ', 1)}"))
+    found = dedup_lines(documents(spark, rows)).select("doc_id", "text", "lines_removed")
+    assert_rows(found, [(doc_id, text.split("\n")[0], 1) for doc_id, text in rows])
+
+
 def test_other_columns_are_untouched(results):
     assert all(row[name] == "extra" for row in results["broadcast"] for name in CLASHING)
 
