@@ -1,3 +1,6 @@
+import random
+import string
+
 import pytest
 
 from leadtime.llm.line_dedup import dedup_lines
@@ -62,6 +65,15 @@ def test_one_changed_character_or_word_leaves_lines_of_ordinary_length_similar(s
     assert_rows(found, [(doc_id, text.split("\n")[0], 1) for doc_id, text in rows])
 
 
+def test_short_lines_exactly_on_the_threshold_are_linked_as_often_as_long_ones(spark):
+    # Made-up lines of random letters, each beside itself without a fifth of its shingles.
+    draw, sizes, pairs = random.Random(1), (5, 10, 20, 100), 2000
+    lines = [(size, "".join(draw.choices(string.ascii_lowercase, k=size + 4))) for size in sizes * pairs]
+    rows = [(n, f"{line}\n{line[: -size // 5]}", None, str(size)) for n, (size, line) in enumerate(lines)]
+    removed = dict(dedup_lines(documents(spark, rows)).groupBy("source").sum("lines_removed").collect())
+    assert all(0.997 * pairs <= removed[str(size)] <= pairs for size in sizes), removed
+
+
 def test_other_columns_are_untouched(results):
     assert all(row[name] == "extra" for row in results["broadcast"] for name in CLASHING)
 
