@@ -69,6 +69,18 @@ def test_a_pruned_model_keeps_its_bound_and_ties_go_to_the_first_language(spark)
     assert pruned.predict(documents(spark, twins[:1])).select("lang_pred", "score").first() == ("a", 0.5)
 
 
+def test_pruning_leaves_the_cost_of_kept_and_shorter_grams_as_it_is(spark, model):
+    for lang, tree in fit_languages(documents(spark, TRAINING), max_grams=150).trees.items():
+        whole, kept = model.trees[lang], tree.levels[-1].grams
+        assert tree.bits(kept) == pytest.approx(whole.bits(kept))
+        for level, expected in zip(tree.levels[:-1], whole.levels[:-1], strict=True):
+            assert level.grams.tolist() == expected.grams.tolist()
+            assert level.gram_bits == pytest.approx(expected.gram_bits)
+            assert level.escape_bits == pytest.approx(expected.escape_bits)
+        for context in whole.levels[-1].contexts:
+            assert np.exp2(-tree.bits(context * 256 + np.arange(256))).sum() == pytest.approx(1)
+
+
 def test_nothing_is_learned_from_an_empty_table(spark, model):
     assert fit_languages(documents(spark, [])).predict(documents(spark, TRAINING)).first().lang_pred == "und"
     assert model.predict(documents(spark, [])).collect() == []
