@@ -24,13 +24,17 @@ def benchmark_matches(
     threshold: float = 0.5,
     shingle_words: int = 3,
     min_words: int = 6,
+    excerpt_words: int = 13,
 ) -> DataFrame:
     """The items of ``benchmark`` (``item_id``, ``text``) that each document holds.
 
     Words are runs of letters and digits, in lower case. A passage is as long as the item, or cut short by an end of the
     document. It matches if the weighted Jaccard similarity of its word shingles and the item's is at least
     ``threshold``, and all such passages are found. A shingle that n items share, such as one of a prompt, weighs 1 / n.
-    Items under ``min_words`` words, null and empty ones included, occur by chance and match nothing.
+
+    Failing that, an excerpt matches whatever its similarity: an unbroken run of the item's shingles that weighs as much
+    as ``excerpt_words`` words that no other item has. Items under ``min_words`` words match only whole and verbatim,
+    however common their words are. Items without a word match nothing.
 
     Returns ``doc_id``, ``item_id``, ``similarity``, and the best passage's ``first_word`` (from 0; the earliest of
     equals) and ``n_words``, once for each document and item however often their rows repeat. Null ids are reported as
@@ -38,18 +42,26 @@ def benchmark_matches(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= min_words).distinct()
-    items = store(items.withColumns({"item": F.xxhash64("item_id", "words"), "width": F.lit(shingle_words)}))
-    weighted = _weighted_items(items, word_shingles(F.col("words"), shingle_words))
-
-    shingles = docs.select(row_key().alias("row"), word_shingles(_words(), shingle_words).alias("shingles"))
-    suspects = _suspects(shingles, weighted.rows, F.col("total") * threshold)
+    if excerpt_words < shingle_words:
+        raise ValueError("excerpt_words must be at least shingle_words")
+    length, excerpt_weight = F.size("words"), excerpt_words - shingle_words + 1
+    items = benchmark.select("item_id", _words().alias("words")).where(length > 0).distinct()
+    own_width = F.when(length < max(min_words, shingle_words), length).otherwise(shingle_words)
+    items = items.withColumns({"item": F.xxhash64("item_id", "words"), "width": own_width})
+    items = store(items, widths=F.collect_set("width"))
+    widths = sorted(items.seen["widths"]) or [shingle_words]
+    runs = F.coalesce(*(F.when(F.col("width") == width, word_runs(F.col("words"), width)) for width in widths))
+    weighted = _weighted_items(items, F.array_distinct(runs))
+
+    of_all_widths = let(_words(), lambda words: F.concat(*(word_shingles(words, width) for width in widths)))
+    shingles = docs.select(row_key().alias("row"), of_all_widths.alias("shingles"))
+    suspects = _suspects(shingles, weighted.rows, F.least(F.col("total") * threshold, F.lit(excerpt_weight)))
     pairs = suspects.joined_to(docs.select("doc_id", "text", row_key().alias("row")), "row")
     pairs = pairs.select("doc_id", "items", _words().alias("words")).withColumn("item", F.explode("items"))
     pairs = weighted.joined_to(pairs.drop("items"), "item", skewed=True)
 
-    passages = _matching_passages(pairs, word_runs(F.col("words"), shingle_words), threshold)
-    best = F.min(F.struct((-F.col("similarity")).alias("lack"), "first_word", "n_words")).alias("best")
+    passages = _matching_passages(pairs, runs, threshold, excerpt_weight)
+    best = F.min(F.struct("excerpt", (-F.col("similarity")).alias("lack"), "first_word", "n_words")).alias("best")
     found = passages.groupBy("doc_id", "item_id").agg(best)
     return found.selectExpr("doc_id", "item_id", "-best.lack AS similarity", "best.first_word", "best.n_words")
 
@@ -118,7 +130,7 @@ def _suspects(docs: DataFrame, items: DataFrame, needed: Column) -> Stored:
     return store(union_all(map(holders, range(parts))).groupBy("row").agg(F.collect_list("item").alias("items")))
 
 
-def _matching_passages(pairs: DataFrame, runs: Column, threshold: float) -> DataFrame:
+def _matching_passages(pairs: DataFrame, runs: Column, threshold: float, excerpt_weight: int) -> DataFrame:
     """The passages that match, for ``pairs`` of a document and an item.
 
     ``runs`` are the document's shingles in order, ``places`` tell where each is among the item's (0 if it is not), and
@@ -128,8 +140,10 @@ def _matching_passages(pairs: DataFrame, runs: Column, threshold: float) -> Data
     pairs = with_costly_columns(pairs, {"places": F.expr("transform(runs, run -> int(array_position(shingles, run)))")})
     offsets = F.transform("places", lambda place, at: F.when(place > 0, at))
     pairs = with_costly_columns(pairs, {"hits": F.array_compact(offsets)})
-    passages = pairs.select("doc_id", "item_id", F.inline_outer(F.transform(_windows(threshold), _scored)))
-    return passages.where(F.col("similarity") >= threshold)
+    scored = F.transform(F.concat(_windows(threshold), _excerpts()), _scored)
+    heavy, similar = F.col("weight") >= excerpt_weight - _ROUNDING, F.col("similarity") >= threshold
+    passages = pairs.select("doc_id", "item_id", F.inline_outer(scored))
+    return passages.where(F.when(F.col("excerpt"), heavy).otherwise(similar))
 
 
 def _windows(threshold: float) -> Column:
@@ -144,19 +158,32 @@ def _windows(threshold: float) -> Column:
 
     def window(start: Column) -> Column:
         first, last = F.greatest(start, F.lit(0)), F.least(start + span, F.size("runs")) - 1
-        return F.struct(first.alias("first"), last.alias("last"))
+        return F.struct(first.alias("first"), last.alias("last"), F.lit(False).alias("excerpt"))
 
     return F.transform(F.flatten(F.transform(hits, starts_before)), window)
 
 
+def _excerpts() -> Column:
+    """The ``first`` and ``last`` offset of each unbroken run of ``hits``."""
+    firsts = F.filter("hits", lambda hit, at: ~F.get("hits", at - 1).eqNullSafe(hit - 1))
+    lasts = F.filter("hits", lambda hit, at: ~F.get("hits", at + 1).eqNullSafe(hit + 1))
+
+    def excerpt(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"), F.lit(True).alias("excerpt"))
+
+    return F.zip_with(firsts, lasts, excerpt)
+
+
 def _scored(passage: Column) -> Column:
-    """The words that a passage covers, and its exact weighted Jaccard ``similarity`` to the item."""
+    """The words that a passage covers, the ``weight`` that it shares with the item, and their ``similarity``."""
     first, count = passage["first"], passage["last"] - passage["first"] + 1
     distinct = F.size(F.array_distinct(F.slice("runs", first + 1, count)))
 
     def scores(common: Column) -> Column:
         weight = _sum(F.transform(common, lambda place: F.element_at("weights", place)))
         return F.struct(
+            passage["excerpt"].alias("excerpt"),
+            weight.alias("weight"),
             first.alias("first_word"),
             (count + F.col("width") - 1).alias("n_words"),
             (weight / (F.col("total") + (distinct - F.size(common)))).alias("similarity"),

@@ -27,6 +27,9 @@ ROWS = [
     (4, f"{PROMPT} {prose(4, 30)}"),
     (5, " ".join(ITEMS[300].split()[:60])),
     (6, " ".join(reversed(ITEMS[38].split())) + " too short"),
+    (7, " ".join(reversed(ITEMS[38].split())) + " too very short"),
+    (8, " ".join([prose(8, 200), *ITEMS[300].split()[100:112], prose(9, 200)])),
+    (9, " ".join([prose(8, 200), *ITEMS[300].split()[100:113], prose(9, 200)])),
     *odd_texts(10),
 ]
 
@@ -41,10 +44,12 @@ def results(spark):
 
 
 @pytest.mark.parametrize("plan", PLANS)
-def test_copies_are_found_at_any_offset_but_not_prompts_or_fragments(results, plan):
+def test_copies_and_excerpts_are_found_at_any_offset_but_not_prompts_or_short_fragments(results, plan):
     held = {doc_id: ([doc_id // 100], 1.0) for doc_id, _ in PLANTED}
     # One changed word replaces three of 37 shingles.
     held |= {1: ([24], 1.0), 2: ([39], 34 / 40), 3: ([9, 1003], 1.0)}
+    # Excerpts of 60 and of 13 words, and a whole item of two.
+    held |= {5: ([300], 58 / 298), 9: ([300], 11 / 298), 6: ([1], 1.0)}
     assert_rows(results[plan], [(doc_id, doc_id in held, *held.get(doc_id, ([], 0.0))) for doc_id, _ in ROWS])
 
 
