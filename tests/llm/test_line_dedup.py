@@ -3,6 +3,7 @@ import string
 
 import pytest
 
+from leadtime.llm import line_dedup
 from leadtime.llm.line_dedup import dedup_lines
 from tests.llm.corpus import CLASHING, PLANS, documents, edited, odd_texts, on_every_plan, prose, similarity_groups
 from tests.support import assert_rows
@@ -74,6 +75,23 @@ def test_short_lines_exactly_on_the_threshold_are_linked_as_often_as_long_ones(s
     assert all(0.997 * pairs <= removed[str(size)] <= pairs for size in sizes), removed
 
 
+def test_bands_are_grouped_a_few_at_a_time_and_chance_meetings_fetch_no_text(spark, monkeypatch):
+    # Made-up lines that share a third of their shingles, and so many buckets of one row, beside one true pair.
+    rows = [(n, f"{prose('common', 10)} {prose(n, 10, 'east')}") for n in range(30)]
+    rows += [(30, LINE), (31, f"{LINE}!")]
+    grouped, shared_buckets = [], line_dedup.shared_buckets
+
+    def counting(members, small_bucket):
+        grouped.append((members.count(), members.select("id").distinct().count()))
+        return shared_buckets(members, small_bucket)
+
+    monkeypatch.setattr(line_dedup, "shared_buckets", counting)
+    monkeypatch.setattr(line_dedup, "_KEYS_AT_ONCE", 32 * 40, raising=False)
+    found = dedup_lines(documents(spark, rows), threshold=0.95, bands=80, band_rows=1)
+    assert_rows(found.where("lines_removed > 0").select("doc_id"), [(31,)])
+    assert grouped[:-1] == [(32 * 40, 32)] * 2 and grouped[-1][1] == 2
+
+
 def test_other_columns_are_untouched(results):
     assert all(row[name] == "extra" for row in results["broadcast"] for name in CLASHING)
 
