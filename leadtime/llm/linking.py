@@ -4,6 +4,8 @@ A small bucket proposes its few pairs. A crowded one may hold a third of the cor
 by an exact prefix filter on their rarest shingles, which misses no similar pair and ignores texts that merely share
 boilerplate. Candidates are verified in two waves: first just enough to span each group of near copies, then all
 others whose ends are still apart. A group of n near copies so costs about n comparisons.
+
+Short shingles recur by chance all over a corpus. ``with_scopes`` confines the filter to texts that buckets connect.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from leadtime.llm.components import connected_components, with_component
 from leadtime.llm.tables import Stored, store
 from leadtime.operators.frames import with_costly_columns
 
-_POSTING = ("size", "id", "reach", "own", "parity")
+_POSTING = ("size", "id", "reach")
+_PROFILE = ("size", "own", "parity")
 _PARITY_LONGS = 8
 _TOKEN_BITS = 48
 
@@ -79,31 +82,39 @@ def small_bucket_pairs(
     return buckets.select(F.inline(F.flatten(F.transform("members", partners)))).distinct()
 
 
+def with_scopes(crowd: DataFrame) -> DataFrame:
+    """``(id, bucket, scope)`` for each id of ``crowd``. Ids that a chain of shared buckets connects have one scope."""
+    homes = store(crowd.groupBy("id").agg(F.min("bucket").alias("bucket"), F.collect_list("bucket").alias("buckets")))
+    links = homes.rows.selectExpr("bucket AS left", "explode(buckets) AS right").distinct().coalesce(homes.tasks)
+    return with_component(homes.rows.drop("buckets"), connected_components(links), "bucket", "scope")
+
+
 def similar_components(pairs: DataFrame, crowd: DataFrame, texts: DataFrame, rule: Jaccard) -> Stored:
     """The components under ``rule`` of the candidate ``pairs`` and of all pairs in ``crowd`` (``id``, ``bucket``).
 
-    ``texts`` has the ``text`` of every ``id``, and may repeat rows. The result is that of ``connected_components``.
+    If ``crowd`` has a ``scope``, its pairs are those within a scope. ``texts`` has the ``text`` of every ``id``, and
+    may repeat rows. The result is that of ``connected_components``.
     """
     candidates = store(pairs)
     paired = candidates.rows.select(F.explode(F.array("left", "right")).alias("id"))
     wanted = paired.unionByName(_in_parts(crowd), allowMissingColumns=True)
-    wanted = store(wanted.groupBy("id").agg(F.max("part").alias("part")))
+    wanted = store(wanted.groupBy("id").agg(F.max("part").alias("part"), F.max("scope").alias("scope")))
     known = wanted.joined_to(texts.select("id", "text"), "id", skewed=True)
     known = store(known.distinct(), crowded=F.count("part"))
-    postings = _prefix_postings(known.rows.where("part IS NOT NULL"), rule) if known.seen["crowded"] else None
-    if postings:
+    prefixes = _prefixes(known.rows.where("part IS NOT NULL"), rule) if known.seen["crowded"] else None
+    if prefixes:
         candidates = store(_outside_crowd(candidates.rows, wanted))
 
     spanning = candidates.rows.groupBy("right").agg(F.min("left").alias("left"))
-    if postings:
-        spanning = spanning.unionByName(_pairs_with_best_partners(postings, rule))
+    if prefixes:
+        spanning = spanning.unionByName(_pairs_with_best_partners(prefixes, rule))
     tried = store(spanning.distinct().coalesce(known.tasks))
     first = connected_components(_verified(tried, known, rule))
 
     apart = with_component(with_component(candidates.rows, first, "left", "one"), first, "right", "other")
     apart = apart.where("one != other")
-    if postings:
-        apart = apart.unionByName(_pairs_across_components(postings, first, rule))
+    if prefixes:
+        apart = apart.unionByName(_pairs_across_components(prefixes, first, rule))
     remaining = store(_untried(apart.distinct(), tried).coalesce(known.tasks))
     if not remaining.count:
         return first
@@ -115,14 +126,18 @@ def similar_components(pairs: DataFrame, crowd: DataFrame, texts: DataFrame, rul
 
 
 def _in_parts(crowd: DataFrame) -> DataFrame:
-    """``(id, part)``: equally many ids for each task, with those of a bucket side by side.
+    """``(id, scope, part)``: equally many ids for each task, with those of a scope and a bucket side by side.
 
     Such texts have most shingles in common, so what is gathered by shingle collapses before it is shuffled. Parts are
     ranges and not hashes of buckets, so a large bucket spans many.
     """
-    homes = crowd.groupBy("id").agg(F.min("bucket").alias("bucket"))
-    ranges = homes.repartitionByRange(_part_count(crowd), "bucket", "id")
-    return ranges.select("id", F.spark_partition_id().alias("part"))
+    homes = crowd.groupBy("id").agg(F.min(_scope(crowd)).alias("scope"), F.min("bucket").alias("bucket"))
+    ranges = homes.repartitionByRange(_part_count(crowd), "scope", "bucket", "id")
+    return ranges.select("id", "scope", F.spark_partition_id().alias("part"))
+
+
+def _scope(rows: DataFrame) -> Column:
+    return F.col("scope") if "scope" in rows.columns else F.lit(0).cast("long")
 
 
 def _part_count(rows: DataFrame) -> int:
@@ -134,10 +149,10 @@ def _sent_to_parts(rows: DataFrame) -> DataFrame:
 
 
 def _outside_crowd(pairs: DataFrame, parts: Stored) -> DataFrame:
-    """The ``pairs`` with an end that has no ``part``. The prefix filter finds the links among all others."""
+    """The ``pairs`` whose ends have no ``scope`` in common. The prefix filter finds the links among all others."""
     for end in ("left", "right"):
-        pairs = parts.renamed(id=end, part=f"{end}_part").joined_to(pairs, end)
-    return pairs.where("left_part IS NULL OR right_part IS NULL").select("left", "right")
+        pairs = parts.renamed(id=end, part=f"{end}_part", scope=f"{end}_scope").joined_to(pairs, end)
+    return pairs.where("(left_scope = right_scope) IS NOT TRUE").select("left", "right")
 
 
 def _untried(pairs: DataFrame, tried: Stored) -> DataFrame:
@@ -197,12 +212,8 @@ def _with_frequencies(tokens: DataFrame, frequencies: Stored) -> DataFrame:
     return tokens.join(_sent_to_parts(answers.rows), ["token", "part"])
 
 
-def _prefix_postings(texts: DataFrame, rule: Jaccard) -> Stored:
-    """A posting for each shingle that could be the rarest one that its text shares with a partner.
-
-    If it is, the two share at most the shingles from it on, which bounds the partner's size by ``reach``. Two similar
-    texts therefore have postings of one ``token`` for which ``_could_link`` holds.
-    """
+def _prefixes(texts: DataFrame, rule: Jaccard) -> Stored:
+    """Each text's profile and ``prefix``: the shingles that could be the rarest one that it shares with a partner."""
     above, below = rule.ratio
     bits = (f"if((token >> 6) & {_PARITY_LONGS - 1} = {at}, 1L << int(token & 63), 0L)" for at in range(_PARITY_LONGS))
     # Naming the part spares a shuffle.
@@ -212,11 +223,28 @@ def _prefix_postings(texts: DataFrame, rule: Jaccard) -> Stored:
         (F.col("size") - F.count("*") + F.sum(1 / F.col("frequency"))).alias("rarity"),
         F.array(*(F.bit_xor(F.expr(bit)) for bit in bits)).alias("parity"),
     )
-    postings = sets.select("*", F.posexplode("rarest_first").alias("position", "token"))
-    postings = postings.withColumn("rarer", F.col("own") + F.col("position"))
+    length = F.expr(f"int(size * {below - above} DIV {below} - own + 1)")
+    prefix = F.slice("rarest_first", 1, length).alias("prefix")
+    return store(sets.where(length > 0).select("id", "rarity", *_PROFILE, prefix))
+
+
+def _postings(prefixes: DataFrame, rule: Jaccard) -> DataFrame:
+    """A posting for each ``token`` of a prefix, with the ``previous`` one. It leaves the wide ``parity`` behind.
+
+    If the token is the rarest that two texts share, they share at most the shingles from it on, which bounds the
+    partner's size by ``reach``. Two similar texts therefore have postings of one token that are ``_within_reach``.
+    """
+    above, below = rule.ratio
+    postings = prefixes.select("*", F.posexplode("prefix").alias("position", "token"))
+    postings = postings.selectExpr("*", "own + position AS rarer", "get(prefix, position - 1) AS previous")
     postings = postings.withColumn("reach", F.expr(f"(size - rarer) * {above + below} DIV {above} - size"))
     postings = postings.where(F.col("reach") * below >= F.col("size") * above)
-    return store(postings.select("token", "rarer", "rarity", *_POSTING))
+    # Spark takes postings to be as few as their texts, and would broadcast them.
+    return postings.drop("prefix", "position", "own", "parity").hint("merge")
+
+
+def _profiles(prefixes: Stored) -> Stored:
+    return prefixes.summarised(prefixes.rows.select("id", *_PROFILE))
 
 
 def _ranked_token() -> Column:
@@ -225,39 +253,47 @@ def _ranked_token() -> Column:
     return F.shiftleft(rank, _TOKEN_BITS) + F.col("token").bitwiseAND(2**_TOKEN_BITS - 1)
 
 
+def _within_reach(partner: str) -> Column:
+    """Whether a posting and the one in the struct ``partner`` are each within the other's reach."""
+    return F.expr(f"size <= {partner}.reach AND {partner}.size <= reach")
+
+
 def _could_link(partner: str, rule: Jaccard) -> Column:
-    """Whether a posting and the one in the struct ``partner`` leave it open that their texts are similar.
+    """Whether a profile and the one in the struct ``partner`` leave it open that their texts are similar.
 
-    Each must be within the other's reach. Besides, every ``own`` shingle and every differing bit of the ``parity``
-    bitmaps proves a shingle that just one of them has (Sandes, Teodoro and Melo, 2020).
+    Every ``own`` shingle and every differing bit of the ``parity`` bitmaps proves a shingle that just one of them has
+    (Sandes, Teodoro and Melo, 2020).
     """
     above, below = rule.ratio
     differing = " + ".join(f"bit_count(parity[{at}] ^ {partner}.parity[{at}])" for at in range(_PARITY_LONGS))
-    return F.expr(
-        f"size <= {partner}.reach AND {partner}.size <= reach AND "
-        f"(own + {partner}.own + {differing}) * {below + above} <= (size + {partner}.size) * {below - above}"
-    )
+    proven = f"own + {partner}.own + {differing}"
+    return F.expr(f"({proven}) * {below + above} <= (size + {partner}.size) * {below - above}")
 
 
-def _pairs_with_best_partners(postings: Stored, rule: Jaccard) -> DataFrame:
+def _pairs_with_best_partners(prefixes: Stored, rule: Jaccard) -> DataFrame:
     """Pair each posting with the two likeliest partners of its token.
 
     The text of the least ``rarity`` is the original among near copies. The one with the fewest shingles ``rarer``
     than this token is the barest of those that share a passage.
     """
+    postings, profiles = _postings(prefixes.rows, rule), _profiles(prefixes)
     best = F.array(*(F.min_by(F.struct(*_POSTING), F.struct(order, "size", "id")) for order in ("rarity", "rarer")))
-    partners = postings.rows.groupBy("token").agg(best.alias("best"))
-    partners = store(partners.withColumn("best", F.explode(F.array_distinct("best"))).coalesce(postings.tasks))
-    paired = partners.joined_to(postings.rows, "token", skewed=True).where("id != best.id")
-    return paired.where(_could_link("best", rule)).selectExpr("best.id AS left", "id AS right")
+    partners = postings.groupBy("token").agg(best.alias("best"))
+    partners = store(partners.withColumn("best", F.explode(F.array_distinct("best"))))
+    paired = partners.joined_to(postings, "token", skewed=True).where("id != best.id").where(_within_reach("best"))
+    pairs = store(paired.selectExpr("best.id AS left", "id").distinct()).rows
+    of_left = replace(profiles, rows=profiles.rows.select(F.col("id").alias("left"), F.struct(*_PROFILE).alias("best")))
+    pairs = profiles.joined_to(of_left.joined_to(pairs, "left", skewed=True), "id")
+    return pairs.where(_could_link("best", rule)).selectExpr("left", "id AS right")
 
 
-def _pairs_across_components(postings: Stored, components: Stored, rule: Jaccard) -> DataFrame:
+def _pairs_across_components(prefixes: Stored, components: Stored, rule: Jaccard) -> DataFrame:
     """Every pair that passes the prefix filter, and whose ends lie in different components ``one`` and ``other``.
 
     The postings of a token's largest component are only ever paired with those outside it, never with each other.
+    Nor are two postings with the same ``previous`` token, as their texts have already met there.
     """
-    labelled = with_component(postings.rows, components)
+    labelled = _postings(with_component(prefixes.rows, components), rule)
     shares = labelled.groupBy("token", "component").agg(
         F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach")
     )
@@ -267,16 +303,24 @@ def _pairs_across_components(postings: Stored, components: Stored, rule: Jaccard
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
-    contested = store(contested.where("components > 1").coalesce(postings.tasks))
+    contested = store(contested.where("components > 1"))
     hopeful = contested.joined_to(labelled, "token", skewed=True).where("size <= most_reach AND least_size <= reach")
-    outsiders = hopeful.where("component != largest")
-    outsiders = store(outsiders.select("token", F.struct(*_POSTING, "component").alias("outsider")))
-    paired = outsiders.joined_to(hopeful, "token", skewed=True)
-    paired = paired.where("component = largest OR component < outsider.component").where(_could_link("outsider", rule))
+    hopeful = store(hopeful.select("token", "id", "reach", "previous", "component", "largest")).rows
+    hopeful = _profiles(prefixes).joined_to(hopeful, "id")
+    outsider = F.struct("id", "reach", "previous", "component", *_PROFILE).alias("outsider")
+    outsiders = store(hopeful.where("component != largest").select("token", outsider))
+    paired = outsiders.joined_to(hopeful, "token", skewed=True).where("(previous = outsider.previous) IS NOT TRUE")
+    paired = paired.where("component = largest OR component < outsider.component")
+    paired = paired.where(_within_reach("outsider") & _could_link("outsider", rule))
     return paired.selectExpr("outsider.id AS left", "id AS right", "outsider.component AS one", "component AS other")
 
 
 def _tokens(texts: DataFrame, rule: Jaccard) -> DataFrame:
-    """``(part, id, size, token)`` for each of the ``size`` distinct shingles of each text. A part is one task's."""
-    sets = _sent_to_parts(texts).select("part", "id", F.array_distinct(rule.shingles(F.col("text"))).alias("tokens"))
-    return sets.selectExpr("part", "id", "bigint(size(tokens)) AS size", "explode_outer(tokens) AS token")
+    """``(part, id, size, token)`` for each of the ``size`` distinct shingles of each text. A part is one task's.
+
+    A shingle is another token in each scope.
+    """
+    shingles = F.array_distinct(rule.shingles(F.col("text")))
+    sets = _sent_to_parts(texts).select("part", "id", _scope(texts).alias("scope"), shingles.alias("tokens"))
+    tokens = sets.selectExpr("part", "id", "scope", "bigint(size(tokens)) AS size", "explode_outer(tokens) AS token")
+    return tokens.selectExpr("part", "id", "size", "token ^ scope AS token")

@@ -32,3 +32,26 @@ def test_without_a_broadcast_tokens_meet_their_frequencies_where_they_are(spark,
     joined = linking._with_frequencies(linking._tokens(texts, WORD_SETS), frequencies)
     assert re.findall(r"Exchange (\w+)", plan_of(joined)) == ["shufflepartitionidpassthrough"] * 2
     assert_rows(joined.select("id", "frequency"), [(1, 3), (1, 2), (2, 3), (2, 2), (3, 3)])
+
+
+def test_a_scope_is_a_chain_of_shared_buckets(spark):
+    members = [(1, 10), (2, 10), (2, 11), (3, 11), (3, 12), (4, 12), (5, 13), (6, 13)]
+    crowd = frame(spark, "id long, bucket long", members)
+    assert_rows(linking.with_scopes(crowd).select("id", "scope"), zip(range(1, 7), [10] * 4 + [13] * 2))
+
+
+def test_each_scope_is_spanned_from_its_own_original(spark):
+    # Made-up texts: in each scope an original, and copies of it with one word more.
+    words = " ".join(f"w{n}" for n in range(20))
+    rows = [(0, n, n // 10 * 7919, words + (f" own{n}" if n % 10 else "")) for n in range(30)]
+    prefixes = linking._prefixes(frame(spark, "part int, id long, scope long, text string", rows), WORD_SETS)
+    pairs = linking._pairs_with_best_partners(prefixes, WORD_SETS)
+    assert_rows(pairs, [(n // 10 * 10, n) for n in range(30) if n % 10])
+
+
+def test_texts_with_a_long_common_prefix_meet_once(spark):
+    words = " ".join(f"w{n}" for n in range(40))
+    texts = frame(spark, "part int, id long, text string", [(0, n, f"{words} own{n}") for n in range(3)])
+    apart = store(frame(spark, "id long, component long", []))
+    pairs = linking._pairs_across_components(linking._prefixes(texts, WORD_SETS), apart, WORD_SETS).collect()
+    assert sorted(sorted(pair[:2]) for pair in pairs) == [[0, 1], [0, 2], [1, 2]]
