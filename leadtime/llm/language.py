@@ -9,19 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadtime.llm.tables import store
+from leadtime.functions.columns import column
+from leadtime.llm.tables import Stored, store, unused_name
 from leadtime.llm.text import chunks, text_or_empty, with_computed
 from leadtime.operators.running import with_running
 
 UNDETERMINED = "und"
 # Never part of UTF-8, so it can stand for the context before a text's first byte.
 _START = b"\xff"
+# All contexts of a gram but the empty one end in this byte, so the statistics of its values are independent.
+_BRANCH = "(gram >> 8) & 255"
 
 
 @dataclass(frozen=True)
@@ -41,16 +45,19 @@ class ContextTree:
     levels: tuple[_Level, ...]
 
     @classmethod
-    def from_counts(cls, grams: np.ndarray, counts: np.ndarray, order: int) -> ContextTree:
-        """Build all levels from the counts of the longest grams.
+    def from_counts(
+        cls, grams: np.ndarray, counts: np.ndarray, order: int, root: tuple[np.ndarray, np.ndarray] | None = None
+    ) -> ContextTree:
+        """Build all levels from the counts of the longest grams, or some branches under the bytes of a ``root``.
 
         An escape rules out the bytes that its context has seen. Their share of the next shorter context is known in
         advance, so the saving is folded into the price of the escape.
         """
         levels, shorter, shorter_chances = [], np.zeros(1, np.int64), np.full(1, 1 / 256)
         for depth in range(order + 1):
-            own, gram_of = np.unique(_last_bytes(grams, depth + 1), return_inverse=True)
-            seen = np.bincount(gram_of, counts)
+            counted, times = root if root and not depth else (grams, counts)
+            own, gram_of = np.unique(_last_bytes(counted, depth + 1), return_inverse=True)
+            seen = np.bincount(gram_of, times)
             contexts, context_of, variety = np.unique(own >> 8, return_inverse=True, return_counts=True)
             totals = np.bincount(context_of, seen) + variety
             excluded = np.bincount(context_of, shorter_chances[np.searchsorted(shorter, _last_bytes(own, depth))])
@@ -88,14 +95,16 @@ class LanguageModel:
     order: int
     trees: dict[str, ContextTree]
 
-    def code_lengths(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The bits of each text (rows) under each language (columns)."""
+    def code_lengths(self, texts: Sequence[bytes], branches: range = range(256)) -> np.ndarray:
+        """The bits of each text (rows) under each language (columns), for the bytes that follow one of ``branches``."""
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         gram_at, grams = pd.factorize(_grams(texts, self.order), sort=True)
         starts = (np.cumsum(lengths) - lengths)[lengths > 0]
         bits = np.zeros((len(texts), len(self.trees)))
+        coded, gram_bits = np.isin((grams >> 8) & 255, branches), np.zeros(len(grams))
         for language, tree in enumerate(self.trees.values()):
-            bits[lengths > 0, language] = np.add.reduceat(tree.bits(grams)[gram_at], starts)
+            gram_bits[coded] = tree.bits(grams[coded])
+            bits[lengths > 0, language] = np.add.reduceat(gram_bits[gram_at], starts)
         return bits
 
     def predict(self, docs: DataFrame) -> DataFrame:
@@ -114,16 +123,74 @@ class LanguageModel:
 
         if not self.trees:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "bits": F.lit(0.0)})
-        lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-        return with_computed(docs, lettered, "lang_pred string, score double, bits double", best)
+        return with_computed(docs, _lettered(), "lang_pred string, score double, bits double", best)
 
 
-def fit_languages(labelled: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> LanguageModel:
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """A ``LanguageModel`` whose ``counts`` stay on shared storage, and are applied one range of branches at a time.
+
+    A code length is a sum over bytes, so the ``parts`` add up to what the whole trees would give.
+    """
+
+    order: int
+    counts: DataFrame
+    roots: dict[str, tuple[np.ndarray, np.ndarray]]
+    parts: tuple[range, ...]
+
+    def predict(self, docs: DataFrame) -> DataFrame:
+        """As ``LanguageModel.predict``, with one pass over the texts for each part."""
+        key, digest = unused_name(docs, "digest"), F.unhex(F.sha2(text_or_empty(), 256))
+        texts = docs.select(digest.alias("digest"), "text")
+        shares = [store(self._shares(texts, part)).rows.withColumn("part", F.lit(part.start)) for part in self.parts]
+        in_order = F.sort_array(F.collect_list(F.struct("part", "bits")))["bits"]
+        zeros = F.array_repeat(F.lit(0.0), len(self.roots))
+        total = F.aggregate(in_order, zeros, lambda so_far, share: F.zip_with(so_far, share, lambda a, b: a + b))
+        totals = reduce(DataFrame.unionByName, shares).groupBy("digest").agg(total.alias("all"))
+        fewest = F.col("bits")
+        odds = F.aggregate("all", F.lit(0.0), lambda so_far, bits: so_far + F.pow(2.0, fewest - bits))
+        best = F.struct(
+            F.element_at(F.lit(list(self.roots)), F.array_position("all", fewest).cast("int")).alias("lang_pred"),
+            (1 / odds).alias("score"),
+            fewest,
+        )
+        result = unused_name(docs, "best")
+        totals = totals.withColumn("bits", F.array_min("all"))
+        found = store(totals.select(F.col("digest").alias(key), best.alias(result)))
+        joined = found.joined_to(docs.withColumn(key, digest), key, "left", skewed=True)
+        defaults = {"lang_pred": UNDETERMINED, "score": 0.0, "bits": 0.0}
+        values = {name: F.coalesce(F.col(result)[name], F.lit(default)) for name, default in defaults.items()}
+        return joined.select(*map(column, docs.columns), result).withColumns(values).drop(result)
+
+    def _shares(self, texts: DataFrame, part: range) -> DataFrame:
+        """``(digest, bits)``: what ``part`` adds to the code lengths of each distinct text that has a letter."""
+        counts = _by_language(self.counts.where(f"({_BRANCH}) BETWEEN {part.start} AND {part.stop - 1}"))
+        trees = {
+            lang: ContextTree.from_counts(*counts.get(lang, root), self.order if lang in counts else 0, root)
+            for lang, root in self.roots.items()
+        }
+        model = LanguageModel(self.order, trees)
+
+        def share(chunk: Sequence[bytes]) -> dict[str, list]:
+            return {"bits": list(model.code_lengths(chunk, part))}
+
+        lettered = texts.where(_lettered().isNotNull())
+        shares = with_computed(lettered, F.col("text"), "bits array<double>", share)
+        return shares.select("digest", "bits").distinct()
+
+
+def fit_languages(
+    labelled: DataFrame, order: int = 3, max_grams: int | None = None, grams_at_once: int = 2_000_000
+) -> LanguageModel | StoredLanguageModel:
     """Learn contexts of up to ``order`` bytes from every whole ``text`` whose ``lang`` is not null.
 
-    Repeated rows count each time, and null or empty texts teach nothing. The model holds at most ``max_grams`` of the
-    longest grams. Should there be more, each language keeps an equal number of its commonest, and codes the others by
-    escapes. The kept grams and all shorter ones, which are never pruned, cost what they do under the full statistics.
+    Repeated rows count each time, and null or empty texts teach nothing. Every gram is kept, however many there are.
+    Over ``grams_at_once`` of them are held in memory part by part, which changes no result beyond rounding. A part is
+    only larger where more grams than that follow one single byte.
+
+    Give ``max_grams`` to trade accuracy for a model with at most so many of the longest grams. Each language then
+    keeps an equal number of its commonest, and codes the others by escapes. The kept grams and all shorter ones, which
+    are never pruned, cost what they do under the full statistics.
     """
     if not 0 <= order <= 6:
         raise ValueError("the order must be from 0 to 6")
@@ -138,8 +205,25 @@ def fit_languages(labelled: DataFrame, order: int = 3, max_grams: int = 2_000_00
     texts = labelled.where(F.col("lang").isNotNull()).select("lang", text_or_empty().cast("binary").alias("text"))
     counts = texts.mapInPandas(count, "lang string, gram long, seen long").groupBy("lang", "gram")
     counts = store(counts.agg(F.sum("seen").alias("seen")), languages=F.size(F.collect_set("lang")))
-    if counts.count <= max_grams:
-        return LanguageModel(order, _whole_trees(counts.rows, order))
+    if max_grams is not None and counts.count > max_grams:
+        return _pruned_model(counts, order, max_grams)
+    if counts.count > grams_at_once:
+        return _stored_model(counts.rows, order, grams_at_once)
+    return LanguageModel(order, _whole_trees(counts.rows, order))
+
+
+def _stored_model(counts: DataFrame, order: int, grams_at_once: int) -> StoredLanguageModel:
+    starts, filled = [0], 0
+    for branch, grams in sorted(counts.groupBy(F.expr(_BRANCH)).count().collect()):
+        if filled and filled + grams > grams_at_once:
+            starts.append(branch)
+            filled = 0
+        filled += grams
+    roots = counts.groupBy("lang", F.col("gram").bitwiseAND(255).alias("gram")).agg(F.sum("seen").alias("seen"))
+    return StoredLanguageModel(order, counts, _by_language(roots), tuple(map(range, starts, [*starts[1:], 256])))
+
+
+def _pruned_model(counts: Stored, order: int, max_grams: int) -> LanguageModel:
     shorter = counts.rows.groupBy("lang", F.col("gram").bitwiseAND(256**order - 1).alias("gram"))
     trees = _whole_trees(shorter.agg(F.sum("seen").alias("seen")), order - 1)
     kept = _commonest_grams(counts.rows, max_grams // counts.seen["languages"])
@@ -149,10 +233,16 @@ def fit_languages(labelled: DataFrame, order: int = 3, max_grams: int = 2_000_00
 
 
 def _whole_trees(counts: DataFrame, order: int) -> dict[str, ContextTree]:
-    return {
-        lang: ContextTree.from_counts(rows["gram"].to_numpy(), rows["seen"].to_numpy(), order)
-        for lang, rows in counts.toArrow().to_pandas().groupby("lang")
-    }
+    return {lang: ContextTree.from_counts(*counted, order) for lang, counted in _by_language(counts).items()}
+
+
+def _by_language(counts: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    languages = counts.toArrow().to_pandas().groupby("lang")
+    return {lang: (rows["gram"].to_numpy(), rows["seen"].to_numpy()) for lang, rows in languages}
+
+
+def _lettered() -> Column:
+    return F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
 
 
 def _commonest_grams(counts: DataFrame, each: int) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from leadtime.llm.language import fit_languages
 from leadtime.llm.queries import predicted_languages, read_corpus_table
 from tests.llm.corpus import SYLLABLES, documents, odd_texts, prose
-from tests.support import sample_data
+from tests.support import assert_rows, sample_data
 
 TRAINING = [(n, prose(n, 60, lang), lang) for lang in SYLLABLES for n in range(8)]
 
@@ -81,6 +82,27 @@ def test_pruning_leaves_the_cost_of_kept_and_shorter_grams_as_it_is(spark, model
             assert np.exp2(-tree.bits(context * 256 + np.arange(256))).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("order", [0, 1, 3])
+def test_a_model_in_parts_predicts_what_the_whole_one_does(spark, order):
+    twins = [(n, text, "twin") for n, text, own in TRAINING if own == "south"]
+    training = documents(spark, [*TRAINING, *twins])
+    docs = documents(spark, [*odd_texts(0), (20, "12 + 3"), *((30, prose(9, 2, lang)) for lang in SYLLABLES)])
+    whole = fit_languages(training, order)
+    grams = sum(len(tree.levels[-1].grams) for tree in whole.trees.values())
+    found, expected = fit_languages(training, order, grams_at_once=grams // 2).predict(docs), whole.predict(docs)
+    assert found.dtypes == expected.dtypes
+    assert_rows(found, expected)
+
+
+def test_millions_of_grams_of_another_language_leave_a_code_length_as_it_is(spark):
+    # Made-up texts of random characters, nearly all of whose grams differ.
+    draw, characters = random.Random(1), [chr(code) for code in range(33, 127)]
+    rows = [(n, "".join(draw.choices(characters, k=110_000)), "ab"[n % 2]) for n in range(20)]
+    last = documents(spark, [(0, rows[-2][1][-2000:])])
+    alone, together = (fit_languages(documents(spark, some)).predict(last).first() for some in (rows[::2], rows))
+    assert (together.lang_pred, together.bits) == ("a", pytest.approx(alone.bits, rel=1e-12))
+
+
 def test_nothing_is_learned_from_an_empty_table(spark, model):
     assert fit_languages(documents(spark, [])).predict(documents(spark, TRAINING)).first().lang_pred == "und"
     assert model.predict(documents(spark, [])).collect() == []
