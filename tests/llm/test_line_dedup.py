@@ -1,12 +1,15 @@
 import random
+import re
 import string
 
 import pytest
+import xxhash
 
 from leadtime.llm import line_dedup
 from leadtime.llm.line_dedup import dedup_lines
+from leadtime.session import session_settings
 from tests.llm.corpus import CLASHING, PLANS, documents, edited, odd_texts, on_every_plan, prose, similarity_groups
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 LINE, FOOTER, PASSAGE = prose(1, 60), prose(2, 70), prose(3, 50)
 # Each step resembles the one before it, but the ends of the chain are far apart.
@@ -37,6 +40,21 @@ def by_comparing_all_lines(rows):
         yield doc_id, text and "\n".join(kept), len(lines) - len(kept)
 
 
+def keys_order_by_order(line, bands, band_rows):
+    def hashed(number, seed=42, size=8):
+        return xxhash.xxh64_intdigest(number.to_bytes(size, "little"), seed)
+
+    shingles = (line[at : at + 5].encode("utf-32-be") for at in range(max(len(line) - 4, 1)))
+    draw, hashes = random.Random(0), [xxhash.xxh64_intdigest(shingle, 42) >> 33 for shingle in shingles]
+    for band in range(bands):
+        factors = [draw.getrandbits(32) | 1 for _ in range(band_rows)]
+        key, sketch = hashed(band, size=4), 0
+        for row, factor in enumerate(factors):
+            least = min(value * factor % 2**32 for value in hashes)
+            key, sketch = hashed(least, key), sketch | (hashed(least) & 3) << 10 >> 2 * row
+        yield ((key << 12 | sketch) + 2**63) % 2**64 - 2**63
+
+
 @pytest.fixture(scope="module")
 def results(spark):
     return on_every_plan(spark, ROWS, dedup_lines)
@@ -92,6 +110,24 @@ def test_bands_are_grouped_a_few_at_a_time_and_chance_meetings_fetch_no_text(spa
     assert grouped[:-1] == [(32 * 40, 32)] * 2 and grouped[-1][1] == 2
 
 
+@pytest.mark.parametrize(("bands", "band_rows"), [(24, 6), (7, 5), (2, 25)])
+def test_bands_ranked_together_have_the_keys_of_plain_minhash(spark, bands, band_rows):
+    texts = ["ab", "são paulo 🚚", LINE[:35].lower() + "x", LINE[:36].lower() + "x", FOOTER.lower()]
+    lines = frame(spark, "id long, text string", [*enumerate(texts), (0, texts[0])])
+    expected = [(n, n == 0, *keys_order_by_order(text, bands, band_rows)) for n, text in enumerate(texts)]
+    assert sorted(map(tuple, line_dedup._signatures(lines, 5, bands, band_rows).collect())) == expected
+
+
+def test_ranks_skip_the_overflow_check_that_the_session_keeps(spark, capsys):
+    with session_settings(spark, {"spark.sql.ansi.enabled": "true", "spark.sql.adaptive.enabled": "false"}):
+        line_dedup._signatures(frame(spark, "id long, text string", [(1, LINE)]), 5, 24, 6).explain("codegen")
+        assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    code = capsys.readouterr().out
+    assert "multiplyExact" not in code
+    # The JVM does not compile longer methods.
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_other_columns_are_untouched(results):
     assert all(row[name] == "extra" for row in results["broadcast"] for name in CLASHING)
 
