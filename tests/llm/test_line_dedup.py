@@ -128,6 +128,21 @@ def test_ranks_skip_the_overflow_check_that_the_session_keeps(spark, capsys):
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
+def test_shingles_are_not_handed_to_each_order_anew(spark, capsys):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        line_dedup._signatures(frame(spark, "id long, text string", [(1, LINE)]), 5, 24, 6).explain("codegen")
+    parameters = re.findall(r"void \w+_doAggregate_min_\d+\((.*?)\)", capsys.readouterr().out)
+    assert parameters and max(len(listed.split(",")) for listed in parameters) <= 3
+
+
+def test_lines_of_every_length_have_the_keys_of_plain_minhash(spark):
+    # Made-up lines of random letters, which end at every place of a row of shingles.
+    letters = "".join(random.Random(2).choices(f"{string.ascii_lowercase}ã🚚", k=110))
+    texts = [(length, letters[:length]) for length in range(1, len(letters) + 1)]
+    found = line_dedup._signatures(frame(spark, "id long, text string", texts), 5, 24, 6).collect()
+    assert sorted(map(tuple, found)) == [(n, False, *keys_order_by_order(text, 24, 6)) for n, text in texts]
+
+
 def test_other_columns_are_untouched(results):
     assert all(row[name] == "extra" for row in results["broadcast"] for name in CLASHING)
 
